@@ -9,6 +9,11 @@ def fill_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def as_number(value: Column) -> Column:
+    """The value as a double; NaN is missing like null."""
+    return F.nanvl(value.cast("double"), F.lit(None))
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds, 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)
@@ -22,3 +27,13 @@ def ratio(numerator: Column, denominator: Column, undefined: float | None = None
 def sum_where(condition: Column, weight: Column | int = 1) -> Column:
     """Aggregate: the weight of the rows that meet the condition; null only without any rows."""
     return F.sum(F.when(condition, weight).otherwise(0))
+
+
+def sigmoid(logit: Column) -> Column:
+    """The probability that belongs to a logit."""
+    return 1 / (1 + F.exp(-logit))
+
+
+def softplus(value: Column) -> Column:
+    """ln(1 + e^value), without overflow for large values."""
+    return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))

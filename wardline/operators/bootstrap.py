@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from wardline.functions.numbers import ratio
 from wardline.operators.ranking import score_counts
 from wardline.operators.running import running_totals
+from wardline.session import shuffle_partitions
 
 SCORES_PER_SEGMENT = 4_096
+_SEGMENT_COLUMNS = "segment long, resample long, positives long, negatives long, won double"
 
 
 def roc_auc_interval(
@@ -51,12 +53,9 @@ def roc_auc_interval(
     segments = (
         ranked.select(group, segment, "probability", "positives", "negatives")
         # Few bytes but much arithmetic: a fixed number of partitions isn't coalesced away.
-        .repartition(int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions")), group, "segment")
+        .repartition(shuffle_partitions(scores.sparkSession), group, "segment")
         .groupBy(group, "segment")
-        .applyInArrow(
-            resample,
-            f"{group} string, segment long, resample long, positives long, negatives long, won double",
-        )
+        .applyInArrow(resample, f"{group} string, {_SEGMENT_COLUMNS}")
     )
     chained = running_totals(segments, [group, "resample"], F.col("segment"), ["positives"])
     positives, negatives = F.col("positives"), F.col("negatives")

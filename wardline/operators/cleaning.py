@@ -1,9 +1,9 @@
 """Filling and standardizing deduplicated rows, and reshaping diagnoses to columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.clinical import UNKNOWN_CATEGORY
+from wardline.functions.clinical import UNKNOWN_CATEGORY, UNKNOWN_DIAGNOSIS
 from wardline.functions.numbers import fill_zero
 from wardline.functions.text import clean_category, yes_no
 from wardline.sources.schemas import DIAGNOSIS_COLUMNS, ENCOUNTERS, ID_COLUMNS, PATIENTS
@@ -26,13 +26,26 @@ def clean_encounters(encounters: DataFrame) -> DataFrame:
 def clean_treatments(treatments: DataFrame) -> DataFrame:
     """Fill the counts and standardize the categories; `diabetesmed` may be text or boolean."""
     counts = ("num_medications", "num_lab_procedures", "num_procedures")
-    return treatments.select(
-        "encounter_id",
-        *(fill_zero(name).alias(name) for name in counts),
-        clean_category(F.col("insulin"), UNKNOWN_CATEGORY).alias("insulin"),
-        clean_category(F.col("change"), "No").alias("change_flag"),
-        yes_no(F.col("diabetesmed")).alias("diabetesmed"),
-    )
+    cleaned = {
+        **{name: fill_zero(name) for name in counts},
+        "insulin": clean_category(F.col("insulin"), UNKNOWN_CATEGORY),
+        "change": clean_category(F.col("change"), "No"),
+        "diabetesmed": yes_no(F.col("diabetesmed")),
+    }
+    return treatments.withColumns(cleaned).withColumnRenamed("change", "change_flag")
+
+
+def fill_diagnoses(encounters: DataFrame) -> DataFrame:
+    """Put 'UNK' where an encounter has no code at a rank. An empty code stays empty."""
+    return encounters.fillna(UNKNOWN_DIAGNOSIS, DIAGNOSIS_COLUMNS)
+
+
+def codes_by_rank() -> dict[str, Column]:
+    """For each diagnosis column, a diagnosis row's code if it has that column's rank."""
+    return {
+        name: F.when(F.col("diag_seq") == rank, F.col("diag_code"))
+        for rank, name in enumerate(DIAGNOSIS_COLUMNS, start=1)
+    }
 
 
 def leading_diagnoses(diagnoses: DataFrame) -> DataFrame:
@@ -46,10 +59,7 @@ def pivot_diagnoses(diagnoses: DataFrame, count_rows: bool = False) -> DataFrame
     Of a repeated rank the lowest code counts, which is also the one that deduplication keeps. So
     raw rows give the same result as deduplicated ones, in one shuffle instead of two.
     """
-    aggregates = [
-        F.min(F.when(F.col("diag_seq") == rank, F.col("diag_code"))).alias(name)
-        for rank, name in enumerate(DIAGNOSIS_COLUMNS, start=1)
-    ]
+    aggregates = [F.min(code).alias(name) for name, code in codes_by_rank().items()]
     if count_rows:
         aggregates.append(F.count("*").alias("n_rows"))
     return diagnoses.groupBy("encounter_id").agg(*aggregates)

@@ -1,7 +1,9 @@
 """One row per key, and the same one in every run."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,20 @@ def keep_lowest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lowest.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
+def keep_first_seen(stream: DataFrame, key: str) -> DataFrame:
+    """Pass on one whole row per key of a stream, from the first micro-batch that has the key.
+
+    Streaming deduplication shuffles every row. So repeats are first dropped within each Arrow
+    batch, which leaves one row in thousands of a key that floods the stream.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def deduplicate(rows: DataFrame, table: Table) -> DataFrame:
     """The surviving raw row of each key of a raw table. When a row was loaded plays no role."""
     return keep_lowest(rows.select(*table.data_columns), table.keys)

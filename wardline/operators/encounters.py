@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wardline.functions.clinical import UNKNOWN_DIAGNOSIS
 from wardline.operators import cleaning
 from wardline.operators.dedup import deduplicate
 from wardline.operators.joins import find_hot_keys, join_lookup
@@ -49,7 +48,7 @@ def join_clean_tables(
         hot_patients = find_hot_keys(encounters, "patient_nbr")
     stays = encounters.join(treatments, "encounter_id").join(wide_diagnoses, "encounter_id", "left")
     joined = join_lookup(stays, patients, "patient_nbr", hot_patients)
-    return joined.fillna(UNKNOWN_DIAGNOSIS, DIAGNOSIS_COLUMNS).select(*ENCOUNTER_COLUMNS)
+    return cleaning.fill_diagnoses(joined).select(*ENCOUNTER_COLUMNS)
 
 
 def encounter_table(raw: RawTables) -> DataFrame:

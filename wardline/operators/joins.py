@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.session import shuffle_partitions
+
 # Hot keys are spotted in a sample. They only decide where rows are joined, never which rows are.
 PROBE_SHARE = 0.01
 HOT_KEY_ROWS = 2_000
@@ -29,7 +31,7 @@ def join_lookup(
     """
     if not hot_keys:
         return rows.join(lookup, key, how)
-    n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = 4 * shuffle_partitions(rows.sparkSession)
     is_hot = F.col(key).isin([value for value in hot_keys if value is not None])
     # Hashing the row gives the same salt again when a lost task is rerun.
     salt = F.pmod(F.hash("*"), F.lit(n_salts))

@@ -25,7 +25,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     parsed = texts.withColumns({f"_{name}": parse_integer(F.col(name)) for name in integers})
 
     status = (
-        F.when(F.col("line_no") <= 1, "header")
+        F.when(is_header(), "header")
         .when(F.isnull("_width"), "unknown_feed")
         .when(F.isnull("_fields"), "bad_quotes")
         .when(F.size("_fields") != F.col("_width"), "bad_field_count")
@@ -41,11 +41,25 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return judged.select(*lines.columns, "status", *map(value, VALUE_TYPES))
 
 
+def is_header() -> Column:
+    return F.col("line_no") <= 1
+
+
 def is_rejected() -> Column:
     """Whether a judged line belongs in the quarantine."""
     return ~F.col("status").isin("header", LOADED)
 
 
+def loaded_rows(judged: DataFrame, table: Table) -> DataFrame:
+    """A feed's good lines as rows of its raw table, followed by the place they came from.
+
+    Files carry no timestamps, so the only one known is when the file landed.
+    """
+    rows = judged.where((F.col("feed") == table.name) & (F.col("status") == LOADED))
+    times = {"loaded_at": F.col("landed_at"), "discharged_at": F.lit(None).cast("timestamp")}
+    return rows.withColumns(times).select(*table.types, "file_id", "line_no")
+
+
 def tally_files(judged: DataFrame) -> DataFrame:
     """The good and bad lines of each file, also of one that has only its header."""
     return judged.groupBy("file_id", "feed").agg(
@@ -61,7 +75,7 @@ def detect_column_types(lines: DataFrame) -> DataFrame:
     Every line that splits into the right number of fields counts, not only the first few.
     """
     whole = F.when(F.size("_fields") == F.col("_width"), F.col("_fields"))
-    fields = _with_fields(lines.where(F.col("line_no") > 1)).select(
+    fields = _with_fields(lines.where(~is_header())).select(
         "file_id", "feed", F.posexplode(whole).alias("position", "field")
     )
     field = F.col("field")

@@ -37,11 +37,6 @@ class Parts:
         return sum(self.sizes[part].values())
 
 
-def labelled(rows: DataFrame) -> DataFrame:
-    """The rows whose target is one of the two classes."""
-    return rows.where(F.col("target").isin(*CLASSES))
-
-
 def quotas(class_sizes: ClassSizes, share: float) -> dict[int, int]:
     """How many rows of each class make up `share` of all rows, rounded up.
 
@@ -60,10 +55,13 @@ def quotas(class_sizes: ClassSizes, share: float) -> dict[int, int]:
     return granted
 
 
-def hold_out(rows: DataFrame, row_id: str, shares: Mapping[str, float], seed: int) -> Parts:
+def hold_out(
+    rows: DataFrame, row_id: str, target: str, shares: Mapping[str, float], seed: int
+) -> Parts:
     """Set aside stratified parts in turn, each a share of what is left; the rest is 'train'.
 
-    `rows` must be labelled and unique by `row_id`. Adding a part doesn't change those before it.
+    `rows` must be unique by `row_id` and have a `target` of 0 or 1. Adding a part doesn't change
+    those before it.
     """
 
     def part_sizes(left: ClassSizes) -> dict[object, ClassSizes]:
@@ -73,10 +71,10 @@ def hold_out(rows: DataFrame, row_id: str, shares: Mapping[str, float], seed: in
             left = {label: n - sizes[name][label] for label, n in left.items()}
         return sizes | {"train": left}
 
-    return _deal(rows, row_id, part_sizes, seed)
+    return _deal(rows, row_id, F.col(target), part_sizes, seed)
 
 
-def folds(rows: DataFrame, row_id: str, n_folds: int, seed: int) -> Parts:
+def folds(rows: DataFrame, row_id: str, target: str, n_folds: int, seed: int) -> Parts:
     """Deal each class evenly into the folds 1 to `n_folds`; lower folds take the extra rows."""
 
     def part_sizes(classes: ClassSizes) -> dict[object, ClassSizes]:
@@ -85,7 +83,7 @@ def folds(rows: DataFrame, row_id: str, n_folds: int, seed: int) -> Parts:
             for fold in range(1, n_folds + 1)
         }
 
-    return _deal(rows, row_id, part_sizes, seed)
+    return _deal(rows, row_id, F.col(target), part_sizes, seed)
 
 
 def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
@@ -94,7 +92,8 @@ def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
     The id hashes a row's values and its number among the equal rows. Equal rows are counted and
     then dealt out again in bounded runs, so that no task has to number all copies of one row.
     """
-    groups = rows.groupBy(F.struct("*").alias("row")).agg(F.count("*").alias("copies"))
+    whole_row = F.struct(*rows.columns).alias("row")
+    groups = rows.groupBy(whole_row).agg(F.count("*").alias("copies"))
     firsts = F.sequence(F.lit(1), F.col("copies"), F.lit(COPIES_PER_TASK))
     runs = groups.withColumn("first", F.explode(firsts)).repartition("row", "first")
     last = F.least(F.col("first") + COPIES_PER_TASK - 1, F.col("copies"))
@@ -122,13 +121,14 @@ class _Boundary:
                 rank -= n
         raise RuntimeError("The rows changed while they were being split")
 
-    def contains(self, ticket: Column) -> Column:
-        return (F.col("target") == self.label) & ticket.between(self.low, self.high)
+    def contains(self, target: Column, ticket: Column) -> Column:
+        return (target == self.label) & ticket.between(self.low, self.high)
 
 
 def _deal(
     rows: DataFrame,
     row_id: str,
+    target: Column,
     part_sizes: Callable[[ClassSizes], Mapping[object, ClassSizes]],
     seed: int,
 ) -> Parts:
@@ -136,7 +136,7 @@ def _deal(
     ticket = F.xxhash64(F.lit(seed), row_id)
 
     def histogram(among: DataFrame, shift: int) -> list[tuple[int, int, int]]:
-        cells = among.groupBy("target", F.shiftright(ticket, shift)).count()
+        cells = among.groupBy(target, F.shiftright(ticket, shift)).count()
         return sorted(map(tuple, cells.collect()))
 
     shift = 64 - BITS_PER_PASS
@@ -154,11 +154,11 @@ def _deal(
     while boundaries and shift > 0:
         few_left = all(boundary.n <= 2**BITS_PER_PASS for boundary in boundaries)
         shift = 0 if few_left else max(shift - BITS_PER_PASS, 0)
-        in_question = sum(flag(boundary.contains(ticket)) for boundary in boundaries) > 0
+        in_question = sum(flag(boundary.contains(target, ticket)) for boundary in boundaries) > 0
         counts = histogram(rows.where(in_question), shift)
         boundaries = [boundary.narrowed(counts, shift) for boundary in boundaries]
 
     passed = F.lit(0)
     for boundary in boundaries:
-        passed += flag((F.col("target") == boundary.label) & (ticket >= boundary.low))
+        passed += flag((target == boundary.label) & (ticket >= boundary.low))
     return Parts(F.get(F.lit(list(sizes)), passed), sizes)

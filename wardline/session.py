@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 # No result depends on these settings; any session can run the jobs.
-DEFAULT_SETTINGS = {
+SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -28,7 +28,12 @@ def build_session(
     builder = SparkSession.builder.appName("wardline")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -1,5 +1,6 @@
-"""A Parquet table that is kept current by key, at a cost that follows the size of each change."""
+"""A Parquet table that is kept current by key, where each change writes only its own rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardline.sources.storage import Versions
-from wardline.sources.tables import small_table, write_parquet
+from wardline.sources.tables import read_parts, write_parquet
 
 # The optional column of a change that is true where the key leaves the table.
 REMOVED = "_removed"
@@ -19,7 +20,7 @@ class KeyedTable:
 
     A commit only adds a folder. So a merge that is stopped leaves the earlier table readable,
     and readers never see half of one. Every `snapshot_every` versions the changes are folded into
-    a new snapshot, after which older folders are no longer read and may be expired.
+    a new snapshot, so reading doesn't get slower with time.
     Null is a key value like any other. One writer at a time is assumed.
     """
 
@@ -31,12 +32,10 @@ class KeyedTable:
         keys: Sequence[str],
         snapshot_every: int = 24,
     ):
+        self.keys = list(keys)
+        self.columns = schema.names
         self._spark = spark
-        self._keys = list(keys)
-        self._columns = schema.names
-        self._stored_schema = T.StructType(
-            [*schema, T.StructField(REMOVED, T.BooleanType()), T.StructField(_VERSION, T.LongType())]
-        )
+        self._stored = T.StructType([*schema]).add(REMOVED, "boolean").add(_VERSION, "long")
         self._changes = Versions(spark, folder, "changes")
         self._snapshots = Versions(spark, folder, "snapshot")
         self._snapshot_every = snapshot_every
@@ -51,35 +50,44 @@ class KeyedTable:
             raise ValueError(f"Version {version} is not newer than {self._changes.folder}")
         removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
         stamp = F.lit(version).cast("bigint")
-        stored = changes.select(*self._columns, removed.alias(REMOVED), stamp.alias(_VERSION))
+        stored = changes.select(*self.columns, removed.alias(REMOVED), stamp.alias(_VERSION))
         write_parquet(stored, self._changes.path(version))
         self._changes.finish(version)
         if len(self._live_paths()) > self._snapshot_every:
-            write_parquet(self._current(), self._snapshots.path(version))
+            write_parquet(self._fold(self._live_paths()), self._snapshots.path(version))
             self._snapshots.finish(version)
 
-    def read(self) -> DataFrame:
-        """The table as of the last commit. Later commits don't change what this frame returns."""
-        return self._current().select(*self._columns)
+    def read(self, as_of: float = math.inf) -> DataFrame:
+        """The table as of a version, by default the last. Later commits don't change the frame."""
+        return self._fold(self._live_paths(as_of)).select(*self.columns)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The current rows of some distinct keys."""
         history = self._match(self._scan(self._live_paths()), keys, "left_semi")
-        return self._newest(history).select(*self._columns)
+        return self._newest(history).select(*self.columns)
 
-    def _live_paths(self) -> list[str]:
-        """The folders that make up the table, oldest first; the first holds each key once."""
-        snapshot = max(self._snapshots.finished(), default=-1)
-        later = [self._changes.path(version) for version in self.versions() if version > snapshot]
+    def changed_after(self, version: int) -> DataFrame:
+        """The current rows of the keys that were inserted or replaced after a version."""
+        return self._fold(self._change_paths(version, math.inf)).select(*self.columns)
+
+    def history(self) -> DataFrame:
+        """The current rows and some that they replaced: a plain scan, good enough for sampling."""
+        return self._scan(self._live_paths()).select(*self.columns)
+
+    def _change_paths(self, after: int, until: float) -> list[str]:
+        return [self._changes.path(each) for each in self.versions() if after < each <= until]
+
+    def _live_paths(self, as_of: float = math.inf) -> list[str]:
+        """The folders that make up the table, oldest first."""
+        snapshot = max((each for each in self._snapshots.finished() if each <= as_of), default=-1)
+        later = self._change_paths(snapshot, as_of)
         return later if snapshot < 0 else [self._snapshots.path(snapshot), *later]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return small_table(self._spark, [], self._stored_schema)
-        return self._spark.read.schema(self._stored_schema).parquet(*paths)
+        return read_parts(self._spark, paths, self._stored)
 
-    def _current(self) -> DataFrame:
-        paths = self._live_paths()
+    def _fold(self, paths: Sequence[str]) -> DataFrame:
+        """The newest row of each key. The first folder, which is the large one, is only filtered."""
         base = self._scan(paths[:1]).where(~F.col(REMOVED))
         if len(paths) <= 1:
             return base
@@ -87,11 +95,11 @@ class KeyedTable:
         return self._match(base, later, "left_anti").unionByName(self._newest(later))
 
     def _newest(self, history: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in history.columns if name not in self._keys))
-        newest = history.groupBy(*self._keys).agg(F.max_by(values, _VERSION).alias("_row"))
-        return newest.select(*self._keys, "_row.*").where(~F.col(REMOVED))
+        values = F.struct(*(name for name in history.columns if name not in self.keys))
+        newest = history.groupBy(*self.keys).agg(F.max_by(values, _VERSION).alias("_row"))
+        return newest.select(*self.keys, "_row.*").where(~F.col(REMOVED))
 
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        wanted = keys.select(*(F.col(key).alias(f"_wanted_{key}") for key in self._keys))
-        same = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in self._keys]
+        wanted = keys.select(*(F.col(key).alias(f"_wanted_{key}") for key in self.keys))
+        same = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in self.keys]
         return rows.join(wanted, same, how)

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -24,7 +24,7 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read a table with its declared schema."""
     path = table_path(folder, table.name)
-    return spark.read.schema(_checked_schema(spark, path, table)).parquet(path)
+    return spark.read.schema(_checked_schema(spark, path, table)).parquet(path).select(*table.types)
 
 
 def read_raw_tables(
@@ -35,6 +35,11 @@ def read_raw_tables(
     return {table.name: frame for table, frame in zip(tables, frames)}
 
 
+def read_parts(spark: SparkSession, paths: Sequence[str], schema: T.StructType | str) -> DataFrame:
+    """Read any number of Parquet folders, also none, as one table."""
+    return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
+
+
 def stream_table(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -92,15 +97,32 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """`cached` and computed at once. Spark then knows their size when it plans a join with them."""
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def collect_small(rows: DataFrame, limit: int, subject: str) -> list[Row]:
+    """Fetch all of a few rows; more than `limit` are an error and are never fetched."""
+    fetched = rows.coalesce(1).take(limit + 1)
+    if len(fetched) > limit:
+        raise ValueError(f"There are more than {limit} {subject}")
+    return fetched
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str
 ) -> DataFrame:
     """A DataFrame of a few rows that are already at hand, such as fitted statistics."""
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
