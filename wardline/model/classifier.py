@@ -14,7 +14,7 @@ from wardline.functions.numbers import sigmoid
 from wardline.model.network import Inputs, Network
 from wardline.model.preprocessor import Preprocessor
 from wardline.session import run_together
-from wardline.sources.schemas import SAVED_WEIGHTS
+from wardline.sources.schemas import SAVED_WEIGHTS, quoted
 from wardline.sources.tables import collect_small, read_table, small_table, write_table
 
 # Every task gets a copy of the network, so its size is checked before it is built or read.
@@ -60,13 +60,13 @@ class Model:
             network = Network(sizes, parameters.astype(np.float64))
             return pa.array(network.logits(Inputs.from_arrow(columns, number_slots)))
 
-        return network_logit(*self.preprocessor.columns)
+        return network_logit(*map(quoted, self.preprocessor.columns))
 
     def score(self, rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """Replace the input columns by `logit`, `probability`, `predicted` and `n_unseen`."""
         inputs = {name.lower() for name in self.preprocessor.columns}
         scored = self.preprocessor.encode(rows).select(
-            *(name for name in rows.columns if name.lower() not in inputs),
+            *(quoted(name) for name in rows.columns if name.lower() not in inputs),
             self.logit().alias("logit"),
             self.preprocessor.count_unseen().alias("n_unseen"),
         )

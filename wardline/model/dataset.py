@@ -2,17 +2,17 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.split import CLASSES, with_row_ids
-from wardline.sources.schemas import ID_COLUMNS, require_columns
-from wardline.sources.tables import materialize
+from wardline.sources.schemas import COHORT, ID_COLUMNS, quoted, require_columns
+from wardline.sources.tables import materialize, read_table
 
 
 @dataclass(frozen=True)
 class DataSet:
-    """`row_id` names a column of unique integers, and `target` the label."""
+    """`row_id` selects a column of unique integers, and `target` the label."""
 
     rows: DataFrame
     row_id: str
@@ -28,11 +28,11 @@ class DataSet:
         require_columns(rows.columns, filter(None, [target, key]), "The data set")
         no_inputs = {name.lower() for name in (*ID_COLUMNS, target, key) if name}
         inputs = tuple(name for name in rows.columns if name.lower() not in no_inputs)
-        rows = rows.withColumn(target, F.col(target).cast("bigint"))
+        rows = rows.withColumn(target, F.col(quoted(target)).cast("bigint"))
         if key is None:
             key = "_row_id"
             rows = with_row_ids(rows, key)
-        return cls(rows, key, target, inputs)
+        return cls(rows, quoted(key), quoted(target), inputs)
 
     def where(self, condition: Column) -> "DataSet":
         return replace(self, rows=self.rows.where(condition))
@@ -44,3 +44,8 @@ class DataSet:
     def stored(self) -> "DataSet":
         """The same rows in columnar form, for a source that is costly to read several times."""
         return replace(self, rows=materialize(self.rows))
+
+
+def read_cohort(spark: SparkSession, data_dir: str) -> DataSet:
+    """The cohort table, which has one row per encounter, as a modelling data set."""
+    return DataSet.of(read_table(spark, data_dir, COHORT), key="encounter_id")

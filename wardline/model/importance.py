@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from wardline.model.classifier import Model
 from wardline.model.dataset import DataSet
 from wardline.model.evaluation import labelled_scores
-from wardline.model.network import Inputs, Network
+from wardline.model.network import Inputs, Network, probabilities
 from wardline.operators import ranking
 from wardline.session import shuffle_partitions
+from wardline.sources.schemas import quoted
 from wardline.sources.tables import small_table
 
 # Rows trade values within random circles of about this size.
@@ -55,14 +56,15 @@ def column_importance(model: Model, data: DataSet, n_shuffles: int, seed: int) -
 
 
 def _rank_unshuffled(model: Model, data: DataSet) -> tuple[int, float | None, np.ndarray]:
-    """The number of labelled rows, their exact ROC area, and the logits that part the bands."""
+    """The number of labelled rows, their exact ROC area, and the limits between the bands."""
     counts = ranking.score_counts(labelled_scores(model, data), [], F.min("logit").alias("logit"))
     total = F.col("total_positives") + F.col("total_negatives")
     so_far, here = F.col("tp") + F.col("fp"), F.col("positives") + F.col("negatives")
     ends_band = F.floor(so_far / total * SCORE_BANDS) > F.floor((so_far - here) / total * SCORE_BANDS)
     edges = F.collect_list(F.when(ends_band, F.col("logit"))).alias("edges")
     (found,) = ranking.curve(counts, []).agg(*ranking.area_aggregates(), edges).collect()
-    return found.n_positive + found.n_negative, found.roc_auc, ranking.band_limits(found.edges)
+    limits = ranking.band_limits(probabilities(np.array(found.edges)))
+    return found.n_positive + found.n_negative, found.roc_auc, limits
 
 
 def _band_counts(
@@ -78,9 +80,9 @@ def _band_counts(
         labels = circle["_label"].to_numpy()
         tallies = []
         for column_no, traded in _trades(circle.select(columns).columns):
-            logits = network.logits(Inputs.from_arrow(traded, number_slots))
-            bands, band_of_row = np.unique(limits.searchsorted(logits, "right"), return_inverse=True)
-            cells = np.bincount(2 * band_of_row + labels, minlength=2 * len(bands))
+            scores = probabilities(network.logits(Inputs.from_arrow(traded, number_slots)))
+            bands, places = np.unique(limits.searchsorted(scores, "right"), return_inverse=True)
+            cells = np.bincount(2 * places + labels, minlength=2 * len(bands))
             tally = {
                 "column_no": np.full(len(bands), column_no),
                 "shuffle": np.full(len(bands), key[0].as_py()),
@@ -97,7 +99,7 @@ def _band_counts(
         model.preprocessor.encode(data.labelled().rows)
         .withColumn("_shuffle", F.explode(F.sequence(F.lit(1), F.lit(n_shuffles))))
         .withColumns({"_circle": circle_no, "_ticket": ticket, "_label": F.col(data.target)})
-        .select("_shuffle", "_circle", "_ticket", "_label", *columns)
+        .select("_shuffle", "_circle", "_ticket", "_label", *map(quoted, columns))
         # Few bytes but much arithmetic: a fixed number of partitions isn't coalesced away.
         .repartition(shuffle_partitions(data.rows.sparkSession), "_shuffle", "_circle")
         .groupBy("_shuffle", "_circle")

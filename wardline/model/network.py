@@ -112,8 +112,9 @@ class Network:
 
 
 def probabilities(logits: np.ndarray) -> np.ndarray:
-    """The logistic function, without overflow."""
-    return np.exp(-np.logaddexp(0, -logits))
+    """The logistic function; a logit so low that it overflows gives 0."""
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-logits))
 
 
 def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> float:

@@ -18,7 +18,7 @@ from wardline.functions.text import fill_empty
 from wardline.model import statistics
 from wardline.operators.joins import find_hot_keys, join_lookup
 from wardline.session import run_together
-from wardline.sources.schemas import SAVED_CATEGORIES, SAVED_SCALING, require_columns
+from wardline.sources.schemas import SAVED_CATEGORIES, SAVED_SCALING, quoted, require_columns
 from wardline.sources.tables import (
     collect_small,
     materialize,
@@ -45,7 +45,7 @@ class NumericInput(NamedTuple):
     spread: float
 
     def filled(self) -> Column:
-        return F.coalesce(as_number(F.col(self.name)), F.lit(self.fill))
+        return F.coalesce(as_number(F.col(quoted(self.name))), F.lit(self.fill))
 
     def scaled(self) -> Column:
         return (self.filled() - self.center) / (self.spread or 1.0)
@@ -59,7 +59,7 @@ class TextInput(NamedTuple):
     n_bytes: int
 
     def filled(self) -> Column:
-        return fill_empty(F.col(self.name).cast("string"), self.fill)
+        return fill_empty(F.col(quoted(self.name)).cast("string"), self.fill)
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ class Preprocessor:
         order. A column without any value gets none, and neither does a category with fewer than
         `min_category_rows` rows.
         """
-        numbers, texts = _split_by_type(rows.select(*columns).schema)
+        numbers, texts = _split_by_type(rows.select(*map(quoted, columns)).schema)
         numeric, (text, categories) = run_together(
             rows.sparkSession,
             [
@@ -158,12 +158,12 @@ class Preprocessor:
 
     def count_unseen(self) -> Column:
         """How many text columns of an encoded row hold an unknown category."""
-        return sum((flag(F.isnull(column.name)) for column in self.text), F.lit(0))
+        return sum((flag(F.isnull(quoted(column.name))) for column in self.text), F.lit(0))
 
     def entries(self, rows: DataFrame, row_id: str) -> DataFrame:
         """The encoded rows as a sparse matrix: a `slot` and a `value` per row and input column."""
-        cells = [(column.name, F.lit(column.slot), F.col(column.name)) for column in self.numeric]
-        cells += [(column.name, F.col(column.name), F.lit(1.0)) for column in self.text]
+        cells = [(column.name, F.lit(column.slot), quoted(column.name)) for column in self.numeric]
+        cells += [(column.name, quoted(column.name), F.lit(1.0)) for column in self.text]
         entries = (F.struct(F.lit(name), slot, value).cast(_ENTRY) for name, slot, value in cells)
         row = F.array(*entries).cast(f"array<{_ENTRY}>")
         return self.encode(rows).select(row_id, F.inline(row)).where(F.isnotnull("slot"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.numbers import as_number, ratio, sum_where
 from wardline.operators.running import running_totals
+from wardline.sources.schemas import quoted
 from wardline.sources.tables import small_table
 
 
@@ -20,7 +21,7 @@ def numeric_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     `std` is the population deviation. A column without any value has only `n_missing`.
     """
     value, n = F.col("value"), F.col("n")
-    numbers = rows.select(*(as_number(F.col(name)).alias(name) for name in columns))
+    numbers = rows.select(*(as_number(F.col(quoted(name))).alias(name) for name in columns))
     every_column = small_table(
         rows.sparkSession,
         [(name, None, 0) for name in columns],
@@ -67,7 +68,7 @@ def numeric_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The number `n` of rows per `column_name` and `category`. Null and empty text are none."""
     return (
-        rows.select(*(F.col(name).cast("string").alias(name) for name in columns))
+        rows.select(*(F.col(quoted(name)).cast("string").alias(name) for name in columns))
         .unpivot([], None, "column_name", "category")
         .where(F.col("category") != "")
         .groupBy("column_name", "category")

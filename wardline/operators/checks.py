@@ -52,7 +52,7 @@ def outcome_counts(predictions: DataFrame) -> DataFrame:
 def class_balance(outcomes: DataFrame) -> DataFrame:
     """The size and percentage of each class, from outcome counts, in class order."""
     classes = outcomes.groupBy(F.col("actual").alias("target")).agg(F.sum("n").alias("n"))
-    total = classes.agg(F.sum("n")).scalar()
+    total = F.sum("n").over(Window.partitionBy())
     return classes.withColumn("pct", _percent(F.col("n"), total)).orderBy("target")
 
 

@@ -51,14 +51,16 @@ def join_clean_tables(
     return cleaning.fill_diagnoses(joined).select(*ENCOUNTER_COLUMNS)
 
 
-def encounter_table(raw: RawTables) -> DataFrame:
+def encounter_table(raw: RawTables, hot_patients: Sequence | None = None) -> DataFrame:
     """Deduplicate, clean and join the raw tables in one plan, without tables in between."""
+    if hot_patients is None:
+        hot_patients = find_hot_keys(raw["encounters"], "patient_nbr")
     return join_clean_tables(
         cleaning.clean_patients(deduplicate(raw["patients"], PATIENTS)),
         cleaning.clean_encounters(deduplicate(raw["encounters"], ENCOUNTERS)),
         cleaning.clean_treatments(deduplicate(raw["treatments"], TREATMENTS)),
         cleaning.pivot_diagnoses(cleaning.leading_diagnoses(raw["diagnoses"])),
-        hot_patients=find_hot_keys(raw["encounters"], "patient_nbr"),
+        hot_patients,
     )
 
 

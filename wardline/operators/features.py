@@ -6,23 +6,23 @@ from pyspark.sql import functions as F
 from wardline.functions import clinical
 from wardline.functions.numbers import flag, ratio
 from wardline.operators.encounters import encounter_table
-from wardline.sources.schemas import COUNT_COLUMNS, DIAGNOSIS_COLUMNS
+from wardline.sources.schemas import BIGINT, COUNT_COLUMNS, DIAGNOSIS_COLUMNS, DOUBLE, INT, STRING
 from wardline.sources.tables import RawTables
 
-NUMERIC_FEATURES = (
-    *COUNT_COLUMNS,
-    "utilization_total",
-    "meds_per_day",
-    "procedures_per_day",
-    "diabetesmed_flag",
-    "insulin_used_flag",
-    "med_changed_flag",
-    "high_inpatient_flag",
-    "age_mid",
-)
 DIAGNOSIS_GROUPS = ("diag1_grp", "diag2_grp", "diag3_grp")
 CATEGORY_FEATURES = ("gender", "race", "insulin", "change_flag", "diabetesmed", *DIAGNOSIS_GROUPS)
-FEATURE_COLUMNS = ("target", *NUMERIC_FEATURES, *CATEGORY_FEATURES)
+NUMERIC_FEATURES = {
+    **dict.fromkeys(COUNT_COLUMNS, BIGINT),
+    "utilization_total": BIGINT,
+    "meds_per_day": DOUBLE,
+    "procedures_per_day": DOUBLE,
+    "diabetesmed_flag": INT,
+    "insulin_used_flag": INT,
+    "med_changed_flag": INT,
+    "high_inpatient_flag": INT,
+    "age_mid": INT,
+}
+FEATURE_TYPES = {"target": BIGINT, **NUMERIC_FEATURES, **dict.fromkeys(CATEGORY_FEATURES, STRING)}
 
 
 def derive_features(encounters: DataFrame, with_id: bool = False) -> DataFrame:
@@ -44,7 +44,7 @@ def derive_features(encounters: DataFrame, with_id: bool = False) -> DataFrame:
     for group, code in zip(DIAGNOSIS_GROUPS, DIAGNOSIS_COLUMNS):
         derived[group] = clinical.diagnosis_group(F.col(code))
     ids = ["encounter_id"] if with_id else []
-    return encounters.withColumns(derived).select(*ids, *FEATURE_COLUMNS)
+    return encounters.withColumns(derived).select(*ids, *FEATURE_TYPES)
 
 
 def feature_table(raw: RawTables, with_id: bool = False) -> DataFrame:

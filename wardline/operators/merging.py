@@ -1,84 +1,28 @@
-"""Working out what newly arrived raw rows change in tables that are kept current by key.
-
-A key's survivor is a minimum, and so is the code of a diagnosis rank. Minimums can be taken in any
-order and any number of times, so neither late rows nor resends need special care.
-"""
-
-from collections.abc import Sequence
+"""Working out what newly arrived raw rows change in tables that are kept current by key."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators import cleaning
-from wardline.operators.dedup import sort_key
-from wardline.operators.features import derive_features
-from wardline.operators.joins import join_lookup
+from wardline.operators.dedup import keep_lowest, sort_key
 from wardline.sources.keyed_table import REMOVED
-from wardline.sources.schemas import (
-    DIAGNOSIS_COLUMNS,
-    ENCOUNTERS,
-    ID_COLUMNS,
-    PATIENTS,
-    TREATMENTS,
-    Table,
-)
-from wardline.sources.tables import RawTables, union_all
-
-# What is remembered of each patient, and of each stay: the key and the lowest of each part.
-PATIENT_STATE = ("patient_nbr", "patient")
-STAY_STATE = ("encounter_id", "encounter", "treatment", *DIAGNOSIS_COLUMNS)
-
-
-def candidates(raw: RawTables) -> DataFrame:
-    """The rows of the four raw tables or streams as one, each a candidate for a part of a key."""
-
-    def whole_rows(table: Table, part: str) -> DataFrame:
-        return raw[table.name].select(*table.keys, sort_key(table.value_columns).alias(part))
-
-    codes = cleaning.leading_diagnoses(raw["diagnoses"]).withColumns(cleaning.codes_by_rank())
-    return union_all(
-        [
-            whole_rows(PATIENTS, "patient"),
-            whole_rows(ENCOUNTERS, "encounter"),
-            whole_rows(TREATMENTS, "treatment"),
-            codes.select("encounter_id", *DIAGNOSIS_COLUMNS),
-        ]
-    ).dropna("all", subset=ID_COLUMNS)
+from wardline.sources.schemas import ENCOUNTERS, Table
 
 
-def lowest_candidates(rows: DataFrame) -> DataFrame:
-    """One row per patient and one per stay, with the lowest candidate for each part."""
-    parts = [name for name in rows.columns if name not in ID_COLUMNS]
-    return rows.groupBy(*ID_COLUMNS).agg(*(F.min(name).alias(name) for name in parts))
+def with_ids_of(rows: DataFrame, others: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose id occurs in `others`, where it may occur any number of times."""
+    return rows.join(others.select(id_column).distinct(), id_column, "left_semi")
 
 
-def lowered(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
-    """The new state of the keys for which something lower than the stored state has arrived."""
-    parts = [name for name in arrived.columns if name != key]
-    return (
-        arrived.join(stored.select(key, F.struct(*parts).alias("_old")), key, "left")
-        .withColumns({name: F.least(name, f"_old.{name}") for name in parts})
-        .where(~F.struct(*parts).eqNullSafe(F.col("_old")))
-        .drop("_old")
-    )
-
-
-def treated_stays(stays: DataFrame) -> DataFrame:
-    """The stays whose encounter and treatment have both arrived, in their raw columns."""
-    return stays.where(F.isnotnull("encounter") & F.isnotnull("treatment")).select(
-        "encounter_id",
-        *(f"encounter.{name}" for name in ENCOUNTERS.value_columns),
-        *(f"treatment.{name}" for name in TREATMENTS.value_columns),
-        *DIAGNOSIS_COLUMNS,
-    )
-
+def new_survivors(earlier: DataFrame, arrived: DataFrame, table: Table) -> DataFrame:
+    """The arrived raw rows that bring a new key, or are lower than all earlier rows of theirs.
 
-def stay_features(stays: DataFrame, patients: DataFrame, hot_patients: Sequence) -> DataFrame:
-    """The feature rows, with encounter_id, of the treated stays whose patient is known."""
-    people = cleaning.clean_patients(patients.select("patient_nbr", "patient.*"))
-    joined = join_lookup(stays, people, "patient_nbr", hot_patients)
-    cleaned = cleaning.clean_treatments(cleaning.clean_encounters(joined))
-    return derive_features(cleaning.fill_diagnoses(cleaned), with_id=True)
+    A survivor is a minimum, and minimums can be taken in any order and any number of times. So
+    `earlier` need only include the survivors so far, and late rows and resends need no more care.
+    """
+    arrived = arrived.select(*table.data_columns).dropna(subset=table.keys)
+    rivals = with_ids_of(earlier, arrived, table.keys[0]).withColumn("_is_new", F.lit(False))
+    contest = rivals.unionByName(arrived.withColumn("_is_new", F.lit(True)))
+    return keep_lowest(contest, table.keys).where("_is_new").drop("_is_new")
 
 
 def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

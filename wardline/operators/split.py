@@ -92,8 +92,7 @@ def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
     The id hashes a row's values and its number among the equal rows. Equal rows are counted and
     then dealt out again in bounded runs, so that no task has to number all copies of one row.
     """
-    whole_row = F.struct(*rows.columns).alias("row")
-    groups = rows.groupBy(whole_row).agg(F.count("*").alias("copies"))
+    groups = rows.select(F.struct("*").alias("row")).groupBy("row").agg(F.count("*").alias("copies"))
     firsts = F.sequence(F.lit(1), F.col("copies"), F.lit(COPIES_PER_TASK))
     runs = groups.withColumn("first", F.explode(firsts)).repartition("row", "first")
     last = F.least(F.col("first") + COPIES_PER_TASK - 1, F.col("copies"))

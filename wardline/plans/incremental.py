@@ -7,18 +7,28 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardline.operators import merging
+from wardline.operators.cleaning import leading_diagnoses
+from wardline.operators.encounters import encounter_table
+from wardline.operators.features import FEATURE_TYPES, derive_features
 from wardline.operators.joins import find_hot_keys, join_lookup
 from wardline.session import run_together
 from wardline.sources.keyed_table import KeyedTable
-from wardline.sources.schemas import ENCOUNTERS, RAW_TABLES
+from wardline.sources.schemas import BIGINT, ENCOUNTERS, ID_COLUMNS, INT, RAW_TABLES, Table
 from wardline.sources.storage import output_folder, subpath
-from wardline.sources.tables import measured, read_raw_tables, read_table, small_table
+from wardline.sources.tables import RawTables, measured, read_raw_tables, read_table, union_all
 
 # The moments, in UTC, at which one load of the raw tables ends and the next begins.
 LOAD_BOUNDARIES = ("2024-10-01", "2025-01-01")
 
+_FEATURES = Table(
+    "features",
+    {"encounter_id": BIGINT, **FEATURE_TYPES, "changed_in_load": INT},
+    keys=("encounter_id",),
+)
+
 
 def refresh_features_incrementally(
     spark: SparkSession,
@@ -34,8 +44,7 @@ def refresh_features_incrementally(
     raw = read_raw_tables(spark, data_dir)
     store = FeatureStore(spark, output_folder(spark, output_dir))
     for load_no, in_load in enumerate(load_windows(boundaries), start=1):
-        load = {name: rows.where(in_load) for name, rows in raw.items()}
-        store.merge(merging.candidates(load), load_no)
+        store.merge({name: rows.where(in_load) for name, rows in raw.items()}, load_no)
     return store.features.read()
 
 
@@ -75,55 +84,63 @@ def load_windows(boundaries: Sequence[str]) -> list[Column]:
 class FeatureStore:
     """The feature table by encounter_id, with the surviving raw rows that it follows from.
 
-    After each merge `features` equals a full build over all rows so far. A merge writes only the
-    keys that it changes. It commits the features last, so a stopped one leaves them as they were.
+    After each merge `features` equals a full build over all rows so far. A merge derives and
+    writes only the encounters that it affects. It commits the features last, so one that is
+    stopped leaves them as they were, and the next merge makes up for it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        def keyed_table(name: str, like: DataFrame) -> KeyedTable:
-            return KeyedTable(spark, subpath(folder, name), like.schema, like.columns[:1])
+        def survivors(table: Table) -> KeyedTable:
+            schema = StructType([table.schema[name] for name in table.data_columns])
+            return KeyedTable(spark, subpath(folder, f"surviving_{table.name}"), schema, table.keys)
 
-        nothing = merging.candidates(
-            {table.name: small_table(spark, [], table.schema) for table in RAW_TABLES}
-        )
-        patients, stays = nothing.select(*merging.PATIENT_STATE), nothing.select(*merging.STAY_STATE)
-        features = merging.stay_features(merging.treated_stays(stays), patients, hot_patients=[])
         self._spark = spark
-        self._patients = keyed_table("surviving_patients", patients)
-        self._stays = keyed_table("surviving_stays", stays)
-        self.features = keyed_table("features", features.withColumn("changed_in_load", F.lit(0)))
+        self._survivors = {table.name: survivors(table) for table in RAW_TABLES}
+        self.features = KeyedTable(
+            spark, subpath(folder, _FEATURES.name), _FEATURES.schema, _FEATURES.keys
+        )
 
-    def merge(self, candidates: DataFrame, load_no: int) -> None:
-        """Merge a load of `merging.candidates`, unless the table already holds that load."""
+    def merge(self, load: RawTables, load_no: int) -> None:
+        """Merge the raw rows of a load, unless the table already holds a load of that number."""
         merged = self.features.versions()
         if load_no in merged:
             return
-        with measured(merging.lowest_candidates(candidates)) as arrived:
-            tables = (self._patients, self._stays)
-            run_together(self._spark, (partial(_lower, each, arrived, load_no) for each in tables))
-        self._update_features(since=max(merged, default=-1), load_no=load_no)
-
-    def _update_features(self, since: int, load_no: int) -> None:
-        """Derive anew the stays that changed after load `since`, or whose patient did."""
-        hot = find_hot_keys(merging.treated_stays(self._stays.history()), "patient_nbr")
-        changed = merging.treated_stays(self._stays.changed_after(since))
-        of_changed_patients = join_lookup(
-            merging.treated_stays(self._stays.read(as_of=since)),
-            self._patients.changed_after(since),
-            "patient_nbr",
-            hot,
-            how="left_semi",
-        ).join(changed, "encounter_id", "left_anti")
-
-        with measured(changed.unionByName(of_changed_patients)) as stays:
-            patients = self._patients.look_up(stays.select("patient_nbr").distinct())
-            fresh = merging.stay_features(stays, patients, hot)
-            changes = merging.differences(self.features.look_up(stays), fresh, "encounter_id")
+        load = {**load, "diagnoses": leading_diagnoses(load["diagnoses"])}
+        updates = (partial(self._add_survivors, table, load, load_no) for table in RAW_TABLES)
+        run_together(self._spark, updates)
+
+        def commit(changes: DataFrame) -> None:
             self.features.commit(load_no, changes.withColumn("changed_in_load", F.lit(load_no)))
 
+        raw = {name: survivors.history() for name, survivors in self._survivors.items()}
+        hot_patients = find_hot_keys(raw["encounters"], "patient_nbr")
+        if not merged:
+            commit(derive_features(encounter_table(raw, hot_patients), with_id=True))
+            return
+        with measured(self._affected_ids(merged[-1], hot_patients)) as ids:
+            fresh = derive_features(encounter_table(_rows_of(raw, ids), hot_patients), with_id=True)
+            commit(merging.differences(self.features.look_up(ids), fresh, "encounter_id"))
+
+    def _add_survivors(self, table: Table, load: RawTables, load_no: int) -> None:
+        stored = self._survivors[table.name]
+        if load_no not in stored.versions():
+            stored.commit(load_no, merging.new_survivors(stored.history(), load[table.name], table))
+
+    def _affected_ids(self, since: int, hot_patients: Sequence) -> DataFrame:
+        """The encounters that, or whose patient, got a new survivor after load `since`."""
+        changed = {name: table.changes_after(since) for name, table in self._survivors.items()}
+        owners = self._survivors["encounters"].history().select(*ID_COLUMNS)
+        changed["patients"] = join_lookup(
+            owners, changed["patients"], "patient_nbr", hot_patients, how="left_semi"
+        )
+        return union_all(rows.select("encounter_id") for rows in changed.values()).distinct()
+
 
-def _lower(table: KeyedTable, arrived: DataFrame, load_no: int) -> None:
-    if load_no not in table.versions():
-        (key,) = table.keys
-        rows = arrived.select(*table.columns).dropna(subset=key)
-        table.commit(load_no, merging.lowered(table.look_up(rows), rows, key))
+def _rows_of(raw: RawTables, encounter_ids: DataFrame) -> RawTables:
+    """The raw rows that the features of some encounters depend on."""
+    rows = {
+        name: raw[name].join(encounter_ids, "encounter_id", "left_semi")
+        for name in ("encounters", "treatments", "diagnoses")
+    }
+    rows["patients"] = merging.with_ids_of(raw["patients"], rows["encounters"], "patient_nbr")
+    return rows

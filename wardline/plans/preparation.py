@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.model import statistics
-from wardline.model.dataset import DataSet
+from wardline.model.dataset import read_cohort
 from wardline.model.experiment import split_rows
 from wardline.model.preprocessor import Preprocessor
 from wardline.model.settings import Settings
@@ -13,11 +13,6 @@ from wardline.sources.storage import output_folder
 from wardline.sources.tables import read_table
 
 
-def read_cohort(spark: SparkSession, data_dir: str) -> DataSet:
-    """The cohort table, which has one row per encounter, as a modelling data set."""
-    return DataSet.of(read_table(spark, data_dir, COHORT), key="encounter_id")
-
-
 def fit_count_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the median that fills each count column, and the mean and deviation that scale it."""
     return statistics.numeric_statistics(read_table(spark, data_dir, COHORT), COUNT_COLUMNS)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from wardline.functions.clinical import diagnosis_group
 from wardline.functions.confusion import DEFAULT_THRESHOLD
 from wardline.model.classifier import Model
+from wardline.model.dataset import read_cohort
 from wardline.model.evaluation import publish_evaluation
 from wardline.model.importance import column_importance
 from wardline.model.preprocessor import Preprocessor, load_text, unseen_categories
 from wardline.operators.encounters import encounter_table
-from wardline.plans.preparation import read_cohort
 from wardline.sources.schemas import COHORT, DIAGNOSIS_COLUMNS, ID_COLUMNS
 from wardline.sources.storage import output_folder
 from wardline.sources.tables import read_raw_tables, read_table, write_table

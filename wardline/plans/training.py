@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from wardline.model import selection
 from wardline.model.classifier import Model
-from wardline.model.dataset import DataSet
+from wardline.model.dataset import DataSet, read_cohort
 from wardline.model.evaluation import REPORTED_CELLS, REPORTED_METRICS, publish_evaluation
 from wardline.model.experiment import Experiment, train_resumably
 from wardline.model.linear import fit_logistic
@@ -24,7 +24,6 @@ from wardline.model.training import Epoch, refine
 from wardline.operators.encounters import encounter_table
 from wardline.operators.features import derive_features
 from wardline.plans.checks import write_checks
-from wardline.plans.preparation import read_cohort
 from wardline.plans.stages import ENCOUNTER_TABLE, FEATURE_TABLE
 from wardline.session import run_together
 from wardline.sources.exports import read_csv, write_csv

@@ -66,12 +66,12 @@ class KeyedTable:
         history = self._match(self._scan(self._live_paths()), keys, "left_semi")
         return self._newest(history).select(*self.columns)
 
-    def changed_after(self, version: int) -> DataFrame:
-        """The current rows of the keys that were inserted or replaced after a version."""
-        return self._fold(self._change_paths(version, math.inf)).select(*self.columns)
+    def changes_after(self, version: int) -> DataFrame:
+        """Every change that was committed after a version."""
+        return self._scan(self._change_paths(version, math.inf)).select(*self.columns)
 
     def history(self) -> DataFrame:
-        """The current rows and some that they replaced: a plain scan, good enough for sampling."""
+        """The current rows and some that they replaced: unlike `read`, a plain scan."""
         return self._scan(self._live_paths()).select(*self.columns)
 
     def _change_paths(self, after: int, until: float) -> list[str]:

@@ -144,6 +144,11 @@ SAVED_WEIGHTS = Table(
 )
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it, so that a dot in it doesn't mean a nested field."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def require_columns(present: Iterable[str], needed: Iterable[str], subject: str) -> None:
     """Raise a ValueError that names the needed columns that `subject` lacks.
 

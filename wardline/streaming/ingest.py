@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators import cleaning, merging
+from wardline.operators import cleaning
 from wardline.operators.dedup import keep_first_seen
 from wardline.plans.incremental import FeatureStore
 from wardline.plans.loading import RawStore
 from wardline.sources.schemas import DIAGNOSES, ENCOUNTERS, LANDED_LINES, RAW_TABLES
 from wardline.sources.storage import output_folder
-from wardline.sources.tables import stream_table
+from wardline.sources.tables import cached, stream_table, union_all
 from wardline.streaming.sinks import append_to_table, for_each_batch, upsert_into_table
 
 
@@ -69,6 +69,15 @@ def stream_feature_table(
     """
     folder = output_folder(spark, output_dir)
     store = FeatureStore(spark, folder)
-    feeds = {each.name: stream_table(spark, data_dir, each, files_per_batch) for each in RAW_TABLES}
-    for_each_batch(merging.candidates(feeds), store.merge, folder, "features")
+    feeds = union_all(
+        stream_table(spark, data_dir, table, files_per_batch).withColumn("feed", F.lit(table.name))
+        for table in RAW_TABLES
+    )
+
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        with cached(batch):
+            load = {table.name: batch.where(batch.feed == table.name) for table in RAW_TABLES}
+            store.merge(load, batch_no)
+
+    for_each_batch(feeds.drop("loaded_at", "discharged_at"), merge, folder, "features")
     return store.features.read().drop("changed_in_load")
