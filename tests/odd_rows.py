@@ -10,18 +10,18 @@ AUTUMN = datetime(2024, 10, 1, tzinfo=UTC)
 WINTER = datetime(2025, 1, 1, tzinfo=UTC)
 
 TEXTS = [
-    *("", " ", "\t", "\n", "\r", "\r\n", "\xa0", "​", " ", "\x85", "﻿mark"),
+    *("", " ", "\t", "\n", "\r", "\r\n", "\xa0", "\u200b", "\u2028", "\x85", "\ufeffmark"),
     *(" lead", "trail ", "a\nb", "a\rb", "a\r\nb", "a\n\nb", "a,b", ",", "#note", "nul\x00l"),
     *('"', '""', '"quoted"', 'in"side', '",', "\\", "a\\", '\\"', "\\N", "'"),
-    *("None", "NULL", "null", "NaN", "007", "1e3", "true", "é", "é", "１２３４", "💊💊💊💊"),
-    *("￿", "\U00010000", "long note, " * 3_000),
+    *("None", "NULL", "null", "NaN", "007", "1e3", "true", "é", "e\u0301", "１２３４", "💊💊💊💊"),
+    *("\uffff", "\U00010000", "long note, " * 3_000),
 ]
 
 PATIENTS = [
     *((100 + n, text, text, text, SPRING) for n, text in enumerate(TEXTS)),
     (1, None, "Female", "A", SPRING),
-    (1, "　[70-80) ", None, "B", AUTUMN),
-    (1, "　[70-80) ", "Male", None, WINTER),
+    (1, "\u3000[70-80)\u2003", None, "B", AUTUMN),
+    (1, "\u3000[70-80)\u2003", "Male", None, WINTER),
     (2, "[100-110)", "?", None, WINTER),
     (None, "[0-10)", "Male", "C", SPRING),
     (None, None, None, None, SPRING),
@@ -53,7 +53,7 @@ TREATMENTS = [
 DIAGNOSES = [
     *((100 + n, 1 + n % 3, text, SPRING) for n, text in enumerate(TEXTS)),
     (1, 1, "\U00010000", SPRING),
-    (1, 1, "￿", AUTUMN),
+    (1, 1, "\uffff", AUTUMN),
     (1, 1, None, WINTER),
     (1, 3, None, SPRING),
     *((2, rank, "250.01", SPRING) for rank in (None, -1, 0, 4, 99)),

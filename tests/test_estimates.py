@@ -21,7 +21,8 @@ def noisy_scores(n: int, decimals: int) -> tuple[np.ndarray, np.ndarray]:
 def test_distinct_keys(spark, odd_dir):
     for name, n_rows, approx_keys in audits.approx_distinct_keys(spark, odd_dir).collect():
         assert n_rows == run_sql(odd_dir, f"FROM {name}").num_rows
-        assert approx_keys == pytest.approx(stated_rows(odd_dir, f"dedup_{name}").num_rows, rel=0.02)
+        survivors = stated_rows(odd_dir, f"dedup_{name}")
+        assert approx_keys == pytest.approx(survivors.num_rows, rel=0.02)
 
 
 def test_patients_per_diagnosis(spark, odd_dir):

@@ -24,8 +24,8 @@ def apply(spark, function, values, kind="string") -> list:
     [
         (
             partial(text.clean_category, default="none"),
-            {" Male": "Male", "a b\n": "a b", "\xa0z": "z", "?": "?", "​": "​"}
-            | dict.fromkeys(["", "  ", "\t", "　\x85", None], "none"),
+            {" Male": "Male", "a b\n": "a b", "\xa0z": "z", "?": "?", "\u200b": "\u200b"}
+            | dict.fromkeys(["", "  ", "\t", "\u3000\x85", None], "none"),
         ),
         (
             text.yes_no,

@@ -3,6 +3,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import SAVED_MODEL, read_rows, write_rows
+from wardline.model.adam import SlotAdam, adam_step
 from wardline.model.classifier import Model, check_network_size
 from wardline.model.network import UNKNOWN_SLOT, Inputs, Network
 from wardline.sources.schemas import SAVED_WEIGHTS
@@ -37,16 +38,23 @@ def test_a_logit_does_not_depend_on_the_other_rows():
         assert network.logits(inputs.take(rows)).tolist() == logits[rows].tolist()
 
 
+def test_a_batch_is_spelled_out_over_just_the_slots_it_uses():
+    inputs, dense, _ = random_batch(3)
+    slots, matrix = inputs.dense(np.float64)
+    assert sorted(slots) == dense.any(axis=0).nonzero()[0].tolist()
+    assert np.array_equal(matrix, dense[:, slots])
+
+
 def test_the_gradient_with_dropout_matches_finite_differences():
-    (inputs, _, labels), network = random_batch(40), random_network()
+    _, dense, labels = random_batch(40)
     masks = [np.random.default_rng(2).choice([0, 1 / 0.7], (40, units)) for units in SIZES[1:-1]]
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        gradient = Network(SIZES, np.zeros_like(parameters))
-        loss = Network(SIZES, parameters).add_gradient(inputs, labels, gradient, masks)
-        return loss, gradient.parameters
+        network = Network(SIZES, parameters)
+        loss, error, shared = network.backpropagate(dense @ network.slot_weights, labels, masks)
+        return loss, np.append(dense.T @ error, shared)
 
-    here = network.parameters
+    here = random_network().parameters
     slopes = [
         (loss_and_gradient(here + nudge)[0] - loss_and_gradient(here - nudge)[0]) / 2e-6
         for nudge in 1e-6 * np.eye(len(here))
@@ -54,6 +62,19 @@ def test_the_gradient_with_dropout_matches_finite_differences():
     assert loss_and_gradient(here)[1] == pytest.approx(slopes, abs=1e-5)
 
 
+@pytest.mark.parametrize("steps", [range(1, 300), range(5_000, 5_300)])
+def test_catching_up_on_idle_slots_equals_updating_them_all(steps):
+    random = np.random.default_rng(3)
+    state = random.uniform(0.1, 1, (3, 50, 4))
+    lazy = SlotAdam(state, steps, learning_rate=0.01)
+    for step in steps:
+        slots, gradient = np.unique(random.zipf(1.5, 5) % 49), np.zeros((50, 4))
+        gradient[slots] = random.normal(size=(len(slots), 4))
+        lazy.step(slots, lazy.current(slots), gradient[slots])
+        adam_step(state, gradient, step, learning_rate=0.01)
+    assert np.allclose(lazy.current(np.arange(50)), state, rtol=0, atol=1e-7)
+
+
 def test_a_new_network_has_he_normal_weights_and_no_biases():
     for weights, biases in Network.he_normal((800, 200, 50), seed=42).layers:
         assert weights.std() == pytest.approx((2 / len(weights)) ** 0.5, rel=0.03)

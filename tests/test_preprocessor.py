@@ -46,7 +46,7 @@ def test_columns_that_are_constant_tied_or_without_any_value(spark, data_dir, jo
     assert_same_rows(job(spark, data_dir), stated_rows(data_dir, job.__name__))
 
 
-def test_vocabularies_too_large_to_broadcast_or_for_one_row(spark, odd_dir, output_dir, monkeypatch):
+def test_vocabularies_too_large_to_broadcast(spark, odd_dir, output_dir, monkeypatch):
     monkeypatch.setattr(preprocessing, "MAX_BROADCAST_BYTES", 250_000)
     monkeypatch.setattr(preprocessing, "CATEGORIES_PER_SAVED_ROW", 7)
     stated = stated_rows(odd_dir, "build_design_matrix")

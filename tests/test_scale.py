@@ -66,11 +66,9 @@ def test_running_totals_spread_one_group_over_many_tasks(as_if_large):
     rows = [("big", n, n % 5) for n in range(5_000)] + [("small", 0, 3)]
     table = small_table(as_if_large, rows[::-1], "name string, place long, amount long")
     totals = running_totals(table, ["name"], F.col("place"), ["amount"])
-    running = [*accumulate(n % 5 for n in range(5_000)), 3]
-    assert_same_rows(
-        totals.select("name", "place", "running_amount", "total_amount"),
-        [(*row[:2], so_far, 10_000 if row[0] == "big" else 3) for row, so_far in zip(rows, running)],
-    )
+    running = accumulate(n % 5 for n in range(5_000))
+    big = [(*row, so_far, 10_000) for row, so_far in zip(rows, running)]
+    assert_same_rows(totals, [*big, ("small", 0, 3, 3, 3)])
     assert largest_share(totals) < 0.3
 
 

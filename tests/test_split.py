@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import as_tuples, assert_same_rows, read_rows
 from wardline.operators import split
-from wardline.plans.preparation import stratified_split
+from wardline.plans.preparation import check_patient_overlap, stratified_split
 from wardline.sources.schemas import COHORT
 from wardline.sources.tables import small_table
 
@@ -52,6 +52,20 @@ def test_the_split_depends_on_the_seed_alone(spark, monkeypatch):
     assert test_ids(rows.orderBy(F.desc("id")).repartition(7), 42) == chosen
 
 
+def test_patients_on_both_sides_are_counted(spark, odd_dir):
+    patient_of = {row[0]: row[1] for row in read_rows(odd_dir, COHORT)}
+    stays = {"train": Counter(), "test": Counter()}
+    for encounter_id, _, part in stratified_split(spark, odd_dir).collect():
+        stays[part][patient_of[encounter_id]] += 1
+    shared = (stays["train"].keys() & stays["test"].keys()) - {None}
+    wanted = [
+        (part, n.total(), len(n.keys() - {None}), sum(map(n.get, shared)), len(shared))
+        for part, n in stays.items()
+    ]
+    assert shared
+    assert_same_rows(check_patient_overlap(spark, odd_dir), wanted)
+
+
 def test_lower_folds_take_the_extra_rows(spark):
     rows = labelled_ids(spark, 23)
     parts = split.folds(rows, "id", "target", 5, seed=42)

@@ -38,7 +38,8 @@ def stop_and_resume(job, spark, data_dir: str, output_dir: str):
     ],
 )
 def test_a_replayed_batch_counts_once(spark, odd_dir, output_dir, job, statement):
-    result, stated = stop_and_resume(job, spark, odd_dir, output_dir), stated_rows(odd_dir, statement)
+    result = stop_and_resume(job, spark, odd_dir, output_dir)
+    stated = stated_rows(odd_dir, statement)
     assert result.columns == stated.column_names
     assert_same_rows(result, stated)
 
@@ -80,7 +81,8 @@ def test_each_batch_publishes_a_model_that_builds_on_the_last(spark, odd_dir, ou
     model = brute_force.saved_arrays(odd_dir)
     for batch_no, n_rows, loss_before, _, loss_after in sorted(updates):
         batch_dir = shutil.copytree(odd_dir, tmp_path / str(batch_no), ignore=WITHOUT_COHORT)
-        shutil.copy(f"{odd_dir}/cohort.parquet/part-{batch_no}.parquet", batch_dir / "cohort.parquet")
+        batch_file = f"{odd_dir}/cohort.parquet/part-{batch_no}.parquet"
+        shutil.copy(batch_file, batch_dir / "cohort.parquet")
         x, y = brute_force.design_matrix(batch_dir, "apply_saved_preprocessor", 334)
         assert (n_rows, loss_before) == pytest.approx((len(y), brute_force.mean_loss(model, x, y)))
         model = brute_force.saved_arrays(f"{output_dir}/models/batch={batch_no}")

@@ -105,7 +105,7 @@ def test_neither_row_order_nor_test_labels_reach_the_model(spark, odd_dir):
     assert np.array_equal(model.network.parameters, same_model.network.parameters)
 
 
-def test_an_epoch_survives_lost_shards_and_failing_tasks(spark, sample_dir, monkeypatch):
+def test_an_epoch_survives_failing_tasks(spark, sample_dir, monkeypatch):
     def fail_at_first(batches):
         if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
             raise OSError("made up for the test: the executor is gone")
@@ -114,13 +114,12 @@ def test_an_epoch_survives_lost_shards_and_failing_tasks(spark, sample_dir, monk
     monkeypatch.setattr(sharding, "MAX_CELLS_PER_SHARD", 1_000)
     experiment = Experiment.prepare(read_cohort(spark, sample_dir), QUICK)
     start = Progress.untrained(experiment.preprocessor.width, QUICK)
-    with experiment.training_shards() as shards:
-        undisturbed = train_epoch(shards, start, QUICK)
-        shards.rows.unpersist(blocking=True)
-        flaky = replace(shards, rows=shards.rows.mapInArrow(fail_at_first, shards.rows.schema))
-        # The partial results are also added up in a tree this time.
-        monkeypatch.setattr(sharding, "MAX_SUMMANDS", 2)
-        disturbed = train_epoch(flaky, start, QUICK)
+    shards = experiment.training_shards()
+    undisturbed = train_epoch(shards, start, QUICK)
+    flaky = replace(shards, packed=shards.packed.mapInArrow(fail_at_first, shards.packed.schema))
+    # The partial results are also added up in a tree this time.
+    monkeypatch.setattr(sharding, "MAX_SUMMANDS", 2)
+    disturbed = train_epoch(flaky, start, QUICK)
     assert shards.count == 8
     assert_same_rows(disturbed.history, undisturbed.history)
     assert np.allclose(disturbed.state, undisturbed.state, atol=1e-6)

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardline.functions.numbers import fill_zero, flag
+from wardline.functions.text import translate
 
 # The ten age brackets, '[0-10)' to '[90-100)', each with the age in its middle.
 AGE_MIDPOINTS = {f"[{start}-{start + 10})": start + 5 for start in range(0, 100, 10)}
@@ -24,8 +25,7 @@ FREQUENT_INPATIENT_VISITS = 2
 
 def age_midpoint(bracket: Column) -> Column:
     """The middle of an age bracket, or null for any other spelling."""
-    midpoints = F.map_from_arrays(F.lit(list(AGE_MIDPOINTS)), F.lit(list(AGE_MIDPOINTS.values())))
-    return F.try_element_at(midpoints, bracket)
+    return translate(bracket, AGE_MIDPOINTS)
 
 
 def diagnosis_group(code: Column) -> Column:

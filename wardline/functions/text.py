@@ -1,5 +1,7 @@
 """Standardizing free-typed text."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,14 @@ def clean_category(value: Column, default: str) -> Column:
     return fill_empty(strip_white_space(value.cast("string")), default)
 
 
+def translate(text: Column | str, meanings: Mapping[str, object]) -> Column:
+    """What a few known spellings stand for; null for any other."""
+    if not meanings:
+        return F.lit(None)
+    known = F.create_map(*(F.lit(part) for entry in meanings.items() for part in entry))
+    return F.try_element_at(known, text)
+
+
 def yes_no(answer: Column) -> Column:
     """'Yes' for a true boolean or exactly one of the yes spellings, 'No' for all else."""
     return F.when(answer.cast("string").isin(*YES_SPELLINGS), "Yes").otherwise("No")

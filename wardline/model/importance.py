@@ -1,7 +1,7 @@
 """Permutation importance: the ROC area that a model loses when one input column is shuffled."""
 
 import math
-from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 from wardline.model.classifier import Model
 from wardline.model.dataset import DataSet
 from wardline.model.evaluation import labelled_scores
-from wardline.model.network import Inputs, Network, probabilities
+from wardline.model.network import BLOCK_ROWS, Inputs, Network, probabilities
 from wardline.operators import ranking
 from wardline.session import shuffle_partitions
 from wardline.sources.schemas import quoted
 from wardline.sources.tables import small_table
 
-# Rows trade values within random circles of about this size.
-ROWS_PER_CIRCLE = 8_192
+# A task takes on a random lot of about this many rows at a time.
+ROWS_PER_LOT = 8_192
 
 # Shuffled scores are ranked in this many bands, each holding an equal share of unshuffled ones.
 SCORE_BANDS = 2_048
 
 _UNSHUFFLED = -1
+_TALLY_COLUMNS = "column_no long, shuffle long, band long, positives long, negatives long"
 
 
 def column_importance(model: Model, data: DataSet, n_shuffles: int, seed: int) -> DataFrame:
@@ -41,9 +42,7 @@ def column_importance(model: Model, data: DataSet, n_shuffles: int, seed: int) -
     if base_area is not None:
         counts = _band_counts(model, data, n_rows, edges, n_shuffles, seed)
         per_shuffle = ranking.banded_areas(counts, ["column_no", "shuffle"])
-        areas = dict(
-            per_shuffle.groupBy("column_no").agg(F.collect_list("roc_auc")).collect()
-        )
+        areas = dict(per_shuffle.groupBy("column_no").agg(F.collect_list("roc_auc")).collect())
         drops = [
             (math.fsum(areas[_UNSHUFFLED]) - math.fsum(areas[column_no])) / n_shuffles
             for column_no in range(len(columns))
@@ -58,9 +57,9 @@ def column_importance(model: Model, data: DataSet, n_shuffles: int, seed: int) -
 def _rank_unshuffled(model: Model, data: DataSet) -> tuple[int, float | None, np.ndarray]:
     """The number of labelled rows, their exact ROC area, and the limits between the bands."""
     counts = ranking.score_counts(labelled_scores(model, data), [], F.min("logit").alias("logit"))
-    total = F.col("total_positives") + F.col("total_negatives")
+    band_size = (F.col("total_positives") + F.col("total_negatives")) / SCORE_BANDS
     so_far, here = F.col("tp") + F.col("fp"), F.col("positives") + F.col("negatives")
-    ends_band = F.floor(so_far / total * SCORE_BANDS) > F.floor((so_far - here) / total * SCORE_BANDS)
+    ends_band = F.floor(so_far / band_size) > F.floor((so_far - here) / band_size)
     edges = F.collect_list(F.when(ends_band, F.col("logit"))).alias("edges")
     (found,) = ranking.curve(counts, []).agg(*ranking.area_aggregates(), edges).collect()
     limits = ranking.band_limits(probabilities(np.array(found.edges)))
@@ -70,17 +69,18 @@ def _rank_unshuffled(model: Model, data: DataSet) -> tuple[int, float | None, np
 def _band_counts(
     model: Model, data: DataSet, n_rows: int, limits: np.ndarray, n_shuffles: int, seed: int
 ) -> DataFrame:
-    """The `positives` and `negatives` of each circle by `column_no`, `shuffle` and `band`."""
+    """The `positives` and `negatives` of each lot by `column_no`, `shuffle` and `band`."""
     sizes, parameters = model.network.sizes, model.network.parameters
     columns, number_slots = model.preprocessor.columns, model.preprocessor.number_slots
 
-    def trade_and_score(key: tuple[pa.Scalar, ...], circle: pa.Table) -> pa.Table:
+    def trade_and_score(key: tuple[pa.Scalar, ...], lot: pa.Table) -> pa.Table:
         network = Network(sizes, parameters.astype(np.float64))
-        circle = circle.sort_by("_ticket")
-        labels = circle["_label"].to_numpy()
-        tallies = []
-        for column_no, traded in _trades(circle.select(columns).columns):
-            scores = probabilities(network.logits(Inputs.from_arrow(traded, number_slots)))
+        lot = lot.sort_by("_ticket")
+        inputs = Inputs.from_arrow(lot.select(columns).columns, number_slots)
+        circles = np.array_split(np.arange(len(lot)), math.ceil(len(lot) / BLOCK_ROWS))
+        logits = np.vstack([_traded_logits(network, inputs.take(rows)) for rows in circles])
+        labels, tallies = lot["_label"].to_numpy(), []
+        for column_no, scores in enumerate(probabilities(logits).T, start=_UNSHUFFLED):
             bands, places = np.unique(limits.searchsorted(scores, "right"), return_inverse=True)
             cells = np.bincount(2 * places + labels, minlength=2 * len(bands))
             tally = {
@@ -94,24 +94,26 @@ def _band_counts(
         return pa.concat_tables(tallies)
 
     ticket = F.xxhash64(F.lit(seed), "_shuffle", data.row_id)
-    circle_no = F.pmod(ticket, F.lit(math.ceil(n_rows / ROWS_PER_CIRCLE)))
+    lot_no = F.pmod(ticket, F.lit(math.ceil(n_rows / ROWS_PER_LOT)))
     return (
         model.preprocessor.encode(data.labelled().rows)
         .withColumn("_shuffle", F.explode(F.sequence(F.lit(1), F.lit(n_shuffles))))
-        .withColumns({"_circle": circle_no, "_ticket": ticket, "_label": F.col(data.target)})
-        .select("_shuffle", "_circle", "_ticket", "_label", *map(quoted, columns))
+        .withColumns({"_lot": lot_no, "_ticket": ticket, "_label": F.col(data.target)})
+        .select("_shuffle", "_lot", "_ticket", "_label", *map(quoted, columns))
         # Few bytes but much arithmetic: a fixed number of partitions isn't coalesced away.
-        .repartition(shuffle_partitions(data.rows.sparkSession), "_shuffle", "_circle")
-        .groupBy("_shuffle", "_circle")
-        .applyInArrow(
-            trade_and_score, "column_no long, shuffle long, band long, positives long, negatives long"
-        )
+        .repartition(shuffle_partitions(data.rows.sparkSession), "_shuffle", "_lot")
+        .groupBy("_shuffle", "_lot")
+        .applyInArrow(trade_and_score, _TALLY_COLUMNS)
     )
 
 
-def _trades(columns: list[pa.ChunkedArray]) -> Iterator[tuple[int, list[pa.ChunkedArray]]]:
-    """The columns as they are, then with each in turn moved on by one row."""
-    yield _UNSHUFFLED, columns
-    neighbours = np.roll(np.arange(len(columns[0])), 1)
-    for number, column in enumerate(columns):
-        yield number, [*columns[:number], column.take(neighbours), *columns[number + 1 :]]
+def _traded_logits(network: Network, circle: Inputs) -> np.ndarray:
+    """Each row's logit as it is, then with each column in turn taken from its neighbour."""
+    number_weights = network.slot_weights[circle.number_slots]
+    by_column = [
+        *map(np.outer, circle.numbers.T, number_weights),
+        *map(network.weights_at, circle.hot_slots.T),
+    ]
+    signal = sum(by_column)
+    changes = chain([0], (np.roll(part, 1, axis=0) - part for part in by_column))
+    return np.hstack([network.outputs(signal + change)[-1] for change in changes])

@@ -10,16 +10,17 @@ LAST_STEP = 1e-6
 MAX_PASSES = 100
 
 
-def fit_logistic(shards: Shards, penalty: float) -> np.ndarray:
+def fit_logistic(shards: Shards, n_inputs: int, penalty: float) -> np.ndarray:
     """The intercept, then one coefficient per numeric input. Both classes must occur.
 
     They minimise the mean cross-entropy plus `penalty` times the sum of the squared coefficients.
     """
-    ridge = np.array([0.0] + [2 * penalty] * len(shards.number_slots))
+    ridge = np.array([0.0] + [2 * penalty] * n_inputs)
     terms, step, lowest = np.zeros_like(ridge), np.zeros_like(ridge), np.inf
     for _ in range(MAX_PASSES):
         trial = terms + step
-        loss, slope, curvature = (total / shards.n_rows for total in shards.sum(_derivatives, trial))
+        totals = shards.sum(_derivatives, trial)
+        loss, slope, curvature = (total / shards.n_rows for total in totals)
         objective = loss + ridge @ trial**2 / 2
         if objective > lowest and not np.isclose(objective, lowest, rtol=1e-12, atol=0):
             step /= 2

@@ -12,12 +12,9 @@ UNKNOWN_SLOT = -1
 # Rows are scored in blocks that fit the processor's cache.
 BLOCK_ROWS = 256
 
-ADAM_BETAS = (0.9, 0.999)
-ADAM_EPSILON = 1e-8
-
 
 class Inputs(NamedTuple):
-    """Encoded rows. Indicators are kept as the slots that are 1 and never spelled out."""
+    """Encoded rows. Of the indicators only the slots that are 1 are kept."""
 
     numbers: np.ndarray
     number_slots: np.ndarray
@@ -33,9 +30,23 @@ class Inputs(NamedTuple):
     def take(self, rows: np.ndarray | slice) -> "Inputs":
         return Inputs(self.numbers[rows], self.number_slots, self.hot_slots[rows])
 
+    def dense(self, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        """The slots that these few rows use, and the rows as a matrix over just those."""
+        hot = np.unique(self.hot_slots)
+        hot, n_numbers = hot[hot != UNKNOWN_SLOT], len(self.number_slots)
+        matrix = np.zeros((len(self.numbers), n_numbers + len(hot)), dtype)
+        matrix[:, :n_numbers] = self.numbers
+        known = np.nonzero(self.hot_slots != UNKNOWN_SLOT)
+        matrix[known[0], n_numbers + hot.searchsorted(self.hot_slots[known])] = 1
+        return np.concatenate([self.number_slots, hot]), matrix
+
 
 class Network:
-    """ReLU layers that end in one logit. `layers` are (weights, biases) views of `parameters`."""
+    """ReLU layers that end in one logit.
+
+    `parameters` holds each layer's weights and biases in turn, and `layers` are views of them.
+    Another pair of views parts the first layer's `slot_weights` from all the `shared` rest.
+    """
 
     def __init__(self, sizes: Sequence[int], parameters: np.ndarray | None = None):
         self.sizes = tuple(sizes)
@@ -46,6 +57,8 @@ class Network:
             for block, n_out in zip(np.split(self.parameters, ends[:-1]), sizes[1:])
         )
         self.layers = [(block[:-1], block[-1]) for block in blocks]
+        self.slot_weights = self.layers[0][0]
+        self.shared = self.parameters[self.slot_weights.size :]
 
     @classmethod
     def he_normal(cls, sizes: Sequence[int], seed: int) -> "Network":
@@ -61,48 +74,23 @@ class Network:
         The last block is padded to the common size. Every row thus takes the same path through
         the matrix routines, and equal rows get equal logits to the last bit.
         """
-        n_rows = len(inputs.numbers)
-        blocks = np.resize(np.arange(n_rows), (-(-n_rows // BLOCK_ROWS), BLOCK_ROWS))
-        return np.ravel([self._forward(inputs.take(rows))[-1] for rows in blocks])[:n_rows]
-
-    def add_gradient(
-        self, inputs: Inputs, labels: np.ndarray, into: "Network", masks: Sequence[np.ndarray] = ()
-    ) -> float:
-        """Add the gradient of the rows' summed cross-entropy to `into`, and return that sum.
-
-        `masks` multiply the outputs of the hidden layers, for dropout.
-        """
-        *hidden, logits = self._forward(inputs, masks)
-        error = probabilities(logits)
-        error -= labels[:, None]
-        for depth in range(len(hidden), 0, -1):
-            outputs = hidden[depth - 1]
-            weight_sums, bias_sums = into.layers[depth]
-            weight_sums += outputs.T @ error
-            bias_sums += error.sum(axis=0)
-            error = (error @ self.layers[depth][0].T) * (outputs > 0)
-            if masks:
-                error *= masks[depth - 1]
-
-        weight_sums, bias_sums = into.layers[0]
-        rows, columns = np.nonzero(inputs.hot_slots != UNKNOWN_SLOT)
-        used, positions = np.unique(inputs.hot_slots[rows, columns], return_inverse=True)
-        indicators = np.zeros((len(used), len(labels)), error.dtype)
-        indicators[positions, rows] = 1
-        weight_sums[used] += indicators @ error
-        weight_sums[inputs.number_slots] += inputs.numbers.T.astype(error.dtype) @ error
-        bias_sums += error.sum(axis=0)
-        return cross_entropy(logits[:, 0], labels)
-
-    def _forward(self, inputs: Inputs, masks: Sequence[np.ndarray] = ()) -> list[np.ndarray]:
-        """The outputs of every layer."""
-        weights, biases = self.layers[0]
-        signal = inputs.numbers.astype(weights.dtype) @ weights[inputs.number_slots] + biases
-        for slots in inputs.hot_slots.T:
-            chosen = weights.take(slots, axis=0)
-            chosen[slots == UNKNOWN_SLOT] = 0
-            signal += chosen
-        outputs = [signal]
+        n_rows, logits = len(inputs.numbers), []
+        for rows in np.resize(np.arange(n_rows), (-(-n_rows // BLOCK_ROWS), BLOCK_ROWS)):
+            signal = inputs.numbers[rows] @ self.slot_weights[inputs.number_slots]
+            for slots in inputs.hot_slots[rows].T:
+                signal += self.weights_at(slots)
+            logits.append(self.outputs(signal)[-1])
+        return np.ravel(logits)[:n_rows]
+
+    def weights_at(self, slots: np.ndarray) -> np.ndarray:
+        """What one text column adds to each row's weighted inputs."""
+        weights = self.slot_weights.take(slots, axis=0)
+        weights[slots == UNKNOWN_SLOT] = 0
+        return weights
+
+    def outputs(self, signal: np.ndarray, masks: Sequence[np.ndarray] = ()) -> list[np.ndarray]:
+        """Every layer's output, given the weighted inputs. Dropout `masks` scale hidden ones."""
+        outputs = [signal + self.layers[0][1]]
         for depth, (weights, biases) in enumerate(self.layers[1:]):
             np.maximum(outputs[-1], 0, out=outputs[-1])
             if masks:
@@ -110,6 +98,20 @@ class Network:
             outputs.append(outputs[-1] @ weights + biases)
         return outputs
 
+    def backpropagate(
+        self, signal: np.ndarray, labels: np.ndarray, masks: Sequence[np.ndarray] = ()
+    ) -> tuple[float, np.ndarray, np.ndarray]:
+        """The rows' mean cross-entropy, and its gradients by the weighted inputs and `shared`."""
+        *hidden, logits = self.outputs(signal, masks)
+        error, slopes = (probabilities(logits) - labels[:, None]) / len(labels), []
+        for depth, outputs in reversed(list(enumerate(hidden))):
+            slopes = [(outputs.T @ error).ravel(), error.sum(axis=0), *slopes]
+            error = error.dot(self.layers[depth + 1][0].T) * (outputs > 0)
+            if masks:
+                error *= masks[depth]
+        loss = cross_entropy(logits[:, 0], labels) / len(labels)
+        return loss, error, np.concatenate([error.sum(axis=0), *slopes])
+
 
 def probabilities(logits: np.ndarray) -> np.ndarray:
     """The logistic function; a logit so low that it overflows gives 0."""
@@ -120,26 +122,3 @@ def probabilities(logits: np.ndarray) -> np.ndarray:
 def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> float:
     """The summed binary cross-entropy, unclipped and without overflow."""
     return np.logaddexp(0, (1 - 2 * labels) * logits).sum(dtype=np.float64)
-
-
-def adam_step(state: np.ndarray, gradient: np.ndarray, step: int, learning_rate: float) -> None:
-    """Make Adam's update number `step`, from 1, in place; `gradient` is used up.
-
-    The three rows of `state` are the parameters and their first and second moments.
-    """
-    parameters, first, second = state
-    beta1, beta2 = ADAM_BETAS
-    gradient *= 1 - beta1
-    first *= beta1
-    first += gradient
-    gradient *= gradient
-    gradient *= (1 - beta2) / (1 - beta1) ** 2
-    second *= beta2
-    second += gradient
-
-    correction = (1 - beta2**step) ** 0.5
-    update = np.sqrt(second, out=gradient)
-    update += ADAM_EPSILON * correction
-    np.divide(first, update, out=update)
-    update *= learning_rate * correction / (1 - beta1**step)
-    parameters -= update

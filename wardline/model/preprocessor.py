@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardline.functions.numbers import as_number, flag
-from wardline.functions.text import fill_empty
+from wardline.functions.text import fill_empty, translate
 from wardline.model import statistics
 from wardline.operators.joins import find_hot_keys, join_lookup
 from wardline.session import run_together
@@ -170,20 +170,15 @@ class Preprocessor:
 
     def _look_up_in_broadcast(self, rows: DataFrame, columns: Sequence[TextInput]) -> DataFrame:
         """A category is keyed together with its column, so all the joins share one broadcast."""
-
-        def key(first_slot: Column, category: Column) -> Column:
-            return F.concat(first_slot.cast("string"), F.lit(":"), category)
-
         known = self.vocabulary.where(F.col("column_name").isin([each.name for each in columns]))
-        slots = known.select(
-            key(_of_column(columns, "first_slot"), F.col("category")).alias("_key"),
-            F.col("slot").alias("_slot"),
-        )
-        for column in columns:
-            wanted = key(F.lit(column.first_slot), column.filled())
-            matched = rows.join(F.broadcast(slots), wanted == F.col("_key"), "left")
-            rows = matched.withColumn(column.name, F.col("_slot")).drop("_key", "_slot")
-        return rows
+        keyed = F.concat_ws(":", _of_column(columns, "first_slot"), "category")
+        slots = F.broadcast(known.select(keyed, "slot"))
+        keys, found = ([f"_{kind}_{n}" for n in range(len(columns))] for kind in ("key", "slot"))
+        for column, key, slot in zip(columns, keys, found):
+            wanted = F.concat(F.lit(f"{column.first_slot}:"), column.filled())
+            rows = rows.join(slots.toDF(key, slot), wanted == F.col(key), "left")
+        replaced = {column.name: F.col(slot) for column, slot in zip(columns, found)}
+        return rows.withColumns(replaced).drop(*keys, *found)
 
     def _look_up_by_shuffle(
         self, rows: DataFrame, column: TextInput, probe: DataFrame
@@ -279,8 +274,7 @@ def _vocabulary_size() -> tuple[Column, Column]:
 
 def _of_column(columns: Sequence[TextInput], attribute: str) -> Column:
     """An attribute of the text input that a row's `column_name` names."""
-    cases = [F.when(F.col("column_name") == each.name, getattr(each, attribute)) for each in columns]
-    return F.coalesce(*cases, F.lit(None))
+    return translate("column_name", {each.name: getattr(each, attribute) for each in columns})
 
 
 def _within_broadcast_limit(columns: Sequence[TextInput]) -> list[TextInput]:

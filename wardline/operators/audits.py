@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.clinical import AGE_MIDPOINTS, INSULIN_IN_USE, MEDICATION_CHANGED
 from wardline.functions.numbers import fill_zero, sum_where
 from wardline.functions.text import NO_SPELLINGS, YES_SPELLINGS, strip_white_space
-from wardline.operators.dedup import deduplicate
+from wardline.operators.dedup import deduplicate, sort_key
 from wardline.operators.joins import find_hot_keys, join_lookup
 from wardline.sources.schemas import ENCOUNTERS, RAW_TABLES, STRING, Table
 from wardline.sources.tables import RawTables, union_all
@@ -31,7 +31,7 @@ def missing_values(raw: RawTables) -> DataFrame:
 
 
 def _missing_values(rows: DataFrame, table: Table) -> DataFrame:
-    def figures(name: str):
+    def figures(name: str) -> Column:
         is_blank = F.lit(False)
         if table.types[name] == STRING:
             is_blank = strip_white_space(F.col(name).cast("string")) == ""
@@ -97,7 +97,7 @@ def _orphan_rows(raw: RawTables, key: str, partners: Sequence[str]) -> DataFrame
         *(F.count_if(F.col("source") == name).alias(name) for name in tables)
     )
 
-    def figures(source: str, target: str):
+    def figures(source: str, target: str) -> Column:
         n = F.col(source)
         unmatched = F.isnotnull(key) & (n > 0) & (F.col(target) == 0)
         return F.struct(
@@ -117,16 +117,34 @@ def _orphan_rows(raw: RawTables, key: str, partners: Sequence[str]) -> DataFrame
 def unmapped_values(patients: DataFrame, treatments: DataFrame) -> DataFrame:
     """The spellings that feature building silently takes for no or unknown, with their rows."""
 
+    def as_compared(name: str) -> Column:
+        text = F.col(name).cast("string")
+        return (text if name == "diabetesmed" else strip_white_space(text)).alias(name)
+
     def spellings(rows: DataFrame) -> DataFrame:
-        seen = []
-        for name in RECOGNISED_VALUES:
-            if name in rows.columns:
-                text = F.col(name).cast("string")
-                # Cleaning compares diabetesmed as it stands and trims the others.
-                seen.append((text if name == "diabetesmed" else strip_white_space(text)).alias(name))
-        return rows.select(*seen).unpivot([], None, "column_name", "value")
+        compared = (as_compared(name) for name in RECOGNISED_VALUES if name in rows.columns)
+        return rows.select(*compared).unpivot([], None, "column_name", "value")
 
     values = spellings(patients).unionByName(spellings(treatments)).where(F.col("value") != "")
     for name, recognised in RECOGNISED_VALUES.items():
         values = values.where((F.col("column_name") != name) | ~F.col("value").isin(*recognised))
     return values.groupBy("column_name", "value").agg(F.count("*").alias("n"))
+
+
+def label_changes(encounters: DataFrame) -> DataFrame:
+    """Count encounters by the label that cleaning gives them and the last one ever reported.
+
+    Of labels loaded together the higher counts as the last; without any it is null.
+    """
+    report = F.when(F.isnotnull("readmitted_label"), F.struct("loaded_at", "readmitted_label"))
+    survivor = F.min(sort_key(ENCOUNTERS.value_columns))
+    return (
+        encounters.dropna(subset="encounter_id")
+        .groupBy("encounter_id")
+        .agg(
+            fill_zero(survivor["readmitted_label"]).alias("used_label"),
+            F.max(report)["readmitted_label"].alias("reported_label"),
+        )
+        .groupBy("used_label", "reported_label")
+        .agg(F.count("*").alias("n"))
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.features import CATEGORY_FEATURES, NUMERIC_FEATURES
@@ -60,18 +60,20 @@ def feature_quantiles(
     features: DataFrame, percents: Sequence[int] = REPORTED_PERCENTS
 ) -> DataFrame:
     """Quantiles of each numeric feature from mergeable sketches: one pass and no sort."""
-    shares = [percent / 100 for percent in percents]
-    sketched = (
-        _numeric_values(features)
-        .groupBy("column_name")
-        .agg(
-            F.count("value").alias("n"),
-            F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("quantiles"),
+    shares = F.lit([percent / 100 for percent in percents])
+
+    def sketch(name: str) -> Column:
+        quantiles = F.percentile_approx(F.col(name).cast("double"), shares, QUANTILE_ACCURACY)
+        return F.struct(
+            F.lit(name).alias("column_name"), F.count(name).alias("n"), quantiles.alias("quantiles")
         )
+
+    return (
+        features.agg(F.array(*map(sketch, NUMERIC_FEATURES)).alias("columns"))
+        .select(F.inline("columns"))
+        .select("*", F.posexplode(F.lit(list(percents))).alias("position", "percent"))
+        .select("column_name", "percent", "n", F.get("quantiles", "position").alias("value"))
     )
-    return sketched.select(
-        "*", F.posexplode(F.lit(list(percents))).alias("position", "percent")
-    ).select("column_name", "percent", "n", F.get("quantiles", "position").alias("value"))
 
 
 def _numeric_values(features: DataFrame) -> DataFrame:

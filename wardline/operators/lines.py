@@ -1,16 +1,16 @@
 """Judging the lines of delivered CSV files against the schema of their feed."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.csv_fields import is_boolean, is_decimal, parse_integer, split_fields
+from wardline.functions.text import translate
 from wardline.sources.schemas import BIGINT, RAW_TABLES, Table
 
 LOADED = "loaded"
 
-# Every column that some feed delivers, with its type.
+# The columns that each feed delivers, and the types of them all.
+FEED_COLUMNS = {table.name: table.data_columns for table in RAW_TABLES}
 VALUE_TYPES = {name: table.types[name] for table in RAW_TABLES for name in table.data_columns}
 
 
@@ -98,7 +98,7 @@ def detect_column_types(lines: DataFrame) -> DataFrame:
         .when(all_are("boolean"), "boolean")
         .otherwise("string")
     )
-    name = F.get(_by_feed(lambda table: table.data_columns), "position")
+    name = F.get(translate("feed", FEED_COLUMNS), "position")
     return (
         fields.withColumn("kind", kind)
         .groupBy("file_id", "feed", "position")
@@ -107,21 +107,12 @@ def detect_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _by_feed(constant: Callable[[Table], object]) -> Column:
-    """A constant that depends on the line's feed; null for an unknown feed."""
-    return F.coalesce(
-        *(F.when(F.col("feed") == table.name, F.lit(constant(table))) for table in RAW_TABLES)
-    )
-
-
 def _with_fields(lines: DataFrame) -> DataFrame:
-    width = _by_feed(lambda table: len(table.data_columns))
+    width = translate("feed", {feed: len(columns) for feed, columns in FEED_COLUMNS.items()})
     return lines.withColumns({"_fields": split_fields(F.col("line")), "_width": width})
 
 
 def _field(name: str) -> Column:
     """The text of a column, or null if it is empty or the line's feed doesn't have it."""
-    position = _by_feed(
-        lambda table: table.data_columns.index(name) if name in table.data_columns else None
-    )
-    return F.nullif(F.get("_fields", position), F.lit(""))
+    positions = {feed: names.index(name) for feed, names in FEED_COLUMNS.items() if name in names}
+    return F.nullif(F.get("_fields", translate("feed", positions)), F.lit(""))

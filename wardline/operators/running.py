@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.numbers import fill_zero
 from wardline.sources.tables import materialize
 
 
@@ -31,14 +32,16 @@ def running_totals(
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
             *parts,
-            *(F.sum(name).over(before).alias(f"running_{name}") for name in amounts),
+            *(F.sum(name).over(before).alias(f"_before_{name}") for name in amounts),
             *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
         )
     )
 
     so_far = Window.partitionBy(*parts).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"running_{name}": F.coalesce(f"running_{name}", F.lit(0)) + F.sum(name).over(so_far)
-        for name in amounts
-    }
-    return placed.join(offsets, parts).withColumns(running).drop("_range")
+    within = placed.withColumns({f"_within_{name}": F.sum(name).over(so_far) for name in amounts})
+
+    def running(name: str) -> Column:
+        return (fill_zero(f"_before_{name}") + F.col(f"_within_{name}")).alias(f"running_{name}")
+
+    totals = (f"total_{name}" for name in amounts)
+    return within.join(offsets, parts).select(*rows.columns, *map(running, amounts), *totals)

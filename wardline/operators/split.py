@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.numbers import flag
+from wardline.functions.numbers import flag, sum_where
 
 CLASSES = (0, 1)
 
@@ -86,13 +86,35 @@ def folds(rows: DataFrame, row_id: str, target: str, n_folds: int, seed: int) ->
     return _deal(rows, row_id, F.col(target), part_sizes, seed)
 
 
+def patient_overlap(rows: DataFrame) -> DataFrame:
+    """For each `split`, its rows and patients, and how many belong to a patient in both splits."""
+    names = ("train", "test")
+    per_patient = rows.groupBy("patient_nbr").agg(
+        *(F.count_if(F.col("split") == name).alias(name) for name in names)
+    )
+    known = F.isnotnull("patient_nbr")
+    in_both = known & (F.least(*names) > 0)
+    return (
+        per_patient.unpivot([known.alias("known"), in_both.alias("shared")], names, "split", "n")
+        .where(F.col("n") > 0)
+        .groupBy("split")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.count_if("known").alias("n_patients"),
+            sum_where(F.col("shared"), F.col("n")).alias("n_shared_rows"),
+            F.count_if("shared").alias("n_shared_patients"),
+        )
+    )
+
+
 def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
     """Give rows without a key a 64-bit id that doesn't depend on their order or partitioning.
 
     The id hashes a row's values and its number among the equal rows. Equal rows are counted and
     then dealt out again in bounded runs, so that no task has to number all copies of one row.
     """
-    groups = rows.select(F.struct("*").alias("row")).groupBy("row").agg(F.count("*").alias("copies"))
+    whole_rows = rows.select(F.struct("*").alias("row"))
+    groups = whole_rows.groupBy("row").agg(F.count("*").alias("copies"))
     firsts = F.sequence(F.lit(1), F.col("copies"), F.lit(COPIES_PER_TASK))
     runs = groups.withColumn("first", F.explode(firsts)).repartition("row", "first")
     last = F.least(F.col("first") + COPIES_PER_TASK - 1, F.col("copies"))

@@ -33,6 +33,11 @@ def audit_unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unmapped_values(**read_raw_tables(spark, data_dir, (PATIENTS, TREATMENTS)))
 
 
+def audit_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many labels that a model would learn are outdated, or were never reported at all."""
+    return audits.label_changes(read_table(spark, data_dir, ENCOUNTERS))
+
+
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many rows of each raw table deduplication will keep."""
     return estimates.distinct_keys(read_raw_tables(spark, data_dir))

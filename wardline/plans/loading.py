@@ -4,13 +4,12 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardline.operators import lines
 from wardline.session import run_together
 from wardline.sources.schemas import LANDED_LINES, RAW_TABLES
 from wardline.sources.storage import Versions, output_folder
-from wardline.sources.tables import cached, read_parts, read_table, table_path, write_parquet
+from wardline.sources.tables import measured, read_parts, read_table, table_path, write_parquet
 
 _LEDGER_SCHEMA = "file_id long, feed string, n_loaded long, n_rejected long, first_bad_line long"
 
@@ -59,7 +58,7 @@ class RawStore:
         """Store delivered lines as a load, unless that load is finished. Lines are parsed once."""
         if load_no in self.loads.finished():
             return
-        with cached(lines.judge_lines(landed)) as judged:
+        with measured(lines.judge_lines(landed)) as judged:
             outputs = {table.name: lines.loaded_rows(judged, table) for table in RAW_TABLES}
             outputs["quarantine"] = judged.where(lines.is_rejected()).drop(*lines.VALUE_TYPES)
             outputs["loaded_files"] = lines.tally_files(judged)

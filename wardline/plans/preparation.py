@@ -8,6 +8,7 @@ from wardline.model.dataset import read_cohort
 from wardline.model.experiment import split_rows
 from wardline.model.preprocessor import Preprocessor
 from wardline.model.settings import Settings
+from wardline.operators.split import patient_overlap
 from wardline.sources.schemas import COHORT, COUNT_COLUMNS, TEXT_COLUMNS
 from wardline.sources.storage import output_folder
 from wardline.sources.tables import read_table
@@ -69,3 +70,15 @@ def stratified_split(
     data = read_cohort(spark, data_dir)
     parts = split_rows(data, Settings(test_size=test_size, seed=seed))
     return data.labelled().rows.select(data.row_id, data.target, parts.column.alias("split"))
+
+
+def check_patient_overlap(
+    spark: SparkSession,
+    data_dir: str,
+    test_size: float = Settings.test_size,
+    seed: int = Settings.seed,
+) -> DataFrame:
+    """Count the patients on both sides of the split, whose stays can flatter the test figures."""
+    data = read_cohort(spark, data_dir)
+    parts = split_rows(data, Settings(test_size=test_size, seed=seed))
+    return patient_overlap(data.labelled().rows.withColumn("split", parts.column))

@@ -1,4 +1,4 @@
-WITH raw_and_stage_rows (table_name, cells) AS (
+WITH all_rows (table_name, record) AS (
     SELECT 'patients', to_json(t) FROM patients AS t
     UNION ALL SELECT 'encounters', to_json(t) FROM encounters AS t
     UNION ALL SELECT 'treatments', to_json(t) FROM treatments AS t
@@ -14,15 +14,18 @@ WITH raw_and_stage_rows (table_name, cells) AS (
     UNION ALL SELECT 'preprocess_encounters', to_json(t) FROM {{preprocess_encounters}} AS t
     UNION ALL SELECT 'build_feature_table', to_json(t) FROM {{build_feature_table}} AS t
 ), cells AS (
-    SELECT table_name, len(json_keys(cells)) AS width, unnest(json_extract(cells, '$.*')) AS cell
-    FROM raw_and_stage_rows
+    SELECT table_name, unnest(json_keys(record)) AS name, unnest(record -> '$.*') AS cell
+    FROM all_rows
+), texts AS (
+    SELECT *, if(json_type(cell) = 'VARCHAR' AND name[-3:] <> '_at', cell ->> '$', NULL) AS text
+    FROM cells
 )
 SELECT
     table_name,
-    count(*) // width AS n_rows,
-    width::INT AS n_columns,
-    count(*) FILTER (coalesce(json_type(cell), 'NULL') = 'NULL') AS n_nulls,
-    count(*) FILTER ((cell ->> '$') = '') AS n_empty,
-    sum(if(json_type(cell) = 'VARCHAR' AND NOT is_moment, length(cell ->> '$'), 0))::BIGINT AS n_chars
-FROM (SELECT *, regexp_full_match(cell ->> '$', '[\d-]{10} [\d:.]{8,}[+-][\d:]+') AS is_moment FROM cells)
-GROUP BY table_name, width
+    count(*) // count(DISTINCT name) AS n_rows,
+    count(DISTINCT name)::INT AS n_columns,
+    count(*) - count(cell ->> '$') AS n_nulls,
+    count(*) FILTER (text = '') AS n_empty,
+    coalesce(sum(length(text)), 0)::BIGINT AS n_chars
+FROM texts
+GROUP BY table_name

@@ -19,7 +19,7 @@ from wardline.model.experiment import Experiment, train_resumably
 from wardline.model.linear import fit_logistic
 from wardline.model.preprocessor import Preprocessor
 from wardline.model.settings import DEFAULT_SETTINGS, Settings
-from wardline.model.shards import sharded
+from wardline.model.shards import Shards
 from wardline.model.training import Epoch, refine
 from wardline.operators.encounters import encounter_table
 from wardline.operators.features import derive_features
@@ -185,8 +185,8 @@ def refine_saved_model(
     model, data = Model.load(spark, model_dir or data_dir), read_cohort(spark, data_dir)
     network, losses = model.network, []
     if n_rows := data.labelled().rows.count():
-        with sharded(data, model.preprocessor, n_rows) as shards:
-            network, losses = refine(shards, network, n_steps, learning_rate)
+        shards = Shards.of(data, model.preprocessor, n_rows)
+        network, losses = refine(shards, network, n_steps, learning_rate)
     folder = subpath(output_folder(spark, output_dir), "refined_model")
     Model(model.preprocessor, network).save(folder)
     return small_table(spark, enumerate(losses), "step int, loss double")
@@ -247,8 +247,8 @@ def fit_linear_baseline(spark: SparkSession, data_dir: str, penalty: float = 0.0
         ],
     )
     if len(classes) == 2:
-        with sharded(data, preprocessor, sum(n for _, n in classes)) as shards:
-            fitted = np.exp(fit_logistic(shards, penalty))
+        shards = Shards.of(data, preprocessor, sum(n for _, n in classes))
+        fitted = np.exp(fit_logistic(shards, preprocessor.width, penalty))
         odds_ratios = dict.fromkeys(["intercept", *COUNT_COLUMNS], 1.0)
         odds_ratios.update(zip(["intercept", *preprocessor.columns], fitted))
     return small_table(spark, odds_ratios.items(), "term string, odds_ratio double")

@@ -87,7 +87,7 @@ class KeyedTable:
         return read_parts(self._spark, paths, self._stored)
 
     def _fold(self, paths: Sequence[str]) -> DataFrame:
-        """The newest row of each key. The first folder, which is the large one, is only filtered."""
+        """The newest row of each key. The first and largest folder is only filtered."""
         base = self._scan(paths[:1]).where(~F.col(REMOVED))
         if len(paths) <= 1:
             return base

@@ -16,7 +16,7 @@ def subpath(folder: str, *names: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -78,6 +78,15 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark)
 
 
+def session_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared folder, removed again when the application ends."""
+    folder = new_folder(spark)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder inside the shared folder, removed again when the block ends."""

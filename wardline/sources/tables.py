@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardline.session import run_together
-from wardline.sources.schemas import RAW_TABLES, STRING, Table, require_columns
-from wardline.sources.storage import is_file, new_folder, output_folder, subpath
+from wardline.sources.schemas import RAW_TABLES, Table, require_columns
+from wardline.sources.storage import is_file, output_folder, session_folder, shared_folder, subpath
 
 # The rows of the raw tables, by table name.
 RawTables = Mapping[str, DataFrame]
@@ -22,9 +22,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema."""
-    path = table_path(folder, table.name)
-    return spark.read.schema(_checked_schema(spark, path, table)).parquet(path).select(*table.types)
+    """Read a table in its declared schema.
+
+    Types that an upstream load detected differently, such as codes taken for numbers or answers
+    for booleans, are cast back. A missing column is an error: Spark would fill it with nulls,
+    which cleaning then hides behind defaults.
+    """
+    stored = spark.read.parquet(table_path(folder, table.name))
+    require_columns(stored.columns, table.types, f"Table {table.name} in {folder}")
+    return stored.to(table.schema)
 
 
 def read_raw_tables(
@@ -54,21 +60,6 @@ def stream_table(
     return reader.parquet(path).select(*table.types)
 
 
-def _checked_schema(spark: SparkSession, path: str, table: Table) -> T.StructType:
-    """The declared schema, once the stored table is known to have its columns.
-
-    Spark would read a missing column as nulls, which cleaning then hides behind defaults. A text
-    column that an upstream load detected as boolean is read as boolean; cleaning takes either.
-    """
-    stored = {field.name.lower(): field.dataType for field in spark.read.parquet(path).schema}
-    require_columns(stored, table.types, f"Table {path}")
-    schema = table.schema
-    for field in schema:
-        if field.dataType == STRING and stored[field.name] == T.BooleanType():
-            field.dataType = T.BooleanType()
-    return schema
-
-
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to `path` in place of earlier ones, and return them as stored."""
     rows.write.mode("overwrite").parquet(path)
@@ -85,7 +76,15 @@ def write_table(rows: DataFrame, folder: str | None, name: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they survive the loss of any executor."""
-    return write_parquet(rows, new_folder(rows.sparkSession))
+    return write_table(rows, session_folder(rows.sparkSession), "rows")
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but keeps the partitions as they are and isn't columnar."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from wardline.plans.incremental import FeatureStore
 from wardline.plans.loading import RawStore
 from wardline.sources.schemas import DIAGNOSES, ENCOUNTERS, LANDED_LINES, RAW_TABLES
 from wardline.sources.storage import output_folder
-from wardline.sources.tables import cached, stream_table, union_all
+from wardline.sources.tables import measured, stream_table, union_all
 from wardline.streaming.sinks import append_to_table, for_each_batch, upsert_into_table
 
 
@@ -75,7 +75,7 @@ def stream_feature_table(
     )
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
+        with measured(batch):
             load = {table.name: batch.where(batch.feed == table.name) for table in RAW_TABLES}
             store.merge(load, batch_no)
 

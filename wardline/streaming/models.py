@@ -11,7 +11,7 @@ from wardline.functions.confusion import DEFAULT_THRESHOLD
 from wardline.model.classifier import Model
 from wardline.model.dataset import DataSet
 from wardline.model.settings import DEFAULT_SETTINGS, Settings
-from wardline.model.shards import sharded
+from wardline.model.shards import Shards
 from wardline.model.training import Progress, mean_loss, train_epoch
 from wardline.sources.schemas import COHORT
 from wardline.sources.storage import Versions, output_folder, subpath
@@ -82,9 +82,9 @@ def _learn(
         data = DataSet.of(batch, key="encounter_id").labelled()
         if not (n_rows := data.rows.count()):
             return
-        with sharded(data, first.preprocessor, n_rows) as shards:
-            after = train_epoch(shards, before, settings)
-            old_loss, new_loss = (mean_loss(shards, each.network) for each in (before, after))
+        shards = Shards.of(data, first.preprocessor, n_rows)
+    after = train_epoch(shards, before, settings)
+    old_loss, new_loss = (mean_loss(shards, each.network) for each in (before, after))
 
     folder = published.path(batch_no)
     Model(first.preprocessor, after.network).save(folder)
