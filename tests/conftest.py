@@ -10,11 +10,13 @@ from wardline.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    # The time zone is far from UTC on purpose: no result may depend on it.
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        # Far from UTC on purpose: no result may depend on the time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "4g",
+        # The tables are so small that the JVM's optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")

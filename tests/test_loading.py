@@ -26,7 +26,8 @@ def test_files_are_loaded_once_whatever_happens(spark, odd_dir, data_dir, output
     loading.load_raw_files(spark, data_dir, output_dir)
     assert_every_line_is_stored_once(spark, data_dir, output_dir)
 
-    lines = enumerate(["header", "1,1,V58", "1,1,V58", "broken"], start=1)
-    write_rows(data_dir, LANDED_LINES, [(9, no, "diagnoses", line, SPRING) for no, line in lines])
+    # File 3 has had only its header so far.
+    lines = enumerate(["1,1,V58", "1,1,V58", "broken"], start=2)
+    write_rows(data_dir, LANDED_LINES, [(3, no, "diagnoses", line, SPRING) for no, line in lines])
     loading.load_raw_files(spark, data_dir, output_dir)
     assert_every_line_is_stored_once(spark, data_dir, output_dir)

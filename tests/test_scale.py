@@ -6,14 +6,15 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.odd_rows import AUTUMN, SPRING, WINTER
+from tests.support import assert_same_rows, read_rows, stated_rows, write_rows
 from wardline.model.preprocessor import Preprocessor
 from wardline.operators import cleaning, ranking
 from wardline.operators.features import feature_table
 from wardline.operators.joins import find_hot_keys, join_lookup
 from wardline.operators.running import running_totals
-from wardline.plans import checks
-from wardline.sources.schemas import COHORT, DIAGNOSES
+from wardline.plans import audits, checks, incremental, insights, stages
+from wardline.sources.schemas import COHORT, DIAGNOSES, ENCOUNTERS, PATIENTS, TREATMENTS
 from wardline.sources.tables import read_raw_tables, read_table, small_table
 
 
@@ -27,6 +28,21 @@ def as_if_large(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def skewed_dir(sample_dir, tmp_path_factory) -> str:
+    """The sample, outnumbered by the equal stays of one patient, whose record changes late."""
+    folder, stays = tmp_path_factory.mktemp("skewed"), range(6_000)
+    added = {
+        PATIENTS: [(7, "[70-80)", "Male", "Other", SPRING), (7, "[60-70)", "Male", "?", WINTER)],
+        ENCOUNTERS: [(n, 7, 3, 0, 0, 1, n % 2, SPRING, SPRING) for n in stays],
+        TREATMENTS: [(n, 9, 9, 1, "Up", "Ch", "Yes", SPRING if n % 3 else AUTUMN) for n in stays],
+        DIAGNOSES: [(5, 1 + n % 4, str(n), SPRING) for n in stays],
+    }
+    for table, rows in added.items():
+        write_rows(folder, table, read_rows(sample_dir, table) + rows)
+    return str(folder)
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows) -> str:
@@ -62,6 +78,24 @@ def test_a_salted_join_equals_the_plain_one_and_is_balanced(as_if_large, how):
     assert largest_share(joined) < 0.15
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        stages.build_feature_table,
+        checks.rule_predictions,
+        audits.audit_dropped_encounters,
+        insights.list_duplicate_features,
+        incremental.refresh_features_incrementally,
+    ],
+)
+def test_hot_keys_change_no_result(as_if_large, skewed_dir, job):
+    assert_same_rows(job(as_if_large, skewed_dir), stated_rows(skewed_dir, job.__name__))
+
+
+def test_a_hot_patient_is_not_left_to_one_task(as_if_large, skewed_dir):
+    assert largest_share(feature_table(read_raw_tables(as_if_large, skewed_dir))) < 0.15
+
+
 def test_running_totals_spread_one_group_over_many_tasks(as_if_large):
     rows = [("big", n, n % 5) for n in range(5_000)] + [("small", 0, 3)]
     table = small_table(as_if_large, rows[::-1], "name string, place long, amount long")

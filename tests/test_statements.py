@@ -46,6 +46,7 @@ JOBS = [
     audits.audit_dropped_encounters,
     audits.audit_orphan_rows,
     audits.audit_unmapped_values,
+    audits.audit_label_changes,
     insights.list_duplicate_features,
     insights.readmission_by_category,
     insights.feature_target_correlation,

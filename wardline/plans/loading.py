@@ -4,26 +4,29 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.operators import lines
+from wardline.operators.merging import with_ids_of
 from wardline.session import run_together
 from wardline.sources.schemas import LANDED_LINES, RAW_TABLES
 from wardline.sources.storage import Versions, output_folder
 from wardline.sources.tables import measured, read_parts, read_table, table_path, write_parquet
 
-_LEDGER_SCHEMA = "file_id long, feed string, n_loaded long, n_rejected long, first_bad_line long"
+_LEDGER, _QUARANTINE = "loaded_files", "quarantine"
+_LEDGER_SCHEMA = (
+    "file_id long, feed string, n_loaded long, n_rejected long, first_bad_line long, load_no int"
+)
 
 
 def load_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add new files' good lines to the four raw tables, and their bad lines to a quarantine.
+    """Add the good lines of delivered files to the four raw tables, and the bad to a quarantine.
 
-    Files that an earlier run loaded are passed over. Returns the verdict on every delivered line.
+    Lines that an earlier run loaded are passed over. Returns the verdict on every delivered line.
     """
     landed = read_table(spark, data_dir, LANDED_LINES)
     store = RawStore(spark, output_folder(spark, output_dir))
-    new_lines = landed.join(store.ledger(), "file_id", "left_anti")
-    if not new_lines.isEmpty():
-        store.append(new_lines, max(store.loads.finished(), default=0) + 1)
+    store.append(store.not_yet_loaded(landed), max(store.loads.finished(), default=0) + 1)
     verdicts = lines.judge_lines(landed.where(~lines.is_header()))
     return verdicts.select("file_id", "line_no", "feed", "status", *lines.VALUE_TYPES)
 
@@ -47,21 +50,32 @@ class RawStore:
 
     @property
     def loads(self) -> Versions:
-        return self._partitions("loaded_files")
+        return self._partitions(_LEDGER)
 
     def ledger(self) -> DataFrame:
         """The tally of each file in each finished load."""
         paths = [self.loads.path(load_no) for load_no in self.loads.finished()]
         return read_parts(self.spark, paths, _LEDGER_SCHEMA)
 
+    def not_yet_loaded(self, landed: DataFrame) -> DataFrame:
+        """The lines that no finished load holds. Only loads with one of their files are read."""
+        known_files = with_ids_of(self.ledger(), landed, "file_id")
+        paths = [
+            self._partitions(name).path(load_no)
+            for (load_no,) in known_files.select("load_no").distinct().collect()
+            for name in (*lines.FEED_COLUMNS, _QUARANTINE)
+        ]
+        stored = read_parts(self.spark, paths, "file_id long, line_no long")
+        return landed.join(stored, list(LANDED_LINES.keys), "left_anti")
+
     def append(self, landed: DataFrame, load_no: int) -> None:
         """Store delivered lines as a load, unless that load is finished. Lines are parsed once."""
         if load_no in self.loads.finished():
             return
         with measured(lines.judge_lines(landed)) as judged:
             outputs = {table.name: lines.loaded_rows(judged, table) for table in RAW_TABLES}
-            outputs["quarantine"] = judged.where(lines.is_rejected()).drop(*lines.VALUE_TYPES)
-            outputs["loaded_files"] = lines.tally_files(judged)
+            outputs[_QUARANTINE] = judged.where(lines.is_rejected()).drop(*lines.VALUE_TYPES)
+            outputs[_LEDGER] = lines.tally_files(judged).withColumn("load_no", F.lit(load_no))
             writes = (
                 partial(write_parquet, rows, self._partitions(name).path(load_no))
                 for name, rows in outputs.items()
