@@ -60,7 +60,7 @@ class Model:
             network = Network(sizes, parameters.astype(np.float64))
             return pa.array(network.logits(Inputs.from_arrow(columns, number_slots)))
 
-        return network_logit(*map(quoted, self.preprocessor.columns))
+        return network_logit(*self.preprocessor.network_inputs().values())
 
     def score(self, rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """Replace the input columns by `logit`, `probability`, `predicted` and `n_unseen`."""

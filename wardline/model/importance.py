@@ -14,7 +14,6 @@ from wardline.model.evaluation import labelled_scores
 from wardline.model.network import BLOCK_ROWS, Inputs, Network, probabilities
 from wardline.operators import ranking
 from wardline.session import shuffle_partitions
-from wardline.sources.schemas import quoted
 from wardline.sources.tables import small_table
 
 # A task takes on a random lot of about this many rows at a time.
@@ -71,12 +70,13 @@ def _band_counts(
 ) -> DataFrame:
     """The `positives` and `negatives` of each lot by `column_no`, `shuffle` and `band`."""
     sizes, parameters = model.network.sizes, model.network.parameters
-    columns, number_slots = model.preprocessor.columns, model.preprocessor.number_slots
+    columns = model.preprocessor.network_inputs()
+    names, number_slots = list(columns), model.preprocessor.number_slots
 
     def trade_and_score(key: tuple[pa.Scalar, ...], lot: pa.Table) -> pa.Table:
         network = Network(sizes, parameters.astype(np.float64))
         lot = lot.sort_by("_ticket")
-        inputs = Inputs.from_arrow(lot.select(columns).columns, number_slots)
+        inputs = Inputs.from_arrow(lot.select(names).columns, number_slots)
         circles = np.array_split(np.arange(len(lot)), math.ceil(len(lot) / BLOCK_ROWS))
         logits = np.vstack([_traded_logits(network, inputs.take(rows)) for rows in circles])
         labels, tallies = lot["_label"].to_numpy(), []
@@ -99,7 +99,8 @@ def _band_counts(
         model.preprocessor.encode(data.labelled().rows)
         .withColumn("_shuffle", F.explode(F.sequence(F.lit(1), F.lit(n_shuffles))))
         .withColumns({"_lot": lot_no, "_ticket": ticket, "_label": F.col(data.target)})
-        .select("_shuffle", "_lot", "_ticket", "_label", *map(quoted, columns))
+        .withColumns(columns)
+        .select("_shuffle", "_lot", "_ticket", "_label", *names)
         # Few bytes but much arithmetic: a fixed number of partitions isn't coalesced away.
         .repartition(shuffle_partitions(data.rows.sparkSession), "_shuffle", "_lot")
         .groupBy("_shuffle", "_lot")

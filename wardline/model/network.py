@@ -32,13 +32,13 @@ class Inputs(NamedTuple):
 
     def dense(self, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
         """The slots that these few rows use, and the rows as a matrix over just those."""
-        hot = np.unique(self.hot_slots)
-        hot, n_numbers = hot[hot != UNKNOWN_SLOT], len(self.number_slots)
-        matrix = np.zeros((len(self.numbers), n_numbers + len(hot)), dtype)
-        matrix[:, :n_numbers] = self.numbers
-        known = np.nonzero(self.hot_slots != UNKNOWN_SLOT)
-        matrix[known[0], n_numbers + hot.searchsorted(self.hot_slots[known])] = 1
-        return np.concatenate([self.number_slots, hot]), matrix
+        is_known = self.hot_slots != UNKNOWN_SLOT
+        hot, places = np.unique(self.hot_slots[is_known], return_inverse=True)
+        slots = np.concatenate([hot, self.number_slots])
+        matrix = np.zeros((len(self.numbers), len(slots)), dtype)
+        matrix[is_known.nonzero()[0], places] = 1
+        matrix[:, len(hot) :] = self.numbers
+        return slots, matrix
 
 
 class Network:

@@ -156,6 +156,10 @@ class Preprocessor:
                 encoded = self._look_up_by_shuffle(encoded, column, probe=rows)
         return encoded.withColumns({column.name: column.scaled() for column in self.numeric})
 
+    def network_inputs(self) -> dict[str, Column]:
+        """The encoded columns in order, under plain names that Python tasks can be given."""
+        return {f"_input_{n}": F.col(quoted(name)) for n, name in enumerate(self.columns)}
+
     def count_unseen(self) -> Column:
         """How many text columns of an encoded row hold an unknown category."""
         return sum((flag(F.isnull(quoted(column.name))) for column in self.text), F.lit(0))
