@@ -91,8 +91,12 @@ def test_halves_round_up_and_undefined_rule_rates_are_null(spark):
 
 
 def test_threshold_rates(spark):
-    cells = small_table(spark, [(6, 2, 2, 3), (0, 4, 0, 0)], "tp long, tn long, fp long, fn long")
+    counts = [(761, 210, 20, 9), (0, 4, 0, 0)]
+    cells = small_table(spark, counts, "tp long, tn long, fp long, fn long")
     assert_same_rows(
         cells.select(*map(confusion.rate, THRESHOLD_RATES)),
-        [(6 / 8, 6 / 9, 12 / 17, 2 / 4, 7 / 12), (0.0, 0.0, 0.0, 1.0, 1.0)],
+        [
+            (761 / 781, 761 / 770, 1522 / 1551, 210 / 230, (761 / 770 + 210 / 230) / 2),
+            (0.0, 0.0, 0.0, 1.0, 1.0),
+        ],
     )

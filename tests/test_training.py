@@ -152,6 +152,13 @@ def test_refining_equals_textbook_adam_on_one_machine(spark, odd_dir, output_dir
     assert brute_force.mean_loss(refined, x, y) == pytest.approx(losses[-1], rel=1e-5)
 
 
+def test_the_perceptron_baseline_is_good_on_held_out_rows(spark, larger_dir):
+    settings = Settings(hidden_units=(8,), dropout=(0,))
+    (report,) = training.fit_perceptron_baseline(spark, larger_dir, settings).collect()
+    assert report.tn + report.fp + report.fn + report.tp == 1_200
+    assert 0.73 < report.roc_auc < 0.93
+
+
 def test_the_linear_baseline_is_at_the_minimum(spark, odd_dir):
     terms = np.log([odds for _, odds in training.fit_linear_baseline(spark, odd_dir).collect()])
     x, y = brute_force.design_matrix(odd_dir, "build_design_matrix", 2_000)

@@ -12,6 +12,7 @@ from wardline.model.settings import Settings
 from wardline.plans import (
     audits,
     checks,
+    drills,
     exports,
     incremental,
     insights,
@@ -27,7 +28,7 @@ from wardline.streaming import ingest, models, watching
 
 JOB_MODULES = (
     *(loading, stages, exports, incremental, checks, audits, insights),
-    *(preparation, training, scoring, monitoring),
+    *(preparation, training, scoring, monitoring, drills),
     *(ingest, watching, models),
 )
 

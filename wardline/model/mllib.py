@@ -1,0 +1,57 @@
+"""The bridge to Spark's own estimators: encoded rows as sparse vectors."""
+
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardline.functions.numbers import sigmoid
+from wardline.model.classifier import check_network_size
+from wardline.model.dataset import DataSet
+from wardline.model.experiment import Experiment
+from wardline.model.preprocessor import Preprocessor
+from wardline.session import shuffle_partitions
+
+
+def labelled_vectors(data: DataSet, preprocessor: Preprocessor) -> DataFrame:
+    """The `label` and `features` of each row; a vector has one entry per slot."""
+    columns = preprocessor.network_inputs()
+    n_numbers = len(preprocessor.numeric)
+    numbers, texts = list(columns)[:n_numbers], list(columns)[n_numbers:]
+    for name, text in zip(texts, preprocessor.text):
+        # An unknown category is numbered last, and the encoder gives the last one no entry.
+        category_no = F.coalesce(columns[name] - text.first_slot, F.lit(text.n_categories))
+        attribute = {"type": "nominal", "num_vals": text.n_categories + 1}
+        columns[name] = category_no.alias(name, metadata={"ml_attr": attribute})
+    rows = preprocessor.encode(data.rows).select(
+        F.col(data.target).alias("label"),
+        *(columns[name].alias(name) for name in numbers),
+        *(columns[name] for name in texts),
+    )
+    indicators = {name: f"{name}_indicators" for name in texts}
+    steps = [OneHotEncoder(inputCol=name, outputCol=output) for name, output in indicators.items()]
+    steps.append(VectorAssembler(inputCols=[*numbers, *indicators.values()], outputCol="features"))
+    return Pipeline(stages=steps).fit(rows).transform(rows).select("label", "features")
+
+
+def perceptron_test_scores(experiment: Experiment) -> DataFrame:
+    """Fit Spark's multilayer perceptron on the training rows, and score the test rows with it.
+
+    It has the experiment's hidden layers, but sigmoid units, no dropout, and one L-BFGS iteration
+    in place of each epoch. It spells out every slot, so it suits small vocabularies only.
+    """
+    settings, preprocessor = experiment.settings, experiment.preprocessor
+    sizes = (preprocessor.width, *settings.hidden_units, 2)
+    check_network_size(sizes)
+    train = labelled_vectors(experiment.part("train"), preprocessor)
+    test = labelled_vectors(experiment.part("test"), preprocessor)
+    model = MultilayerPerceptronClassifier(
+        layers=list(sizes), maxIter=settings.epochs, seed=settings.seed
+    ).fit(train.repartition(shuffle_partitions(train.sparkSession)))
+    outputs = vector_to_array("rawPrediction")
+    logit = outputs[1] - outputs[0]
+    return model.transform(test).select(
+        F.col("label").alias("actual"), logit.alias("logit"), sigmoid(logit).alias("probability")
+    )

@@ -58,7 +58,8 @@ def tune_rule_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_checks(features: DataFrame, folder: str) -> DataFrame:
     """Write the result of each check as a CSV folder, and return the one-row summary."""
-    profile = materialize(checks.feature_profile(features))
+    # Two rows per class: in one partition, no result needs another shuffle.
+    profile = materialize(checks.feature_profile(features)).coalesce(1)
     summary = checks.check_summary(profile)
     results = {
         "row_count": summary.select("total_rows"),

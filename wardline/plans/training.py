@@ -14,9 +14,10 @@ from pyspark.sql.types import StructType
 from wardline.model import selection
 from wardline.model.classifier import Model
 from wardline.model.dataset import DataSet, read_cohort
-from wardline.model.evaluation import REPORTED_CELLS, REPORTED_METRICS, publish_evaluation
+from wardline.model.evaluation import REPORTED_CELLS, REPORTED_METRICS, evaluate, publish_evaluation
 from wardline.model.experiment import Experiment, train_resumably
 from wardline.model.linear import fit_logistic
+from wardline.model.mllib import perceptron_test_scores
 from wardline.model.preprocessor import Preprocessor
 from wardline.model.settings import DEFAULT_SETTINGS, Settings
 from wardline.model.shards import Shards
@@ -42,17 +43,20 @@ def train_from_csv(
     target: str = "target",
     key: str | None = None,
     schema: str | StructType | None = None,
+    line_breaks: bool = True,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train on any CSV data set with a header, rate the model on held-out rows, and save both.
 
     Every column is an input except the target, the key and the encounter and patient ids. Types
     come from `schema`, or are inferred. `key` may name a column of unique integers, which saves a
-    shuffle. The model folder, which WARDLINE_MODEL_DIR overrides, gets the model's three tables,
+    shuffle. If no value holds `line_breaks`, saying so lets many tasks share a large file.
+
+    The model folder, which WARDLINE_MODEL_DIR overrides, gets the model's three tables,
     settings.json, losses.csv, metrics.json and confusion_matrix.csv.
     """
     folder = output_folder(spark, os.environ.get(MODEL_DIR_VARIABLE) or model_dir)
-    data = DataSet.of(read_csv(spark, data_path, schema), target, key).stored()
+    data = DataSet.of(read_csv(spark, data_path, schema, line_breaks), target, key).stored()
     experiment = Experiment.prepare(data, settings)
     model, epochs = experiment.train()
     report, *_ = run_together(
@@ -236,6 +240,14 @@ def tune_training_settings(
     )
 
 
+def fit_perceptron_baseline(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Rate Spark's built-in perceptron on the same inputs and test rows, as a second opinion."""
+    experiment = Experiment.prepare(read_cohort(spark, data_dir), settings)
+    return evaluate(perceptron_test_scores(experiment), settings.threshold)
+
+
 def fit_linear_baseline(spark: SparkSession, data_dir: str, penalty: float = 0.0005) -> DataFrame:
     """Fit a logistic model on the scaled counts: odds ratios per deviation that anyone can read."""
     data, odds_ratios = read_cohort(spark, data_dir), {}

@@ -33,18 +33,19 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Read a CSV file or folder with headers. A line that doesn't fit the schema is an error.
 
     Without a schema the types are inferred, which takes a pass over the data and turns a column
-    of codes such as '007' into numbers.
+    of codes such as '007' into numbers. Only without `line_breaks` in values can a file be split.
     """
     # Spark reads as null both empty fields and all text equal to `nullValue`. By default that is
     # the empty text; a value that can't occur keeps `""` apart from null.
-    reader = spark.read.options(
-        **_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST", enforceSchema=False
-    )
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    reader = spark.read.options(**_DIALECT, nullValue=uuid.uuid4().hex, multiLine=line_breaks)
+    strict = reader.options(mode="FAILFAST", enforceSchema=False)
+    return strict.csv(path, schema=schema, inferSchema=schema is None)
 
 
 def export_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
