@@ -41,7 +41,6 @@ def test_every_merge_equals_a_full_build(spark, data_dir, output_dir):
         assert_same_rows(store.features.read(), [(*row, no) for row, no in changed_in.items()])
     assert n_removed > 0
 
-    store.merge(load, 3)
     store.merge(load, 4)
     assert store.features.changes_after(3).isEmpty()
 
@@ -59,6 +58,14 @@ def test_the_next_merge_makes_up_for_a_stopped_one(spark, data_dir, output_dir):
     assert_same_rows(features, stated_rows(data_dir, "features_by_encounter"))
 
 
+def test_a_later_run_takes_in_what_the_last_load_has_gained(spark, data_dir, output_dir):
+    pick = random.Random(5)
+    for _ in range(2):
+        random_load(spark, pick, data_dir)
+        table = incremental.refresh_features_incrementally(spark, data_dir, output_dir, ())
+    assert_same_rows(table.drop("changed_in_load"), stated_rows(data_dir, "features_by_encounter"))
+
+
 def test_upserting_the_same_rows_again_changes_nothing(spark, odd_dir, output_dir):
     first = as_tuples(incremental.upsert_latest_encounters(spark, odd_dir, output_dir))
     assert_same_rows(incremental.upsert_latest_encounters(spark, odd_dir, output_dir), first)

@@ -82,7 +82,7 @@ def test_a_new_network_has_he_normal_weights_and_no_biases():
 
 
 def test_a_network_too_large_to_send_around_is_refused():
-    with pytest.raises(ValueError, match="min_category_rows"):
+    with pytest.raises(ValueError, match="max_categories"):
         check_network_size((10**6, 128, 64, 1))
 
 

@@ -1,3 +1,5 @@
+from datetime import date
+
 import numpy as np
 import pytest
 
@@ -71,15 +73,18 @@ def test_vectors_hold_the_design_matrix(spark, odd_dir):
 def test_rare_and_unseen_categories_set_no_slot(spark):
     schema = "code string, flag boolean"
     rows = small_table(spark, [("b", True), ("b", False), ("a", True), (None, False)], schema)
-    fitted = Preprocessor.fit(rows, rows.columns, min_category_rows=2)
+    fitted = Preprocessor.fit(rows, rows.columns, max_categories=1)
     new = small_table(spark, [("a", True), ("b", False), ("", True), ("B", True)], schema)
     assert fitted.width == 2
     assert as_tuples(fitted.encode(new)) == [(None, 1.0), (1, -1.0), (1, 1.0), (None, 1.0)]
 
 
-def test_unusable_columns_are_named(spark, sample_dir):
+def test_a_missing_column_is_named(spark, sample_dir):
     cohort = read_cohort(spark, sample_dir).rows
     with pytest.raises(ValueError, match="lacks the column.* race"):
         Preprocessor.load(spark, sample_dir).encode(cohort.drop("race"))
-    with pytest.raises(ValueError, match="day:date is neither"):
-        Preprocessor.fit(small_table(spark, [], "day date"), ["day"])
+
+
+def test_dates_are_categories(spark):
+    days = small_table(spark, [(date(2024, 5, 2),), (date(2024, 5, 1),), (None,)], "day date")
+    assert as_tuples(Preprocessor.fit(days, ["day"]).encode(days)) == [(1,), (0,), (0,)]

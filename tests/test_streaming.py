@@ -23,7 +23,11 @@ WITHOUT_COHORT = shutil.ignore_patterns("cohort.*")
 
 def stop_and_resume(job, spark, data_dir: str, output_dir: str):
     """Run in batches of one file. Die after a commit that Spark hasn't noted yet, and run again."""
-    with stopped_at(Versions, "finish", when=lambda versions, number: number == 1):
+
+    def is_second_commit(versions: Versions, number: int) -> bool:
+        return len(versions.finished()) == 2 and "surviving" not in versions.folder
+
+    with stopped_at(Versions, "finish", when=is_second_commit):
         job(spark, data_dir, output_dir, files_per_batch=1)
     return job(spark, data_dir, output_dir, files_per_batch=1)
 

@@ -81,7 +81,7 @@ def check_network_size(sizes: tuple[int, ...]) -> None:
     if n_parameters > MAX_PARAMETERS:
         raise ValueError(
             f"Layers of {sizes} take {n_parameters} parameters, more than the {MAX_PARAMETERS} "
-            "that are sent to every task; set min_category_rows to give rare categories no slot"
+            "that are sent to every task; lower max_categories or hidden_units"
         )
 
 

@@ -35,11 +35,11 @@ def column_importance(model: Model, data: DataSet, n_shuffles: int, seed: int) -
     not one score per row, column and shuffle. The drop compares banded areas with each other, so
     banding all but cancels out, and a column that changes no score gets exactly 0.
     """
-    n_rows, base_area, edges = _rank_unshuffled(model, data)
+    n_rows, base_area, limits = _rank_unshuffled(model, data)
     columns = model.preprocessor.columns
     drops = [None] * len(columns)
     if base_area is not None:
-        counts = _band_counts(model, data, n_rows, edges, n_shuffles, seed)
+        counts = _band_counts(model, data, n_rows, limits, n_shuffles, seed)
         per_shuffle = ranking.banded_areas(counts, ["column_no", "shuffle"])
         areas = dict(per_shuffle.groupBy("column_no").agg(F.collect_list("roc_auc")).collect())
         drops = [

@@ -4,6 +4,8 @@ A numeric column has one slot, which holds its filled and scaled value. A text c
 per category; that of the row's category is 1, and an unknown category leaves them all at 0.
 """
 
+import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -27,6 +29,8 @@ from wardline.sources.tables import (
     write_table,
 )
 
+log = logging.getLogger(__name__)
+
 # Vocabularies are broadcast up to this size in all; larger ones are joined through a shuffle.
 MAX_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_ENTRY = 64
@@ -34,6 +38,7 @@ BYTES_PER_ENTRY = 64
 MAX_INPUT_COLUMNS = 10_000
 CATEGORIES_PER_SAVED_ROW = 10_000
 
+_NUMERIC_TYPES = (T.NumericType, T.BooleanType)
 _ENTRY = "struct<column_name: string, slot: int, value: double>"
 
 
@@ -76,20 +81,22 @@ class Preprocessor:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, columns: Sequence[str], min_category_rows: int = 1
+        cls, rows: DataFrame, columns: Sequence[str], max_categories: float = math.inf
     ) -> "Preprocessor":
-        """Learn from all rows. Text columns are categorical, and all others numeric.
+        """Learn from all rows. Numbers and booleans are numeric inputs, and all else is text.
 
         Numeric columns take the first slots, then come the text columns, each kind in the given
-        order. A column without any value gets none, and neither does a category with fewer than
-        `min_category_rows` rows.
+        order. A column without any value gets none. If there are more than `max_categories`, the
+        rarest get none either and are encoded like unknown ones.
         """
-        numbers, texts = _split_by_type(rows.select(*map(quoted, columns)).schema)
+        schema = rows.select(*map(quoted, columns)).schema
+        numbers = [field.name for field in schema if isinstance(field.dataType, _NUMERIC_TYPES)]
+        texts = [name for name in schema.names if name not in numbers]
         numeric, (text, categories) = run_together(
             rows.sparkSession,
             [
                 partial(_fit_numeric, rows, numbers),
-                partial(_fit_text, rows, texts, min_category_rows),
+                partial(_fit_text, rows, texts, max_categories),
             ],
         )
         text = [column._replace(first_slot=len(numeric) + column.first_slot) for column in text]
@@ -222,18 +229,6 @@ def unseen_categories(rows: DataFrame, columns: Sequence[str], vocabulary: DataF
     )
 
 
-def _split_by_type(schema: T.StructType) -> tuple[list[str], list[str]]:
-    numbers, texts = [], []
-    for field in schema:
-        if isinstance(field.dataType, T.StringType):
-            texts.append(field.name)
-        elif isinstance(field.dataType, T.NumericType | T.BooleanType):
-            numbers.append(field.name)
-        else:
-            raise ValueError(f"Input {field.simpleString()} is neither a number nor text")
-    return numbers, texts
-
-
 def _fit_numeric(rows: DataFrame, names: Sequence[str]) -> list[NumericInput]:
     if not names:
         return []
@@ -246,13 +241,21 @@ def _fit_numeric(rows: DataFrame, names: Sequence[str]) -> list[NumericInput]:
 
 
 def _fit_text(
-    rows: DataFrame, names: Sequence[str], min_category_rows: int
+    rows: DataFrame, names: Sequence[str], max_categories: float
 ) -> tuple[list[TextInput], DataFrame]:
     """The text inputs, with slots from 0, and their numbered categories."""
     if not names:
         schema = "column_name string, category string, category_no int"
         return [], small_table(rows.sparkSession, [], schema)
-    counts = statistics.category_counts(rows, names).where(F.col("n") >= min_category_rows)
+    text, categories = _lay_out(statistics.category_counts(rows, names), names)
+    if sum(column.n_categories for column in text) <= max_categories:
+        return text, categories
+    (too_rare,) = categories.select("n").orderBy(F.desc("n")).offset(max_categories).first()
+    log.warning("Over %d categories: those of up to %d rows get no slot", max_categories, too_rare)
+    return _lay_out(categories.where(F.col("n") > too_rare), names)
+
+
+def _lay_out(counts: DataFrame, names: Sequence[str]) -> tuple[list[TextInput], DataFrame]:
     categories = materialize(statistics.number_categories(counts))
     learned = categories.groupBy("column_name").agg(
         statistics.most_frequent("category"), *_vocabulary_size()

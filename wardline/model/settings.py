@@ -10,7 +10,8 @@ class Settings:
     """`dropout` holds one rate per hidden layer.
 
     By default the preprocessor learns from the inputs of all rows; `fit_on_training_rows` keeps
-    held-out rows from it as well. Categories with fewer than `min_category_rows` rows get no slot.
+    held-out rows from it as well. Every category takes a row of weights, so free text could
+    outgrow any network; beyond `max_categories`, the rarest are treated as unknown.
     """
 
     test_size: float = 0.2
@@ -22,7 +23,7 @@ class Settings:
     hidden_units: tuple[int, ...] = (128, 64)
     dropout: tuple[float, ...] = (0.3, 0.2)
     fit_on_training_rows: bool = False
-    min_category_rows: int = 1
+    max_categories: int = 100_000
 
     def __post_init__(self):
         if min(self.epochs, self.batch_size, self.learning_rate, *self.hidden_units) <= 0:

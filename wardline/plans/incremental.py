@@ -17,7 +17,7 @@ from wardline.operators.joins import find_hot_keys, join_lookup
 from wardline.session import run_together
 from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.schemas import BIGINT, ENCOUNTERS, ID_COLUMNS, INT, RAW_TABLES, Table
-from wardline.sources.storage import output_folder, subpath
+from wardline.sources.storage import Versions, output_folder, subpath
 from wardline.sources.tables import RawTables, measured, read_raw_tables, read_table, union_all
 
 # The moments, in UTC, at which one load of the raw tables ends and the next begins.
@@ -38,13 +38,16 @@ def refresh_features_incrementally(
 ) -> DataFrame:
     """Merge the raw rows load by load into a feature table that is keyed by encounter.
 
-    The loads are numbered from 1 and parted by `loaded_at` at the boundaries. Those that the
-    table already holds are passed over. Each row tells in which load it last changed.
+    The loads are numbered from 1 and parted by `loaded_at` at the boundaries. A later run starts
+    at the last load merged, which may have grown. Each row tells in which load it last changed.
     """
     raw = read_raw_tables(spark, data_dir)
-    store = FeatureStore(spark, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    store, merged = FeatureStore(spark, folder), Versions(spark, folder, "load")
     for load_no, in_load in enumerate(load_windows(boundaries), start=1):
-        store.merge({name: rows.where(in_load) for name, rows in raw.items()}, load_no)
+        if load_no + 1 not in merged.finished():
+            store.merge({name: rows.where(in_load) for name, rows in raw.items()}, load_no)
+            merged.finish(load_no)
     return store.features.read()
 
 
@@ -101,33 +104,30 @@ class FeatureStore:
         )
 
     def merge(self, load: RawTables, load_no: int) -> None:
-        """Merge the raw rows of a load, unless the table already holds a load of that number."""
-        merged = self.features.versions()
-        if load_no in merged:
-            return
-        load = {**load, "diagnoses": leading_diagnoses(load["diagnoses"])}
-        updates = (partial(self._add_survivors, table, load, load_no) for table in RAW_TABLES)
-        run_together(self._spark, updates)
+        """Merge raw rows, and mark what they change with `load_no`. Known rows change nothing."""
+        tables = (self.features, *self._survivors.values())
+        version = 1 + max(max(table.versions(), default=0) for table in tables)
+        arrived = {**load, "diagnoses": leading_diagnoses(load["diagnoses"])}
+
+        def add_survivors(table: Table) -> None:
+            stored, rows = self._survivors[table.name], arrived[table.name]
+            stored.commit(version, merging.new_survivors(stored.history(), rows, table))
 
         def commit(changes: DataFrame) -> None:
-            self.features.commit(load_no, changes.withColumn("changed_in_load", F.lit(load_no)))
+            self.features.commit(version, changes.withColumn("changed_in_load", F.lit(load_no)))
 
+        run_together(self._spark, (partial(add_survivors, table) for table in RAW_TABLES))
         raw = {name: survivors.history() for name, survivors in self._survivors.items()}
         hot_patients = find_hot_keys(raw["encounters"], "patient_nbr")
-        if not merged:
+        if not (earlier := self.features.versions()):
             commit(derive_features(encounter_table(raw, hot_patients), with_id=True))
             return
-        with measured(self._affected_ids(merged[-1], hot_patients)) as ids:
+        with measured(self._affected_ids(earlier[-1], hot_patients)) as ids:
             fresh = derive_features(encounter_table(_rows_of(raw, ids), hot_patients), with_id=True)
             commit(merging.differences(self.features.look_up(ids), fresh, "encounter_id"))
 
-    def _add_survivors(self, table: Table, load: RawTables, load_no: int) -> None:
-        stored = self._survivors[table.name]
-        if load_no not in stored.versions():
-            stored.commit(load_no, merging.new_survivors(stored.history(), load[table.name], table))
-
     def _affected_ids(self, since: int, hot_patients: Sequence) -> DataFrame:
-        """The encounters that, or whose patient, got a new survivor after load `since`."""
+        """The encounters that, or whose patient, got a new survivor after version `since`."""
         changed = {name: table.changes_after(since) for name, table in self._survivors.items()}
         owners = self._survivors["encounters"].history().select(*ID_COLUMNS)
         changed["patients"] = join_lookup(

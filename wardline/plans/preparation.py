@@ -28,6 +28,7 @@ def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing counts with the median, and missing text with the most frequent value."""
     data = read_cohort(spark, data_dir)
     filled = Preprocessor.fit(data.rows, data.inputs).fill(data.rows)
+    # A column without any value has no fill: it stays null, also where its text was empty.
     counts = (F.col(name).cast("double") for name in COUNT_COLUMNS)
     return filled.select(data.row_id, *counts, *TEXT_COLUMNS).replace("", None)
 
