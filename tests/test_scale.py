@@ -73,7 +73,7 @@ def test_a_salted_join_equals_the_plain_one_and_is_balanced(as_if_large, how):
     lookup = as_if_large.range(0, 30_000, 7).select(F.col("id").alias("key"), F.lit("x"))
     hot_keys = find_hot_keys(rows, "key")
     assert set(hot_keys) == {7, None}
-    joined = join_lookup(rows, lookup, "key", hot_keys, how)
+    joined = join_lookup(rows, lookup, "key", hot_keys, how, salt_by="id")
     assert_same_rows(joined, rows.join(lookup, "key", how))
     assert largest_share(joined) < 0.15
 
@@ -96,14 +96,15 @@ def test_a_hot_patient_is_not_left_to_one_task(as_if_large, skewed_dir):
     assert largest_share(feature_table(read_raw_tables(as_if_large, skewed_dir))) < 0.15
 
 
-def test_running_totals_spread_one_group_over_many_tasks(as_if_large):
+def test_running_totals_spread_one_group_over_many_tasks(as_if_large, monkeypatch):
+    monkeypatch.setattr("wardline.operators.running.BLOCK_BITS", 4)
     rows = [("big", n, n % 5) for n in range(5_000)] + [("small", 0, 3)]
     table = small_table(as_if_large, rows[::-1], "name string, place long, amount long")
     totals = running_totals(table, ["name"], F.col("place"), ["amount"])
     running = accumulate(n % 5 for n in range(5_000))
     big = [(*row, so_far, 10_000) for row, so_far in zip(rows, running)]
     assert_same_rows(totals, [*big, ("small", 0, 3, 3, 3)])
-    assert largest_share(totals) < 0.3
+    assert largest_share(totals) < 0.12
 
 
 def test_ranking_one_model_is_not_left_to_one_task(as_if_large):
@@ -130,6 +131,12 @@ def test_the_rule_reads_only_the_keys_of_other_tables(as_if_large, sample_dir, p
     assert "ReadSchema: struct<encounter_id:bigint>" in plan
 
 
+def test_salting_does_not_keep_unused_columns_alive(as_if_large, skewed_dir, plan_of):
+    plan = plan_of(checks.check_nulls(as_if_large, skewed_dir))
+    assert "_salt" in plan
+    assert not re.search("insulin|diag_code", plan)
+
+
 def test_encoding_shuffles_no_rows(as_if_large, sample_dir, plan_of):
     cohort = read_table(as_if_large, sample_dir, COHORT)
     plan = plan_of(Preprocessor.load(as_if_large, sample_dir).encode(cohort))

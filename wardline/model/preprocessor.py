@@ -199,7 +199,7 @@ class Preprocessor:
         )
         key = column.filled().alias("_key")
         hot = [column.fill] if probe.isStreaming else find_hot_keys(probe.select(key), "_key")
-        matched = join_lookup(rows.select("*", key), slots, "_key", hot, how="left")
+        matched = join_lookup(rows.select("*", key), slots, "_key", hot, how="left", salt_by="*")
         return matched.withColumn(column.name, F.col("_slot")).drop("_key", "_slot")
 
 

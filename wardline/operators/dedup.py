@@ -7,14 +7,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.sources.schemas import Table
+from wardline.sources.schemas import Table, quoted
 
 
 def sort_key(columns: Sequence[str]) -> Column:
     """A struct of the columns that compares as they would sort: in order, nulls last."""
-    return F.struct(
-        *(part for name in columns for part in (F.isnull(name).alias(f"_no_{name}"), F.col(name)))
-    )
+    fields = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, columns))
+    return F.expr(f"struct({fields})")
 
 
 def keep_lowest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -21,20 +21,26 @@ def find_hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, hot_keys: Sequence, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    hot_keys: Sequence,
+    how: str = "inner",
+    salt_by: str = "encounter_id",
 ) -> DataFrame:
     """Join rows to a table with one row per key; `how` is inner, left, left_semi or left_anti.
 
-    The rows of each hot key are salted over all shuffle partitions, and its lookup row is copied
-    to meet them. The result is that of a plain join whatever `hot_keys` holds. Adaptive execution
-    can't do this itself here: it doesn't split a join one side of which ends in an aggregate.
+    The rows of each hot key are spread over all shuffle partitions by the column `salt_by`, and
+    its lookup row is copied to meet them. The result is that of a plain join whatever `hot_keys`
+    holds. Adaptive execution can't do this itself here: it doesn't split a join one side of which
+    ends in an aggregate.
     """
     if not hot_keys:
         return rows.join(lookup, key, how)
     n_salts = 4 * shuffle_partitions(rows.sparkSession)
     is_hot = F.col(key).isin([value for value in hot_keys if value is not None])
-    # Hashing the row gives the same salt again when a lost task is rerun.
-    salt = F.pmod(F.hash("*"), F.lit(n_salts))
+    # A hash, unlike a random number, gives the same salt again when a lost task is rerun.
+    salt = F.pmod(F.hash(salt_by), F.lit(n_salts))
     salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
     last_salt = F.when(is_hot, n_salts - 1).otherwise(0)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from wardline.functions.numbers import fill_zero
 from wardline.sources.tables import materialize
 
+# A block holds at most 2 to the power of this many rows.
+BLOCK_BITS = 15
+
 
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Column, amounts: Sequence[str]
@@ -16,17 +19,17 @@ def running_totals(
 
     `order` must be unique within a group, and groups must not be null.
 
-    A plain window would put a whole group into one task. Here the rows are cut into ranges of
-    about equal size, each range is summed up by its own task, and the totals of the ranges before
-    it are added. The ranges come from a sample, so they are written down before they are used
-    twice.
+    A plain window would put a whole group into one task. Here the rows are sorted by all tasks
+    together and cut into small blocks. Each block is summed up on its own, and the totals of the
+    blocks before it are added. Where the cuts fall depends on a sample, so the blocks are written
+    down before they are used twice.
     """
-    ranges = rows.repartitionByRange(*groups, order)
-    placed = materialize(ranges.withColumn("_range", F.spark_partition_id()))
-    parts = [*groups, "_range"]
+    in_order = rows.repartitionByRange(*groups, order).sortWithinPartitions(*groups, order)
+    block = F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)
+    placed, parts = materialize(in_order.withColumn("_block", block)), [*groups, "_block"]
 
     group = Window.partitionBy(*groups)
-    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         placed.groupBy(*parts)
         .agg(*(F.sum(name).alias(name) for name in amounts))
