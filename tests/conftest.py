@@ -14,6 +14,7 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         # Far from UTC on purpose: no result may depend on the time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "4g",
         # The tables are so small that the JVM's optimizing compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -14,19 +14,27 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wardline.sources.schemas import SAVED_CATEGORIES, SAVED_SCALING, SAVED_WEIGHTS, Table
+from wardline.sources.schemas import (
+    RAW_TABLES,
+    SAVED_CATEGORIES,
+    SAVED_SCALING,
+    SAVED_WEIGHTS,
+    Table,
+)
+from wardline.sources.tables import read_table
 from wardline.statements import statement
 
 SAVED_MODEL = (SAVED_SCALING, SAVED_CATEGORIES, SAVED_WEIGHTS)
 
 
 def write_rows(folder: str | Path, table: Table, rows: Iterable[Sequence]) -> None:
-    """Add a file with these rows to a table."""
+    """Add a file with these rows to a table. It appears at once, as a running stream needs."""
     path = Path(folder, f"{table.name}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(table.types, row, strict=True)) for row in rows]
     file = path / f"part-{len(list(path.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema)), file)
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema)), path / "_new")
+    (path / "_new").rename(file)
 
 
 def read_rows(folder: str, table: Table) -> list[tuple]:
@@ -62,6 +70,18 @@ def assert_same_rows(actual, expected) -> None:
         assert len(row) == len(wanted) and all(map(_same, row, wanted)), f"{row} is not {wanted}"
 
 
+def assert_every_line_is_stored_once(spark, data_dir: str, output_dir: str) -> None:
+    verdicts = f"({statement('load_raw_files')})"
+    for table in RAW_TABLES:
+        columns = ", ".join(table.data_columns)
+        good = f"SELECT {columns} FROM {verdicts} WHERE status = 'loaded' AND feed = '{table.name}'"
+        rows = read_table(spark, output_dir, table).select(*table.data_columns)
+        assert_same_rows(rows, run_sql(data_dir, good))
+    reasons = "SELECT file_id, line_no, status FROM {} WHERE status <> 'loaded'"
+    quarantine = run_sql(output_dir, reasons.format("quarantine"))
+    assert_same_rows(quarantine, run_sql(data_dir, reasons.format(verdicts)))
+
+
 @contextmanager
 def stopped_at(owner: object, name: str, call_no: int = 1, when=lambda *arguments: True):
     """Expect the block to die just after the `call_no`-th matching call of `owner.name`."""

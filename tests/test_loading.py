@@ -1,21 +1,7 @@
 from tests.odd_rows import SPRING
-from tests.support import assert_same_rows, read_rows, run_sql, stopped_at, write_rows
+from tests.support import assert_every_line_is_stored_once, read_rows, stopped_at, write_rows
 from wardline.plans import loading
-from wardline.sources.schemas import LANDED_LINES, RAW_TABLES
-from wardline.sources.tables import read_table
-from wardline.statements import statement
-
-
-def assert_every_line_is_stored_once(spark, data_dir: str, output_dir: str) -> None:
-    verdicts = f"({statement('load_raw_files')})"
-    for table in RAW_TABLES:
-        columns = ", ".join(table.data_columns)
-        good = f"SELECT {columns} FROM {verdicts} WHERE status = 'loaded' AND feed = '{table.name}'"
-        rows = read_table(spark, output_dir, table).select(*table.data_columns)
-        assert_same_rows(rows, run_sql(data_dir, good))
-    reasons = "SELECT file_id, line_no, status FROM {} WHERE status <> 'loaded'"
-    quarantine = run_sql(output_dir, reasons.format("quarantine"))
-    assert_same_rows(quarantine, run_sql(data_dir, reasons.format(verdicts)))
+from wardline.sources.schemas import LANDED_LINES
 
 
 def test_files_are_loaded_once_whatever_happens(spark, odd_dir, data_dir, output_dir):

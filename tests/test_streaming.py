@@ -1,22 +1,24 @@
 """Streams give the batch result however their input is cut up, and whenever they are stopped."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests import brute_force
 from tests.support import (
     as_tuples,
+    assert_every_line_is_stored_once,
     assert_same_rows,
     read_rows,
     stated_rows,
     stopped_at,
     write_rows,
 )
-from tests.test_loading import assert_every_line_is_stored_once
 from wardline.sources.schemas import COHORT, ENCOUNTERS
 from wardline.sources.storage import Versions
-from wardline.streaming import ingest, models, watching
+from wardline.streaming import ingest, models, sinks, watching
 
 WITHOUT_COHORT = shutil.ignore_patterns("cohort.*")
 
@@ -59,6 +61,24 @@ def test_a_table_of_one_file_can_be_streamed(spark, sample_dir):
     assert_same_rows(days, stated_rows(sample_dir, "daily_checks"))
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, odd_dir, data_dir):
+    session, rows = spark.newSession(), read_rows(odd_dir, ENCOUNTERS)
+    session.conf.set(sinks.INTERVAL_SETTING, "100 milliseconds")
+    write_rows(data_dir, ENCOUNTERS, rows[:100])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(watching.stream_daily_checks, session, data_dir)
+        while not (session.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = session.streams.active
+        query.processAllAvailable()
+        write_rows(data_dir, ENCOUNTERS, rows[100:])
+        # The first wait may end with a look at the folder that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        query.stop()
+    assert_same_rows(running.result(), stated_rows(odd_dir, "daily_checks"))
+
+
 def test_an_encounter_is_passed_on_once_and_never_taken_back(spark, odd_dir, data_dir, output_dir):
     rows, passed = read_rows(odd_dir, ENCOUNTERS), []
     for part in (rows[1::2], rows[::2], rows[:50]):

@@ -2,5 +2,5 @@
 
 Run again with the same `output_dir`, a job carries on where it ended or was stopped, and no row is
 lost or doubled. `files_per_batch` bounds the size of a micro-batch. No job has a watermark: rows
-come weeks late, and each of them counts.
+come weeks late, and each of them counts. `sinks.INTERVAL_SETTING` keeps a job running for good.
 """

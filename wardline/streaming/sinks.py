@@ -1,21 +1,25 @@
-"""Running a stream over all available input, with every micro-batch taking effect once."""
+"""Running a stream, with every micro-batch taking effect once."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.storage import output_folder, subpath
 from wardline.sources.tables import table_path
 
+# A session setting such as "1 minute": streams then look for new files that often until stopped.
+INTERVAL_SETTING = "spark.wardline.streaming.interval"
+
 
 def append_to_table(stream: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Append the stream's rows to a Parquet table, and return all that the table holds."""
-    folder = output_folder(stream.sparkSession, output_dir)
+    spark = stream.sparkSession
+    folder = output_folder(spark, output_dir)
     path = table_path(folder, name)
-    _drain(stream.writeStream.format("parquet").option("path", path), folder, name)
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
+    _run(spark, stream.writeStream.format("parquet").option("path", path), folder, name)
+    return spark.read.schema(stream.schema).parquet(path)
 
 
 def upsert_into_table(
@@ -40,12 +44,15 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, name: str
 ) -> None:
     """Call `handle` with each micro-batch and its number; after a stop, the last may come again."""
-    _drain(stream.writeStream.outputMode("update").foreachBatch(handle), folder, name)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    _run(stream.sparkSession, writer, folder, name)
 
 
-def _drain(writer: DataStreamWriter, folder: str, name: str) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, name: str) -> None:
+    interval = spark.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpointed = writer.option("checkpointLocation", subpath(folder, "_checkpoints", name))
-    query = checkpointed.trigger(availableNow=True).start()
+    query = checkpointed.trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
