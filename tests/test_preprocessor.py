@@ -11,7 +11,7 @@ from wardline.model.mllib import labelled_vectors
 from wardline.model.preprocessor import Preprocessor
 from wardline.model.statistics import numeric_statistics
 from wardline.plans import preparation, scoring
-from wardline.sources.schemas import COHORT
+from wardline.sources.schemas import COHORT, SAVED_CATEGORIES
 from wardline.sources.tables import small_table
 
 
@@ -85,6 +85,12 @@ def test_a_missing_column_is_named(spark, sample_dir):
         Preprocessor.load(spark, sample_dir).encode(cohort.drop("race"))
 
 
+def test_a_category_with_two_slots_is_refused(spark, data_dir):
+    write_rows(data_dir, SAVED_CATEGORIES, [("race", 0, "a", ["a", "b", "a"])])
+    with pytest.raises(Exception, match="categories of race are not distinct"):
+        preprocessing.load_text(spark, data_dir)
+
+
 def test_dates_are_categories(spark):
     days = small_table(spark, [(date(2024, 5, 2),), (date(2024, 5, 1),), (None,)], "day date")
     assert as_tuples(Preprocessor.fit(days, ["day"]).encode(days)) == [(1,), (0,), (0,)]

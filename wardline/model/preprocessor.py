@@ -156,11 +156,9 @@ class Preprocessor:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace numeric inputs by their scaled value, and text by its slot or null if unknown."""
         require_columns(rows.columns, self.columns, "The data set")
-        small = _within_broadcast_limit(self.text)
-        encoded = self._look_up_in_broadcast(rows, small)
+        encoded = rows
         for column in self.text:
-            if column not in small:
-                encoded = self._look_up_by_shuffle(encoded, column, probe=rows)
+            encoded = self._look_up(encoded, column, source=rows)
         return encoded.withColumns({column.name: column.scaled() for column in self.numeric})
 
     def network_inputs(self) -> dict[str, Column]:
@@ -179,35 +177,27 @@ class Preprocessor:
         row = F.array(*entries).cast(f"array<{_ENTRY}>")
         return self.encode(rows).select(row_id, F.inline(row)).where(F.isnotnull("slot"))
 
-    def _look_up_in_broadcast(self, rows: DataFrame, columns: Sequence[TextInput]) -> DataFrame:
-        """A category is keyed together with its column, so all the joins share one broadcast."""
-        known = self.vocabulary.where(F.col("column_name").isin([each.name for each in columns]))
-        keyed = F.concat_ws(":", _of_column(columns, "first_slot"), "category")
-        slots = F.broadcast(known.select(keyed, "slot"))
-        keys, found = ([f"_{kind}_{n}" for n in range(len(columns))] for kind in ("key", "slot"))
-        for column, key, slot in zip(columns, keys, found):
-            wanted = F.concat(F.lit(f"{column.first_slot}:"), column.filled())
-            rows = rows.join(slots.toDF(key, slot), wanted == F.col(key), "left")
-        replaced = {column.name: F.col(slot) for column, slot in zip(columns, found)}
-        return rows.withColumns(replaced).drop(*keys, *found)
-
-    def _look_up_by_shuffle(
-        self, rows: DataFrame, column: TextInput, probe: DataFrame
-    ) -> DataFrame:
-        slots = self.vocabulary.where(F.col("column_name") == column.name).select(
-            F.col("category").alias("_key"), F.col("slot").alias("_slot")
-        )
+    def _look_up(self, rows: DataFrame, column: TextInput, source: DataFrame) -> DataFrame:
+        """Replace a column's text by its slot. Hot categories are sought in the plain `source`."""
+        slots = self.vocabulary.where(F.col("column_name") == column.name)
+        slots = slots.selectExpr("category AS _key", "slot AS _slot")
         key = column.filled().alias("_key")
-        hot = [column.fill] if probe.isStreaming else find_hot_keys(probe.select(key), "_key")
-        matched = join_lookup(rows.select("*", key), slots, "_key", hot, how="left", salt_by="*")
+        if column in _within_broadcast_limit(self.text):
+            matched = rows.select("*", key).join(F.broadcast(slots), "_key", "left")
+        else:
+            hot = [column.fill] if source.isStreaming else find_hot_keys(source.select(key), "_key")
+            matched = join_lookup(rows.select("*", key), slots, "_key", hot, "left", salt_by="*")
         return matched.withColumn(column.name, F.col("_slot")).drop("_key", "_slot")
 
 
 def load_text(spark: SparkSession, folder: str) -> tuple[list[TextInput], DataFrame]:
     """The text inputs and the vocabulary of a saved preprocessor."""
+    has_repeats = F.size(F.array_distinct("categories")) < F.size("categories")
+    complaint = F.format_string("The saved categories of %s are not distinct", "column_name")
+    categories = F.when(has_repeats, F.raise_error(complaint)).otherwise(F.col("categories"))
     vocabulary = (
         read_table(spark, folder, SAVED_CATEGORIES)
-        .select("*", F.posexplode_outer("categories").alias("position", "category"))
+        .select("*", F.posexplode_outer(categories).alias("position", "category"))
         .withColumn("slot", F.col("first_slot") + F.col("position"))
     )
     columns = vocabulary.groupBy("column_name").agg(

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.clinical import diagnosis_group
-from wardline.operators.dedup import sort_key
 from wardline.sources.schemas import RAW_TABLES, Table
 from wardline.sources.tables import RawTables, union_all
 
@@ -16,12 +15,13 @@ FREQUENT_SHARE = 0.005
 
 
 def distinct_keys(raw: RawTables) -> DataFrame:
-    """Each raw table's exact size and its number of keys, to about 0.3%, without a shuffle."""
+    """Each raw table's exact size and its number of keys, to about 0.3%, shuffling no rows."""
     return union_all(_distinct_keys(raw[table.name], table) for table in RAW_TABLES)
 
 
 def _distinct_keys(rows: DataFrame, table: Table) -> DataFrame:
-    sketch = F.hll_sketch_agg(F.xxhash64(sort_key(table.keys)), KEY_SKETCH_BITS)
+    # The hash passes over nulls, so it is told which part of a key is missing.
+    sketch = F.hll_sketch_agg(F.xxhash64(*table.keys, F.isnull(table.keys[0])), KEY_SKETCH_BITS)
     return rows.agg(
         F.lit(table.name).alias("table_name"),
         F.count("*").alias("n_rows"),

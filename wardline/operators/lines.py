@@ -9,36 +9,33 @@ from wardline.sources.schemas import BIGINT, RAW_TABLES, Table
 
 LOADED = "loaded"
 
-# The columns that each feed delivers, and the types of them all.
 FEED_COLUMNS = {table.name: table.data_columns for table in RAW_TABLES}
-VALUE_TYPES = {name: table.types[name] for table in RAW_TABLES for name in table.data_columns}
+_INTEGER_POSITIONS = {
+    table.name: [n for n, name in enumerate(table.data_columns) if table.types[name] == BIGINT]
+    for table in RAW_TABLES
+}
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Give each line a `status` and, if that is 'loaded', its typed values.
+    """Split each line into its `fields`, and give it a `status`.
 
-    Line 1 is a 'header'. Other lines are rejected for the first of these faults: 'unknown_feed',
-    'bad_quotes', 'bad_field_count', 'bad_number'. An empty field is null.
+    Line 1 is a 'header'. Other lines are 'loaded', or rejected for the first of these faults:
+    'unknown_feed', 'bad_quotes', 'bad_field_count', 'bad_number'.
     """
-    integers = [name for name, kind in VALUE_TYPES.items() if kind == BIGINT]
-    texts = _with_fields(lines).withColumns({name: _field(name) for name in VALUE_TYPES})
-    parsed = texts.withColumns({f"_{name}": parse_integer(F.col(name)) for name in integers})
+
+    def is_bad_number(position: Column) -> Column:
+        field = F.get("fields", position)
+        return (field != "") & parse_integer(field).isNull()
 
     status = (
         F.when(is_header(), "header")
         .when(F.isnull("_width"), "unknown_feed")
-        .when(F.isnull("_fields"), "bad_quotes")
-        .when(F.size("_fields") != F.col("_width"), "bad_field_count")
+        .when(F.isnull("fields"), "bad_quotes")
+        .when(F.size("fields") != F.col("_width"), "bad_field_count")
+        .when(F.exists(translate("feed", _INTEGER_POSITIONS), is_bad_number), "bad_number")
+        .otherwise(LOADED)
     )
-    for name in integers:
-        status = status.when(F.isnotnull(name) & F.isnull(f"_{name}"), "bad_number")
-
-    def value(name: str) -> Column:
-        typed = F.col(f"_{name}" if name in integers else name)
-        return F.when(F.col("status") == LOADED, typed).alias(name)
-
-    judged = parsed.withColumn("status", status.otherwise(LOADED))
-    return judged.select(*lines.columns, "status", *map(value, VALUE_TYPES))
+    return _with_fields(lines).withColumn("status", status).drop("_width")
 
 
 def is_header() -> Column:
@@ -53,11 +50,15 @@ def is_rejected() -> Column:
 def loaded_rows(judged: DataFrame, table: Table) -> DataFrame:
     """A feed's good lines as rows of its raw table, followed by the place they came from.
 
-    Files carry no timestamps, so the only one known is when the file landed.
+    An empty field is null. Files carry no timestamps, so only their landing time is known.
     """
     rows = judged.where((F.col("feed") == table.name) & (F.col("status") == LOADED))
+    values = {
+        name: F.nullif(F.get("fields", position), F.lit("")).cast(table.types[name])
+        for position, name in enumerate(table.data_columns)
+    }
     times = {"loaded_at": F.col("landed_at"), "discharged_at": F.lit(None).cast("timestamp")}
-    return rows.withColumns(times).select(*table.types, "file_id", "line_no")
+    return rows.withColumns(values | times).select(*table.types, "file_id", "line_no")
 
 
 def tally_files(judged: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def detect_column_types(lines: DataFrame) -> DataFrame:
 
     Every line that splits into the right number of fields counts, not only the first few.
     """
-    whole = F.when(F.size("_fields") == F.col("_width"), F.col("_fields"))
+    whole = F.when(F.size("fields") == F.col("_width"), F.col("fields"))
     fields = _with_fields(lines.where(~is_header())).select(
         "file_id", "feed", F.posexplode(whole).alias("position", "field")
     )
@@ -109,10 +110,4 @@ def detect_column_types(lines: DataFrame) -> DataFrame:
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     width = translate("feed", {feed: len(columns) for feed, columns in FEED_COLUMNS.items()})
-    return lines.withColumns({"_fields": split_fields(F.col("line")), "_width": width})
-
-
-def _field(name: str) -> Column:
-    """The text of a column, or null if it is empty or the line's feed doesn't have it."""
-    positions = {feed: names.index(name) for feed, names in FEED_COLUMNS.items() if name in names}
-    return F.nullif(F.get("_fields", translate("feed", positions)), F.lit(""))
+    return lines.withColumns({"fields": split_fields(F.col("line")), "_width": width})

@@ -17,8 +17,15 @@ from wardline.operators.joins import find_hot_keys, join_lookup
 from wardline.session import run_together
 from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.schemas import BIGINT, ENCOUNTERS, ID_COLUMNS, INT, RAW_TABLES, Table
-from wardline.sources.storage import Versions, output_folder, subpath
-from wardline.sources.tables import RawTables, measured, read_raw_tables, read_table, union_all
+from wardline.sources.storage import Versions, output_folder, scratch_folder, subpath
+from wardline.sources.tables import (
+    RawTables,
+    measured,
+    read_raw_tables,
+    read_table,
+    union_all,
+    write_table,
+)
 
 # The moments, in UTC, at which one load of the raw tables ends and the next begins.
 LOAD_BOUNDARIES = ("2024-10-01", "2025-01-01")
@@ -122,7 +129,8 @@ class FeatureStore:
         if not (earlier := self.features.versions()):
             commit(derive_features(encounter_table(raw, hot_patients), with_id=True))
             return
-        with measured(self._affected_ids(earlier[-1], hot_patients)) as ids:
+        with scratch_folder(self._spark) as scratch:
+            ids = write_table(self._affected_ids(earlier[-1], hot_patients), scratch, "affected")
             fresh = derive_features(encounter_table(_rows_of(raw, ids), hot_patients), with_id=True)
             commit(merging.differences(self.features.look_up(ids), fresh, "encounter_id"))
 

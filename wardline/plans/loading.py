@@ -1,5 +1,6 @@
 """Loading the lines of delivered CSV files into the raw tables."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,26 +10,39 @@ from pyspark.sql import functions as F
 from wardline.operators import lines
 from wardline.operators.merging import with_ids_of
 from wardline.session import run_together
-from wardline.sources.schemas import LANDED_LINES, RAW_TABLES
+from wardline.sources.schemas import BIGINT, LANDED_LINES, RAW_TABLES, STRING, Table
 from wardline.sources.storage import Versions, output_folder
-from wardline.sources.tables import measured, read_parts, read_table, table_path, write_parquet
+from wardline.sources.tables import (
+    measured,
+    read_parts,
+    read_table,
+    table_path,
+    union_all,
+    write_parquet,
+)
 
 _LEDGER, _QUARANTINE = "loaded_files", "quarantine"
 _LEDGER_SCHEMA = (
     "file_id long, feed string, n_loaded long, n_rejected long, first_bad_line long, load_no int"
 )
 
+# A stored line of any kind; the columns that its table lacks read as null.
+_ANY_LINE = Table(
+    "lines",
+    {"file_id": BIGINT, "line_no": BIGINT, "feed": STRING, "status": STRING}
+    | {name: table.types[name] for table in RAW_TABLES for name in table.data_columns},
+)
+
 
 def load_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the good lines of delivered files to the four raw tables, and the bad to a quarantine.
 
-    Lines that an earlier run loaded are passed over. Returns the verdict on every delivered line.
+    Lines that an earlier run loaded are passed over. Returns all stored lines with their status.
     """
     landed = read_table(spark, data_dir, LANDED_LINES)
     store = RawStore(spark, output_folder(spark, output_dir))
     store.append(store.not_yet_loaded(landed), max(store.loads.finished(), default=0) + 1)
-    verdicts = lines.judge_lines(landed.where(~lines.is_header()))
-    return verdicts.select("file_id", "line_no", "feed", "status", *lines.VALUE_TYPES)
+    return store.stored_lines(store.loads.finished())
 
 
 def detect_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +54,8 @@ def detect_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 class RawStore:
     """A folder with the raw tables, their quarantine, and a ledger of the files loaded so far.
 
-    Each numbered load is a partition of all six tables, and is finished once its ledger entries
-    are. A load that was stopped is written over by its next attempt, so no line is doubled.
+    Each numbered load is a partition of all six tables, and is marked as finished after the last.
+    A load that was stopped is written over by its next attempt, so no line is doubled.
     The folder can serve as `data_dir` of the jobs that read raw tables.
     """
 
@@ -57,16 +71,26 @@ class RawStore:
         paths = [self.loads.path(load_no) for load_no in self.loads.finished()]
         return read_parts(self.spark, paths, _LEDGER_SCHEMA)
 
+    def stored_lines(self, loads: Sequence[int]) -> DataFrame:
+        """The lines of some loads: good ones with their typed values, bad ones with the reason."""
+
+        def read(name: str) -> DataFrame:
+            paths = [self._partitions(name).path(load_no) for load_no in loads]
+            return read_parts(self.spark, paths, _ANY_LINE.schema)
+
+        good = (
+            read(feed).withColumns({"feed": F.lit(feed), "status": F.lit(lines.LOADED)})
+            for feed in lines.FEED_COLUMNS
+        )
+        return union_all([*good, read(_QUARANTINE)])
+
     def not_yet_loaded(self, landed: DataFrame) -> DataFrame:
         """The lines that no finished load holds. Only loads with one of their files are read."""
         known_files = with_ids_of(self.ledger(), landed, "file_id")
-        paths = [
-            self._partitions(name).path(load_no)
-            for (load_no,) in known_files.select("load_no").distinct().collect()
-            for name in (*lines.FEED_COLUMNS, _QUARANTINE)
-        ]
-        stored = read_parts(self.spark, paths, "file_id long, line_no long")
-        return landed.join(stored, list(LANDED_LINES.keys), "left_anti")
+        loads = [load_no for (load_no,) in known_files.select("load_no").distinct().collect()]
+        if not loads:
+            return landed
+        return landed.join(self.stored_lines(loads), list(LANDED_LINES.keys), "left_anti")
 
     def append(self, landed: DataFrame, load_no: int) -> None:
         """Store delivered lines as a load, unless that load is finished. Lines are parsed once."""
@@ -74,7 +98,7 @@ class RawStore:
             return
         with measured(lines.judge_lines(landed)) as judged:
             outputs = {table.name: lines.loaded_rows(judged, table) for table in RAW_TABLES}
-            outputs[_QUARANTINE] = judged.where(lines.is_rejected()).drop(*lines.VALUE_TYPES)
+            outputs[_QUARANTINE] = judged.where(lines.is_rejected()).drop("fields")
             outputs[_LEDGER] = lines.tally_files(judged).withColumn("load_no", F.lit(load_no))
             writes = (
                 partial(write_parquet, rows, self._partitions(name).path(load_no))

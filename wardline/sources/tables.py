@@ -98,7 +98,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def measured(rows: DataFrame) -> Iterator[DataFrame]:
-    """`cached` and computed at once. Spark then knows their size when it plans a join with them."""
+    """`cached` and computed at once: parallel jobs share the work, and joins know its size."""
     with cached(rows):
         rows.count()
         yield rows
