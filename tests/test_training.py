@@ -112,6 +112,7 @@ def test_an_epoch_survives_failing_tasks(spark, sample_dir, monkeypatch):
         yield from batches
 
     monkeypatch.setattr(sharding, "MAX_CELLS_PER_SHARD", 1_000)
+    monkeypatch.setattr(sharding, "PIECE_BYTES", 2_000)
     experiment = Experiment.prepare(read_cohort(spark, sample_dir), QUICK)
     start = Progress.untrained(experiment.preprocessor.width, QUICK)
     shards = experiment.training_shards()
@@ -120,7 +121,10 @@ def test_an_epoch_survives_failing_tasks(spark, sample_dir, monkeypatch):
     # The partial results are also added up in a tree this time.
     monkeypatch.setattr(sharding, "MAX_SUMMANDS", 2)
     disturbed = train_epoch(flaky, start, QUICK)
-    assert shards.count == 8
+    assert (shards.count, shards.n_partitions) == (8, 4)
+    placed = shards.packed.select("origin", F.spark_partition_id()).distinct()
+    assert_same_rows(placed, [(number, number % 4) for number in range(8)])
+    assert undisturbed.history[0].n_rows == experiment.parts.size("train")
     assert_same_rows(disturbed.history, undisturbed.history)
     assert np.allclose(disturbed.state, undisturbed.state, atol=1e-6)
 
