@@ -4,6 +4,7 @@ A long text is halved, without regard to words, until its pieces are short. Spar
 pieces over its tasks to be encoded, and `splicing` joins their tokens again.
 """
 
+import os
 from collections.abc import Iterator
 from itertools import islice
 
@@ -19,8 +20,9 @@ from wardline.llm.arrays import as_lists, bounds_of, bytes_of, from_lists, slice
 from wardline.llm.splicing import Piece, concatenate
 from wardline.llm.tasks import CHUNK_BYTES, or_empty, per_text, share
 from wardline.llm.words import AS_WRITTEN, split_words
-from wardline.sources.storage import read_bytes
+from wardline.sources.storage import read_bytes, subpath
 
+TOKENIZER_FILE = "word_bpe_49k.json"
 PIECE_CHARS = 1 << 14
 # Each Python worker remembers the tokens of this many short words.
 REMEMBERED_WORDS = 400_000
@@ -29,6 +31,12 @@ REMEMBERED_CHARS = 32
 _IDS = pa.list_(pa.int32())
 
 
+def default_tokenizer_path() -> str:
+    """The word-level BPE tokenizer in the folder that `TOKENIZER_DIR` names."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return subpath(folder if "://" in folder else f"file://{folder}", TOKENIZER_FILE)
+
+
 def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
     """Read a tokenizer from any file system, and switch its truncation and padding off."""
     tokenizer = Tokenizer.from_buffer(read_bytes(spark, path))

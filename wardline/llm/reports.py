@@ -4,23 +4,22 @@ Long results, such as token ids and spans, are given as SHA-256 digests, so that
 corpus can be compared cheaply. The operators return the results themselves.
 """
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.bpe import decoded, encode_documents, load_tokenizer
+from wardline.llm.bpe import decoded, default_tokenizer_path, encode_documents, load_tokenizer
 from wardline.llm.credentials import GENERIC_RULES, find_secrets
 from wardline.llm.decontamination import find_contamination
+from wardline.llm.extraction import extract_main_text
+from wardline.llm.jaccard import jaccard_components
 from wardline.llm.language import fit_languages, identify_languages
 from wardline.llm.license_templates import MENTIONS
 from wardline.llm.licenses import find_licenses
-from wardline.llm.tables import BENCHMARK, DOCUMENTS
-from wardline.sources.storage import subpath
+from wardline.llm.likelihood import fit_corpus_model, score_documents
+from wardline.llm.substrings import remove_repeats
+from wardline.llm.tables import BENCHMARK, DOCUMENTS, PAGES
 from wardline.sources.tables import read_table
 
-TOKENIZER_FILE = "word_bpe_49k.json"
-
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document stand in benchmark passages, and from which items."""
@@ -35,6 +34,17 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def main_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what its site puts around it."""
+    extracted = extract_main_text(read_table(spark, data_dir, PAGES))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, which share 85% of their four-word sequences."""
+    return jaccard_components(read_table(spark, data_dir, DOCUMENTS), n=4, min_percent=85)
+
+
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the fifth marked `held_out`."""
     docs, held_out = read_table(spark, data_dir, DOCUMENTS), _held_out(5)
@@ -61,6 +71,21 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def likelihood_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model that has not seen the tenth `held_out`."""
+    docs, held_out = read_table(spark, data_dir, DOCUMENTS), _held_out(10)
+    model = fit_corpus_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def token_report(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
@@ -74,6 +99,13 @@ def token_report(
     )
 
 
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage, and a digest of the others."""
+    return remove_repeats(read_table(spark, data_dir, DOCUMENTS)).select(
+        "doc_id", "n_words", "n_removed", _sha256("kept").alias("kept_sha256")
+    )
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names, its bare mentions, and its best match's score."""
 
@@ -94,12 +126,6 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def default_tokenizer_path() -> str:
-    """The word-level BPE tokenizer in the folder that `TOKENIZER_DIR` names."""
-    folder = os.environ["TOKENIZER_DIR"]
-    return subpath(folder if "://" in folder else f"file://{folder}", TOKENIZER_FILE)
-
-
 def _held_out(n_folds: int) -> Column:
     """Whether a document is in the first of some folds. Those without an id are."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == 0, F.lit(True))
