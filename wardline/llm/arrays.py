@@ -1,6 +1,7 @@
 """Ragged lists as flat numpy arrays: list `i` is `values[bounds[i]:bounds[i + 1]]`."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,20 @@ def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def tallies(arrays: Iterable[np.ndarray], capacity: int = 1 << 20) -> Iterator[list[np.ndarray]]:
+    """Different keys and their counts, added up over as many arrays as `capacity` keys allow."""
+    parts, n_held = [], 0
+    for array in chain(arrays, [None]):
+        if array is not None:
+            parts.append(np.unique(array, return_counts=True))
+            n_held += len(parts[-1][0])
+        if n_held >= (1 if array is None else capacity):
+            keys, counts = map(np.concatenate, zip(*parts))
+            keys, which = np.unique(keys, return_inverse=True)
+            parts, n_held = [], 0
+            yield [keys, np.bincount(which, counts).astype(np.int64)]
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of `size` places lie in one of the given spans."""
     change = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)

@@ -10,7 +10,6 @@ tasks. The pages are read twice, which is cheaper than storing or shuffling thei
 
 import re
 import zlib
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from wardline.llm.dom import Page, parse_page
 from wardline.llm.pruning import main_text
 from wardline.llm.shuffles import staged
-from wardline.llm.tasks import in_chunks, or_empty
+from wardline.llm.tasks import Batches, map_chunks, or_empty
 
 # A node on fewer of a site's pages is no template. This also bounds a site's tree, to a hundred
 # times the nodes of its average page.
@@ -49,15 +48,14 @@ def extract_main_text(
     trees = staged(nodes.groupBy("site").agg(F.collect_list(entry).alias("tree")))
     if (trees.agg(F.sum(F.size("tree"))).first()[0] or 0) <= max_broadcast_nodes:
         trees = F.broadcast(trees)
-    rows = pages.select("page_id", "url", _site(), or_empty("html").alias("html"))
-    schema = rows.select("page_id", "url", F.col("html").alias("text")).schema
-    return rows.join(trees, "site", "left").mapInArrow(_prune, schema)
+    rows = pages.select("page_id", "url", _site(), or_empty("html").alias("text"))
+    return map_chunks(rows.join(trees, "site", "left"), _prune, rows.drop("site").schema)
 
 
 def style_trees(pages: DataFrame) -> DataFrame:
     """The importance of `presentation` and `content`, 0 to 1, of each common `node` of a `site`."""
-    known = pages.select(_site(), "html").where("site IS NOT NULL AND html IS NOT NULL")
-    features = known.mapInArrow(_list_features, "site long, node long, feature int, size int")
+    known = pages.select(_site(), F.col("html").alias("text")).dropna()
+    features = map_chunks(known, _list_features, "site long, node long, feature int, size int")
     n, size = F.col("count"), F.col("size")
     nodes = staged(
         features.groupBy(*features.columns)
@@ -103,20 +101,20 @@ def _features(page: Page) -> set[tuple[int, int, int]]:
     return features
 
 
-def _list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_chunks(batches, "html"):
+def _list_features(batches: Batches) -> Batches:
+    for batch in batches:
         rows = [
             (site, *feature)
-            for site, html in zip(batch["site"].to_pylist(), batch["html"].to_pylist())
+            for site, html in zip(batch["site"].to_pylist(), batch["text"].to_pylist())
             for feature in _features(parse_page(html))
         ]
         yield pa.record_batch(list(zip(*rows)), _FEATURES)
 
 
-def _prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_chunks(batches, "html"):
+def _prune(batches: Batches) -> Batches:
+    for batch in batches:
         trees, texts = {}, []
-        for row, (site, html) in enumerate(zip(batch["site"].to_pylist(), batch["html"].to_pylist())):
+        for row, (site, html) in enumerate(zip(batch["site"].to_pylist(), batch["text"].to_pylist())):
             if site not in trees:
                 nodes = batch["tree"][row].as_py() or []
                 trees[site] = {each["node"]: (each["presentation"], each["content"]) for each in nodes}

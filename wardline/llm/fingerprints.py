@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.arrays import bounds_of, bytes_of, ranges
 from wardline.llm.hashing import hash_bytes, mix
-from wardline.llm.tasks import in_chunks, or_empty, per_text
+from wardline.llm.tasks import map_chunks, or_empty, per_text
 
 WINDOW_BYTES = 32
 # A power of two and at most `WINDOW_BYTES`, so that no stretch has windows of two texts.
@@ -49,11 +49,12 @@ def fit_rarity(docs: DataFrame) -> np.ndarray:
 
     def count(batches):
         counts = np.zeros(MAX_SCORE + 2, np.int64)
-        for batch in in_chunks(batches, limit=_CHUNK_BYTES):
+        for batch in batches:
             counts += np.bincount(entropy_scores(*bytes_of(batch["text"])), minlength=len(counts))
         yield pa.record_batch({"score": np.arange(len(counts)), "n": counts})
 
-    partial = docs.select(or_empty("text").alias("text")).mapInArrow(count, "score long, n long")
+    texts = docs.select(or_empty("text").alias("text"))
+    partial = map_chunks(texts, count, "score long, n long", _CHUNK_BYTES)
     totals = dict(partial.groupBy("score").agg(F.sum("n")).collect())
     counts = [totals.get(score, 0) for score in range(MAX_SCORE + 1)]
     return np.argsort(np.argsort(counts, kind="stable"))

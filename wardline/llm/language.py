@@ -1,7 +1,8 @@
 """Telling a text's language by which language's PPM model would code it in the fewest bits."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.arrays import as_structs
+from wardline.llm.arrays import as_structs, tallies
 from wardline.llm.ppm import MAX_ORDER, ContextTree, grams_of
-from wardline.llm.tasks import chunks, per_text, share
+from wardline.llm.tasks import Batches, map_chunks, per_text, share
 from wardline.sources.tables import materialize
 
 UNDETERMINED = "und"
@@ -21,6 +22,8 @@ MAX_GRAMS = 1_000_000
 # From here on a language is at least as likely as all others together.
 MIN_SCORE = 0.5
 
+_CHUNKS_PER_TALLY = 32
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -60,12 +63,10 @@ def fit_languages(docs: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAM
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}")
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    partial = labelled.select(F.col("lang").cast("string"), "text").mapInArrow(
-        lambda batches: _count_grams(batches, order), "lang string, gram long, n long"
-    )
+    labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
+    counted = map_chunks(labelled, partial(_count_grams, order), "lang string, gram long, n long")
     total = F.sum("n").alias("n")
-    longest = materialize(partial.groupBy("lang", "gram").agg(total))
+    longest = materialize(counted.groupBy("lang", "gram").agg(total))
 
     forms = F.array(*(F.col("gram") % (1 << 8 * (each + 1)) for each in range(order + 1)))
     counts = (
@@ -114,16 +115,11 @@ def _guess(docs: DataFrame, model: LanguageModel) -> Column:
     return per_text("text", lambda texts: shared.value.predict(texts), returns)
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    """The counts of the longest grams, added up within each batch and language."""
-    for batch in batches:
-        for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            parts = [
-                np.unique(grams_of(texts[chunk], order)[0], return_counts=True)
-                for chunk in chunks(texts)
-            ]
-            grams, counts = map(np.concatenate, zip(*parts))
-            grams, which = np.unique(grams, return_inverse=True)
-            counts = np.bincount(which, counts).astype(np.int64)
-            yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
+def _count_grams(order: int, batches: Batches) -> Batches:
+    """The counts of the longest grams, added up by language over several chunks at a time."""
+    while some := list(islice(batches, _CHUNKS_PER_TALLY)):
+        for lang in pa.Table.from_batches(some)["lang"].unique():
+            texts = (batch["text"].filter(pc.equal(batch["lang"], lang)) for batch in some)
+            for grams, counts in tallies(grams_of(each, order)[0] for each in texts):
+                columns = {"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts}
+                yield pa.record_batch(columns)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.arrays import as_structs, ranges
 from wardline.llm.license_templates import TEMPLATES
-from wardline.llm.tasks import in_chunks, or_empty, per_text
+from wardline.llm.tasks import map_chunks, or_empty, per_text
 from wardline.llm.words import LOWER_ALPHANUMERIC, split_words
 
 MIN_SCORE = 0.6
@@ -144,7 +144,7 @@ def _document_frequencies(docs: DataFrame, vocabulary: dict[str, int]) -> np.nda
 
     def count(batches):
         counts = np.zeros(size, np.int64)
-        for batch in in_chunks(batches):
+        for batch in batches:
             words = split_words(batch["text"], LOWER_ALPHANUMERIC)
             numbers = words.numbers(vocabulary)
             known = np.flatnonzero(numbers >= 0)
@@ -152,6 +152,6 @@ def _document_frequencies(docs: DataFrame, vocabulary: dict[str, int]) -> np.nda
             counts += np.bincount(once_per_text, minlength=size)
         yield pa.record_batch({"word": np.arange(size), "n": counts})
 
-    partial = docs.select(or_empty("text").alias("text")).mapInArrow(count, "word long, n long")
+    partial = map_chunks(docs.select(or_empty("text").alias("text")), count, "word long, n long")
     totals = dict(partial.groupBy("word").agg(F.sum("n")).collect())
     return np.array([totals.get(word, 0) for word in range(size)])

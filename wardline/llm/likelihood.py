@@ -9,7 +9,6 @@ their 64-bit hashes.
 import copy
 import math
 import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.numbers import fill_zero
-from wardline.llm.arrays import as_lists, as_structs, find
+from wardline.llm.arrays import as_lists, as_structs, find, tallies
 from wardline.llm.bilinear import LogBilinear
 from wardline.llm.shuffles import staged
-from wardline.llm.tasks import chunks, in_chunks, or_empty, per_text, share
+from wardline.llm.tasks import Batches, map_chunks, or_empty, per_text, share
 from wardline.llm.words import LOWER_CASE, split_words
 
 SMOOTHING = 0.1
@@ -81,7 +80,7 @@ def fit_corpus_model(
     are averaged. So the network, unlike the counts, depends a little on the partitioning.
     """
     texts = docs.select(or_empty("text").alias("text"))
-    partial = texts.mapInArrow(_count_tokens, "token long, n long")
+    partial = map_chunks(texts, _count_tokens, "token long, n long")
     counts = staged(partial.groupBy("token").agg(F.sum("n").alias("n")))
     n_tokens, n_distinct = counts.agg(fill_zero(F.sum("n")), F.count("*")).first()
 
@@ -147,11 +146,9 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
     )
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tokens = [tokens_of(batch["text"][chunk])[0] for chunk in chunks(batch["text"])]
-        counted = np.unique(np.concatenate(tokens), return_counts=True)
-        yield pa.record_batch(list(counted), ["token", "n"])
+def _count_tokens(batches: Batches) -> Batches:
+    for counted in tallies(tokens_of(batch["text"])[0] for batch in batches):
+        yield pa.record_batch(counted, ["token", "n"])
 
 
 def _train(texts: DataFrame, lexicon: Lexicon, network: LogBilinear) -> None:
@@ -159,9 +156,9 @@ def _train(texts: DataFrame, lexicon: Lexicon, network: LogBilinear) -> None:
     shared = share(texts.sparkSession, (lexicon, network))
     n_rows, width = network.weights.shape
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(batches: Batches) -> Batches:
         known, learner, n_seen = shared.value[0], copy.copy(shared.value[1]), 0
-        for batch in in_chunks(batches):
+        for batch in batches:
             tokens, bounds = tokens_of(batch["text"])
             # Seeded by the data, so that a task that is run again learns the same.
             random = np.random.default_rng(zlib.crc32(tokens))
@@ -172,7 +169,7 @@ def _train(texts: DataFrame, lexicon: Lexicon, network: LogBilinear) -> None:
             columns = {"row": np.arange(n_rows), "n": np.full(n_rows, n_seen), "values": values}
             yield pa.record_batch(columns)
 
-    learned = texts.mapInArrow(learn, "row long, n long, values array<float>")
+    learned = map_chunks(texts, learn, "row long, n long, values array<float>")
     means = (F.sum(F.col("values")[at] * F.col("n")) / F.sum("n") for at in range(width))
     rows, *columns = (each.to_numpy() for each in learned.groupBy("row").agg(*means).toArrow())
     network.weights[rows] = np.column_stack(columns)

@@ -4,7 +4,6 @@ N-grams are known by 64-bit hashes until they are counted, and from then on by t
 order. Those that only one document has can't add to any overlap, and get no rank.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from wardline.llm.arrays import as_lists, bounds_of, find, owners, ranges, runs
 from wardline.llm.hashing import hash_sequences, mix
 from wardline.llm.shuffles import bucket_count, by_document, deal, per_bucket, staged
-from wardline.llm.tasks import in_chunks, share
+from wardline.llm.tasks import Batches, map_chunks, share
 from wardline.llm.words import LOWER_CASE, split_words
 
 # A probe spots the n-grams that would swell their bucket. These end the order without being
@@ -41,8 +40,8 @@ class NgramSets:
         """Each row's key, the `size` and `digest` of its set, and a `probe` of its n-grams."""
         n = self.n
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in in_chunks(batches):
+        def run(batches: Batches) -> Batches:
+            for batch in batches:
                 ngrams, sizes = ngram_sets(batch["text"], n)
                 bounds, ids = bounds_of(sizes), batch["doc_id"].fill_null(0).to_numpy()
                 probed = np.flatnonzero((ngrams ^ np.repeat(mix(ids), sizes)) % PROBE_EVERY == 0)
@@ -52,7 +51,7 @@ class NgramSets:
                 yield pa.record_batch(columns, ["doc_id", "variant", "size", "digest", "probe"])
 
         schema = "doc_id long, variant int, size long, digest binary, probe array<long>"
-        return staged(self.texts.mapInArrow(run, schema))
+        return staged(map_chunks(self.texts, run, schema))
 
     def shared_ranks(self, described: DataFrame) -> DataFrame:
         """The `ranks` of the n-grams that a document with an id shares, over several rows."""
@@ -60,8 +59,8 @@ class NgramSets:
         n_buckets = bucket_count(spark, described.agg(F.sum("size")).first()[0] or 0)
         hot = share(spark, _HotNgrams(described))
 
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in in_chunks(batches):
+        def send(batches: Batches) -> Batches:
+            for batch in batches:
                 ngrams, sizes = ngram_sets(batch["text"], n)
                 doc_id, variant = (np.repeat(batch[at].to_numpy(), sizes) for at in (0, 1))
                 dealt_by = np.where(find(hot.value.ngrams, ngrams)[0], mix(doc_id), ngrams)
@@ -76,8 +75,10 @@ class NgramSets:
             shared = ranks >> _SERIAL_BITS > 1
             return by_document(doc_id[shared], variant[shared], ranks=ranks[shared])
 
-        dealt = self.texts.where("doc_id IS NOT NULL").mapInArrow(
-            send, "bucket int, ngram array<long>, doc_id array<long>, variant array<int>"
+        dealt = map_chunks(
+            self.texts.where("doc_id IS NOT NULL"),
+            send,
+            "bucket int, ngram array<long>, doc_id array<long>, variant array<int>",
         )
         schema = "doc_id long, variant int, ranks array<long>"
         return staged(per_bucket(dealt, n_buckets, rank, schema))

@@ -7,7 +7,6 @@ windows are sure to share one at the same offset. Shared anchors are then extend
 directions to the whole windows around them, and only those are compared across the corpus.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,7 +28,7 @@ from wardline.llm.shuffles import (
     per_bucket,
     staged,
 )
-from wardline.llm.tasks import in_chunks
+from wardline.llm.tasks import Batches, map_chunks
 from wardline.llm.words import AS_WRITTEN, Words, split_words
 
 WINDOW_WORDS = 20
@@ -71,8 +70,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     n_anchors = n_words * len(COVERS[cover.period]) // cover.period
     anchors = _repeated(placed, cover.anchors, cover.anchor_words, n_anchors, with_first=True)
     windows = _repeated(placed.join(anchors, DOC_KEY), cover.extend, window, n_words)
-    return texts.join(windows, DOC_KEY, "left").mapInArrow(
-        partial(_cut_out, window), "doc_id long, n_words long, n_removed long, kept string"
+    return map_chunks(
+        texts.join(windows, DOC_KEY, "left"),
+        partial(_cut_out, window),
+        "doc_id long, n_words long, n_removed long, kept string",
     )
 
 
@@ -119,8 +120,8 @@ def _repeated(
     """
     n_buckets = bucket_count(texts.sparkSession, n_entries)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches):
+    def send(batches: Batches) -> Batches:
+        for batch in batches:
             words = split_words(batch["text"], AS_WRITTEN)
             starts, hashes = starts_of(words, batch), words.hashes()
             text_nos = words.text_of(starts)
@@ -142,7 +143,8 @@ def _repeated(
         chosen = (key == _SETTLED) | (is_shared if with_first else is_later)
         return by_document(doc_id[chosen], variant[chosen], places=place[chosen])
 
-    dealt = texts.mapInArrow(
+    dealt = map_chunks(
+        texts,
         send,
         "bucket int, key array<long>, doc_id array<long>, variant array<int>, place array<int>",
     )
@@ -164,8 +166,8 @@ def _compare(key, doc_id, variant, place) -> tuple[np.ndarray, np.ndarray]:
     return is_shared, is_later
 
 
-def _cut_out(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_chunks(batches):
+def _cut_out(window: int, batches: Batches) -> Batches:
+    for batch in batches:
         words = split_words(batch["text"], AS_WRITTEN)
         places, counts = from_lists(batch["places"])
         starts = np.repeat(words.bounds[:-1], counts) + places

@@ -1,18 +1,24 @@
 """Running numpy code over texts inside Spark's tasks, in bounded memory."""
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardline.llm.arrays import slices
 
 # Working arrays are tens of times the size of their text, so Arrow batches are cut up further.
 CHUNK_BYTES = 1 << 20
+# Every Python step holds several copies of a batch, and Spark's default for one is 64 MB.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def or_empty(text: Column | str) -> Column:
@@ -24,13 +30,19 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
-def in_chunks(
-    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches with a bounded amount of text."""
-    for batch in batches:
-        for chunk in chunks(batch[column], limit):
-            yield batch[chunk]
+def map_chunks(
+    rows: DataFrame,
+    compute: Callable[[Batches], Batches],
+    schema: StructType | str,
+    limit: int = CHUNK_BYTES,
+) -> DataFrame:
+    """The rows that `compute` makes of each partition, given in batches of bounded `text`."""
+
+    def over_chunks(batches: Batches) -> Batches:
+        return compute(batch[chunk] for batch in batches for chunk in chunks(batch["text"], limit))
+
+    _keep_batches_small(rows.sparkSession)
+    return rows.mapInArrow(over_chunks, schema)
 
 
 def per_text(
@@ -46,6 +58,7 @@ def per_text(
             for chunk in chunks(texts, limit):
                 yield compute(texts[chunk])
 
+    _keep_batches_small(SparkSession.active())
     return F.arrow_udf(over_chunks, returns)(or_empty(text))
 
 
@@ -54,6 +67,12 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, unless its owner has. No result depends on their size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 class _WithCode:
     """Unpickles as the wrapped object. Plain pickle, as broadcasts use it, only names a class."""
 
