@@ -72,7 +72,7 @@ def test_a_salted_join_equals_the_plain_one_and_is_balanced(as_if_large, how):
     rows = skewed_rows(as_if_large)
     lookup = as_if_large.range(0, 30_000, 7).select(F.col("id").alias("key"), F.lit("x"))
     hot_keys = find_hot_keys(rows, "key")
-    assert set(hot_keys) == {7, None}
+    assert hot_keys == pytest.approx({7: 1 / 3, None: 1 / 6}, abs=0.08)
     joined = join_lookup(rows, lookup, "key", hot_keys, how, salt_by="id")
     assert_same_rows(joined, rows.join(lookup, "key", how))
     assert largest_share(joined) < 0.15
@@ -125,6 +125,13 @@ def test_the_pivot_aggregates_before_its_only_shuffle(as_if_large, sample_dir, p
     assert "partial_min" in plan
 
 
+def test_diagnoses_are_shuffled_once_to_count_their_patients(as_if_large, sample_dir, plan_of):
+    plan = plan_of(audits.approx_patients_per_diagnosis(as_if_large, sample_dir))
+    assert len(re.findall(r"Location: .*diagnoses", plan)) == plan.count("partial_collect_set") == 1
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not any(re.search("diag_code|groups", columns) for columns in shuffled)
+
+
 def test_the_rule_reads_only_the_keys_of_other_tables(as_if_large, sample_dir, plan_of):
     plan = plan_of(checks.rule_metrics(as_if_large, sample_dir))
     assert "ReadSchema: struct<patient_nbr:bigint>" in plan

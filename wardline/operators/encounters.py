@@ -1,12 +1,10 @@
 """Joining the four tables into one row per encounter."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from wardline.operators import cleaning
 from wardline.operators.dedup import deduplicate
-from wardline.operators.joins import find_hot_keys, join_lookup
+from wardline.operators.joins import HotKeys, find_hot_keys, join_lookup
 from wardline.sources.schemas import (
     COUNT_COLUMNS,
     DIAGNOSIS_COLUMNS,
@@ -37,7 +35,7 @@ def join_clean_tables(
     encounters: DataFrame,
     treatments: DataFrame,
     wide_diagnoses: DataFrame,
-    hot_patients: Sequence | None = None,
+    hot_patients: HotKeys | None = None,
 ) -> DataFrame:
     """One row per encounter that has a patient and a treatment; missing diagnoses are 'UNK'.
 
@@ -51,16 +49,14 @@ def join_clean_tables(
     return cleaning.fill_diagnoses(joined).select(*ENCOUNTER_COLUMNS)
 
 
-def encounter_table(raw: RawTables, hot_patients: Sequence | None = None) -> DataFrame:
+def encounter_table(raw: RawTables) -> DataFrame:
     """Deduplicate, clean and join the raw tables in one plan, without tables in between."""
-    if hot_patients is None:
-        hot_patients = find_hot_keys(raw["encounters"], "patient_nbr")
     return join_clean_tables(
         cleaning.clean_patients(deduplicate(raw["patients"], PATIENTS)),
         cleaning.clean_encounters(deduplicate(raw["encounters"], ENCOUNTERS)),
         cleaning.clean_treatments(deduplicate(raw["treatments"], TREATMENTS)),
         cleaning.pivot_diagnoses(cleaning.leading_diagnoses(raw["diagnoses"])),
-        hot_patients,
+        find_hot_keys(raw["encounters"], "patient_nbr"),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.clinical import diagnosis_group
 from wardline.sources.schemas import RAW_TABLES, Table
-from wardline.sources.tables import RawTables, union_all
+from wardline.sources.tables import RawTables, materialize, union_all
 
 # A HyperLogLog sketch of 2^bits registers has a standard error of 1.04 / sqrt(2^bits).
 KEY_SKETCH_BITS = 17
@@ -32,19 +32,31 @@ def _distinct_keys(rows: DataFrame, table: Table) -> DataFrame:
 def patients_per_diagnosis(diagnoses: DataFrame, encounters: DataFrame) -> DataFrame:
     """The number of different patients in each diagnosis group, to about 0.8%.
 
-    A catch-all encounter may name many patients and many groups. Its patients are folded into one
-    sketch before the join, so the join yields a row per group and never the pairs.
+    Diagnoses are shuffled once, as each encounter's set of groups, and nearly all encounters feed
+    their one patient straight into a sketch per group. But a catch-all encounter may name many
+    patients and many groups. Those with several patients bring a sketch of them instead, so the
+    join yields a row per group and never the pairs.
     """
-    patients = (
-        encounters.dropna(subset=["encounter_id", "patient_nbr"])
-        .groupBy("encounter_id")
-        .agg(F.hll_sketch_agg("patient_nbr", PATIENT_SKETCH_BITS).alias("patients"))
+    stays = encounters.select("encounter_id", "patient_nbr").dropna()
+    is_shared = (F.min("patient_nbr") < F.max("patient_nbr")).alias("is_shared")
+    # Stored, so that Spark can split the join of a catch-all encounter's rows with it.
+    owners = materialize(stays.groupBy("encounter_id").agg(F.min("patient_nbr").alias("one"), is_shared))
+    crowds = (
+        stays.join(owners.where("is_shared"), "encounter_id", "left_semi")
+        .groupBy(F.struct("encounter_id").alias("key"))
+        .agg(F.hll_sketch_agg("patient_nbr", PATIENT_SKETCH_BITS).alias("several"))
+        .select("key.encounter_id", "several")
     )
-    groups = diagnoses.select("encounter_id", _group()).dropna().distinct()
+    groups = diagnoses.groupBy("encounter_id").agg(F.collect_set(_group()).alias("groups"))
+
+    singly = F.hll_sketch_agg("one", PATIENT_SKETCH_BITS)
+    with_crowds = F.when(F.count("several") > 0, F.hll_union(singly, F.hll_union_agg("several")))
     return (
-        groups.join(patients, "encounter_id")
+        groups.join(owners, "encounter_id")
+        .join(crowds, "encounter_id", "left")
+        .select(F.explode("groups").alias("diag_group"), "one", "several")
         .groupBy("diag_group")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("approx_patients"))
+        .agg(F.hll_sketch_estimate(with_crowds.otherwise(singly)).alias("approx_patients"))
     )
 
 

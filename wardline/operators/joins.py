@@ -1,10 +1,12 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.text import translate
 from wardline.session import shuffle_partitions
 
 # Hot keys are spotted in a sample. They only decide where rows are joined, never which rows are.
@@ -12,36 +14,42 @@ PROBE_SHARE = 0.01
 HOT_KEY_ROWS = 2_000
 MAX_HOT_KEYS = 1_000
 
+# Each hot key with its share of all rows.
+HotKeys = Mapping[object, float]
 
-def find_hot_keys(rows: DataFrame, key: str) -> list:
+
+def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The most frequent values of `key` among those with thousands of rows; None may be one."""
-    counts = rows.select(key).sample(PROBE_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("_n"))
+    probe = rows.select(key).sample(PROBE_SHARE, seed=0)
+    counts = probe.rollup(key).agg(F.count("*").alias("_n"), F.grouping(key).alias("_is_total"))
     hot = counts.where(F.col("_n") >= HOT_KEY_ROWS * PROBE_SHARE)
-    return [row[0] for row in hot.orderBy(F.desc("_n")).limit(MAX_HOT_KEYS).collect()]
+    found = hot.orderBy(F.desc("_is_total"), F.desc("_n")).limit(1 + MAX_HOT_KEYS).collect()
+    return {value: n / found[0]._n for value, n, _ in found[1:]}
 
 
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     key: str,
-    hot_keys: Sequence,
+    hot_keys: HotKeys,
     how: str = "inner",
     salt_by: str = "encounter_id",
 ) -> DataFrame:
     """Join rows to a table with one row per key; `how` is inner, left, left_semi or left_anti.
 
-    The rows of each hot key are spread over all shuffle partitions by the column `salt_by`, and
-    its lookup row is copied to meet them. The result is that of a plain join whatever `hot_keys`
-    holds. Adaptive execution can't do this itself here: it doesn't split a join one side of which
-    ends in an aggregate.
+    The rows of each hot key are spread by the column `salt_by`, in parts of a quarter of an
+    average partition, and its lookup row is copied to meet each part. The result is that of a
+    plain join whatever `hot_keys` holds. Adaptive execution can't do this itself here: it doesn't
+    split a join one side of which ends in an aggregate.
     """
     if not hot_keys:
         return rows.join(lookup, key, how)
-    n_salts = 4 * shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isin([value for value in hot_keys if value is not None])
+    n_parts = 4 * shuffle_partitions(rows.sparkSession)
+    by_key = {value: math.ceil(share * n_parts) for value, share in hot_keys.items()}
+    by_key.pop(None, None)
+    n_salts = F.coalesce(translate(key, by_key), F.lit(1))
     # A hash, unlike a random number, gives the same salt again when a lost task is rerun.
-    salt = F.pmod(F.hash(salt_by), F.lit(n_salts))
-    salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
-    last_salt = F.when(is_hot, n_salts - 1).otherwise(0)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    salt = F.pmod(F.hash(salt_by), F.when(F.isnull(key), n_parts).otherwise(n_salts))
+    salted = rows.withColumn("_salt", salt)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
