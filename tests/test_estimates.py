@@ -76,9 +76,21 @@ def test_ranking_estimates_of_small_and_one_class_models(spark, odd_dir):
         assert row == pytest.approx((name, sum(sizes), roc_auc, pr_auc), abs=0.002)
 
 
-@pytest.mark.parametrize("max_edges", [ranking.MAX_BAND_EDGES, 10])
-def test_ranking_estimates_tell_apart_scores_that_lie_close_together(spark, monkeypatch, max_edges):
-    monkeypatch.setattr(ranking, "MAX_BAND_EDGES", max_edges)
+def test_ranking_estimates_keep_their_bound_for_200_models(spark):
+    scores = spark.range(1_200_000).selectExpr(
+        "string(id % 200) AS model",
+        "pow(abs(hash(id)) / pow(2, 31), 1 + id % 200 / 200) AS probability",
+        "bigint(abs(hash(id, 1)) / pow(2, 31) < probability) AS actual",
+    )
+    exact, estimated = (
+        sorted(as_tuples(areas(scores, ["model"])))
+        for areas in (ranking.areas, ranking.estimated_areas)
+    )
+    assert len(exact) == 200 and estimated != exact
+    assert estimated == [pytest.approx(row, abs=0.002) for row in exact]
+
+
+def test_ranking_estimates_tell_apart_scores_that_lie_close_together(spark):
     probabilities, actual = noisy_scores(10_000, decimals=9)
     rows = [("m", 0.5 + 1e-6 * p, label) for p, label in zip(probabilities, actual)]
     (areas,) = ranking.estimated_areas(small_table(spark, rows, SCORES), ["model"]).collect()

@@ -10,7 +10,6 @@ from wardline.sources.schemas import COHORT, SAVED_CATEGORIES, SAVED_SCALING
 
 def test_drops_agree_with_shuffling_on_one_machine(spark, odd_dir, data_dir, monkeypatch):
     monkeypatch.setattr(importance, "ROWS_PER_LOT", 100)
-    monkeypatch.setattr(importance, "SCORE_BANDS", 128)
     for table in SAVED_MODEL:
         write_rows(data_dir, table, read_rows(odd_dir, table))
     # Sorted by label, so that trading with neighbours in the file would change too little.

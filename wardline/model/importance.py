@@ -1,120 +1,96 @@
 """Permutation importance: the ROC area that a model loses when one input column is shuffled."""
 
 import math
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.numbers import sigmoid
 from wardline.model.classifier import Model
 from wardline.model.dataset import DataSet
-from wardline.model.evaluation import labelled_scores
-from wardline.model.network import BLOCK_ROWS, Inputs, Network, probabilities
+from wardline.model.network import BLOCK_ROWS, Inputs, Network
 from wardline.operators import ranking
 from wardline.session import shuffle_partitions
-from wardline.sources.tables import small_table
+from wardline.sources.tables import materialize, small_table
 
 # A task takes on a random lot of about this many rows at a time.
 ROWS_PER_LOT = 8_192
 
-# Shuffled scores are ranked in this many bands, each holding an equal share of unshuffled ones.
-SCORE_BANDS = 2_048
-
-_UNSHUFFLED = -1
-_TALLY_COLUMNS = "column_no long, shuffle long, band long, positives long, negatives long"
-
 
 def column_importance(model: Model, data: DataSet, n_shuffles: int, seed: int) -> DataFrame:
-    """Each input column with the exact `base_roc_auc` and its mean `auc_drop` over the shuffles.
+    """Each input column with `base_roc_auc` and its mean `auc_drop`; all areas are exact.
 
     A shuffle deals all rows at random into circles, where each takes its neighbour's value. That
     permutes the whole column, with any other row equally likely to be the source, yet needs no
-    global sort or join, and all columns share one exchange. Tasks return counts per score band,
-    not one score per row, column and shuffle. The drop compares banded areas with each other, so
-    banding all but cancels out, and a column that changes no score gets exactly 0.
+    global sort or join, and all columns share one exchange. A row that gets its own value again
+    keeps its very score, so a constant column has a drop of exactly 0.
     """
-    n_rows, base_area, limits = _rank_unshuffled(model, data)
-    columns = model.preprocessor.columns
-    drops = [None] * len(columns)
-    if base_area is not None:
-        counts = _band_counts(model, data, n_rows, limits, n_shuffles, seed)
-        per_shuffle = ranking.banded_areas(counts, ["column_no", "shuffle"])
-        areas = dict(per_shuffle.groupBy("column_no").agg(F.collect_list("roc_auc")).collect())
-        drops = [
-            (math.fsum(areas[_UNSHUFFLED]) - math.fsum(areas[column_no])) / n_shuffles
-            for column_no in range(len(columns))
-        ]
+    own = {"_id": F.col(data.row_id), "_label": F.col(data.target), "_logit": model.logit()}
+    kept = own | model.preprocessor.network_inputs()
+    encoded = model.preprocessor.encode(data.labelled().rows)
+    scored = materialize(encoded.withColumns(kept).select(*kept))
+
+    base, columns = _areas(scored, []).first(), model.preprocessor.columns
+    drops = {}
+    if base.roc_auc is not None:
+        n_rows = base.n_positive + base.n_negative
+        areas = _areas(_shuffled(model, scored, n_rows, n_shuffles, seed), ["column_no", "shuffle"])
+        drops = dict(areas.groupBy("column_no").agg(F.avg(base.roc_auc - areas.roc_auc)).collect())
     return small_table(
         data.rows.sparkSession,
-        [(name, base_area, drop) for name, drop in zip(columns, drops)],
+        [(name, base.roc_auc, drops.get(number)) for number, name in enumerate(columns)],
         "column_name string, base_roc_auc double, auc_drop double",
     )
 
 
-def _rank_unshuffled(model: Model, data: DataSet) -> tuple[int, float | None, np.ndarray]:
-    """The number of labelled rows, their exact ROC area, and the limits between the bands."""
-    counts = ranking.score_counts(labelled_scores(model, data), [], F.min("logit").alias("logit"))
-    band_size = (F.col("total_positives") + F.col("total_negatives")) / SCORE_BANDS
-    so_far, here = F.col("tp") + F.col("fp"), F.col("positives") + F.col("negatives")
-    ends_band = F.floor(so_far / band_size) > F.floor((so_far - here) / band_size)
-    edges = F.collect_list(F.when(ends_band, F.col("logit"))).alias("edges")
-    (found,) = ranking.curve(counts, []).agg(*ranking.area_aggregates(), edges).collect()
-    limits = ranking.band_limits(probabilities(np.array(found.edges)))
-    return found.n_positive + found.n_negative, found.roc_auc, limits
+def _areas(scored: DataFrame, groups: list[str]) -> DataFrame:
+    scores = {"actual": F.col("_label"), "probability": sigmoid(F.col("_logit"))}
+    return ranking.areas(scored.withColumns(scores), groups)
 
 
-def _band_counts(
-    model: Model, data: DataSet, n_rows: int, limits: np.ndarray, n_shuffles: int, seed: int
+def _shuffled(
+    model: Model, scored: DataFrame, n_rows: int, n_shuffles: int, seed: int
 ) -> DataFrame:
-    """The `positives` and `negatives` of each lot by `column_no`, `shuffle` and `band`."""
+    """Every row's `_label` and `_logit` for each `column_no` and `shuffle`."""
     sizes, parameters = model.network.sizes, model.network.parameters
-    columns = model.preprocessor.network_inputs()
-    names, number_slots = list(columns), model.preprocessor.number_slots
+    names, number_slots = list(model.preprocessor.network_inputs()), model.preprocessor.number_slots
 
-    def trade_and_score(key: tuple[pa.Scalar, ...], lot: pa.Table) -> pa.Table:
+    def trade_and_score(lot: pa.Table) -> pa.Table:
         network = Network(sizes, parameters.astype(np.float64))
         lot = lot.sort_by("_ticket")
         inputs = Inputs.from_arrow(lot.select(names).columns, number_slots)
         circles = np.array_split(np.arange(len(lot)), math.ceil(len(lot) / BLOCK_ROWS))
-        logits = np.vstack([_traded_logits(network, inputs.take(rows)) for rows in circles])
-        labels, tallies = lot["_label"].to_numpy(), []
-        for column_no, scores in enumerate(probabilities(logits).T, start=_UNSHUFFLED):
-            bands, places = np.unique(limits.searchsorted(scores, "right"), return_inverse=True)
-            cells = np.bincount(2 * places + labels, minlength=2 * len(bands))
-            tally = {
-                "column_no": np.full(len(bands), column_no),
-                "shuffle": np.full(len(bands), key[0].as_py()),
-                "band": bands,
-                "positives": cells[1::2],
-                "negatives": cells[::2],
-            }
-            tallies.append(pa.table(tally))
-        return pa.concat_tables(tallies)
-
-    ticket = F.xxhash64(F.lit(seed), "_shuffle", data.row_id)
+        own = lot["_logit"].to_numpy()
+        logits = np.vstack([_traded_logits(network, inputs.take(at), own[at]) for at in circles])
+        by_row = pa.FixedSizeListArray.from_arrays(logits.ravel(), len(names))
+        lists = by_row.cast(pa.list_(pa.float64()))
+        return lot.select(["shuffle", "_label"]).append_column("logits", lists)
+
+    ticket = F.xxhash64(F.lit(seed), "shuffle", "_id")
     lot_no = F.pmod(ticket, F.lit(math.ceil(n_rows / ROWS_PER_LOT)))
     return (
-        model.preprocessor.encode(data.labelled().rows)
-        .withColumn("_shuffle", F.explode(F.sequence(F.lit(1), F.lit(n_shuffles))))
-        .withColumns({"_lot": lot_no, "_ticket": ticket, "_label": F.col(data.target)})
-        .withColumns(columns)
-        .select("_shuffle", "_lot", "_ticket", "_label", *names)
+        scored.withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(n_shuffles))))
+        .withColumns({"_lot": lot_no, "_ticket": ticket})
         # Few bytes but much arithmetic: a fixed number of partitions isn't coalesced away.
-        .repartition(shuffle_partitions(data.rows.sparkSession), "_shuffle", "_lot")
-        .groupBy("_shuffle", "_lot")
-        .applyInArrow(trade_and_score, _TALLY_COLUMNS)
+        .repartition(shuffle_partitions(scored.sparkSession), "shuffle", "_lot")
+        .groupBy("shuffle", "_lot")
+        .applyInArrow(trade_and_score, "shuffle int, _label long, logits array<double>")
+        .select("shuffle", "_label", F.posexplode("logits").alias("column_no", "_logit"))
     )
 
 
-def _traded_logits(network: Network, circle: Inputs) -> np.ndarray:
-    """Each row's logit as it is, then with each column in turn taken from its neighbour."""
+def _traded_logits(network: Network, circle: Inputs, own: np.ndarray) -> np.ndarray:
+    """Each row's logit with each column in turn taken from its neighbour."""
     number_weights = network.slot_weights[circle.number_slots]
     by_column = [
         *map(np.outer, circle.numbers.T, number_weights),
         *map(network.weights_at, circle.hot_slots.T),
     ]
-    signal = sum(by_column)
-    changes = chain([0], (np.roll(part, 1, axis=0) - part for part in by_column))
-    return np.hstack([network.outputs(signal + change)[-1] for change in changes])
+    signal, logits = sum(by_column), np.tile(own[:, None], len(by_column))
+    for column_no, part in enumerate(by_column):
+        change = np.roll(part, 1, axis=0) - part
+        changed = change.any(axis=1)
+        logits[changed, column_no] = network.outputs((signal + change)[changed])[-1].ravel()
+    return logits
