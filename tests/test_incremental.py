@@ -1,12 +1,16 @@
 import random
+import uuid
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from tests.odd_rows import SPRING
 from tests.support import as_tuples, assert_same_rows, stated_rows, stopped_at, write_rows
 from wardline.plans import incremental
 from wardline.sources import keyed_table
-from wardline.sources.schemas import BIGINT, RAW_TABLES, STRING
-from wardline.sources.tables import small_table
+from wardline.sources.schemas import BIGINT, DIAGNOSES, PATIENTS, RAW_TABLES, STRING
+from wardline.sources.tables import read_raw_tables, small_table
 
 
 def random_load(spark, pick: random.Random, data_dir: str) -> dict:
@@ -49,7 +53,7 @@ def test_the_next_merge_makes_up_for_a_stopped_one(spark, data_dir, output_dir):
     pick, store = random.Random(4), incremental.FeatureStore(spark, output_dir)
     store.merge(random_load(spark, pick, data_dir), 1)
     before = as_tuples(store.features.read())
-    with stopped_at(keyed_table, "write_parquet", when=lambda rows, path: "/features/" in path):
+    with stopped_at(keyed_table, "write_parquet", when=lambda _, path, *__: "/features/" in path):
         store.merge(random_load(spark, pick, data_dir), 2)
     assert_same_rows(store.features.read(), before)
 
@@ -66,6 +70,35 @@ def test_a_later_run_takes_in_what_the_last_load_has_gained(spark, data_dir, out
     assert_same_rows(table.drop("changed_in_load"), stated_rows(data_dir, "features_by_encounter"))
 
 
+def rows_read_by(spark, action) -> int:
+    """How many rows the tasks of an action read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, scheduler = context.statusTracker(), context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(scheduler.statusStore().lastStageAttempt(each).inputRecords() for each in stages)
+
+
+def test_merging_one_row_reads_under_a_tenth_of_the_stored_rows(spark, larger_dir, output_dir):
+    store, raw = incremental.FeatureStore(spark, output_dir), read_raw_tables(spark, larger_dir)
+    store.merge(raw, 1)
+    n_stored = sum(pq.read_metadata(file).num_rows for file in Path(output_dir).rglob("*.parquet"))
+    stays = stated_rows(larger_dir, "preprocess_encounters").to_pandas()
+    stay, patient = stays.drop_duplicates("patient_nbr", keep=False).iloc[0, :2].map(int)
+
+    loads = {DIAGNOSES: (stay, 1, "!", SPRING), PATIENTS: (patient, "", "", "!", SPRING)}
+    for load_no, (table, row) in enumerate(loads.items(), start=2):
+        load = {each.name: small_table(spark, [row] * (each is table), each.schema) for each in RAW_TABLES}
+        n_read = rows_read_by(spark, partial(store.merge, load, load_no))
+        assert 0 < n_read < n_stored / 10
+        changed = store.features.read().where(f"changed_in_load = {load_no}")
+        assert as_tuples(changed.select("encounter_id")) == [(stay,)]
+
+
 def test_upserting_the_same_rows_again_changes_nothing(spark, odd_dir, output_dir):
     first = as_tuples(incremental.upsert_latest_encounters(spark, odd_dir, output_dir))
     assert_same_rows(incremental.upsert_latest_encounters(spark, odd_dir, output_dir), first)

@@ -1,5 +1,7 @@
 """Working out what newly arrived raw rows change in tables that are kept current by key."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +48,9 @@ def latest_versions(encounters: DataFrame) -> DataFrame:
     )
 
 
-def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Add to the latest encounters whether a merge 'inserted', 'updated' or left each unchanged."""
-    values = F.struct(*ENCOUNTERS.value_columns)
+def merge_actions(before: DataFrame, after: DataFrame, compared: Iterable[str]) -> DataFrame:
+    """Add to each encounter whether it was 'inserted', 'updated' or left 'unchanged'."""
+    values = F.struct(*compared)
     action = (
         F.when(F.isnull("_old"), "inserted")
         .when(values.eqNullSafe(F.col("_old")), "unchanged")

@@ -11,21 +11,13 @@ from pyspark.sql.types import StructType
 
 from wardline.operators import merging
 from wardline.operators.cleaning import leading_diagnoses
-from wardline.operators.encounters import encounter_table
-from wardline.operators.features import FEATURE_TYPES, derive_features
+from wardline.operators.features import FEATURE_TYPES, feature_table
 from wardline.operators.joins import find_hot_keys, join_lookup
 from wardline.session import run_together
-from wardline.sources.keyed_table import KeyedTable
-from wardline.sources.schemas import BIGINT, ENCOUNTERS, ID_COLUMNS, INT, RAW_TABLES, Table
+from wardline.sources.keyed_table import KeyedTable, covering
+from wardline.sources.schemas import BIGINT, ENCOUNTERS, INT, RAW_TABLES, Table
 from wardline.sources.storage import Versions, output_folder, scratch_folder, subpath
-from wardline.sources.tables import (
-    RawTables,
-    measured,
-    read_raw_tables,
-    read_table,
-    union_all,
-    write_table,
-)
+from wardline.sources.tables import RawTables, read_raw_tables, read_table, union_all, write_table
 
 # The moments, in UTC, at which one load of the raw tables ends and the next begins.
 LOAD_BOUNDARIES = ("2024-10-01", "2025-01-01")
@@ -36,6 +28,13 @@ _FEATURES = Table(
     keys=("encounter_id",),
 )
 
+# Every patient that an encounter has ever had, in the order of the patients.
+_STAYS = Table(
+    "stays_by_patient",
+    {"patient_nbr": BIGINT, "encounter_id": BIGINT},
+    keys=("patient_nbr", "encounter_id"),
+)
+
 
 def refresh_features_incrementally(
     spark: SparkSession,
@@ -66,8 +65,9 @@ def upsert_latest_encounters(
 ) -> DataFrame:
     """Keep each encounter's latest version, so that late outcomes and corrections take effect.
 
-    A new table starts with the rows loaded before `since`; the others are merged into it.
-    Returns the table, with what has happened to each row since the table's first version.
+    A new table starts with the rows loaded before `since`; the others are merged into it. A later
+    run starts at the last load that changed the table. Returns the table, with what has happened
+    to each row since the table's first version.
     """
     encounters = read_table(spark, data_dir, ENCOUNTERS)
     earlier, later = (encounters.where(window) for window in load_windows([since]))
@@ -76,12 +76,17 @@ def upsert_latest_encounters(
     table = KeyedTable(spark, folder, first.schema, ENCOUNTERS.keys)
     if not table.versions():
         table.commit(1, first)
-    with measured(merging.latest_versions(later)) as arrived:
+    last = table.versions()[-1]
+    if reached := table.changes_after(last - 1).agg(F.max(F.unix_micros("loaded_at"))).first()[0]:
+        later = later.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(reached)))
+    with scratch_folder(spark) as scratch:
+        arrived = write_table(merging.latest_versions(later), scratch, "arrived")
         stored = table.look_up(arrived)
         winners = merging.latest_versions(stored.unionByName(arrived))
-        changes = merging.differences(stored, winners, "encounter_id")
-        table.commit(table.versions()[-1] + 1, changes)
-    return merging.merge_actions(table.read(as_of=1), table.read())
+        changes = write_table(merging.differences(stored, winners, "encounter_id"), scratch, "new")
+        if not changes.isEmpty():
+            table.commit(last + 1, changes)
+    return merging.merge_actions(table.read(as_of=1), table.read(), ENCOUNTERS.value_columns)
 
 
 def load_windows(boundaries: Sequence[str]) -> list[Column]:
@@ -94,61 +99,75 @@ def load_windows(boundaries: Sequence[str]) -> list[Column]:
 class FeatureStore:
     """The feature table by encounter_id, with the surviving raw rows that it follows from.
 
-    After each merge `features` equals a full build over all rows so far. A merge derives and
-    writes only the encounters that it affects. It commits the features last, so one that is
+    After each merge `features` equals a full build over all rows so far. A merge reads, derives
+    and writes only around the keys of its load. It commits the features last, so one that is
     stopped leaves them as they were, and the next merge makes up for it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        def survivors(table: Table) -> KeyedTable:
+        def keyed(table: Table, prefix: str) -> KeyedTable:
             schema = StructType([table.schema[name] for name in table.data_columns])
-            return KeyedTable(spark, subpath(folder, f"surviving_{table.name}"), schema, table.keys)
+            return KeyedTable(spark, subpath(folder, prefix + table.name), schema, table.keys)
 
         self._spark = spark
-        self._survivors = {table.name: survivors(table) for table in RAW_TABLES}
-        self.features = KeyedTable(
-            spark, subpath(folder, _FEATURES.name), _FEATURES.schema, _FEATURES.keys
-        )
+        self._survivors = {table.name: keyed(table, "surviving_") for table in RAW_TABLES}
+        self._stays = keyed(_STAYS, "surviving_")
+        self.features = keyed(_FEATURES, "")
 
     def merge(self, load: RawTables, load_no: int) -> None:
         """Merge raw rows, and mark what they change with `load_no`. Known rows change nothing."""
-        tables = (self.features, *self._survivors.values())
-        version = 1 + max(max(table.versions(), default=0) for table in tables)
+        tables = (self.features, self._stays, *self._survivors.values())
+        version = 1 + max(map(_last_version, tables))
         arrived = {**load, "diagnoses": leading_diagnoses(load["diagnoses"])}
-
-        def add_survivors(table: Table) -> None:
-            stored, rows = self._survivors[table.name], arrived[table.name]
-            stored.commit(version, merging.new_survivors(stored.history(), rows, table))
+        additions = (partial(self._add, table, arrived[table.name], version) for table in RAW_TABLES)
+        run_together(self._spark, additions)
 
         def commit(changes: DataFrame) -> None:
             self.features.commit(version, changes.withColumn("changed_in_load", F.lit(load_no)))
 
-        run_together(self._spark, (partial(add_survivors, table) for table in RAW_TABLES))
-        raw = {name: survivors.history() for name, survivors in self._survivors.items()}
-        hot_patients = find_hot_keys(raw["encounters"], "patient_nbr")
-        if not (earlier := self.features.versions()):
-            commit(derive_features(encounter_table(raw, hot_patients), with_id=True))
+        if not self.features.versions():
+            raw = {name: survivors.history() for name, survivors in self._survivors.items()}
+            commit(feature_table(raw, with_id=True))
             return
         with scratch_folder(self._spark) as scratch:
-            ids = write_table(self._affected_ids(earlier[-1], hot_patients), scratch, "affected")
-            fresh = derive_features(encounter_table(_rows_of(raw, ids), hot_patients), with_id=True)
+            ids = write_table(self._affected_ids(), scratch, "affected")
+            fresh = feature_table(self._rows_of(ids, scratch), with_id=True)
             commit(merging.differences(self.features.look_up(ids), fresh, "encounter_id"))
 
-    def _affected_ids(self, since: int, hot_patients: Sequence) -> DataFrame:
-        """The encounters that, or whose patient, got a new survivor after version `since`."""
+    def _add(self, table: Table, rows: DataFrame, version: int) -> None:
+        """Store a feed's new survivors, and index any encounters that the index still lacks."""
+        stored = self._survivors[table.name]
+        if not rows.isEmpty():
+            rivals = stored.history().where(covering(rows, table.keys[0]))
+            stored.commit(version, merging.new_survivors(rivals, rows, table))
+        if table is ENCOUNTERS and _last_version(stored) > (indexed := _last_version(self._stays)):
+            stays = stored.changes_after(indexed).select(*_STAYS.keys).dropna().distinct()
+            self._stays.commit(version, stays)
+
+    def _affected_ids(self) -> DataFrame:
+        """The encounters that, or whose patient, got a new survivor since the last features."""
+        since = _last_version(self.features)
         changed = {name: table.changes_after(since) for name, table in self._survivors.items()}
-        owners = self._survivors["encounters"].history().select(*ID_COLUMNS)
-        changed["patients"] = join_lookup(
-            owners, changed["patients"], "patient_nbr", hot_patients, how="left_semi"
-        )
-        return union_all(rows.select("encounter_id") for rows in changed.values()).distinct()
-
-
-def _rows_of(raw: RawTables, encounter_ids: DataFrame) -> RawTables:
-    """The raw rows that the features of some encounters depend on."""
-    rows = {
-        name: raw[name].join(encounter_ids, "encounter_id", "left_semi")
-        for name in ("encounters", "treatments", "diagnoses")
-    }
-    rows["patients"] = merging.with_ids_of(raw["patients"], rows["encounters"], "patient_nbr")
-    return rows
+        patients = changed.pop("patients")
+        stays = self._stays.history().where(covering(patients, "patient_nbr"))
+        hot_patients = find_hot_keys(stays, "patient_nbr")
+        theirs = join_lookup(stays, patients, "patient_nbr", hot_patients, how="left_semi")
+        ids = (rows.select("encounter_id") for rows in (theirs, *changed.values()))
+        return union_all(ids).distinct()
+
+    def _rows_of(self, ids: DataFrame, scratch: str) -> RawTables:
+        """The surviving raw rows that the features of some encounters depend on."""
+        raw = {name: survivors.history() for name, survivors in self._survivors.items()}
+        patients, near_ids = raw.pop("patients"), covering(ids, "encounter_id")
+        rows = {
+            name: stored.where(near_ids).join(ids, "encounter_id", "left_semi")
+            for name, stored in raw.items()
+        }
+        stays = write_table(rows["encounters"], scratch, "stays")
+        nearby = patients.where(covering(stays, "patient_nbr"))
+        theirs = merging.with_ids_of(nearby, stays, "patient_nbr")
+        return {**rows, "encounters": stays, "patients": theirs}
+
+
+def _last_version(table: KeyedTable) -> int:
+    return max(table.versions(), default=0)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,30 @@ from wardline.sources.tables import read_parts, write_parquet
 REMOVED = "_removed"
 _VERSION = "_version"
 
+# Files are sorted by key and cut into small pages. Parquet notes the range of each page, so a
+# scan for a few keys reads about one page per key and file.
+_LAYOUT = {"parquet.page.row.count.limit": 256}
+MAX_LISTED_KEYS = 256
+
+
+def covering(rows: DataFrame, key: str) -> Column:
+    """A condition for Parquet to skip pages by, which every `key` among the rows meets.
+
+    It lists the keys if they are few, and is their range otherwise. So it saves reading, but
+    doesn't replace a join.
+    """
+    column, present = F.col(key), rows.select(key).dropna()
+    tests = [column == value for (value,) in present.distinct().take(MAX_LISTED_KEYS + 1)]
+    if len(tests) > MAX_LISTED_KEYS:
+        tests = [column.between(*present.agg(F.min(key), F.max(key)).first())]
+    return _any_of([column.isNull(), *tests])
+
+
+def _any_of(tests: Sequence[Column]) -> Column:
+    """A balanced OR. Of a long IN list, Parquet would use only the lowest and highest value."""
+    half = len(tests) // 2
+    return _any_of(tests[:half]) | _any_of(tests[half:]) if half else tests[0]
+
 
 class KeyedTable:
     """One row per key, stored as a snapshot plus the changed rows of each later version.
@@ -51,10 +75,10 @@ class KeyedTable:
         removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
         stamp = F.lit(version).cast("bigint")
         stored = changes.select(*self.columns, removed.alias(REMOVED), stamp.alias(_VERSION))
-        write_parquet(stored, self._changes.path(version))
+        self._write(stored, self._changes.path(version))
         self._changes.finish(version)
         if len(self._live_paths()) > self._snapshot_every:
-            write_parquet(self._fold(self._live_paths()), self._snapshots.path(version))
+            self._write(self._fold(self._live_paths()), self._snapshots.path(version))
             self._snapshots.finish(version)
 
     def read(self, as_of: float = math.inf) -> DataFrame:
@@ -63,8 +87,8 @@ class KeyedTable:
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The current rows of some distinct keys."""
-        history = self._match(self._scan(self._live_paths()), keys, "left_semi")
-        return self._newest(history).select(*self.columns)
+        nearby = self._scan(self._live_paths()).where(covering(keys, self.keys[0]))
+        return self._newest(self._match(nearby, keys, "left_semi")).select(*self.columns)
 
     def changes_after(self, version: int) -> DataFrame:
         """Every change that was committed after a version."""
@@ -74,6 +98,9 @@ class KeyedTable:
         """The current rows and some that they replaced: unlike `read`, a plain scan."""
         return self._scan(self._live_paths()).select(*self.columns)
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        write_parquet(rows.sortWithinPartitions(*self.keys), path, _LAYOUT)
+
     def _change_paths(self, after: int, until: float) -> list[str]:
         return [self._changes.path(each) for each in self.versions() if after < each <= until]
 
