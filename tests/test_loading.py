@@ -1,7 +1,19 @@
+import pytest
+
 from tests.odd_rows import SPRING
-from tests.support import assert_every_line_is_stored_once, read_rows, stopped_at, write_rows
+from tests.support import (
+    assert_every_line_is_stored_once,
+    assert_same_rows,
+    read_rows,
+    run_sql,
+    stated_rows,
+    stopped_at,
+    write_rows,
+)
 from wardline.plans import loading
-from wardline.sources.schemas import LANDED_LINES
+from wardline.sources.schemas import DIAGNOSES, LANDED_LINES
+from wardline.sources.tables import read_raw_tables, read_table
+from wardline.streaming import ingest
 
 
 def test_files_are_loaded_once_whatever_happens(spark, odd_dir, data_dir, output_dir):
@@ -17,3 +29,54 @@ def test_files_are_loaded_once_whatever_happens(spark, odd_dir, data_dir, output
     write_rows(data_dir, LANDED_LINES, [(3, no, "diagnoses", line, SPRING) for no, line in lines])
     loading.load_raw_files(spark, data_dir, output_dir)
     assert_every_line_is_stored_once(spark, data_dir, output_dir)
+
+
+@pytest.mark.parametrize(
+    "loaders",
+    [
+        (loading.load_raw_files, ingest.stream_load_files, ingest.stream_load_files),
+        (ingest.stream_load_files, loading.load_raw_files, ingest.stream_load_files),
+    ],
+)
+def test_batch_runs_and_streams_can_take_turns(spark, odd_dir, data_dir, output_dir, loaders):
+    lines = read_rows(odd_dir, LANDED_LINES)
+    for turn, load in enumerate(loaders):
+        write_rows(data_dir, LANDED_LINES, lines[turn :: len(loaders)])
+        tallies = load(spark, data_dir, output_dir)
+    assert_every_line_is_stored_once(spark, data_dir, output_dir)
+    assert_same_rows(tallies, stated_rows(data_dir, "file_tallies"))
+
+
+def test_a_new_checkpoint_loses_and_doubles_nothing(spark, odd_dir, data_dir, output_dir, monkeypatch):
+    lines, run = read_rows(odd_dir, LANDED_LINES), ingest.for_each_batch
+    write_rows(data_dir, LANDED_LINES, lines[::2])
+    ingest.stream_load_files(spark, data_dir, output_dir)
+    write_rows(data_dir, LANDED_LINES, lines[1::2])
+    monkeypatch.setattr(ingest, "for_each_batch", lambda *given: run(*given[:-1], "other_checkpoint"))
+    ingest.stream_load_files(spark, data_dir, output_dir)
+    assert_every_line_is_stored_once(spark, data_dir, output_dir)
+
+
+def test_readers_never_see_a_stopped_load(spark, odd_dir, data_dir, output_dir):
+    def sizes() -> list[int]:
+        return [rows.count() for rows in read_raw_tables(spark, output_dir).values()]
+
+    lines, finished = read_rows(odd_dir, LANDED_LINES), [0, 0, 0, 0]
+    for part in (lines[::2], lines[1::2]):
+        write_rows(data_dir, LANDED_LINES, part)
+        with stopped_at(loading, "write_parquet", call_no=6):
+            loading.load_raw_files(spark, data_dir, output_dir)
+        assert sizes() == finished
+        streamed = ingest.stream_pivot_diagnoses(spark, output_dir).count()
+        assert streamed == read_table(spark, output_dir, DIAGNOSES).select("encounter_id").distinct().count()
+        loading.load_raw_files(spark, data_dir, output_dir)
+        finished = sizes()
+
+
+def test_the_same_deliveries_again_add_no_rows(spark, odd_dir, output_dir):
+    loading.deliveries_to_features(spark, odd_dir, output_dir)
+    features = loading.deliveries_to_features(spark, odd_dir, output_dir)
+    assert_same_rows(features, stated_rows(odd_dir, "deliveries_to_features"))
+    assert_every_line_is_stored_once(spark, odd_dir, f"{output_dir}/delivered")
+    checked = run_sql(output_dir, f"FROM '{output_dir}/checks/row_count.csv/*.csv'")
+    assert_same_rows(checked, [(features.count(),)])

@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import (
@@ -16,8 +17,10 @@ from tests.support import (
     stopped_at,
     write_rows,
 )
-from wardline.sources.schemas import COHORT, ENCOUNTERS
+from wardline.plans.stages import build_feature_table
+from wardline.sources.schemas import COHORT, ENCOUNTERS, TREATMENTS
 from wardline.sources.storage import Versions
+from wardline.sources.tables import read_table, write_table
 from wardline.streaming import ingest, models, sinks, watching
 
 WITHOUT_COHORT = shutil.ignore_patterns("cohort.*")
@@ -61,6 +64,19 @@ def test_a_table_of_one_file_can_be_streamed(spark, sample_dir):
     assert_same_rows(days, stated_rows(sample_dir, "daily_checks"))
 
 
+def test_a_stream_casts_and_checks_columns_as_a_batch_does(spark, odd_dir, data_dir):
+    shutil.copytree(odd_dir, data_dir)
+    treatments = read_table(spark, odd_dir, TREATMENTS)
+    as_boolean = treatments.withColumn("diabetesmed", F.col("diabetesmed") == "Yes")
+    write_table(as_boolean, data_dir, TREATMENTS.name)
+    streamed = ingest.stream_feature_table(spark, data_dir).drop("encounter_id")
+    assert_same_rows(streamed, build_feature_table(spark, data_dir))
+
+    write_table(treatments.drop("insulin"), data_dir, TREATMENTS.name)
+    with pytest.raises(ValueError, match="lacks the column.* insulin"):
+        ingest.stream_feature_table(spark, data_dir)
+
+
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, odd_dir, data_dir):
     session, rows = spark.newSession(), read_rows(odd_dir, ENCOUNTERS)
     session.conf.set(sinks.INTERVAL_SETTING, "100 milliseconds")

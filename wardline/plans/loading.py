@@ -8,20 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators import lines
-from wardline.operators.merging import with_ids_of
+from wardline.operators.features import FEATURE_TYPES, feature_table
+from wardline.operators.merging import merge_actions, with_ids_of
+from wardline.plans.checks import write_checks
+from wardline.plans.stages import FEATURE_TABLE
 from wardline.session import run_together
+from wardline.sources.exports import write_csv
 from wardline.sources.schemas import BIGINT, LANDED_LINES, RAW_TABLES, STRING, Table
-from wardline.sources.storage import Versions, output_folder
+from wardline.sources.storage import Versions, output_folder, subpath
 from wardline.sources.tables import (
-    measured,
+    LEDGER,
+    loads_of,
     read_parts,
+    read_raw_tables,
     read_table,
-    table_path,
+    set_apart,
     union_all,
     write_parquet,
+    write_table,
 )
 
-_LEDGER, _QUARANTINE = "loaded_files", "quarantine"
+_QUARANTINE = "quarantine"
 _LEDGER_SCHEMA = (
     "file_id long, feed string, n_loaded long, n_rejected long, first_bad_line long, load_no int"
 )
@@ -41,10 +48,32 @@ def load_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     landed = read_table(spark, data_dir, LANDED_LINES)
     store = RawStore(spark, output_folder(spark, output_dir))
-    store.append(store.not_yet_loaded(landed), max(store.loads.finished(), default=0) + 1)
+    store.load(landed)
     return store.stored_lines(store.loads.finished())
 
 
+def deliveries_to_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load delivered files, and build, check and export the features of all rows old and new.
+
+    The given raw tables stay as they are; loaded and rejected lines go to the subfolder
+    `delivered`. Returns the features by encounter, with the `action` the deliveries had on each.
+    """
+    folder = output_folder(spark, output_dir)
+    store = RawStore(spark, subpath(folder, "delivered"))
+    store.load(read_table(spark, data_dir, LANDED_LINES))
+    stored, delivered = (read_raw_tables(spark, each) for each in (data_dir, store.folder))
+    together = {name: rows.unionByName(delivered[name]) for name, rows in stored.items()}
+
+    before, after = (feature_table(raw, with_id=True) for raw in (stored, together))
+    result = write_table(merge_actions(before, after, FEATURE_TYPES), folder, "features")
+    features = result.select(*FEATURE_TYPES)
+    write_checks(features, subpath(folder, "checks"))
+    write_csv(features, folder, FEATURE_TABLE)
+    return result
+
+
 def detect_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the type that each column of each file really has, to spot feeds that have drifted."""
     return lines.detect_column_types(read_table(spark, data_dir, LANDED_LINES))
@@ -55,8 +84,9 @@ class RawStore:
     """A folder with the raw tables, their quarantine, and a ledger of the files loaded so far.
 
     Each numbered load is a partition of all six tables, and is marked as finished after the last.
-    A load that was stopped is written over by its next attempt, so no line is doubled.
-    The folder can serve as `data_dir` of the jobs that read raw tables.
+    Readers see only finished loads, and one that was stopped is written over by the next. A line
+    is known by its file and number, so batch runs and streams can take turns in any order, one
+    at a time. The folder can serve as `data_dir` of the jobs that read raw tables.
     """
 
     spark: SparkSession
@@ -64,7 +94,7 @@ class RawStore:
 
     @property
     def loads(self) -> Versions:
-        return self._partitions(_LEDGER)
+        return self._partitions(LEDGER)
 
     def ledger(self) -> DataFrame:
         """The tally of each file in each finished load."""
@@ -92,14 +122,19 @@ class RawStore:
             return landed
         return landed.join(self.stored_lines(loads), list(LANDED_LINES.keys), "left_anti")
 
-    def append(self, landed: DataFrame, load_no: int) -> None:
-        """Store delivered lines as a load, unless that load is finished. Lines are parsed once."""
-        if load_no in self.loads.finished():
-            return
-        with measured(lines.judge_lines(landed)) as judged:
-            outputs = {table.name: lines.loaded_rows(judged, table) for table in RAW_TABLES}
-            outputs[_QUARANTINE] = judged.where(lines.is_rejected()).drop("fields")
-            outputs[_LEDGER] = lines.tally_files(judged).withColumn("load_no", F.lit(load_no))
+    def load(self, landed: DataFrame) -> None:
+        """Store the delivered lines that are new as the next load. Each line is parsed once."""
+        load_no = max(self.loads.finished(), default=0) + 1
+        destination = F.when(F.col("status") == lines.LOADED, F.col("feed")).otherwise(_QUARANTINE)
+        verdicts = lines.judge_lines(self.not_yet_loaded(landed)).withColumn("to", destination)
+        with set_apart(verdicts, "to") as judged:
+            outputs = {
+                table.name: lines.loaded_rows(judged.where(F.col("to") == table.name), table)
+                for table in RAW_TABLES
+            }
+            rejected = judged.where((F.col("to") == _QUARANTINE) & lines.is_rejected())
+            outputs[_QUARANTINE] = rejected.drop("fields", "to")
+            outputs[LEDGER] = lines.tally_files(judged).withColumn("load_no", F.lit(load_no))
             writes = (
                 partial(write_parquet, rows, self._partitions(name).path(load_no))
                 for name, rows in outputs.items()
@@ -108,4 +143,4 @@ class RawStore:
         self.loads.finish(load_no)
 
     def _partitions(self, name: str) -> Versions:
-        return Versions(self.spark, table_path(self.folder, name), "load")
+        return loads_of(self.spark, self.folder, name)

@@ -113,6 +113,11 @@ class Versions:
     def path(self, number: int) -> str:
         return subpath(self.folder, f"{self.label}={number}")
 
+    def any_begun(self) -> bool:
+        """Whether there is a numbered subfolder at all, finished or not."""
+        file_system, pattern = _locate(self.spark, subpath(self.folder, f"{self.label}=*"))
+        return bool(file_system.globStatus(pattern))
+
     def finished(self) -> list[int]:
         """The finished numbers, ascending."""
         return sorted(int(name) for name in list_names(self.spark, self._marks) if name.isdigit())

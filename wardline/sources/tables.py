@@ -11,25 +11,54 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardline.session import run_together
 from wardline.sources.schemas import RAW_TABLES, Table, require_columns
-from wardline.sources.storage import is_file, output_folder, session_folder, shared_folder, subpath
+from wardline.sources.storage import (
+    Versions,
+    output_folder,
+    scratch_folder,
+    session_folder,
+    shared_folder,
+    subpath,
+)
 
 # The rows of the raw tables, by table name.
 RawTables = Mapping[str, DataFrame]
 
+# In a folder that files are loaded into, the table that lists them.
+LEDGER = "loaded_files"
+
 
 def table_path(folder: str, name: str) -> str:
     return subpath(folder, f"{name}.parquet")
 
 
+def loads_of(spark: SparkSession, folder: str, name: str = LEDGER) -> Versions:
+    """The partitions of a table that is filled load by load. The ledger's marks count for all."""
+    return Versions(spark, table_path(folder, name), "load")
+
+
+def table_parts(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The paths that make up a table: its finished loads if it has loads, and else its own."""
+    loads = loads_of(spark, folder, name)
+    if loads.any_begun():
+        return [loads.path(number) for number in loads_of(spark, folder).finished()]
+    return [table_path(folder, name)]
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table in its declared schema.
+    """Read a table in its declared schema, without any load that isn't finished."""
+    if not (paths := table_parts(spark, folder, table.name)):
+        return small_table(spark, [], table.schema)
+    return as_declared(spark.read.parquet(*paths), table, folder)
+
+
+def as_declared(stored: DataFrame, table: Table, place: str) -> DataFrame:
+    """Stored rows in their table's declared schema.
 
     Types that an upstream load detected differently, such as codes taken for numbers or answers
     for booleans, are cast back. A missing column is an error: Spark would fill it with nulls,
     which cleaning then hides behind defaults.
     """
-    stored = spark.read.parquet(table_path(folder, table.name))
-    require_columns(stored.columns, table.types, f"Table {table.name} in {folder}")
+    require_columns(stored.columns, table.types, f"Table {table.name} in {place}")
     return stored.to(table.schema)
 
 
@@ -46,23 +75,9 @@ def read_parts(spark: SparkSession, paths: Sequence[str], schema: T.StructType |
     return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
 
 
-def stream_table(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table's files as a stream, with its declared schema."""
-    path = table_path(folder, table.name)
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if is_file(spark, path):
-        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        path = table_path(folder, f"{{{table.name}}}")
-    return reader.parquet(path).select(*table.types)
-
-
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, options: Mapping | None = None) -> DataFrame:
     """Write rows to `path` in place of earlier ones, and return them as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**options or {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -88,20 +103,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for a block; lost partitions are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-@contextmanager
-def measured(rows: DataFrame) -> Iterator[DataFrame]:
-    """`cached` and computed at once: parallel jobs share the work, and joins know its size."""
-    with cached(rows):
-        rows.count()
-        yield rows
+def set_apart(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+    """The rows, stored for a block so that each value of `column` can be read without the rest."""
+    with scratch_folder(rows.sparkSession) as folder:
+        rows.write.partitionBy(column).parquet(folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -9,8 +9,9 @@ from wardline.plans.incremental import FeatureStore
 from wardline.plans.loading import RawStore
 from wardline.sources.schemas import DIAGNOSES, ENCOUNTERS, LANDED_LINES, RAW_TABLES
 from wardline.sources.storage import output_folder
-from wardline.sources.tables import measured, stream_table, union_all
+from wardline.sources.tables import set_apart, union_all
 from wardline.streaming.sinks import append_to_table, for_each_batch, upsert_into_table
+from wardline.streaming.sources import stream_table
 
 
 def stream_load_files(
@@ -19,10 +20,13 @@ def stream_load_files(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Load delivered lines into the raw tables as they land, and tally each file's good and bad."""
+    """Load delivered lines into the raw tables as they land, and tally each file's good and bad.
+
+    Lines that the folder holds already are passed over, whichever job or run has loaded them.
+    """
     store = RawStore(spark, output_folder(spark, output_dir))
     landed = stream_table(spark, data_dir, LANDED_LINES, files_per_batch)
-    for_each_batch(landed, store.append, store.folder, "loaded_files")
+    for_each_batch(landed, lambda batch, _: store.load(batch), store.folder, "loaded_files")
     # The lines of one file may have come in several batches.
     files = store.ledger().groupBy("file_id", "feed")
     return files.agg(
@@ -75,8 +79,8 @@ def stream_feature_table(
     )
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        with measured(batch):
-            load = {table.name: batch.where(batch.feed == table.name) for table in RAW_TABLES}
+        with set_apart(batch, "feed") as rows:
+            load = {table.name: rows.where(rows.feed == table.name) for table in RAW_TABLES}
             store.merge(load, batch_no)
 
     for_each_batch(feeds.drop("loaded_at", "discharged_at"), merge, folder, "features")

@@ -15,15 +15,9 @@ from wardline.model.shards import Shards
 from wardline.model.training import Progress, mean_loss, train_epoch
 from wardline.sources.schemas import COHORT
 from wardline.sources.storage import Versions, output_folder, subpath
-from wardline.sources.tables import (
-    cached,
-    read_parts,
-    small_table,
-    stream_table,
-    table_path,
-    write_table,
-)
+from wardline.sources.tables import read_parts, small_table, table_path, write_table
 from wardline.streaming.sinks import append_to_table, for_each_batch
+from wardline.streaming.sources import rows_so_far, stream_table
 
 _UPDATE_SCHEMA = (
     "batch_no long, n_rows long, loss_before double, training_loss double, loss_after double"
@@ -40,7 +34,8 @@ def stream_score_encounters(
 ) -> DataFrame:
     """Score each encounter as it arrives, noting how many of its categories the model lacks."""
     model = Model.load(spark, model_dir or data_dir)
-    scored = model.score(stream_table(spark, data_dir, COHORT, files_per_batch), threshold)
+    arriving = stream_table(spark, data_dir, COHORT, files_per_batch)
+    scored = model.score(arriving, threshold, like=rows_so_far(spark, data_dir, COHORT))
     scores = scored.select("encounter_id", "probability", "predicted", "n_unseen")
     return append_to_table(scores, output_dir, "streamed_scores")
 
@@ -78,11 +73,10 @@ def _learn(
     else:
         before = Progress.starting_from(first.network)
 
-    with cached(batch):
-        data = DataSet.of(batch, key="encounter_id").labelled()
-        if not (n_rows := data.rows.count()):
-            return
-        shards = Shards.of(data, first.preprocessor, n_rows)
+    data = DataSet.of(batch, key="encounter_id").labelled()
+    if not (n_rows := data.rows.count()):
+        return
+    shards = Shards.of(data, first.preprocessor, n_rows, settings.n_shards)
     after = train_epoch(shards, before, settings)
     old_loss, new_loss = (mean_loss(shards, each.network) for each in (before, after))
 

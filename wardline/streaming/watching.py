@@ -10,8 +10,8 @@ from wardline.functions.confusion import DEFAULT_THRESHOLD, rates
 from wardline.functions.dates import later_by_more_than, utc_date, utc_week_start
 from wardline.operators.decisions import count_cells, usable_scores
 from wardline.sources.schemas import ENCOUNTERS, SCORE_LOG
-from wardline.sources.tables import stream_table
 from wardline.streaming.sinks import upsert_into_table
+from wardline.streaming.sources import stream_table
 
 # A row is late if more than this lies between the discharge and its load.
 LATE_AFTER = timedelta(days=7)
