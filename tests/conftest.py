@@ -8,13 +8,20 @@ from tests.support import SAVED_MODEL, read_rows, write_rows
 from wardline.session import build_session
 
 
+def _given_tables(size: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return str(Path(folder, size))
+
+
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         # Far from UTC on purpose: no result may depend on the time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         # The tables are so small that the JVM's optimizing compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -26,13 +33,13 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
     """Enough rows for a network to learn from, and for sketches to be estimates."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

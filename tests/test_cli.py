@@ -1,4 +1,5 @@
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ def test_every_job_has_a_command_with_help(capsys):
         assert name in parser.format_help()
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
-        assert "data_" in capsys.readouterr().out
+        assert re.search("data_dir|data_path|database", capsys.readouterr().out)
 
 
 def test_options_reach_the_job(spark, sample_dir, output_dir, monkeypatch, capsys):

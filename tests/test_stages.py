@@ -73,3 +73,21 @@ def test_checks_write_six_results_in_class_order(spark, odd_dir, output_dir):
     }.items():
         written = run_sql(output_dir, f"FROM '{output_dir}/{name}.csv/*.csv'")
         assert as_tuples(written) == as_tuples(stated_rows(odd_dir, stated))
+
+
+def test_a_database_is_refreshed_by_name(spark, odd_dir):
+    spark.sql("CREATE DATABASE ward")
+    for table in ("patients", "encounters", "treatments", "diagnoses"):
+        spark.catalog.createTable(f"ward.{table}", f"{odd_dir}/{table}.parquet")
+    for outdated in ("build_feature_table", "other"):
+        spark.range(1).toDF("target").write.saveAsTable(f"ward.{outdated}")
+
+    report = stages.refresh_database(spark, "ward").collect()
+    totals = {row["table_name"]: row for row in stated_rows(odd_dir, "stage_table_totals").to_pylist()}
+    assert [row.table_name for row in report] == [stage.name for stage in stages.STAGES]
+    for name, column_names, *counts in report:
+        stated = stated_rows(odd_dir, name)
+        assert column_names.split(",") == stated.column_names
+        assert counts == [totals[name][count] for count in ("n_rows", "n_nulls", "n_chars")]
+        assert_same_rows(spark.sql(f"SELECT * FROM ward.{name}"), stated)
+    assert spark.table("ward.other").count() == 1

@@ -12,7 +12,6 @@ from wardline.model.settings import Settings
 from wardline.plans import (
     audits,
     checks,
-    drills,
     exports,
     incremental,
     insights,
@@ -28,7 +27,7 @@ from wardline.streaming import ingest, models, watching
 
 JOB_MODULES = (
     *(loading, stages, exports, incremental, checks, audits, insights),
-    *(preparation, training, scoring, monitoring, drills),
+    *(preparation, training, scoring, monitoring),
     *(ingest, watching, models),
 )
 
@@ -38,7 +37,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
     def is_job(function: Callable) -> bool:
         required = [each.name for each in _parameters(function) if each.default is each.empty]
-        return required in (["spark", "data_dir"], ["spark", "data_path"])
+        return required in (["spark", source] for source in ("data_dir", "data_path", "database"))
 
     return {
         name: function

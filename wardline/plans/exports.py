@@ -2,15 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from wardline.functions.numbers import fill_zero
+from wardline.operators.checks import control_totals
 from wardline.operators.features import feature_table
 from wardline.plans.stages import FEATURE_TABLE, write_stages
 from wardline.session import run_together
 from wardline.sources.exports import export_csv
-from wardline.sources.schemas import quoted
 from wardline.sources.storage import output_folder, scratch_folder
 from wardline.sources.tables import read_raw_tables, union_all
 
@@ -33,21 +31,3 @@ def export_stage_tables(
         exports = (partial(export_csv, rows, folder, name) for name, rows in tables.items())
         read_back = run_together(spark, exports)
     return union_all(map(control_totals, tables, read_back))
-
-
-def control_totals(table_name: str, rows: DataFrame) -> DataFrame:
-    """One row of counts that change if an export drops rows, trims text or confuses '' and null."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-
-    def total(per_cell: str, columns: list[str]) -> Column:
-        per_row = " + ".join(per_cell.format(quoted(name)) for name in columns) or "0"
-        return fill_zero(F.sum(F.expr(per_row)))
-
-    return rows.agg(
-        F.lit(table_name).alias("table_name"),
-        F.count("*").alias("n_rows"),
-        F.lit(len(rows.columns)).alias("n_columns"),
-        total("int({} IS NULL)", rows.columns).alias("n_nulls"),
-        total("int({} <=> '')", texts).alias("n_empty"),
-        total("coalesce(length({}), 0)", texts).alias("n_chars"),
-    )

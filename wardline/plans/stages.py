@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators import cleaning
+from wardline.operators.checks import control_totals
 from wardline.operators.dedup import deduplicate
 from wardline.operators.encounters import join_clean_tables
 from wardline.operators.features import derive_features, feature_table
@@ -17,6 +18,7 @@ from wardline.sources import storage
 from wardline.sources.schemas import DIAGNOSES, ENCOUNTERS, PATIENTS, RAW_TABLES, TREATMENTS, Table
 from wardline.sources.tables import (
     RawTables,
+    as_declared,
     read_raw_tables,
     read_table,
     table_path,
@@ -130,14 +132,46 @@ def refresh_stage_tables(
     return refresh(spark, data_dir, storage.output_folder(spark, output_dir), STAGES)
 
 
+def refresh_database(spark: SparkSession, database: str) -> DataFrame:
+    """Read the four raw tables of a catalog database by name, and replace its ten stage tables.
+
+    Other tables are left alone. Returns the columns and control totals of each stage table.
+    """
+
+    def replace(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.mode("overwrite").saveAsTable(f"{database}.{name}")
+        return spark.table(f"{database}.{name}")
+
+    def summary(name: str) -> DataFrame:
+        column_names = F.lit(",".join(tables[name].columns)).alias("column_names")
+        totals = control_totals(name, tables[name])
+        return totals.select("table_name", column_names, "n_rows", "n_nulls", "n_chars")
+
+    raw = {
+        table.name: as_declared(spark.table(f"{database}.{table.name}"), table, database)
+        for table in RAW_TABLES
+    }
+    tables = _store_stages(spark, raw, replace, STAGES)
+    return union_all(summary(stage.name) for stage in STAGES)
+
+
 def write_stages(
     spark: SparkSession, raw: RawTables, folder: str, stages: Sequence[Stage] = STAGES
 ) -> dict[str, DataFrame]:
     """Write stage tables, independent ones side by side. Returns them after the raw tables."""
+    return _store_stages(spark, raw, lambda rows, name: write_table(rows, folder, name), stages)
+
+
+def _store_stages(
+    spark: SparkSession,
+    raw: RawTables,
+    store: Callable[[DataFrame, str], DataFrame],
+    stages: Sequence[Stage],
+) -> dict[str, DataFrame]:
     tables = dict(raw)
 
     def write(stage: Stage) -> tuple[str, DataFrame]:
-        return stage.name, write_table(stage.rows(tables), folder, stage.name)
+        return stage.name, store(stage.rows(tables), stage.name)
 
     def is_ready(stage: Stage) -> bool:
         return stage.name not in tables and all(name in tables for name in stage.inputs)
