@@ -60,6 +60,8 @@ def test_no_rows(spark, empty_dir, job):
         (insights.approx_feature_quantiles, 75, (0, None)),
         (preparation.fit_count_statistics, 7, (0, None, None, None)),
         (scoring.evaluate_saved_model, 1, (*[0] * 9, None, 0, None)),
+        (scoring.check_input_drift, 16, (0, 0, 0, None)),
+        (training.backtest_by_quarter, 3, (0, 0, 0, *[None] * 4)),
         (scoring.permutation_importance, 16, (None, None)),
     ],
 )

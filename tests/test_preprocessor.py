@@ -3,11 +3,9 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tests import brute_force
 from tests.support import as_tuples, assert_same_rows, stated_rows, write_rows
 from wardline.model import preprocessor as preprocessing
 from wardline.model.dataset import read_cohort
-from wardline.model.mllib import labelled_vectors
 from wardline.model.preprocessor import Preprocessor
 from wardline.model.statistics import numeric_statistics
 from wardline.plans import preparation, scoring
@@ -60,23 +58,13 @@ def test_vocabularies_too_large_to_broadcast(spark, odd_dir, output_dir, monkeyp
     assert sum(column.n_bytes for column in saved.text) > preprocessing.MAX_BROADCAST_BYTES
 
 
-def test_vectors_hold_the_design_matrix(spark, odd_dir):
-    data, saved = read_cohort(spark, odd_dir).labelled(), Preprocessor.load(spark, odd_dir)
-    rows = labelled_vectors(data, saved).collect()
-    x, y = brute_force.design_matrix(odd_dir, "apply_saved_preprocessor", saved.width)
-    assert_same_rows(
-        [np.append(vector.toArray(), label).tolist() for label, vector in rows],
-        np.column_stack([x, y]).tolist(),
-    )
-
-
-def test_rare_and_unseen_categories_set_no_slot(spark):
+def test_every_category_has_a_slot_and_unseen_ones_have_none(spark):
     schema = "code string, flag boolean"
     rows = small_table(spark, [("b", True), ("b", False), ("a", True), (None, False)], schema)
-    fitted = Preprocessor.fit(rows, rows.columns, max_categories=1)
+    fitted = Preprocessor.fit(rows, rows.columns)
     new = small_table(spark, [("a", True), ("b", False), ("", True), ("B", True)], schema)
-    assert fitted.width == 2
-    assert as_tuples(fitted.encode(new)) == [(None, 1.0), (1, -1.0), (1, 1.0), (None, 1.0)]
+    assert fitted.width == 3
+    assert as_tuples(fitted.encode(new)) == [(1, 1.0), (2, -1.0), (2, 1.0), (None, 1.0)]
 
 
 def test_a_missing_column_is_named(spark, sample_dir):

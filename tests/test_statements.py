@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, stated_rows
+from tests.support import assert_same_rows, run_sql, stated_rows
 from wardline.plans import (
     audits,
     checks,
@@ -15,9 +15,11 @@ from wardline.plans import (
     scoring,
     stages,
 )
+from wardline.statements import statement
 
 JOBS = [
     loading.load_raw_files,
+    loading.deliveries_to_features,
     loading.detect_column_types,
     stages.dedup_patients,
     stages.dedup_encounters,
@@ -58,6 +60,7 @@ JOBS = [
     preparation.build_design_matrix,
     scoring.apply_saved_preprocessor,
     scoring.report_unseen_categories,
+    scoring.check_input_drift,
     scoring.score_with_saved_model,
     scoring.score_raw_encounters,
     scoring.evaluate_saved_model,
@@ -85,3 +88,9 @@ def test_job_returns_the_stated_rows(spark, odd_dir, job):
     assert result.columns == stated.column_names
     assert stated.num_rows > 0
     assert_same_rows(result, stated)
+
+
+def test_another_threshold_moves_the_decisions(spark, odd_dir):
+    stated = run_sql(odd_dir, statement("threshold_metrics").replace("0.5", "0.3"))
+    assert sum(stated["tp"].to_pylist()) > sum(stated_rows(odd_dir, "threshold_metrics")["tp"].to_pylist())
+    assert_same_rows(monitoring.threshold_metrics(spark, odd_dir, threshold=0.3), stated)

@@ -9,15 +9,27 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import as_tuples, assert_same_rows, run_sql, stated_rows, stopped_at
-from wardline.model import selection
+from tests.support import (
+    as_tuples,
+    assert_same_rows,
+    read_rows,
+    run_sql,
+    stated_rows,
+    stopped_at,
+    write_rows,
+)
+from wardline.model import backtest, selection
 from wardline.model import shards as sharding
 from wardline.model.dataset import read_cohort
-from wardline.model.experiment import Experiment
+from wardline.model.evaluation import MODEL_DIR_VARIABLE
+from wardline.model.experiment import Experiment, fit_preprocessor
 from wardline.model.settings import Settings
 from wardline.model.training import Progress, train_epoch
 from wardline.operators.split import quotas
 from wardline.plans import preparation, training
+from wardline.sources.schemas import COHORT, RAW_TABLES
+from wardline.sources.tables import write_table
+from wardline.statements import statement
 
 QUICK = Settings(epochs=3)
 
@@ -29,14 +41,12 @@ def test_the_default_network_is_good_on_held_out_rows(spark, larger_dir, output_
     assert report.n_train + report.n_test == sum(classes.values())
     assert 0.73 < report.roc_auc < 0.93
 
-    def written(name: str) -> list[dict]:
-        return run_sql(output_dir, f"FROM '{output_dir}/model/{name}/*{name[-4:]}'").to_pylist()
-
-    losses = written("losses.csv")
+    losses = run_sql(output_dir, f"FROM '{output_dir}/model/losses.csv/*.csv'").to_pylist()
     assert [row["n_rows"] for row in losses] == [report.n_train] * 25
     assert 0 < losses[-1]["loss"] < losses[0]["loss"]
-    assert [row["pred_1"] for row in written("confusion_matrix.csv")] == [report.fp, report.tp]
-    (metrics,) = Path(output_dir, "model", "metrics.json").glob("*.json")
+    matrix = run_sql(output_dir, f"FROM '{output_dir}/model/confusion_matrix.csv'")
+    assert matrix["pred_1"].to_pylist() == [report.fp, report.tp]
+    metrics = Path(output_dir, "model", "metrics.json")
     assert json.loads(metrics.read_text())["roc_auc"] == report.roc_auc
 
     arrays = brute_force.saved_arrays(f"{output_dir}/model")
@@ -50,7 +60,7 @@ def test_any_csv_can_be_trained_on(spark, tmp_path, monkeypatch):
     for dose, ward in zip(random.normal(size=1_500), random.choice(["north", "south"], 1_500)):
         lines.append(f"7,{dose},{ward},{int((dose > 0) != (ward == 'north'))}")
     (tmp_path / "set.csv").write_text("\r\n".join([*lines, "7,,,1", "7,1,north,"]))
-    monkeypatch.setenv(training.MODEL_DIR_VARIABLE, str(tmp_path / "wanted"))
+    monkeypatch.setenv(MODEL_DIR_VARIABLE, str(tmp_path / "wanted"))
 
     (report,) = training.train_from_csv(
         spark,
@@ -156,11 +166,65 @@ def test_refining_equals_textbook_adam_on_one_machine(spark, odd_dir, output_dir
     assert brute_force.mean_loss(refined, x, y) == pytest.approx(losses[-1], rel=1e-5)
 
 
-def test_the_perceptron_baseline_is_good_on_held_out_rows(spark, larger_dir):
-    settings = Settings(hidden_units=(8,), dropout=(0,))
-    (report,) = training.fit_perceptron_baseline(spark, larger_dir, settings).collect()
-    assert report.tn + report.fp + report.fn + report.tp == 1_200
-    assert 0.73 < report.roc_auc < 0.93
+def test_every_one_of_110_000_categories_gets_its_weights(spark, data_dir, output_dir):
+    stays = spark.range(110_000).selectExpr("id AS encounter_id", "id % 2 AS target", "string(id) AS race")
+    others = {name: F.lit(1).cast(kind) for name, kind in COHORT.types.items()}
+    write_table(stays.withColumns(others | dict(zip(stays.columns, stays))), data_dir, COHORT.name)
+    settings = Settings(epochs=1, batch_size=512, hidden_units=(2,), dropout=(0,))
+
+    units = training.fit_network_weights(spark, data_dir, output_dir, settings)
+    n_slots = preparation.build_design_matrix(spark, data_dir).select("slot").distinct().count()
+    assert n_slots == 110_015
+    assert as_tuples(units.where("layer = 1").select("n_weights")) == [(n_slots,)] * 2
+    with pytest.raises(ValueError, match="raise max_parameters"):
+        Progress.untrained(n_slots, replace(settings, max_parameters=200_000))
+
+
+def test_many_shards_still_give_a_good_model(spark, larger_dir):
+    experiment = Experiment.prepare(read_cohort(spark, larger_dir), Settings(n_shards=32))
+    assert experiment.training_shards().count == 32
+    (area,) = selection.roc_areas([experiment.train()[0]], experiment.part("test"))
+    assert 0.73 < area < 0.93
+
+
+def test_too_few_rows_for_all_folds_are_refused(spark, sample_dir, data_dir):
+    rows = [(n, n, n % 2, *row[3:]) for n, row in enumerate(read_rows(sample_dir, COHORT)[:8])]
+    write_rows(data_dir, COHORT, rows)
+    with pytest.raises(ValueError, match="5 folds need at least 5"):
+        training.cross_validate_network(spark, data_dir)
+
+
+def test_a_backtest_learns_only_from_what_was_loaded_in_time(spark, odd_dir, monkeypatch):
+    fit, trained_on = backtest.fit_model, []
+
+    def note_and_fit(data, *arguments):
+        trained_on.append(as_tuples(data.rows))
+        return fit(data, *arguments)
+
+    monkeypatch.setattr(backtest, "fit_model", note_and_fit)
+    cutoffs, settings = ("2023-11-01", "2024-10-01"), Settings(epochs=8)
+    too_early, autumn = training.backtest_by_quarter(spark, odd_dir, cutoffs, settings).collect()
+
+    features, cutoff = statement("features_by_encounter"), "'2024-10-01 00:00:00+00'"
+    loaded = (f"{each.name} AS (FROM main.{each.name} WHERE loaded_at < {cutoff})" for each in RAW_TABLES)
+    known = f"(WITH {', '.join(loaded)} FROM ({features}))"
+    tested = f"""
+        SELECT count(*), sum(target), 2 * sum(target * flagged) / sum(target + flagged)
+        FROM (
+            SELECT *, (utilization_total >= 6 OR number_inpatient >= 2 OR time_in_hospital >= 8)::INT
+                AS flagged
+            FROM ({features}) ANTI JOIN {known} USING (encounter_id)
+        )
+        WHERE target IN (0, 1) AND encounter_id IN (
+            SELECT encounter_id FROM encounters GROUP BY 1
+            HAVING min(discharged_at) >= {cutoff} AND min(discharged_at) < '2025-01-01 00:00:00+00'
+        )
+    """
+    (rows,) = trained_on
+    assert_same_rows(rows, run_sql(odd_dir, f"FROM {known} WHERE target IN (0, 1)"))
+    assert autumn[1:5] == (len(rows), *as_tuples(run_sql(odd_dir, tested))[0])
+    assert 0.65 < autumn.roc_auc < 0.93
+    assert too_early.n_train == 0 < too_early.n_test and too_early[-3:] == (None, None, None)
 
 
 def test_the_linear_baseline_is_at_the_minimum(spark, odd_dir):
@@ -172,13 +236,13 @@ def test_the_linear_baseline_is_at_the_minimum(spark, odd_dir):
 
 
 def test_no_fold_is_seen_by_its_preprocessor(spark, sample_dir, monkeypatch):
-    fit, fitted_on = selection.fit_preprocessor, []
+    fitted_on = []
 
-    def note_and_fit(data, settings):
+    def note_and_fit(data):
         fitted_on.append({row.encounter_id for row in data.rows.collect()})
-        return fit(data, settings)
+        return fit_preprocessor(data)
 
-    monkeypatch.setattr(selection, "fit_preprocessor", note_and_fit)
+    monkeypatch.setattr("wardline.model.experiment.fit_preprocessor", note_and_fit)
     settings = Settings(epochs=4, learning_rate=0.01)
     folds = sorted(training.cross_validate_network(spark, sample_dir, 3, settings).collect())
     everyone = set.union(*fitted_on)

@@ -1,6 +1,7 @@
 """A trained model: a preprocessor and a network, stored as three plain Parquet tables."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -13,12 +14,12 @@ from wardline.functions.confusion import DEFAULT_THRESHOLD, predict_at
 from wardline.functions.numbers import sigmoid
 from wardline.model.network import Inputs, Network
 from wardline.model.preprocessor import Preprocessor
+from wardline.model.settings import SETTINGS_FILE, Settings
 from wardline.session import run_together
 from wardline.sources.schemas import SAVED_WEIGHTS, quoted
-from wardline.sources.tables import collect_small, read_table, small_table, write_table
+from wardline.sources.storage import is_file, read_bytes, subpath
+from wardline.sources.tables import collect_small, materialize, read_table, small_table, write_table
 
-# Every task gets a copy of the network, so its size is checked before it is built or read.
-MAX_PARAMETERS = 2**24
 MAX_LAYERS = 100
 
 
@@ -38,11 +39,16 @@ class Model:
         loaders = (partial(load, spark, folder) for load in (Preprocessor.load, _load_network))
         return cls(*run_together(spark, loaders))
 
+    def detached(self) -> "Model":
+        """The same model, no longer read from its folder, so that it can be saved over itself."""
+        vocabulary = materialize(self.preprocessor.vocabulary)
+        return replace(self, preprocessor=replace(self.preprocessor, vocabulary=vocabulary))
+
     def save(self, folder: str) -> None:
         """Replace the tables that `load` reads. The weights take one row per unit."""
         spark = self.preprocessor.vocabulary.sparkSession
         units = (
-            (layer, unit_no, float(bias), weights[:, unit_no].tolist())
+            (layer, unit_no, float(bias), weights[:, unit_no].astype(np.float32))
             for layer, (weights, biases) in enumerate(self.network.layers, start=1)
             for unit_no, bias in enumerate(biases)
         )
@@ -62,10 +68,12 @@ class Model:
 
         return network_logit(*self.preprocessor.network_inputs().values())
 
-    def score(self, rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    def score(
+        self, rows: DataFrame, threshold: float = DEFAULT_THRESHOLD, like: DataFrame | None = None
+    ) -> DataFrame:
         """Replace the input columns by `logit`, `probability`, `predicted` and `n_unseen`."""
         inputs = {name.lower() for name in self.preprocessor.columns}
-        scored = self.preprocessor.encode(rows).select(
+        scored = self.preprocessor.encode(rows, like).select(
             *(quoted(name) for name in rows.columns if name.lower() not in inputs),
             self.logit().alias("logit"),
             self.preprocessor.count_unseen().alias("n_unseen"),
@@ -76,18 +84,21 @@ class Model:
         )
 
 
-def check_network_size(sizes: tuple[int, ...]) -> None:
+def check_network_size(sizes: tuple[int, ...], max_parameters: int) -> None:
+    """Every task gets a copy of the network, so its size is checked before it is built or read."""
     n_parameters = sum((n_in + 1) * n_out for n_in, n_out in pairwise(sizes))
-    if n_parameters > MAX_PARAMETERS:
+    if n_parameters > max_parameters:
         raise ValueError(
-            f"Layers of {sizes} take {n_parameters} parameters, more than the {MAX_PARAMETERS} "
-            "that are sent to every task; lower max_categories or hidden_units"
+            f"Layers of {sizes} take {n_parameters} parameters, more than the {max_parameters} "
+            "allowed; raise max_parameters if every task has the memory for them"
         )
 
 
 def _load_network(spark: SparkSession, folder: str) -> Network:
     units = read_table(spark, folder, SAVED_WEIGHTS)
-    network = Network(_layer_sizes(units))
+    sizes = _layer_sizes(units)
+    check_network_size(sizes, _allowed_parameters(spark, folder))
+    network = Network(sizes)
     stored = units.toArrow().sort_by([("layer", "ascending"), ("unit_no", "ascending")])
     for weights, biases in network.layers:
         layer, stored = stored[: len(biases)], stored[len(biases) :]
@@ -96,6 +107,13 @@ def _load_network(spark: SparkSession, folder: str) -> Network:
     return network
 
 
+def _allowed_parameters(spark: SparkSession, folder: str) -> int:
+    """The limit that a saved model was trained under."""
+    path = subpath(folder, SETTINGS_FILE)
+    saved = json.loads(read_bytes(spark, path)) if is_file(spark, path) else {}
+    return saved.get("max_parameters", Settings.max_parameters)
+
+
 def _layer_sizes(units: DataFrame) -> tuple[int, ...]:
     n_weights = F.size("weights")
     shapes = units.groupBy("layer").agg(F.count("*"), F.min(n_weights), F.max(n_weights))
@@ -107,5 +125,4 @@ def _layer_sizes(units: DataFrame) -> tuple[int, ...]:
         sizes += (n_units,)
     if sizes[-1:] != (1,):
         raise ValueError("The saved network must end in a layer of one unit")
-    check_network_size(sizes)
     return sizes

@@ -25,9 +25,7 @@ class DataSet:
 
         Name a `key` only if it is known to be unique; without one the rows get ids of their own.
         """
-        require_columns(rows.columns, filter(None, [target, key]), "The data set")
-        no_inputs = {name.lower() for name in (*ID_COLUMNS, target, key) if name}
-        inputs = tuple(name for name in rows.columns if name.lower() not in no_inputs)
+        inputs = input_columns(rows, target, key)
         rows = rows.withColumn(target, F.col(quoted(target)).cast("bigint"))
         if key is None:
             key = "_row_id"
@@ -46,6 +44,13 @@ class DataSet:
         return replace(self, rows=materialize(self.rows))
 
 
+def input_columns(rows: DataFrame, target: str, key: str | None = None) -> tuple[str, ...]:
+    """All columns but the ids, the target and the key; the last two must be there."""
+    require_columns(rows.columns, filter(None, [target, key]), "The data set")
+    no_inputs = {name.lower() for name in (*ID_COLUMNS, target, key) if name}
+    return tuple(name for name in rows.columns if name.lower() not in no_inputs)
+
+
 def read_cohort(spark: SparkSession, data_dir: str) -> DataSet:
     """The cohort table, which has one row per encounter, as a modelling data set."""
     return DataSet.of(read_table(spark, data_dir, COHORT), key="encounter_id")

@@ -4,8 +4,6 @@ A numeric column has one slot, which holds its filled and scaled value. A text c
 per category; that of the row's category is 1, and an unknown category leaves them all at 0.
 """
 
-import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,15 +19,7 @@ from wardline.model import statistics
 from wardline.operators.joins import find_hot_keys, join_lookup
 from wardline.session import run_together
 from wardline.sources.schemas import SAVED_CATEGORIES, SAVED_SCALING, quoted, require_columns
-from wardline.sources.tables import (
-    collect_small,
-    materialize,
-    read_table,
-    small_table,
-    write_table,
-)
-
-log = logging.getLogger(__name__)
+from wardline.sources.tables import collect_small, materialize, read_table, small_table, write_table
 
 # Vocabularies are broadcast up to this size in all; larger ones are joined through a shuffle.
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -80,24 +70,18 @@ class Preprocessor:
     vocabulary: DataFrame
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, columns: Sequence[str], max_categories: float = math.inf
-    ) -> "Preprocessor":
+    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Preprocessor":
         """Learn from all rows. Numbers and booleans are numeric inputs, and all else is text.
 
         Numeric columns take the first slots, then come the text columns, each kind in the given
-        order. A column without any value gets none. If there are more than `max_categories`, the
-        rarest get none either and are encoded like unknown ones.
+        order. Every category gets a slot, however rare, and a column without any value gets none.
         """
         schema = rows.select(*map(quoted, columns)).schema
         numbers = [field.name for field in schema if isinstance(field.dataType, _NUMERIC_TYPES)]
         texts = [name for name in schema.names if name not in numbers]
         numeric, (text, categories) = run_together(
             rows.sparkSession,
-            [
-                partial(_fit_numeric, rows, numbers),
-                partial(_fit_text, rows, texts, max_categories),
-            ],
+            [partial(_fit_numeric, rows, numbers), partial(_fit_text, rows, texts)],
         )
         text = [column._replace(first_slot=len(numeric) + column.first_slot) for column in text]
         slot = _of_column(text, "first_slot") + F.col("category_no")
@@ -153,12 +137,15 @@ class Preprocessor:
             {column.name: column.filled() for column in (*self.numeric, *self.text)}
         )
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Replace numeric inputs by their scaled value, and text by its slot or null if unknown."""
+    def encode(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Replace numeric inputs by their scaled value, and text by its slot or null if unknown.
+
+        A stream can't be probed for its frequent categories, so name stored rows that it is `like`.
+        """
         require_columns(rows.columns, self.columns, "The data set")
         encoded = rows
         for column in self.text:
-            encoded = self._look_up(encoded, column, source=rows)
+            encoded = self._look_up(encoded, column, source=rows if like is None else like)
         return encoded.withColumns({column.name: column.scaled() for column in self.numeric})
 
     def network_inputs(self) -> dict[str, Column]:
@@ -185,7 +172,7 @@ class Preprocessor:
         if column in _within_broadcast_limit(self.text):
             matched = rows.select("*", key).join(F.broadcast(slots), "_key", "left")
         else:
-            hot = [column.fill] if source.isStreaming else find_hot_keys(source.select(key), "_key")
+            hot = find_hot_keys(source.select(key), "_key")
             matched = join_lookup(rows.select("*", key), slots, "_key", hot, "left", salt_by="*")
         return matched.withColumn(column.name, F.col("_slot")).drop("_key", "_slot")
 
@@ -230,23 +217,12 @@ def _fit_numeric(rows: DataFrame, names: Sequence[str]) -> list[NumericInput]:
     ]
 
 
-def _fit_text(
-    rows: DataFrame, names: Sequence[str], max_categories: float
-) -> tuple[list[TextInput], DataFrame]:
+def _fit_text(rows: DataFrame, names: Sequence[str]) -> tuple[list[TextInput], DataFrame]:
     """The text inputs, with slots from 0, and their numbered categories."""
     if not names:
         schema = "column_name string, category string, category_no int"
         return [], small_table(rows.sparkSession, [], schema)
-    text, categories = _lay_out(statistics.category_counts(rows, names), names)
-    if sum(column.n_categories for column in text) <= max_categories:
-        return text, categories
-    (too_rare,) = categories.select("n").orderBy(F.desc("n")).offset(max_categories).first()
-    log.warning("Over %d categories: those of up to %d rows get no slot", max_categories, too_rare)
-    return _lay_out(categories.where(F.col("n") > too_rare), names)
-
-
-def _lay_out(counts: DataFrame, names: Sequence[str]) -> tuple[list[TextInput], DataFrame]:
-    categories = materialize(statistics.number_categories(counts))
+    categories = materialize(statistics.number_categories(statistics.category_counts(rows, names)))
     learned = categories.groupBy("column_name").agg(
         statistics.most_frequent("category"), *_vocabulary_size()
     )

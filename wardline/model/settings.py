@@ -4,14 +4,22 @@ from dataclasses import dataclass
 
 from wardline.functions.confusion import DEFAULT_THRESHOLD
 
+# In a model folder, the settings that the model was trained with.
+SETTINGS_FILE = "settings.json"
+
 
 @dataclass(frozen=True)
 class Settings:
     """`dropout` holds one rate per hidden layer.
 
     By default the preprocessor learns from the inputs of all rows; `fit_on_training_rows` keeps
-    held-out rows from it as well. Every category takes a row of weights, so free text could
-    outgrow any network; beyond `max_categories`, the rarest are treated as unknown.
+    held-out rows from it as well.
+
+    Every category takes a row of weights, and every task a copy of the network, at 12 bytes a
+    parameter. A network with more than `max_parameters` is refused, never trimmed.
+
+    `n_shards` tasks can share an epoch. By default their number follows from that of the rows; it
+    is always raised as far as it takes for a shard to fit in memory.
     """
 
     test_size: float = 0.2
@@ -23,11 +31,14 @@ class Settings:
     hidden_units: tuple[int, ...] = (128, 64)
     dropout: tuple[float, ...] = (0.3, 0.2)
     fit_on_training_rows: bool = False
-    max_categories: int = 100_000
+    max_parameters: int = 2**25
+    n_shards: int | None = None
 
     def __post_init__(self):
         if min(self.epochs, self.batch_size, self.learning_rate, *self.hidden_units) <= 0:
             raise ValueError("epochs, batch_size, learning_rate and hidden_units must be positive")
+        if self.n_shards is not None and self.n_shards <= 0:
+            raise ValueError("n_shards must be positive")
         if len(self.dropout) != len(self.hidden_units):
             raise ValueError("dropout needs one rate per hidden layer")
         if not all(0 <= rate < 1 for rate in self.dropout):

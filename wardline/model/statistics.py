@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.numbers import as_number, ratio, sum_where
+from wardline.functions.numbers import as_number, fill_zero, ratio, sum_where
 from wardline.operators.running import running_totals
 from wardline.sources.schemas import quoted
-from wardline.sources.tables import small_table
+from wardline.sources.tables import materialize, small_table, union_all
 
 
 def numeric_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -96,3 +96,56 @@ def category_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return numbered.join(F.broadcast(one_per_column), "column_name").select(
         *numbered.columns, (F.col("category_no") == F.col("fill")).alias("is_fill")
     )
+
+
+def input_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's `kind`, its rows, missing and different values, and the `mean` of numbers."""
+    types = dict(rows.dtypes)
+    kinds = {name: "text" if types[name] == "string" else "numeric" for name in columns}
+
+    def spelled(name: str) -> Column:
+        # Adding 0 turns a negative zero into the plain one, so equal numbers are spelled alike.
+        value = F.col(quoted(name))
+        return (value if kinds[name] == "text" else value + 0).cast("string").alias(name)
+
+    cells = rows.select(*map(spelled, columns)).unpivot([], None, "column_name", "value")
+    value, n = F.col("value"), F.col("count")
+    totals = cells.groupBy("column_name", "value").count().groupBy("column_name").agg(
+        F.sum(n).alias("n_rows"),
+        sum_where(value.isNull(), n).alias("n_missing"),
+        F.count(value).alias("n_distinct"),
+        F.sum(n * value.try_cast("double")).alias("total"),
+    )
+    every_column = small_table(rows.sparkSession, kinds.items(), "column_name string, kind string")
+    mean = ratio(F.col("total"), F.col("n_rows") - F.col("n_missing"))
+    return every_column.join(totals, "column_name", "left").select(
+        *every_column.columns,
+        *(fill_zero(name).alias(name) for name in ("n_rows", "n_missing", "n_distinct")),
+        F.when(F.col("kind") == "numeric", mean).alias("mean"),
+    )
+
+
+def input_drift(cohort: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's population stability index `psi` between two data sets, null if one has no value.
+
+    Every different value is a bin of its own, and gets half a row more on both sides.
+    """
+    sides = {"n_cohort": cohort, "n_current": current}
+    counts = union_all(
+        category_counts(rows, columns).withColumnRenamed("n", side) for side, rows in sides.items()
+    )
+    sums = [fill_zero(F.sum(side)).alias(side) for side in sides]
+    bins = materialize(counts.groupBy("column_name", "category").agg(*sums).drop("category"))
+    sizes = bins.groupBy("column_name").agg(*sums, F.count("*").alias("n_bins"))
+
+    one_per_column = F.broadcast(sizes.select("column_name", F.struct("*").alias("all")))
+    p, q = ((F.col(side) + 0.5) / (F.col("all")[side] + 0.5 * F.col("all.n_bins")) for side in sides)
+    indexes = (
+        bins.join(one_per_column, "column_name")
+        .groupBy("column_name", "all")
+        .agg(F.sum((p - q) * F.log(p / q)).alias("psi"))
+    )
+    every_column = small_table(cohort.sparkSession, zip(columns), "column_name string")
+    return every_column.join(indexes, "column_name", "left").select(
+        "column_name", *(fill_zero(f"all.{name}").alias(name) for name in (*sides, "n_bins")), "psi"
+    )

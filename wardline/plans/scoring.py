@@ -10,11 +10,18 @@ from wardline.functions.clinical import diagnosis_group
 from wardline.functions.confusion import DEFAULT_THRESHOLD
 from wardline.model.classifier import Model
 from wardline.model.dataset import read_cohort
-from wardline.model.evaluation import publish_evaluation
+from wardline.model.evaluation import model_destination, publish_evaluation, read_evaluation
 from wardline.model.importance import column_importance
 from wardline.model.preprocessor import Preprocessor, load_text, unseen_categories
+from wardline.model.statistics import input_drift
 from wardline.operators.encounters import encounter_table
-from wardline.sources.schemas import COHORT, DIAGNOSIS_COLUMNS, ID_COLUMNS
+from wardline.sources.schemas import (
+    COHORT,
+    COUNT_COLUMNS,
+    DIAGNOSIS_COLUMNS,
+    ID_COLUMNS,
+    TEXT_COLUMNS,
+)
 from wardline.sources.storage import output_folder
 from wardline.sources.tables import read_raw_tables, read_table, write_table
 
@@ -42,9 +49,7 @@ def score_raw_encounters(
 ) -> DataFrame:
     """Clean and join the raw tables and score every encounter, in one plan."""
     model = Model.load(spark, model_dir or data_dir)
-    encounters = encounter_table(read_raw_tables(spark, data_dir)).withColumns(
-        {name: diagnosis_group(F.col(name)) for name in DIAGNOSIS_COLUMNS}
-    )
+    encounters = _encounters_to_score(spark, data_dir)
     scores = model.score(encounters, threshold).select(*ID_COLUMNS, "probability", "predicted")
     return write_table(scores, output_dir, "encounter_scores")
 
@@ -61,6 +66,33 @@ def evaluate_saved_model(
     return publish_evaluation(model, data, threshold, output_folder(spark, output_dir))
 
 
+def publish_model_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Deliver the model with metrics.json and confusion_matrix.csv, and read those two back.
+
+    WARDLINE_MODEL_DIR overrides the destination. Other files there are left alone.
+    """
+    folder = model_destination(spark, output_dir)
+    model = Model.load(spark, model_dir or data_dir).detached()
+    publish_evaluation(model, read_cohort(spark, data_dir), threshold, folder)
+    model.save(folder)
+    return read_evaluation(spark, folder)
+
+
+def check_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure for each model input how far the raw tables' encounters have moved from the cohort.
+
+    As a rule of thumb, an index above 0.25 calls for retraining.
+    """
+    cohort, current = read_table(spark, data_dir, COHORT), _encounters_to_score(spark, data_dir)
+    return input_drift(cohort, current, (*COUNT_COLUMNS, *TEXT_COLUMNS))
+
+
 def apply_saved_preprocessor(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
@@ -88,3 +120,9 @@ def permutation_importance(
     """Show which columns the model relies on, by the ROC area it loses when each is shuffled."""
     model = Model.load(spark, model_dir or data_dir)
     return column_importance(model, read_cohort(spark, data_dir), n_shuffles, seed)
+
+
+def _encounters_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encounter_table(read_raw_tables(spark, data_dir)).withColumns(
+        {name: diagnosis_group(F.col(name)) for name in DIAGNOSIS_COLUMNS}
+    )

@@ -1,9 +1,9 @@
 """Training the readmission network, and the experiments around it."""
 
 import json
-import os
 from collections.abc import Sequence
 from dataclasses import asdict
+from datetime import date
 from functools import partial
 
 import numpy as np
@@ -12,28 +12,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.model import selection
+from wardline.model.backtest import backtest
 from wardline.model.classifier import Model
-from wardline.model.dataset import DataSet, read_cohort
-from wardline.model.evaluation import REPORTED_CELLS, REPORTED_METRICS, evaluate, publish_evaluation
+from wardline.model.dataset import DataSet, input_columns, read_cohort
+from wardline.model.evaluation import (
+    REPORTED_CELLS,
+    REPORTED_METRICS,
+    model_destination,
+    publish_evaluation,
+)
 from wardline.model.experiment import Experiment, train_resumably
 from wardline.model.linear import fit_logistic
-from wardline.model.mllib import perceptron_test_scores
 from wardline.model.preprocessor import Preprocessor
-from wardline.model.settings import DEFAULT_SETTINGS, Settings
+from wardline.model.settings import DEFAULT_SETTINGS, SETTINGS_FILE, Settings
 from wardline.model.shards import Shards
+from wardline.model.statistics import input_profile
 from wardline.model.training import Epoch, refine
 from wardline.operators.encounters import encounter_table
 from wardline.operators.features import derive_features
 from wardline.plans.checks import write_checks
 from wardline.plans.stages import ENCOUNTER_TABLE, FEATURE_TABLE
 from wardline.session import run_together
-from wardline.sources.exports import read_csv, write_csv
+from wardline.sources.exports import MISSING_WORDS, read_data_set, write_csv
 from wardline.sources.schemas import COHORT, COUNT_COLUMNS, SAVED_WEIGHTS
 from wardline.sources.storage import output_folder, subpath, write_bytes
 from wardline.sources.tables import read_raw_tables, read_table, small_table, write_table
 
-# A scheduler that runs the training can say in this variable where the model has to go.
-MODEL_DIR_VARIABLE = "WARDLINE_MODEL_DIR"
+
+def profile_training_csv(
+    spark: SparkSession,
+    data_path: str,
+    target: str = "target",
+    line_breaks: bool = True,
+    missing_values: tuple[str, ...] = MISSING_WORDS,
+) -> DataFrame:
+    """Show how `train_from_csv` would read a data set: each input's kind, gaps, values and mean."""
+    rows = read_data_set(spark, data_path, None, line_breaks, missing_values)
+    return input_profile(rows, input_columns(rows, target))
 
 
 def train_from_csv(
@@ -44,19 +59,22 @@ def train_from_csv(
     key: str | None = None,
     schema: str | StructType | None = None,
     line_breaks: bool = True,
+    missing_values: tuple[str, ...] = MISSING_WORDS,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train on any CSV data set with a header, rate the model on held-out rows, and save both.
 
     Every column is an input except the target, the key and the encounter and patient ids. Types
-    come from `schema`, or are inferred. `key` may name a column of unique integers, which saves a
-    shuffle. If no value holds `line_breaks`, saying so lets many tasks share a large file.
+    come from `schema`, or are inferred. Empty fields and `missing_values` are gaps, quoted or not.
+    `key` may name a column of unique integers, which saves a shuffle. If no value holds
+    `line_breaks`, saying so lets many tasks share a large file.
 
     The model folder, which WARDLINE_MODEL_DIR overrides, gets the model's three tables,
     settings.json, losses.csv, metrics.json and confusion_matrix.csv.
     """
-    folder = output_folder(spark, os.environ.get(MODEL_DIR_VARIABLE) or model_dir)
-    data = DataSet.of(read_csv(spark, data_path, schema, line_breaks), target, key).stored()
+    folder = model_destination(spark, model_dir)
+    rows = read_data_set(spark, data_path, schema, line_breaks, missing_values)
+    data = DataSet.of(rows, target, key).stored()
     experiment = Experiment.prepare(data, settings)
     model, epochs = experiment.train()
     report, *_ = run_together(
@@ -86,6 +104,7 @@ def train_and_evaluate(
         subpath(folder, "model"),
         key="encounter_id",
         schema=cohort.schema,
+        missing_values=(),
         settings=settings,
     )
 
@@ -106,6 +125,7 @@ def raw_to_model(
         write_csv(features, folder, FEATURE_TABLE),
         subpath(folder, "model"),
         schema=features.schema,
+        missing_values=(),
         settings=settings,
     )
     return report.select(
@@ -240,12 +260,17 @@ def tune_training_settings(
     )
 
 
-def fit_perceptron_baseline(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+def backtest_by_quarter(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: tuple[str, ...] = ("2024-04-01", "2024-07-01", "2024-10-01"),
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Rate Spark's built-in perceptron on the same inputs and test rows, as a second opinion."""
-    experiment = Experiment.prepare(read_cohort(spark, data_dir), settings)
-    return evaluate(perceptron_test_scores(experiment), settings.threshold)
+    """Replay retraining: learn from what was loaded by each cutoff, and test on the next quarter.
+
+    Unlike a random split, this shows what model and rule would really have achieved in use.
+    """
+    return backtest(read_raw_tables(spark, data_dir), map(date.fromisoformat, cutoffs), settings)
 
 
 def fit_linear_baseline(spark: SparkSession, data_dir: str, penalty: float = 0.0005) -> DataFrame:
@@ -269,7 +294,7 @@ def fit_linear_baseline(spark: SparkSession, data_dir: str, penalty: float = 0.0
 def _save(spark: SparkSession, model: Model, settings: Settings, folder: str) -> None:
     model.save(folder)
     content = json.dumps(asdict(settings), indent=2)
-    write_bytes(spark, subpath(folder, "settings.json"), content.encode())
+    write_bytes(spark, subpath(folder, SETTINGS_FILE), content.encode())
 
 
 def _epoch_table(spark: SparkSession, epochs: Sequence[Epoch]) -> DataFrame:

@@ -1,10 +1,13 @@
 """CSV and JSON files for people and programs outside Spark."""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardline.sources.schemas import quoted
 from wardline.sources.storage import subpath
 
 # RFC 4180: quotes are doubled, and no other character escapes anything.
@@ -21,6 +24,15 @@ _DIALECT = {
 # A file whose values may hold line breaks is read by one task, so files are kept small.
 ROWS_PER_CSV_FILE = 1_000_000
 
+# How spreadsheets, statistics programs and C libraries write that a value is missing.
+MISSING_WORDS = (
+    *("NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>"),
+    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
+_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_TYPES_BY_WIDTH = ("bigint", "double", "string")
+
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Replace the CSV folder `<name>.csv` inside `folder`, and return its path.
@@ -38,14 +50,43 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or folder with headers. A line that doesn't fit the schema is an error.
 
-    Without a schema the types are inferred, which takes a pass over the data and turns a column
-    of codes such as '007' into numbers. Only without `line_breaks` in values can a file be split.
+    Without a schema all columns are text. Only without `line_breaks` in values can a file be split.
     """
     # Spark reads as null both empty fields and all text equal to `nullValue`. By default that is
     # the empty text; a value that can't occur keeps `""` apart from null.
     reader = spark.read.options(**_DIALECT, nullValue=uuid.uuid4().hex, multiLine=line_breaks)
     strict = reader.options(mode="FAILFAST", enforceSchema=False)
-    return strict.csv(path, schema=schema, inferSchema=schema is None)
+    return strict.csv(path, schema=schema)
+
+
+def read_data_set(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    line_breaks: bool = True,
+    missing_values: Sequence[str] = MISSING_WORDS,
+) -> DataFrame:
+    """Read CSV from any tool: a field that is empty or one of `missing_values` is null.
+
+    It makes no difference whether a field is quoted. Columns that `schema` doesn't name are
+    numbers if all their present fields are decimal numbers, and otherwise text. Finding that out
+    takes a pass over the data, and turns a column with only codes such as '007' into numbers.
+    """
+    texts = read_csv(spark, path, line_breaks=line_breaks)
+    fields = {name: F.col(quoted(name)) for name in texts.columns}
+    present = {name: F.when(~each.isin("", *missing_values), each) for name, each in fields.items()}
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema or []
+    types = {field.name.lower(): field.dataType for field in declared}
+    if unknown := [name for name in present if name.lower() not in types]:
+        widths = texts.agg(*(F.max(_width(present[name])) for name in unknown)).first()
+        types |= {name.lower(): _TYPES_BY_WIDTH[width or 0] for name, width in zip(unknown, widths)}
+    return texts.withColumns({name: present[name].cast(types[name.lower()]) for name in present})
+
+
+def _width(field: Column) -> Column:
+    """The place in `_TYPES_BY_WIDTH` of the first type that holds a field."""
+    is_whole = field.isNull() | (~field.contains(".") & field.try_cast("bigint").isNotNull())
+    return F.when(~field.rlike(_NUMBER), 2).when(is_whole, 0).otherwise(1)
 
 
 def export_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
