@@ -31,7 +31,8 @@ def unmarked_page(number):
 @pytest.mark.parametrize("max_broadcast_nodes", [0, 1000])
 def test_a_template_is_told_by_its_repeats_on_the_same_host(spark, max_broadcast_nodes):
     pages = [unmarked_page(number) for number in range(12)]
-    rows = [(n, f"https://{'WWW.' * (n % 2)}a.example/{n}", page) for n, (page, _) in enumerate(pages)]
+    hosts = ["https://a.example", "http://WWW.A.example:80"]
+    rows = [(n, f"{hosts[n % 2]}/{n}", page) for n, (page, _) in enumerate(pages)]
     rows.append((99, "https://b.example/", pages[0][0]))
     found = extract_main_text(documents(spark, rows, PAGE_SCHEMA), max_broadcast_nodes)
     *on_site, elsewhere = (row.text for row in found.orderBy("page_id").collect())
@@ -39,6 +40,16 @@ def test_a_template_is_told_by_its_repeats_on_the_same_host(spark, max_broadcast
     assert "Tell your friends" in elsewhere
 
 
+def test_a_varying_layout_shows_the_article_even_beside_longer_comments(spark):
+    rows, expected = [], []
+    for n in range(12):
+        title, *lines = (prose(4, seed=10 * n + line) for line in range(2 + n % 4))
+        article = f"<td class=c1><h1>{title}</h1><p>{'<p>'.join(lines)}"
+        rows.append((n, "http://a.example", f"<table><tr>{article}<td class=c2>{prose(80, n)}"))
+        expected.append((n, "\n".join([title, *lines])))
+    assert_same_rows(extract_main_text(documents(spark, rows, PAGE_SCHEMA)).drop("url"), expected)
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
@@ -49,8 +60,11 @@ def test_a_template_is_told_by_its_repeats_on_the_same_host(spark, max_broadcast
         (f"<main>{STORY}<div id=userComments><article>{LONG_REMARK}</article></div>", STORY_TEXT),
         (f"<form><div class=has-sidebar>{STORY}<div class=sidebar>More</div></div>", STORY_TEXT),
         ("<article><header><h1>Title</h1></header><div><p>One.<p>Two.</div>", STORY_TEXT),
-        (f"<div><a href=/>Home</a> <a href=/x>About</a></div><section>{STORY}</section>", STORY_TEXT),
+        (f"<div><a href=/>Home</a> <a href=/x>Us</a></div><section>{STORY}</section>", STORY_TEXT),
         (f"<article>{STORY}<table><tr><td>a<td>b</table></article>", f"{STORY_TEXT}\na\nb"),
+        ("<div><h1>Title</h1><div><p>One.<p>Two.</div></div><div><p>Hi</div>", STORY_TEXT),
+        ("<div class=a><h1>Title</h1><p>One.</div><p>Hi<div class=a><p>Two.</div>", STORY_TEXT),
+        ("<div class=entry-header><h1>Title</h1></div><div><p>One.<p>Two.</div>", STORY_TEXT),
         ("<nav>Home</nav><div class=ad>Buy</div><footer>Bye</footer>", ""),
         pytest.param("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep", id="deep"),
     ],

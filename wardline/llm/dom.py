@@ -1,7 +1,7 @@
 """A forgiving reading of HTML as a tree of layout elements with blocks of text."""
 
 import re
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -32,15 +32,17 @@ _ENDED_BY = {
     "tr": ("p", "td", "th", "tr"),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]+\b|[0-9]{3,}\b")
+_NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
 @dataclass(eq=False)
 class Node:
-    """A container, or a paragraph with a name of its own. `key` finds it on a site's other pages."""
+    """A container, or a paragraph with a name. `key` finds it again on its site's other pages."""
 
     tag: str
-    names: tuple[str, ...] = ()
+    # Its class, id and role, without the serial numbers that vary from page to page.
+    name: str = ""
     parent: "Node | None" = None
     key: int = 0
     # The labels of all its child blocks in order, and which of them are nodes.
@@ -53,7 +55,18 @@ class Node:
 
     @property
     def label(self) -> str:
-        return " ".join((self.tag, *self.names))
+        return f"{self.tag} {self.name}".rstrip()
+
+    @property
+    def name_words(self) -> list[str]:
+        return [word.lower() for word in _NAME_WORDS.findall(self.name)]
+
+    def ancestry(self) -> Iterator["Node"]:
+        """The node itself and all above it."""
+        node = self
+        while node:
+            yield node
+            node = node.parent
 
 
 @dataclass(frozen=True)
@@ -75,17 +88,15 @@ def parse_page(html: str) -> Page:
     return reader.page
 
 
-def short_hash(text: str, seed: int = 0) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
-
-
 def _give_keys(parent: Node) -> None:
-    """Named children are known by their label, and others by their place in this very layout."""
-    layout = short_hash("/".join(child.label for child in parent.children), parent.key)
-    n_alike = Counter(child.label for child in parent.children) if parent.children else {}
-    for place, child in enumerate(parent.children):
-        is_plain = child.names or n_alike[child.label] == 1
-        child.key = short_hash(child.label, parent.key if is_plain else layout + place)
+    """A child is known by its label, and by its place among so and so many with that label."""
+    alike: dict[str, list[Node]] = {}
+    for child in parent.children:
+        alike.setdefault(child.label, []).append(child)
+    for label, children in alike.items():
+        for place, child in enumerate(children):
+            step = f"{label} {place}/{len(children)}".encode()
+            child.key = xxhash.xxh3_64_intdigest(step, parent.key) >> 1
 
 
 class _Reader(HTMLParser):
@@ -137,15 +148,16 @@ class _Reader(HTMLParser):
             self._pop()
         node = self.open[-1][1]
         if node is None or attrs and _is_hidden(attrs):
-            return self._push(tag, None)
+            self._push(tag, None)
+            return
         self.end_block()
-        names = _names(attrs) if attrs else ()
-        node.style.append(" ".join((tag, *names)))
-        if names or tag in CONTAINERS:
-            node.children.append(Node(tag, names, node))
-            node = node.children[-1]
-            self.page.nodes.append(node)
-        self._push(tag, node)
+        name, holder = _name(attrs) if attrs else "", node
+        if name or tag in CONTAINERS:
+            holder = Node(tag, name, node)
+            node.children.append(holder)
+            self.page.nodes.append(holder)
+        node.style.append(holder.label if name else tag)
+        self._push(tag, holder)
 
     def _push(self, tag: str, node: Node | None) -> None:
         self.open.append((tag, node))
@@ -165,7 +177,6 @@ def _is_hidden(attrs: dict) -> bool:
     return "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
 
 
-def _names(attrs: dict) -> tuple[str, ...]:
-    """The words of an element's class, id and role, without the numbers that vary by page."""
+def _name(attrs: dict) -> str:
     given = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-    return tuple(sorted({part.lower() for part in _NAME_PARTS.findall(given)}))
+    return " ".join(sorted(_SERIAL_NUMBER.sub("", given).split()))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.dom import Page, parse_page
-from wardline.llm.pruning import main_text
+from wardline.llm.pruning import Importance, main_text
 from wardline.llm.shuffles import staged
 from wardline.llm.tasks import Batches, map_chunks, or_empty
 
@@ -28,7 +28,9 @@ MIN_PAGE_SHARE = 0.01
 MAX_BROADCAST_NODES = 1_000_000
 
 _PHRASE_END = re.compile(r"[.!?|·•] ")
-_FEATURES = pa.schema({"site": pa.int64(), "node": pa.int64(), "feature": pa.int32(), "size": pa.int32()})
+_FEATURES = pa.schema(
+    {"site": pa.int64(), "node": pa.int64(), "feature": pa.int32(), "size": pa.int32()}
+)
 _ROOT = 0
 
 
@@ -90,10 +92,9 @@ def _site() -> Column:
 
 def _features(page: Page) -> set[tuple[int, int, int]]:
     """Each node's layout, with size 0, and its different phrases, with their lengths."""
-    styles = {node.key: "/".join(node.style) for node in page.nodes}
-    features = {(key, zlib.crc32(style.encode()) >> 1, 0) for key, style in styles.items()}
+    features = {(node.key, _short_hash("/".join(node.style)), 0) for node in page.nodes}
     features.update(
-        (node.key, zlib.crc32(phrase.encode()) >> 1, len(phrase))
+        (node.key, _short_hash(phrase), len(phrase))
         for node, text in page.blocks
         for phrase in _PHRASE_END.split(text)
         if phrase
@@ -101,6 +102,10 @@ def _features(page: Page) -> set[tuple[int, int, int]]:
     return features
 
 
+def _short_hash(text: str) -> int:
+    return zlib.crc32(text.encode()) >> 1
+
+
 def _list_features(batches: Batches) -> Batches:
     for batch in batches:
         rows = [
@@ -113,10 +118,12 @@ def _list_features(batches: Batches) -> Batches:
 
 def _prune(batches: Batches) -> Batches:
     for batch in batches:
-        trees, texts = {}, []
-        for row, (site, html) in enumerate(zip(batch["site"].to_pylist(), batch["text"].to_pylist())):
-            if site not in trees:
-                nodes = batch["tree"][row].as_py() or []
-                trees[site] = {each["node"]: (each["presentation"], each["content"]) for each in nodes}
-            texts.append(main_text(parse_page(html), trees[site]))
+        sites, pages = batch["site"].to_pylist(), map(parse_page, batch["text"].to_pylist())
+        any_row = {site: row for row, site in enumerate(sites)}
+        trees = {site: _by_node(batch["tree"][row].as_py() or []) for site, row in any_row.items()}
+        texts = [main_text(page, trees[site]) for site, page in zip(sites, pages)]
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+def _by_node(tree: list[dict]) -> dict[int, Importance]:
+    return {each["node"]: Importance(each["presentation"], each["content"]) for each in tree}

@@ -6,6 +6,7 @@ furniture whose text changes every time, such as adverts and comments.
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from wardline.llm.dom import Node, Page
 
@@ -17,6 +18,8 @@ CONTENT_WEIGHT = 0.9
 OUTSIDE_ARTICLE = 0.25
 # What text counts that stands on all pages, so that copies of a single page keep their article.
 LEAST_CONTENT = 0.01
+# A node with the title whose layout varies more than this holds the article, however short.
+BODY_PRESENTATION = 0.25
 
 # Tags, and words in class, id or role, by which pages mark what is not their article.
 FURNITURE_TAGS = frozenset(("aside", "dialog", "footer", "menu", "nav"))
@@ -27,70 +30,63 @@ FURNITURE_NAMES = frozenset(
     "related replies reply share sharing side sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+# Words that make a header the article's own, as in `entry-header`.
+ARTICLE_NAMES = frozenset(("article", "content", "entry", "post", "story"))
 
-# The importance of presentation and of content, by node key. Nodes not listed vary freely.
-StyleTree = Mapping[int, tuple[float, float]]
-_UNLISTED = (1.0, 1.0)
-
-
-def main_text(page: Page, tree: StyleTree) -> str:
-    """The blocks of the page's important branches, one on each line."""
-    priors = markup_priors(page)
-    own = {
-        node: max(tree.get(node.key, _UNLISTED)[1], LEAST_CONTENT)
-        * priors[node]
-        * max(node.n_chars - node.n_linked, 0)
-        for node in page.nodes
-    }
-    worth, n_chars = dict(own), {node: node.n_chars for node in page.nodes}
-    for node in page.nodes[:0:-1]:
-        worth[node.parent] += worth[node]
+
+class Importance(NamedTuple):
+    """How much a node varies between a site's pages, 0 to 1. An unknown one varies freely."""
+
+    presentation: float = 1.0
+    content: float = 1.0
+
+
+_UNKNOWN = Importance()
+
+
+def main_text(page: Page, tree: Mapping[int, Importance]) -> str:
+    """The blocks of the page's important branches, one on each line. `tree` is by node key."""
+    on_site = {node: tree.get(node.key, _UNKNOWN) for node in page.nodes}
+    own = dict.fromkeys(page.nodes, 0.0)
+    for node in _without_furniture(page):
+        own[node] = max(on_site[node].content, LEAST_CONTENT) * max(node.n_chars - node.n_linked, 0)
+    article = _article(page, own, on_site)
+    own = {node: size * (1 if node in article else OUTSIDE_ARTICLE) for node, size in own.items()}
+
+    in_branch, n_chars = dict(own), {node: node.n_chars for node in page.nodes}
+    for node in reversed(page.nodes[1:]):
+        in_branch[node.parent] += in_branch[node]
         n_chars[node.parent] += n_chars[node]
 
-    def importance(node: Node, of_text: float, size: int) -> float:
-        presentation = tree.get(node.key, _UNLISTED)[0]
-        return of_text and of_text / size * (CONTENT_WEIGHT + (1 - CONTENT_WEIGHT) * presentation)
+    def importance(node: Node, informative_chars: float, all_chars: int) -> float:
+        layout = CONTENT_WEIGHT + (1 - CONTENT_WEIGHT) * on_site[node].presentation
+        return layout * informative_chars / max(all_chars, 1)
 
-    main = max(page.nodes, key=lambda node: (own[node] and priors[node], own[node]))
+    main = max((node for node in page.nodes if node in article), key=own.get)
     if not own[main]:
         return ""
-    least = MIN_IMPORTANCE * importance(main, own[main], main.n_chars)
-    kept = set(_ancestry(main))
+    least, branches = MIN_IMPORTANCE * importance(main, own[main], main.n_chars), {*main.ancestry()}
     for node in page.nodes:
-        if node.parent in kept and importance(node, worth[node], n_chars[node]) >= least:
-            kept.add(node)
-        elif node.has_title and importance(node, own[node], node.n_chars) >= least:
-            kept.add(node)
-    kept = {node for node in kept if importance(node, own[node], node.n_chars) >= least}
+        if node.parent in branches and importance(node, in_branch[node], n_chars[node]) >= least:
+            branches.add(node)
+    reached = (node for node in page.nodes if node in branches or node.has_title)
+    kept = {node for node in reached if importance(node, own[node], node.n_chars) >= least}
     return "\n".join(text for node, text in page.blocks if node in kept)
 
 
-def markup_priors(page: Page) -> dict[Node, float]:
-    """How far the markup alone takes each node for part of the article, from 0 to 1."""
-    wrappers = _wrappers(page)
-    shown, in_article = {page.nodes[0]}, set()
+def _without_furniture(page: Page) -> set[Node]:
+    """The nodes that the markup doesn't place in a menu, footer, advert or the like."""
+    wrappers, left, in_article = _wrappers(page), {page.nodes[0]}, set()
     for node in page.nodes[1:]:
         if node.parent in in_article or _marks_article(node):
             in_article.add(node)
-        is_header = node not in in_article and "header" in (node.tag, *node.names)
-        is_named = node.tag == "form" or not FURNITURE_NAMES.isdisjoint(node.names)
-        is_furniture = node.tag in FURNITURE_TAGS or (is_header or is_named) and node not in wrappers
-        if node.parent in shown and not is_furniture:
-            shown.add(node)
-
-    inside = {_article([node for node in page.nodes if node in shown])}
-    for node in page.nodes[1:]:
-        if node.parent in inside:
-            inside.add(node)
-    if not any(node.has_title for node in inside):
-        inside.update(node for node in shown if node.has_title)
-    return {
-        node: (node in shown) * (1.0 if node in inside else OUTSIDE_ARTICLE) for node in page.nodes
-    }
-
-
-def _marks_article(node: Node) -> bool:
-    return node.tag in ("article", "main")
+        words = {node.tag, *node.name_words}
+        is_header = "header" in words and node not in in_article and words.isdisjoint(ARTICLE_NAMES)
+        is_named = is_header or node.tag == "form" or not words.isdisjoint(FURNITURE_NAMES)
+        is_furniture = node.tag in FURNITURE_TAGS or (is_named and node not in wrappers)
+        if node.parent in left and not is_furniture:
+            left.add(node)
+    return left
 
 
 def _wrappers(page: Page) -> set[Node]:
@@ -101,23 +97,36 @@ def _wrappers(page: Page) -> set[Node]:
         n_paragraphs[node.parent] += n_paragraphs[node]
         if node.has_title or node in has_title:
             has_title.update((node, node.parent))
-        if node.tag == "main" or node in has_main or node.tag == "article" and node in has_title:
+        if node.tag == "main" or node in has_main or (node.tag == "article" and node in has_title):
             has_main.update((node, node.parent))
     return has_main | {node for node in has_title if n_paragraphs[node] > 1}
 
 
-def _article(shown: list[Node]) -> Node:
-    """The element that holds all of the article, or the root if the markup doesn't tell."""
-    longest = max(shown, key=lambda node: node.n_chars - node.n_linked)
-    titled = longest if longest.has_title else next((n for n in shown if n.has_title), longest)
-    for start in (titled, longest):
-        if marked := next(filter(_marks_article, _ancestry(start)), None):
-            return marked
-    is_whole = longest.has_title and longest.tag in ("div", "td") and "p" in longest.style
-    return longest if is_whole else shown[0]
+def _article(page: Page, own: dict[Node, float], on_site: dict[Node, Importance]) -> set[Node]:
+    """The nodes of the element that holds the article; all, if nothing shows which one does."""
+    body = max(page.nodes, key=own.get)
+    titles = [node for node in page.nodes if node.has_title and own[node]]
+    title = max(titles, key=own.get, default=None)
+    if title and on_site[title] is not _UNKNOWN and on_site[title].presentation > BODY_PRESENTATION:
+        body = title
+
+    around = [*(title.ancestry() if title else ()), *body.ancestry()]
+    element = next(filter(_marks_article, around), None)
+    if not element and title and (title is not body or "p" in body.style):
+        above_title = set(title.ancestry())
+        common = (node for node in body.ancestry() if node in above_title)
+        element = next(node for node in common if node.tag != "section")
+    element = element or page.nodes[0]
+
+    inside = {element}
+    if element.name:
+        # An article may come in several parts of the same name.
+        inside.update(node for node in element.parent.children if node.label == element.label)
+    for node in page.nodes[1:]:
+        if node.parent in inside:
+            inside.add(node)
+    return inside | {title or element}
 
 
-def _ancestry(node: Node | None):
-    while node:
-        yield node
-        node = node.parent
+def _marks_article(node: Node) -> bool:
+    return node.tag in ("article", "main")
