@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.arrays import as_structs, tallies
 from wardline.llm.ppm import MAX_ORDER, ContextTree, grams_of
-from wardline.llm.tasks import Batches, map_chunks, per_text, share
+from wardline.llm.tasks import Batches, heaviest, map_chunks, per_text, share
 from wardline.sources.tables import materialize
 
 UNDETERMINED = "und"
@@ -75,9 +75,8 @@ def fit_languages(docs: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAM
         .agg(total)
         .join(longest.groupBy("lang").agg(F.sum("n").alias("n_bytes")), "lang")
     )
-    # A gram is never more frequent than its shortened forms, so these come before it.
-    ranked = counts.orderBy((F.col("n") / F.col("n_bytes")).desc(), "order", "lang", "gram")
-    kept = ranked.limit(max_grams).toArrow()
+    # A gram is never more frequent than its shortened forms, so it is never kept without them.
+    kept = heaviest(counts, F.col("n") / F.col("n_bytes"), max_grams)
 
     def tree(lang: str) -> ContextTree:
         rows = kept.filter(pc.equal(kept["lang"], lang))

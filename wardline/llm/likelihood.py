@@ -20,19 +20,21 @@ from wardline.functions.numbers import fill_zero
 from wardline.llm.arrays import as_lists, as_structs, find, tallies
 from wardline.llm.bilinear import LogBilinear
 from wardline.llm.shuffles import staged
-from wardline.llm.tasks import Batches, map_chunks, or_empty, per_text, share
+from wardline.llm.tasks import Batches, heaviest, map_chunks, or_empty, per_text, share
 from wardline.llm.words import LOWER_CASE, split_words
 
 SMOOTHING = 0.1
 N_SYMBOLS = 128 * 128
-# Every task gets the counts of this many tokens. Those of rarer ones are joined in.
+# Every task gets the counts of up to this many tokens. Those of rarer ones are joined in.
 BROADCAST_TOKENS = 1 << 19
 # About this many tokens are first learned by one task. All tasks then start from vectors that
 # already mean something, without which their average would mean nothing.
 WARM_UP_TOKENS = 2_000_000
 
-END = 0
-RARE = 0
+# The token that ends every text, and the symbol of all tokens that have none of their own.
+END, RARE = 0, 0
+
+_SCORES = "n_tokens long, base double, lift double, unlisted array<long>"
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,7 +45,7 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Lexicon:
-    """The most frequent tokens with their counts and symbols; both arrays start with the most."""
+    """The counts and symbols of the most frequent tokens, which are given most frequent first."""
 
     def __init__(self, tokens: np.ndarray, counts: np.ndarray, n_symbols: int):
         ranks = np.argsort(tokens)
@@ -84,7 +86,8 @@ def fit_corpus_model(
     counts = staged(partial.groupBy("token").agg(F.sum("n").alias("n")))
     n_tokens, n_distinct = counts.agg(fill_zero(F.sum("n")), F.count("*")).first()
 
-    frequent = counts.orderBy(F.desc("n"), "token").limit(broadcast_tokens).toArrow()
+    frequent = heaviest(counts, F.col("n"), broadcast_tokens)
+    frequent = frequent.sort_by([("n", "descending"), ("token", "ascending")])
     lexicon = Lexicon(frequent["token"].to_numpy(), frequent["n"].to_numpy(), n_symbols)
     own = frequent["n"].to_numpy()[: n_symbols - 1]
     rare = n_tokens - own.sum() + SMOOTHING * (n_distinct - len(own) + 1)
@@ -92,8 +95,7 @@ def fit_corpus_model(
 
     if n_tokens:
         n_slices = math.ceil(n_tokens / WARM_UP_TOKENS)
-        first_slice = docs.where(F.pmod(F.xxhash64("text"), F.lit(n_slices)) == 0)
-        warm_up = first_slice.select(or_empty("text").alias("text")).distinct()
+        warm_up = texts.where(F.pmod(F.xxhash64("text"), F.lit(n_slices)) == 0).distinct()
         _train(warm_up.repartition(1).sortWithinPartitions(F.hash("text")), lexicon, network)
         _train(texts, lexicon, network)
     return CorpusModel(counts, n_tokens, n_distinct, lexicon, network)
@@ -123,9 +125,9 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
             unlisted=as_lists(tokens[unlisted], np.searchsorted(unlisted, bounds)),
         )
 
-    scores = per_text("text", score, "n_tokens long, base double, lift double, unlisted array<long>")
-    numbered = docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
-    rows = staged(numbered.withColumn("row_no", F.monotonically_increasing_id()))
+    scored = docs.select("doc_id", per_text("text", score, _SCORES).alias("scores"))
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    rows = staged(scored.select("doc_id", "scores.*", row_no))
 
     # Unlisted tokens were scored as unknown. Those that the corpus does have are corrected here.
     corrections = (
@@ -135,9 +137,8 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("more"))
     )
     base_score = F.col("base") + fill_zero("more")
-    return rows.withColumn("n_listed", F.col("n_tokens") - F.size("unlisted")).join(
-        corrections, "row_no", "left"
-    ).select(
+    rows = rows.withColumn("n_listed", F.col("n_tokens") - F.size("unlisted"))
+    return rows.join(corrections, "row_no", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_listed") + fill_zero("n_rare")).alias("n_known"),

@@ -1,5 +1,6 @@
 """Running numpy code over texts inside Spark's tasks, in bounded memory."""
 
+import math
 import pickle
 from collections.abc import Callable, Iterator
 
@@ -17,6 +18,7 @@ CHUNK_BYTES = 1 << 20
 # Every Python step holds several copies of a batch, and Spark's default for one is 64 MB.
 BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_GRADES_PER_DOUBLING = 16
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -62,6 +64,20 @@ def per_text(
     return F.arrow_udf(over_chunks, returns)(or_empty(text))
 
 
+def heaviest(rows: DataFrame, weight: Column, limit: int) -> pa.Table:
+    """Fetch at most `limit` rows, in no order: all from some positive weight up.
+
+    That weight is read off a histogram. Sorting with a limit would send one task `limit` rows
+    from every partition.
+    """
+    grade, n_taken, lowest = F.floor(_GRADES_PER_DOUBLING * F.log2(weight)), 0, math.inf
+    for each, n_rows in sorted(rows.groupBy(grade).count().collect(), reverse=True):
+        if (n_taken := n_taken + n_rows) > limit:
+            break
+        lowest = each
+    return rows.where(grade >= lowest).toArrow()
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast an object of bounded size with its class, which executors need not have."""
     return spark.sparkContext.broadcast(_WithCode(model))
