@@ -8,7 +8,7 @@ so a lost executor costs no more than part of one stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.bpe import default_tokenizer_path, encode_documents, load_tokenizer
+from wardline.llm.bpe import decoded, default_tokenizer_path, encode_documents, load_tokenizer
 from wardline.llm.credentials import redacted
 from wardline.llm.decontamination import drop_contaminated
 from wardline.llm.jaccard import drop_near_duplicates
@@ -50,9 +50,17 @@ def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, token `ids` and `n_tokens` for every row; a null or empty text has no tokens."""
-    encoded = encode_documents(docs, load_tokenizer(spark, default_tokenizer_path()))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """`doc_id`, token `ids` and `n_tokens` for every row; a null or empty text has no tokens.
+
+    By `decoded_sha256`, the digest of the decoded ids, a reader can tell that its tokenizer fits.
+    """
+    tokenizer = load_tokenizer(spark, default_tokenizer_path())
+    return encode_documents(docs, tokenizer).withColumns(
+        {
+            "n_tokens": F.size("ids").cast("long"),
+            "decoded_sha256": F.sha2(decoded(spark, "ids", tokenizer), 256),
+        }
+    )
 
 
 STAGES = [
