@@ -29,7 +29,7 @@ ODD_ROWS = [
     (9004, "the same row twice"),
     (9005, "one id"),
     (9005, "and two texts"),
-    (-7, "Ünïcödé no-break 😀 \x00 İ ſ K"),
+    (-7, "Ünïcödé\u00a0no-break 😀 \x00 İ ſ \u212a"),
 ]
 
 

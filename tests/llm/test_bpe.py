@@ -14,9 +14,9 @@ from wardline.llm.splicing import Piece, concatenate
 
 # Parts whose tokens depend on what stands around them.
 PARTS = [
-    *("a", "a" * 70, "ab" * 45, "the", "'", "'re", "'s", "!" * 50, "'" * 9, "1", " ", " " * 90, "\n"),
-    *("<|endoftext|>", "<|end", "é", "̖" * 80, "́", "Σ", "İ", "😀", "漢字", " "),
-    *("ᄀ", "ᅡ", "ᆨ", "\x1c", "\x85"),
+    *("a", "a" * 70, "ab" * 45, "the", "'", "'re", "'s", "!" * 50, "'" * 9, "1", " ", " " * 90),
+    *("<|endoftext|>", "<|end", "e\u0301", "\u0316" * 80, "\u0301", "Σ", "İ", "😀", "漢字", "\u00a0"),
+    *("\u1100", "\u1161", "\u11a8", "\n", "\x1c", "\x85"),
 ]
 
 

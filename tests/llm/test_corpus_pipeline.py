@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, sha256
 from tests.support import assert_same_rows, write_rows
 from wardline.llm.bpe import default_tokenizer_path, load_tokenizer
 from wardline.llm.tables import BENCHMARK, DOCUMENTS
@@ -50,7 +50,7 @@ def test_every_decision_reaches_the_tokens(spark, corpus_dir):
     tokenizer = load_tokenizer(spark, default_tokenizer_path())
     texts = {1: CLEAN, 4: "log in with [REDACTED] today", 5: LONG, None: "no id"}
     encoded = {doc_id: tokenizer.encode(text).ids for doc_id, text in texts.items()}
-    expected = [(doc_id, ids, len(ids)) for doc_id, ids in encoded.items()]
+    expected = [(key, ids, len(ids), sha256(tokenizer.decode(ids))) for key, ids in encoded.items()]
     assert_same_rows(corpus_pipeline.run(spark, corpus_dir), expected)
 
 

@@ -42,7 +42,8 @@ def test_scores_are_ranked_by_their_frequency(spark):
 def test_a_digest_depends_on_the_text_alone(spark, rarity):
     texts = [text for _, text in ODD_ROWS] + [prose(n, seed=n) for n in range(1, 60)]
     docs = documents(spark, enumerate(texts + texts[::-1] + texts[::3]))
-    pairs = {(text or "", digest) for text, digest in docs.select("text", fingerprint("text", rarity)).collect()}
+    rows = docs.select("text", fingerprint("text", rarity)).collect()
+    pairs = {(text or "", digest) for text, digest in rows}
     assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values()))
     assert ("", "") in pairs
 

@@ -66,5 +66,6 @@ def test_the_report(spark, larger_dir):
         expected.append((doc_id, len(bare_words(text)), len(found), starts[0], starts[-1], labels))
     rows = license_report(spark, larger_dir).collect()
     assert_same_rows([row[:6] for row in rows], expected)
-    assert {"apache-2.0", "mit", "gpl,gpl-3.0", "cc-by,cc-by-nc-4.0"} <= {row.labels for row in rows}
+    named = {row.labels for row in rows}
+    assert {"apache-2.0", "mit", "gpl,gpl-3.0", "cc-by,cc-by-nc-4.0"} <= named
     assert all((row.score > 0) == bool(row.labels) for row in rows)

@@ -51,7 +51,8 @@ def test_gradients_are_those_of_the_contrastive_loss():
         total = 0
         for group, token in np.argwhere(is_real):
             predicted = vectors[contexts[group, token]].ravel() @ vectors[network.first_matrix :]
-            odds = np.exp(vectors[[targets[group, token], *shared[group]]] @ predicted) / NOISE_SAMPLES
+            candidates = vectors[[targets[group, token], *shared[group]]]
+            odds = np.exp(candidates @ predicted) / NOISE_SAMPLES
             total += np.log1p(1 / odds[:2]).sum() + np.log1p(odds[2:]).sum()
         return total
 

@@ -53,7 +53,7 @@ def test_odd_rows(spark):
 
 def test_one_of_two_texts_under_one_id_keeps_the_passage(spark):
     rows = [(1, f"{word} {prose(20, seed=0)}") for word in ("one", "other")]
-    assert sorted(row.n_removed for row in remove_repeats(documents(spark, rows)).collect()) == [0, 20]
+    assert_same_rows(remove_repeats(documents(spark, rows)).select("n_removed"), [(0,), (20,)])
 
 
 def test_an_empty_table(spark):

@@ -7,7 +7,7 @@ from tests.llm.corpus import bare_words, lower_ascii, spaced_words
 from wardline.llm.hashing import hash_sequences, mix
 from wardline.llm.words import AS_WRITTEN, LOWER_ALPHANUMERIC, LOWER_CASE, split_words
 
-TEXTS = st.lists(st.text("aAZé_1 \t\n\x0b\x1c\x00 😀.", max_size=30), min_size=2, max_size=6)
+TEXTS = st.lists(st.text("aAZé_1 \t\n\x0b\x1c\x00\u00a0😀.", max_size=30), min_size=2, max_size=6)
 SPLITTERS = {
     AS_WRITTEN: spaced_words,
     LOWER_CASE: lambda text: spaced_words(lower_ascii(text)),

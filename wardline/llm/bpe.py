@@ -34,7 +34,8 @@ _IDS = pa.list_(pa.int32())
 def default_tokenizer_path() -> str:
     """The word-level BPE tokenizer in the folder that `TOKENIZER_DIR` names."""
     folder = os.environ["TOKENIZER_DIR"]
-    return subpath(folder if "://" in folder else f"file://{folder}", TOKENIZER_FILE)
+    uri = folder if "://" in folder else f"file://{os.path.abspath(folder)}"
+    return subpath(uri, TOKENIZER_FILE)
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,10 +112,12 @@ def _is_contaminated(min_hit_percent: int) -> Column:
 def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
     """Each row as the struct `doc`, beside its hits in the whole benchmark."""
     spark, digest = docs.sparkSession, F.sha2(or_empty("text"), 256).alias("digest")
-    indexes = (share(spark, _BenchmarkIndex(part, window)) for part in _parts(benchmark, part_bytes))
+    parts = _parts(benchmark, part_bytes)
+    indexes = (share(spark, _BenchmarkIndex(part, window)) for part in parts)
 
-    def scan(index) -> DataFrame:
+    def scan(index: Broadcast) -> DataFrame:
         found = per_text("text", lambda texts: index.value.hits(texts), _HITS)
+        # Unlike a projection, `inline` keeps a later filter from running the search a second time.
         rows = docs.select(F.struct("*").alias("doc"), digest, F.array(found).alias("found"))
         return rows.select("doc", "digest", F.inline("found"))
 
