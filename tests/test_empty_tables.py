@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import as_tuples
+from wardline.model.statistics import input_drift
 from wardline.plans import (
     audits,
     checks,
@@ -15,6 +16,8 @@ from wardline.plans import (
     scoring,
     training,
 )
+from wardline.sources.schemas import COHORT
+from wardline.sources.tables import read_table
 from wardline.streaming import ingest, models, watching
 
 
@@ -85,3 +88,9 @@ def test_the_lowest_cutoffs_win_by_default(spark, empty_dir):
 def test_training_says_what_is_wrong(spark, empty_dir):
     with pytest.raises(ValueError, match="no input column with a value"):
         training.train_loss_by_epoch(spark, empty_dir)
+
+
+def test_drift_is_undefined_against_an_empty_cohort(spark, sample_dir):
+    cohort = read_table(spark, sample_dir, COHORT)
+    (drift,) = input_drift(cohort.limit(0), cohort, ["gender"]).collect()
+    assert drift.n_cohort == 0 < drift.n_current and drift.psi is None

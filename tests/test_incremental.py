@@ -92,7 +92,8 @@ def test_merging_one_row_reads_under_a_tenth_of_the_stored_rows(spark, larger_di
 
     loads = {DIAGNOSES: (stay, 1, "!", SPRING), PATIENTS: (patient, "", "", "!", SPRING)}
     for load_no, (table, row) in enumerate(loads.items(), start=2):
-        load = {each.name: small_table(spark, [row] * (each is table), each.schema) for each in RAW_TABLES}
+        load = {each.name: small_table(spark, [], each.schema) for each in RAW_TABLES}
+        load[table.name] = small_table(spark, [row], table.schema)
         n_read = rows_read_by(spark, partial(store.merge, load, load_no))
         assert 0 < n_read < n_stored / 10
         changed = store.features.read().where(f"changed_in_load = {load_no}")

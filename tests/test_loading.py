@@ -47,12 +47,12 @@ def test_batch_runs_and_streams_can_take_turns(spark, odd_dir, data_dir, output_
     assert_same_rows(tallies, stated_rows(data_dir, "file_tallies"))
 
 
-def test_a_new_checkpoint_loses_and_doubles_nothing(spark, odd_dir, data_dir, output_dir, monkeypatch):
+def test_a_new_checkpoint_does_no_harm(spark, odd_dir, data_dir, output_dir, monkeypatch):
     lines, run = read_rows(odd_dir, LANDED_LINES), ingest.for_each_batch
     write_rows(data_dir, LANDED_LINES, lines[::2])
     ingest.stream_load_files(spark, data_dir, output_dir)
     write_rows(data_dir, LANDED_LINES, lines[1::2])
-    monkeypatch.setattr(ingest, "for_each_batch", lambda *given: run(*given[:-1], "other_checkpoint"))
+    monkeypatch.setattr(ingest, "for_each_batch", lambda *given: run(*given[:-1], "elsewhere"))
     ingest.stream_load_files(spark, data_dir, output_dir)
     assert_every_line_is_stored_once(spark, data_dir, output_dir)
 
@@ -68,7 +68,8 @@ def test_readers_never_see_a_stopped_load(spark, odd_dir, data_dir, output_dir):
             loading.load_raw_files(spark, data_dir, output_dir)
         assert sizes() == finished
         streamed = ingest.stream_pivot_diagnoses(spark, output_dir).count()
-        assert streamed == read_table(spark, output_dir, DIAGNOSES).select("encounter_id").distinct().count()
+        stored = read_table(spark, output_dir, DIAGNOSES)
+        assert streamed == stored.select("encounter_id").distinct().count()
         loading.load_raw_files(spark, data_dir, output_dir)
         finished = sizes()
 

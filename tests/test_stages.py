@@ -83,7 +83,8 @@ def test_a_database_is_refreshed_by_name(spark, odd_dir):
         spark.range(1).toDF("target").write.saveAsTable(f"ward.{outdated}")
 
     report = stages.refresh_database(spark, "ward").collect()
-    totals = {row["table_name"]: row for row in stated_rows(odd_dir, "stage_table_totals").to_pylist()}
+    all_totals = stated_rows(odd_dir, "stage_table_totals").to_pylist()
+    totals = {row["table_name"]: row for row in all_totals}
     assert [row.table_name for row in report] == [stage.name for stage in stages.STAGES]
     for name, column_names, *counts in report:
         stated = stated_rows(odd_dir, name)

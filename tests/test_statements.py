@@ -92,5 +92,6 @@ def test_job_returns_the_stated_rows(spark, odd_dir, job):
 
 def test_another_threshold_moves_the_decisions(spark, odd_dir):
     stated = run_sql(odd_dir, statement("threshold_metrics").replace("0.5", "0.3"))
-    assert sum(stated["tp"].to_pylist()) > sum(stated_rows(odd_dir, "threshold_metrics")["tp"].to_pylist())
+    usual = stated_rows(odd_dir, "threshold_metrics")
+    assert sum(stated["tp"].to_pylist()) > sum(usual["tp"].to_pylist())
     assert_same_rows(monitoring.threshold_metrics(spark, odd_dir, threshold=0.3), stated)

@@ -167,9 +167,9 @@ def test_refining_equals_textbook_adam_on_one_machine(spark, odd_dir, output_dir
 
 
 def test_every_one_of_110_000_categories_gets_its_weights(spark, data_dir, output_dir):
-    stays = spark.range(110_000).selectExpr("id AS encounter_id", "id % 2 AS target", "string(id) AS race")
-    others = {name: F.lit(1).cast(kind) for name, kind in COHORT.types.items()}
-    write_table(stays.withColumns(others | dict(zip(stays.columns, stays))), data_dir, COHORT.name)
+    given = {"encounter_id": "id", "target": "id % 2", "race": "id"}
+    columns = {name: F.expr(given.get(name, "1")).cast(kind) for name, kind in COHORT.types.items()}
+    write_table(spark.range(110_000).withColumns(columns), data_dir, COHORT.name)
     settings = Settings(epochs=1, batch_size=512, hidden_units=(2,), dropout=(0,))
 
     units = training.fit_network_weights(spark, data_dir, output_dir, settings)
@@ -206,13 +206,15 @@ def test_a_backtest_learns_only_from_what_was_loaded_in_time(spark, odd_dir, mon
     too_early, autumn = training.backtest_by_quarter(spark, odd_dir, cutoffs, settings).collect()
 
     features, cutoff = statement("features_by_encounter"), "'2024-10-01 00:00:00+00'"
-    loaded = (f"{each.name} AS (FROM main.{each.name} WHERE loaded_at < {cutoff})" for each in RAW_TABLES)
+    names = (table.name for table in RAW_TABLES)
+    loaded = (f"{name} AS (FROM main.{name} WHERE loaded_at < {cutoff})" for name in names)
     known = f"(WITH {', '.join(loaded)} FROM ({features}))"
     tested = f"""
         SELECT count(*), sum(target), 2 * sum(target * flagged) / sum(target + flagged)
         FROM (
-            SELECT *, (utilization_total >= 6 OR number_inpatient >= 2 OR time_in_hospital >= 8)::INT
-                AS flagged
+            SELECT *, (
+                utilization_total >= 6 OR number_inpatient >= 2 OR time_in_hospital >= 8
+            )::INT AS flagged
             FROM ({features}) ANTI JOIN {known} USING (encounter_id)
         )
         WHERE target IN (0, 1) AND encounter_id IN (

@@ -41,7 +41,8 @@ def test_kinds_gaps_and_values_of_a_quoted_file(spark, tmp_path):
     ]
     assert_same_rows(training.profile_training_csv(spark, path), expected)
     other_words = training.profile_training_csv(spark, path, missing_values=("１",))
-    assert {row.column_name for row in other_words.where("kind = 'numeric'").collect()} == {"serial", "wide"}
+    numeric = other_words.where("kind = 'numeric'").collect()
+    assert {row.column_name for row in numeric} == {"serial", "wide"}
     with pytest.raises(ValueError, match="lacks the column.* label"):
         training.profile_training_csv(spark, path, target="label")
 
@@ -50,12 +51,13 @@ def test_a_quoted_file_with_gaps_trains_and_its_numbers_stay_numbers(spark, tmp_
     doses = ["NA", "", *range(198)]
     rows = [(dose, "north" if n % 3 else "", int(n > 100)) for n, dose in enumerate(doses)]
     path = write_quoted(tmp_path / "set.csv", [("dose", "ward", "target"), *rows])
-    (report,) = training.train_from_csv(spark, path, output_dir, settings=Settings(epochs=2)).collect()
+    report = training.train_from_csv(spark, path, output_dir, settings=Settings(epochs=2)).first()
     assert report.n_train + report.n_test == 200
-    assert as_tuples(run_sql(output_dir, "SELECT column_name, fill FROM saved_scaling")) == [("dose", 98.5)]
+    fills = run_sql(output_dir, "SELECT column_name, fill FROM saved_scaling")
+    assert as_tuples(fills) == [("dose", 98.5)]
 
 
-def test_a_model_is_published_as_plain_files_even_over_itself(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_model_can_be_published_over_itself(spark, odd_dir, tmp_path, monkeypatch):
     folder = shutil.copytree(odd_dir, tmp_path / "model")
     (folder / "notes.txt").write_text("stays")
     monkeypatch.setenv(MODEL_DIR_VARIABLE, folder.as_uri())
@@ -63,7 +65,8 @@ def test_a_model_is_published_as_plain_files_even_over_itself(spark, odd_dir, tm
 
     (stated,) = stated_rows(odd_dir, "evaluate_saved_model").to_pylist()
     metrics = json.loads((folder / "metrics.json").read_text())
-    assert list(metrics.items()) == [(name, pytest.approx(stated[name])) for name in REPORTED_METRICS]
+    assert tuple(metrics) == REPORTED_METRICS
+    assert metrics == pytest.approx({name: stated[name] for name in metrics})
     lines = [",pred_0,pred_1", "actual_0,{tn},{fp}", "actual_1,{fn},{tp}"]
     matrix = (folder / "confusion_matrix.csv").read_text()
     assert matrix.splitlines() == [line.format(**stated) for line in lines]

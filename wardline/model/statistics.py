@@ -110,7 +110,8 @@ def input_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     cells = rows.select(*map(spelled, columns)).unpivot([], None, "column_name", "value")
     value, n = F.col("value"), F.col("count")
-    totals = cells.groupBy("column_name", "value").count().groupBy("column_name").agg(
+    counts = cells.groupBy("column_name", "value").count()
+    totals = counts.groupBy("column_name").agg(
         F.sum(n).alias("n_rows"),
         sum_where(value.isNull(), n).alias("n_missing"),
         F.count(value).alias("n_distinct"),
@@ -126,9 +127,10 @@ def input_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def input_drift(cohort: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's population stability index `psi` between two data sets, null if one has no value.
+    """Each column's population stability index `psi` between two data sets.
 
-    Every different value is a bin of its own, and gets half a row more on both sides.
+    Every different value is a bin of its own, and gets half a row more on both sides. The index
+    is null if a side has no value.
     """
     sides = {"n_cohort": cohort, "n_current": current}
     counts = union_all(
@@ -139,11 +141,13 @@ def input_drift(cohort: DataFrame, current: DataFrame, columns: Sequence[str]) -
     sizes = bins.groupBy("column_name").agg(*sums, F.count("*").alias("n_bins"))
 
     one_per_column = F.broadcast(sizes.select("column_name", F.struct("*").alias("all")))
-    p, q = ((F.col(side) + 0.5) / (F.col("all")[side] + 0.5 * F.col("all.n_bins")) for side in sides)
+    whole = F.col("all")
+    p, q = ((F.col(side) + 0.5) / (whole[side] + 0.5 * whole.n_bins) for side in sides)
+    term = F.when(F.least(whole.n_cohort, whole.n_current) > 0, (p - q) * F.log(p / q))
     indexes = (
         bins.join(one_per_column, "column_name")
         .groupBy("column_name", "all")
-        .agg(F.sum((p - q) * F.log(p / q)).alias("psi"))
+        .agg(F.sum(term).alias("psi"))
     )
     every_column = small_table(cohort.sparkSession, zip(columns), "column_name string")
     return every_column.join(indexes, "column_name", "left").select(

@@ -119,8 +119,8 @@ class FeatureStore:
         tables = (self.features, self._stays, *self._survivors.values())
         version = 1 + max(map(_last_version, tables))
         arrived = {**load, "diagnoses": leading_diagnoses(load["diagnoses"])}
-        additions = (partial(self._add, table, arrived[table.name], version) for table in RAW_TABLES)
-        run_together(self._spark, additions)
+        feeds = (partial(self._add, table, arrived[table.name], version) for table in RAW_TABLES)
+        run_together(self._spark, feeds)
 
         def commit(changes: DataFrame) -> None:
             self.features.commit(version, changes.withColumn("changed_in_load", F.lit(load_no)))

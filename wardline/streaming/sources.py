@@ -31,7 +31,7 @@ def stream_table(
 
 
 def rows_so_far(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The rows of a streamed table that have arrived; unlike in a batch job, there may be no file."""
+    """The rows of a streamed table that have arrived, which may be none at all."""
     return as_declared(_stored_rows(spark, folder, table), table, folder)
 
 
