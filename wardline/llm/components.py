@@ -15,16 +15,14 @@ def connected_components(links: DataFrame, known: DataFrame | None = None) -> Da
 
     Roots themselves have no row. `known` is an earlier result that the links add to.
     """
-    roots = known
-    if roots is None:
-        roots = links.select(F.col("left").alias("node"), F.col("right").alias("root")).limit(0)
-    edges = _between_roots(links, roots)
-    while not edges.isEmpty():
+    roots = links.select("left", "right").toDF("node", "root").limit(0) if known is None else known
+    edges, n_nodes = staged(_between_roots(links, roots)), roots.count()
+    while n_edges := edges.count():
         hooks = edges.groupBy(F.col("right").alias("node")).agg(F.min("left").alias("root"))
-        merged = _flattened(staged(hooks))
-        roots = with_root(roots, merged, "root").unionByName(merged)
-        edges = _between_roots(edges, merged)
-    return staged(roots)
+        merged = _flattened(staged(hooks, n_edges), n_edges)
+        roots, n_nodes = with_root(roots, merged, "root").unionByName(merged), n_nodes + n_edges
+        edges = staged(_between_roots(edges, merged), n_edges)
+    return staged(roots, n_nodes)
 
 
 def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str | None = None) -> DataFrame:
@@ -36,13 +34,13 @@ def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str | None = N
 def _between_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
     ends = with_root(with_root(links, roots, "left"), roots, "right").where("left <> right")
     ordered = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    return staged(ends.select(*ordered).distinct())
+    return ends.select(*ordered).distinct()
 
 
-def _flattened(parents: DataFrame) -> DataFrame:
+def _flattened(parents: DataFrame, n_nodes: int) -> DataFrame:
     """Point every node of a forest at its root. Each pass halves the depth."""
     while True:
-        jumped = staged(with_root(parents, parents, "root", "above"))
+        jumped = staged(with_root(parents, parents, "root", "above"), n_nodes)
         if jumped.where("above <> root").isEmpty():
             return parents
         parents = jumped.select("node", F.col("above").alias("root"))

@@ -21,7 +21,8 @@ from wardline.llm.candidates import (
 )
 from wardline.llm.components import connected_components, with_root
 from wardline.llm.ngram_order import NgramSets
-from wardline.llm.shuffles import DOC_KEY, gathered, keyed_texts, staged
+from wardline.llm.shuffles import DOC_KEY, KeyedTexts, keyed_texts, staged
+from wardline.operators.merging import with_ids_of
 
 NGRAM_WORDS = 5
 MIN_PERCENT = 80
@@ -44,7 +45,7 @@ def jaccard_components(
     A row without an id links with nothing either, and its component is null. Rows that share an
     id are separate documents. An empty table gives no rows.
     """
-    components = _components(docs, n, min_percent)
+    components = _components(keyed_texts(docs), n, min_percent)
     return components.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
@@ -55,19 +56,20 @@ def drop_near_duplicates(
 
     Of rows with the same id and text one stays. Rows without an id all stay.
     """
-    firsts = _components(docs, n, min_percent).where(F.struct(*DOC_KEY) == F.col("first"))
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.hash("text").alias("variant"))
+    texts = keyed_texts(docs)
+    firsts = _components(texts, n, min_percent).where(F.struct(*DOC_KEY) == F.col("first"))
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", texts.variant)
     kept = rows.join(staged(firsts.select(*DOC_KEY)), DOC_KEY, "left_semi")
     turn = F.row_number().over(Window.partitionBy(*DOC_KEY).orderBy(*DOC_KEY))
     once = kept.withColumn("turn", turn).where("turn = 1").select("doc.*")
     return once.union(docs.where("doc_id IS NULL"))
 
 
-def _components(docs: DataFrame, n: int, percent: int) -> DataFrame:
+def _components(texts: KeyedTexts, n: int, percent: int) -> DataFrame:
     """Each row's key and `n_shingles`, and the key `first` that is smallest in its component."""
     if n < 1 or not 0 < percent <= 100:
         raise ValueError("N-grams need a word, and the similarity must be from 1 to 100 percent")
-    ngrams = NgramSets(keyed_texts(docs), n)
+    ngrams = NgramSets(texts, n)
     members = ngrams.describe()
     distinct = staged(
         members.where("size > 0 AND doc_id IS NOT NULL")
@@ -90,10 +92,9 @@ def _linkable_sets(distinct: DataFrame, shared: DataFrame, percent: int) -> Data
     """The sets that share enough n-grams to have a link; `n_own` counts their other n-grams."""
     has_prefix = prefix_length(percent) > 0
     sets = (
-        gathered(shared, "ranks")
-        .join(distinct.select("first.*", "set_id", "size"), DOC_KEY)
+        shared.join(distinct.select("first.*", "set_id", "size"), DOC_KEY)
         .where(has_prefix)
-        .select("set_id", "size", F.sort_array(F.array_distinct("ranks")).alias("ranks"))
+        .select("set_id", "size", F.sort_array("ranks").alias("ranks"))
     )
     return staged(
         sets.withColumns(
@@ -144,7 +145,7 @@ def _similar(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     partial = F.size(F.array_intersect("left_ranks", "right_ranks"))
     return (
         pairs.join(left, "left")
-        .join(right, ["right", "fragment"])
+        .join(with_ids_of(right, pairs, "right"), ["right", "fragment"])
         .groupBy("left", "right", "left_size", "right_size")
         .agg(F.sum(partial).alias("overlap"))
         .where(is_enough(F.col("overlap"), F.col("left_size"), F.col("right_size"), percent))

@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 
 from wardline.llm.arrays import as_lists, bounds_of, find, owners, ranges, runs
 from wardline.llm.hashing import hash_sequences, mix
-from wardline.llm.shuffles import bucket_count, by_document, deal, per_bucket, staged
-from wardline.llm.tasks import Batches, map_chunks, share
+from wardline.llm.shuffles import (
+    DEALT,
+    DOC_KEY,
+    KeyedTexts,
+    bucket_count,
+    deal,
+    look_across,
+    staged,
+)
+from wardline.llm.tasks import Batches, heaviest, map_chunks, share
 from wardline.llm.words import LOWER_CASE, split_words
 
 # A probe spots the n-grams that would swell their bucket. These end the order without being
@@ -31,9 +39,9 @@ _HIGHEST_COUNT = (1 << 63 - _SERIAL_BITS) - 1
 
 @dataclass(frozen=True)
 class NgramSets:
-    """The sets of `n`-word sequences of `texts`, which has a `DOC_KEY` and a `text`."""
+    """The sets of `n`-word sequences of some texts."""
 
-    texts: DataFrame
+    texts: KeyedTexts
     n: int
 
     def describe(self) -> DataFrame:
@@ -51,37 +59,31 @@ class NgramSets:
                 yield pa.record_batch(columns, ["doc_id", "variant", "size", "digest", "probe"])
 
         schema = "doc_id long, variant int, size long, digest binary, probe array<long>"
-        return staged(map_chunks(self.texts, run, schema))
+        return staged(map_chunks(self.texts.rows, run, schema))
 
     def shared_ranks(self, described: DataFrame) -> DataFrame:
-        """The `ranks` of the n-grams that a document with an id shares, over several rows."""
-        spark, n = self.texts.sparkSession, self.n
+        """The key of each document that shares n-grams with another, and their `ranks`."""
+        spark, n = described.sparkSession, self.n
         n_buckets = bucket_count(spark, described.agg(F.sum("size")).first()[0] or 0)
         hot = share(spark, _HotNgrams(described))
 
         def send(batches: Batches) -> Batches:
             for batch in batches:
                 ngrams, sizes = ngram_sets(batch["text"], n)
-                doc_id, variant = (np.repeat(batch[at].to_numpy(), sizes) for at in (0, 1))
-                dealt_by = np.where(find(hot.value.ngrams, ngrams)[0], mix(doc_id), ngrams)
-                yield deal(dealt_by, n_buckets, ngram=ngrams.view(np.int64), doc_id=doc_id, variant=variant)
+                keys = {name: np.repeat(batch[name].to_numpy(), sizes) for name in DOC_KEY}
+                dealt_by = np.where(find(hot.value.ngrams, ngrams)[0], mix(keys["doc_id"]), ngrams)
+                yield deal(dealt_by, n_buckets, **keys, ngram=ngrams.view(np.int64))
 
-        def rank(bucket: int, ngram, doc_id, variant) -> pa.RecordBatch:
+        def rank(bucket: int, doc_id, variant, ngram) -> tuple[np.ndarray, np.ndarray]:
             which = pa.array(ngram).dictionary_encode().indices.to_numpy()
             counts = np.minimum(np.bincount(which), _HIGHEST_COUNT - 1)
             ranks = (counts << _SERIAL_BITS | np.cumsum(counts > 1) * n_buckets + bucket)[which]
             is_hot, places = find(hot.value.ngrams, ngram.view(np.uint64))
             ranks[is_hot] = hot.value.ranks[places]
-            shared = ranks >> _SERIAL_BITS > 1
-            return by_document(doc_id[shared], variant[shared], ranks=ranks[shared])
+            return ranks >> _SERIAL_BITS > 1, ranks
 
-        dealt = map_chunks(
-            self.texts.where("doc_id IS NOT NULL"),
-            send,
-            "bucket int, ngram array<long>, doc_id array<long>, variant array<int>",
-        )
-        schema = "doc_id long, variant int, ranks array<long>"
-        return staged(per_bucket(dealt, n_buckets, rank, schema))
+        dealt = map_chunks(self.texts.distinct, send, f"{DEALT}, ngram array<long>")
+        return look_across(dealt, n_buckets, rank).withColumnRenamed("answers", "ranks")
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +104,7 @@ class _HotNgrams:
     def __init__(self, described: DataFrame):
         counts = described.select(F.explode("probe").alias("ngram")).groupBy("ngram").count()
         hot = counts.where(F.col("count") * PROBE_EVERY >= HOT_DOCUMENTS)
-        hottest = hot.orderBy(F.desc("count"), "ngram").limit(MAX_HOT_NGRAMS).toArrow()
-        rarest_first = hottest["ngram"].to_numpy().view(np.uint64)[::-1]
+        hottest = heaviest(hot, F.col("count"), MAX_HOT_NGRAMS).sort_by("count")
+        rarest_first = hottest["ngram"].to_numpy().view(np.uint64)
         order = np.argsort(rarest_first)
         self.ngrams, self.ranks = rarest_first[order], _HIGHEST_COUNT << _SERIAL_BITS | order

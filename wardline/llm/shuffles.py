@@ -1,14 +1,16 @@
 """Shuffles with an entry for every word of a corpus, and keeping their files from piling up."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.arrays import as_lists, runs
-from wardline.llm.tasks import or_empty
+from wardline.llm.hashing import mix
+from wardline.llm.tasks import Batches, or_empty
 from wardline.session import shuffle_partitions
 from wardline.sources.tables import materialize
 
@@ -17,6 +19,8 @@ BUCKET_ENTRIES = 2_000_000
 
 # Names a document. `variant` tells apart the texts that a faulty table holds under one id.
 DOC_KEY = ["doc_id", "variant"]
+# The first columns of dealt entries.
+DEALT = "bucket int, doc_id array<long>, variant array<int>"
 
 _STAGE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -24,8 +28,14 @@ _STAGE_SETTINGS = {
 }
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute rows into the shared folder, and let Spark free the shuffle files behind them."""
+def staged(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Compute rows into the shared folder, and let Spark free the shuffle files behind them.
+
+    If the last step is known to handle about `n_rows` narrow rows, it takes no more tasks and
+    files than those need.
+    """
+    if n_rows is not None:
+        rows = rows.coalesce(1 + n_rows // BUCKET_ENTRIES)
     conf = rows.sparkSession.conf
     before = {name: conf.get(name) for name in _STAGE_SETTINGS}
     try:
@@ -37,10 +47,22 @@ def staged(rows: DataFrame) -> DataFrame:
             conf.set(name, value)
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """The `DOC_KEY` and `text` of each row, with null as the empty text."""
-    variant = F.hash("text").alias("variant")
-    return docs.select(F.col("doc_id").cast("long"), variant, or_empty("text").alias("text"))
+class KeyedTexts(NamedTuple):
+    """A `DOC_KEY` and a `text` that isn't null, of all `rows` and the `distinct` ones with ids."""
+
+    rows: DataFrame
+    distinct: DataFrame
+    variant: Column
+
+
+def keyed_texts(docs: DataFrame) -> KeyedTexts:
+    """Give every row its key. If no id is repeated, all variants are 0, which compresses away."""
+    has_id = F.col("doc_id").isNotNull()
+    is_sound = docs.where(has_id).groupBy("doc_id").count().where("count > 1").isEmpty()
+    variant = (F.lit(0) if is_sound else F.hash("text")).alias("variant")
+    rows = docs.select(F.col("doc_id").cast("long"), variant, or_empty("text").alias("text"))
+    with_id = rows.where(has_id)
+    return KeyedTexts(rows, with_id if is_sound else with_id.distinct(), variant)
 
 
 def bucket_count(spark: SparkSession, n_entries: int) -> int:
@@ -56,12 +78,35 @@ def deal(hashes: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pa.Record
     return pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int32), **lists})
 
 
-def per_bucket(
-    dealt: DataFrame, n_buckets: int, compute: Callable[..., pa.RecordBatch], schema: str
+def look_across(
+    dealt: DataFrame, n_buckets: int, answer: Callable[..., tuple[np.ndarray, np.ndarray]]
 ) -> DataFrame:
-    """Bring dealt entries together, and call `compute(bucket, **columns)` for each bucket."""
+    """Judge dealt entries bucket by bucket, and bring the `answers` back to their documents.
+
+    `answer(bucket, **columns)` says which entries get an answer, and gives a number for each
+    entry. The result has one row for each document with answers, which are in no fixed order.
+    """
+
+    def reply(bucket: int, **columns: np.ndarray) -> pa.RecordBatch:
+        chosen, answers = answer(bucket, **columns)
+        keys = {name: columns[name][chosen] for name in DOC_KEY}
+        answers = answers[chosen].astype(np.int64)
+        return deal(mix(keys["doc_id"]), n_buckets, **keys, answers=answers)
+
+    def gather(bucket: int, doc_id, variant, answers) -> pa.RecordBatch:
+        order = np.lexsort((variant, doc_id))
+        bounds = runs(doc_id[order], variant[order])
+        firsts, lists = order[bounds[:-1]], as_lists(answers[order], bounds)
+        return pa.record_batch([doc_id[firsts], variant[firsts], lists], [*DOC_KEY, "answers"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    replies = _per_bucket(dealt, n_buckets, reply, f"{DEALT}, answers array<long>")
+    return _per_bucket(replies, n_buckets, gather, "doc_id long, variant int, answers array<long>")
+
+
+def _per_bucket(
+    dealt: DataFrame, n_buckets: int, compute: Callable[..., pa.RecordBatch], schema: str
+) -> DataFrame:
+    def run(batches: Batches) -> Batches:
         bucket, parts = None, {}
         for batch in batches:
             bucket = batch["bucket"][0].as_py()
@@ -71,20 +116,3 @@ def per_bucket(
             yield compute(bucket, **{name: np.concatenate(parts.pop(name)) for name in list(parts)})
 
     return dealt.repartitionById(n_buckets, "bucket").mapInArrow(run, schema)
-
-
-def by_document(doc_id: np.ndarray, variant: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """Entries as rows of a `DOC_KEY` and arrays: one row for each run from the same document."""
-    bounds = runs(doc_id, variant)
-    lists = {name: as_lists(column, bounds) for name, column in columns.items()}
-    firsts = bounds[:-1]
-    return pa.record_batch({"doc_id": doc_id[firsts], "variant": variant[firsts], **lists})
-
-
-def gathered(rows: DataFrame, column: str) -> DataFrame:
-    """One row per document, with all its arrays joined into one.
-
-    A bucket has one row for a document, so adding up before the shuffle would save nothing.
-    """
-    documents = rows.repartition(*DOC_KEY).groupBy(*DOC_KEY)
-    return documents.agg(F.flatten(F.collect_set(column)).alias(column))

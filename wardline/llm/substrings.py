@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 from wardline.llm.arrays import as_lists, covered, from_lists, owners, ranges, runs
 from wardline.llm.hashing import hash_sequences, mix
 from wardline.llm.shuffles import (
+    DEALT,
     DOC_KEY,
     bucket_count,
-    by_document,
     deal,
-    gathered,
     keyed_texts,
-    per_bucket,
+    look_across,
     staged,
 )
 from wardline.llm.tasks import Batches, map_chunks
@@ -63,8 +62,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     and takes nothing from others. Rows with the same id and text are one document, and other
     rows that share an id are ordered by a hash of their texts. An empty table gives no rows.
     """
-    cover, texts = _Cover.for_window(window), keyed_texts(docs)
-    placed = texts.where("doc_id IS NOT NULL")
+    cover, (texts, placed, _) = _Cover.for_window(window), keyed_texts(docs)
     n_words = (placed.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
 
     n_anchors = n_words * len(COVERS[cover.period]) // cover.period
@@ -132,24 +130,18 @@ def _repeated(
 
             sent = {name: column[~is_later] for name, column in entries.items()}
             dealt_by = hash_sequences(hashes, starts[~is_later], length, seed=1)
-            yield deal(dealt_by, n_buckets, key=key[~is_later], **sent)
+            yield deal(dealt_by, n_buckets, **sent, key=key[~is_later])
             is_settled = is_shared if with_first else is_later
             settled = {name: column[is_settled] for name, column in entries.items()}
             no_key = np.full(is_settled.sum(), _SETTLED)
-            yield deal(mix(settled["doc_id"]), n_buckets, key=no_key, **settled)
+            yield deal(mix(settled["doc_id"]), n_buckets, **settled, key=no_key)
 
-    def judge(bucket: int, key, doc_id, variant, place) -> pa.RecordBatch:
+    def judge(bucket: int, doc_id, variant, place, key) -> tuple[np.ndarray, np.ndarray]:
         is_shared, is_later = _compare(key, doc_id, variant, place)
-        chosen = (key == _SETTLED) | (is_shared if with_first else is_later)
-        return by_document(doc_id[chosen], variant[chosen], places=place[chosen])
+        return (key == _SETTLED) | (is_shared if with_first else is_later), place
 
-    dealt = map_chunks(
-        texts,
-        send,
-        "bucket int, key array<long>, doc_id array<long>, variant array<int>, place array<int>",
-    )
-    found = per_bucket(dealt, n_buckets, judge, "doc_id long, variant int, places array<int>")
-    return gathered(staged(found), "places")
+    dealt = map_chunks(texts, send, f"{DEALT}, place array<int>, key array<long>")
+    return staged(look_across(dealt, n_buckets, judge).withColumnRenamed("answers", "places"))
 
 
 def _compare(key, doc_id, variant, place) -> tuple[np.ndarray, np.ndarray]:
@@ -158,11 +150,8 @@ def _compare(key, doc_id, variant, place) -> tuple[np.ndarray, np.ndarray]:
     is_shared = (np.bincount(which)[which] > 1) & (key != _SETTLED)
     shared = np.flatnonzero(is_shared)
     shared = shared[np.lexsort([column[shared] for column in (place, variant, doc_id, which)])]
-    bounds = runs(which[shared])
-    earliest = np.repeat(shared[bounds[:-1]], np.diff(bounds))
-    is_later = np.zeros(len(key), bool)
-    for column in (doc_id, variant, place):
-        is_later[shared] |= column[shared] != column[earliest]
+    is_later = is_shared.copy()
+    is_later[shared[runs(which[shared])[:-1]]] = False
     return is_shared, is_later
 
 
