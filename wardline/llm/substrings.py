@@ -7,6 +7,7 @@ windows are sure to share one at the same offset. Shared anchors are then extend
 directions to the whole windows around them, and only those are compared across the corpus.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -62,14 +63,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     and takes nothing from others. Rows with the same id and text are one document, and other
     rows that share an id are ordered by a hash of their texts. An empty table gives no rows.
     """
-    cover, (texts, placed, _) = _Cover.for_window(window), keyed_texts(docs)
+    cover, texts = _Cover.for_window(window), keyed_texts(docs)
+    placed = texts.distinct
     n_words = (placed.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
 
     n_anchors = n_words * len(COVERS[cover.period]) // cover.period
     anchors = _repeated(placed, cover.anchors, cover.anchor_words, n_anchors, with_first=True)
     windows = _repeated(placed.join(anchors, DOC_KEY), cover.extend, window, n_words)
     return map_chunks(
-        texts.join(windows, DOC_KEY, "left"),
+        texts.rows.join(windows, DOC_KEY, "left"),
         partial(_cut_out, window),
         "doc_id long, n_words long, n_removed long, kept string",
     )
@@ -108,7 +110,11 @@ class _Cover:
 
 
 def _repeated(
-    texts: DataFrame, starts_of, length: int, n_entries: int, with_first: bool = False
+    texts: DataFrame,
+    starts_of: Callable[[Words, pa.RecordBatch], np.ndarray],
+    length: int,
+    n_entries: int,
+    with_first: bool = False,
 ) -> DataFrame:
     """Per document, the `places` among `starts_of` whose next `length` words stand at another.
 
@@ -146,8 +152,8 @@ def _repeated(
 
 def _compare(key, doc_id, variant, place) -> tuple[np.ndarray, np.ndarray]:
     """Which entries have the key of another, and which that of an earlier one."""
-    which = pa.array(key).dictionary_encode().indices.to_numpy()
-    is_shared = (np.bincount(which)[which] > 1) & (key != _SETTLED)
+    _, which, counts = np.unique(key, return_inverse=True, return_counts=True)
+    is_shared = (counts[which] > 1) & (key != _SETTLED)
     shared = np.flatnonzero(is_shared)
     shared = shared[np.lexsort([column[shared] for column in (place, variant, doc_id, which)])]
     is_later = is_shared.copy()
