@@ -65,9 +65,11 @@ def test_odd_rows_in_one_part_or_several(spark, part_bytes):
     assert_same_rows(found, brute_force(DOCS, ITEMS))
 
 
-def test_only_contaminated_rows_are_dropped(spark):
+def test_only_contaminated_rows_are_dropped_after_a_single_search(spark, capsys):
     docs = documents(spark, DOCS)
     kept = drop_contaminated(docs, documents(spark, ITEMS, ITEM_SCHEMA))
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
     assert kept.columns == docs.columns
     clean = [row for row, verdict in zip(DOCS, brute_force(DOCS, ITEMS)) if not verdict[-1]]
     assert_same_rows(kept.select("doc_id", "text"), clean)

@@ -117,9 +117,9 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: i
 
     def scan(index: Broadcast) -> DataFrame:
         found = per_text("text", lambda texts: index.value.hits(texts), _HITS)
-        # Unlike a projection, `inline` keeps a later filter from running the search a second time.
+        # Unlike a projection, a generator keeps later filters from running the search again.
         rows = docs.select(F.struct("*").alias("doc"), digest, F.array(found).alias("found"))
-        return rows.select("doc", "digest", F.inline("found"))
+        return rows.select("doc", "digest", F.inline_outer("found"))
 
     hits, further = scan(next(indexes)), []
     for index in indexes:
