@@ -75,8 +75,8 @@ class NgramSets:
                 yield deal(dealt_by, n_buckets, **keys, ngram=ngrams.view(np.int64))
 
         def rank(bucket: int, doc_id, variant, ngram) -> tuple[np.ndarray, np.ndarray]:
-            which = pa.array(ngram).dictionary_encode().indices.to_numpy()
-            counts = np.minimum(np.bincount(which), _HIGHEST_COUNT - 1)
+            _, which, counts = np.unique(ngram, return_inverse=True, return_counts=True)
+            counts = np.minimum(counts, _HIGHEST_COUNT - 1)
             ranks = (counts << _SERIAL_BITS | np.cumsum(counts > 1) * n_buckets + bucket)[which]
             is_hot, places = find(hot.value.ngrams, ngram.view(np.uint64))
             ranks[is_hot] = hot.value.ranks[places]
