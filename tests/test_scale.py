@@ -127,9 +127,9 @@ def test_the_pivot_aggregates_before_its_only_shuffle(as_if_large, sample_dir, p
 
 def test_diagnoses_are_shuffled_once_to_count_their_patients(as_if_large, sample_dir, plan_of):
     plan = plan_of(audits.approx_patients_per_diagnosis(as_if_large, sample_dir))
-    assert len(re.findall(r"Location: .*diagnoses", plan)) == plan.count("partial_collect_set") == 1
+    assert len(re.findall(r"Location: .*diagnoses", plan)) == 1
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
-    assert shuffled and not any(re.search("diag_code|groups", columns) for columns in shuffled)
+    assert sum("diag_" in columns and "encounter_id" in columns for columns in shuffled) == 1
 
 
 def test_the_rule_reads_only_the_keys_of_other_tables(as_if_large, sample_dir, plan_of):

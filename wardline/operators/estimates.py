@@ -11,6 +11,9 @@ from wardline.sources.tables import RawTables, materialize, union_all
 KEY_SKETCH_BITS = 17
 PATIENT_SKETCH_BITS = 14
 
+# An encounter with this many rows is taken for a catch-all. That changes the plan, not the count.
+CATCH_ALL_ROWS = 16
+
 FREQUENT_SHARE = 0.005
 
 
@@ -32,31 +35,29 @@ def _distinct_keys(rows: DataFrame, table: Table) -> DataFrame:
 def patients_per_diagnosis(diagnoses: DataFrame, encounters: DataFrame) -> DataFrame:
     """The number of different patients in each diagnosis group, to about 0.8%.
 
-    Diagnoses are shuffled once, as each encounter's set of groups, and nearly all encounters feed
-    their one patient straight into a sketch per group. But a catch-all encounter may name many
-    patients and many groups. Those with several patients bring a sketch of them instead, so the
-    join yields a row per group and never the pairs.
+    Diagnoses are shuffled once, to meet their encounters' patients, who go straight into one
+    sketch per group. But a catch-all encounter may name many patients and many groups. It joins
+    as a single row, and its patients come afterwards as a sketch of their own, so its pairs of
+    patient and diagnosis are never formed.
     """
+    sketch = F.hll_sketch_agg("patient_nbr", PATIENT_SKETCH_BITS)
     stays = encounters.select("encounter_id", "patient_nbr").dropna()
-    is_shared = (F.min("patient_nbr") < F.max("patient_nbr")).alias("is_shared")
-    # Stored, so that Spark can split the join of a catch-all encounter's rows with it.
-    owners = materialize(stays.groupBy("encounter_id").agg(F.min("patient_nbr").alias("one"), is_shared))
-    crowds = (
-        stays.join(owners.where("is_shared"), "encounter_id", "left_semi")
-        .groupBy(F.struct("encounter_id").alias("key"))
-        .agg(F.hll_sketch_agg("patient_nbr", PATIENT_SKETCH_BITS).alias("several"))
-        .select("key.encounter_id", "several")
-    )
-    groups = diagnoses.groupBy("encounter_id").agg(F.collect_set(_group()).alias("groups"))
+    large = stays.groupBy("encounter_id").count().where(F.col("count") >= CATCH_ALL_ROWS)
+    # Stored, so that Spark knows how few they are, and can split the joins if they are not.
+    catch_alls = materialize(large.select("encounter_id", F.col("encounter_id").alias("catch_all")))
+    crowds = stays.join(catch_alls, "encounter_id").groupBy("catch_all").agg(sketch.alias("crowd"))
+    owners = union_all([stays.join(catch_alls, "encounter_id", "left_anti"), catch_alls])
 
-    singly = F.hll_sketch_agg("one", PATIENT_SKETCH_BITS)
-    with_crowds = F.when(F.count("several") > 0, F.hll_union(singly, F.hll_union_agg("several")))
+    everyone = F.hll_union_agg(F.coalesce("crowd", "patients"))
     return (
-        groups.join(owners, "encounter_id")
-        .join(crowds, "encounter_id", "left")
-        .select(F.explode("groups").alias("diag_group"), "one", "several")
+        diagnoses.select("encounter_id", _group())
+        .dropna()
+        .join(owners, "encounter_id")
+        .groupBy("diag_group", "catch_all")
+        .agg(sketch.alias("patients"))
+        .join(crowds, "catch_all", "left")
         .groupBy("diag_group")
-        .agg(F.hll_sketch_estimate(with_crowds.otherwise(singly)).alias("approx_patients"))
+        .agg(F.hll_sketch_estimate(everyone).alias("approx_patients"))
     )
 
 
