@@ -6,6 +6,7 @@ from tests.support import SAVED_MODEL, read_rows, write_rows
 from wardline.model.adam import SlotAdam, adam_step
 from wardline.model.classifier import Model, check_network_size
 from wardline.model.network import UNKNOWN_SLOT, Inputs, Network
+from wardline.model.settings import Settings
 from wardline.sources.schemas import SAVED_WEIGHTS
 
 SIZES = (9, 6, 4, 1)
@@ -82,8 +83,8 @@ def test_a_new_network_has_he_normal_weights_and_no_biases():
 
 
 def test_a_network_too_large_to_send_around_is_refused():
-    with pytest.raises(ValueError, match="max_categories"):
-        check_network_size((10**6, 128, 64, 1))
+    with pytest.raises(ValueError, match="max_parameters"):
+        check_network_size((10**6, 128, 64, 1), Settings.max_parameters)
 
 
 @pytest.mark.parametrize(
