@@ -14,6 +14,7 @@ from wardline.llm.arrays import bytes_of, from_lists, owners, ranges, runs, slic
 from wardline.llm.components import with_root
 from wardline.llm.hashing import mix
 from wardline.llm.shuffles import staged
+from wardline.operators.merging import with_ids_of
 from wardline.session import shuffle_partitions
 
 SIGNATURE_WORDS = 16
@@ -65,14 +66,21 @@ def with_leaders(sets: DataFrame, percent: int) -> DataFrame:
     return possible.select(*_in_order("set_id", "leader.set_id")).distinct()
 
 
-def across_components(sets: DataFrame, roots: DataFrame, percent: int, n_best: int) -> DataFrame:
+def across_components(
+    sets: DataFrame, roots: DataFrame, percent: int, n_best: int, unfinished: DataFrame | None
+) -> DataFrame:
     """Pairs (`left`, `right`) that could still join two components.
 
     In each list, the sets outside its largest component are held against all others, by sizes
     and signatures. A tile gives only the `n_best` partners of a set, as one of them will mostly
-    connect it with the rest; `has_more` says that others were left for a later call.
+    connect it with the rest; `has_more` says that others were left for a later call. That is
+    given such pairs as `unfinished`, and looks only at the lists of their sets.
     """
     postings = _postings(with_root(sets, roots, "set_id", "root"), "root")
+    if unfinished is not None:
+        ids = unfinished.select(F.explode(F.array("left", "right")).alias("set_id"))
+        ranks = _postings(with_ids_of(sets, ids, "set_id")).select("rank").distinct()
+        postings = postings.join(staged(ranks), "rank", "left_semi")
     lists = (
         postings.groupBy("rank", "root")
         .count()

@@ -111,14 +111,14 @@ def _link(sets: DataFrame, percent: int) -> DataFrame:
     """The connected components of the sets."""
     segments, counted = _segments(sets), staged(with_leaders(sets, percent))
     roots = connected_components(_similar(counted, segments, percent))
-    n_best, has_more = FIRST_PARTNERS, True
-    while has_more:
-        candidates = staged(across_components(sets, roots, percent, n_best))
+    n_best, unfinished = FIRST_PARTNERS, None
+    while unfinished is None or not unfinished.isEmpty():
+        candidates = staged(across_components(sets, roots, percent, n_best, unfinished))
         pairs = staged(candidates.select("left", "right").subtract(counted))
         if not pairs.isEmpty():
             roots = connected_components(_similar(pairs, segments, percent), roots)
         counted = counted.union(pairs)
-        n_best, has_more = n_best * PARTNER_GROWTH, not candidates.where("has_more").isEmpty()
+        n_best, unfinished = n_best * PARTNER_GROWTH, candidates.where("has_more")
     return roots
 
 
