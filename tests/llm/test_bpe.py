@@ -3,12 +3,14 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, sha256, stored
 from tests.support import assert_same_rows
 from wardline.llm.bpe import decoded, encode_documents
+from wardline.llm.leaves import LeafEncoder
 from wardline.llm.reports import token_report
 from wardline.llm.splicing import Piece, concatenate
 
@@ -51,6 +53,37 @@ def test_cuts_anywhere_are_mended(tokenizer):
         assert whole.ids.tolist() == by_the_library(tokenizer, text)[0], seed
 
 
+def assert_leaves_as_in_the_library(tokenizer, texts):
+    encoded = LeafEncoder(tokenizer).encode(pa.array(texts, pa.string())).to_pylist()
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    rows = zip(texts, encoded, expected, strict=True)
+    assert [text for text, ids, encoding in rows if ids != encoding.ids] == []
+
+
+def test_only_the_word_tokenizer_is_merged_in_batches():
+    assert LeafEncoder(tokenizer_of()).merges is not None
+    assert LeafEncoder(tokenizer_of("byte_bpe_50k")).merges is None
+
+
+def test_every_character_is_cut_and_merged_as_in_the_library():
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x10100)])
+    texts = [f"{each} A{each}{each}b 1{each}-{each}" for each in characters]
+    assert_leaves_as_in_the_library(tokenizer_of(), texts)
+
+
+def test_tied_merges_are_taken_from_the_left(tokenizer):
+    generator = random.Random(0)
+    texts = [unit * times for unit in ("a", "ha", "!", "é", "7") for times in range(1, 60)]
+    for alphabet in ("ab", "ol", "eint", "aA.!1", "thÉß漢"):
+        texts += ["".join(generator.choices(alphabet, k=1 + n % 50)) for n in range(500)]
+    assert_leaves_as_in_the_library(tokenizer, texts + list(map(awkward_text, range(100))))
+
+
+@pytest.mark.parametrize("texts", [[], [""], [" ", "a"], ["it's"], ["<|endoftext|>", ""]])
+def test_batches_without_words_of_one_sort(texts):
+    assert_leaves_as_in_the_library(tokenizer_of(), texts)
+
+
 def test_odd_rows_encode_and_decode_as_in_the_library(spark, tokenizer):
     rows = [*ODD_ROWS, *((seed, awkward_text(seed)) for seed in range(30))]
     rows += [(-1, prose(30_000, 0)), (-2, "a" * 20_001), *[(None, prose(200, 1))] * 2]

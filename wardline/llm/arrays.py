@@ -79,6 +79,12 @@ def from_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
 
 
+def chained(lists: pa.Array, bounds: np.ndarray) -> pa.ListArray:
+    """One list for each stretch of lists, with their values one after the other."""
+    values, lengths = from_lists(lists)
+    return as_lists(values, bounds_of(lengths)[bounds])
+
+
 def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

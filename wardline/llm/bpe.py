@@ -1,12 +1,11 @@
 """BPE encoding by tree concatenation, and decoding, for a file of the `tokenizers` library.
 
 A long text is halved, without regard to words, until its pieces are short. Spark spreads the
-pieces over its tasks to be encoded, and `splicing` joins their tokens again.
+pieces over its tasks, `leaves` encodes them, and `splicing` joins their tokens again.
 """
 
 import os
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardline.llm.arrays import as_lists, bounds_of, bytes_of, from_lists, slices
+from wardline.llm.arrays import as_lists, bounds_of, from_lists, slices
+from wardline.llm.leaves import IDS, LeafEncoder
 from wardline.llm.splicing import Piece, concatenate
 from wardline.llm.tasks import CHUNK_BYTES, or_empty, per_text, share
-from wardline.llm.words import AS_WRITTEN, split_words
 from wardline.sources.storage import read_bytes, subpath
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 PIECE_CHARS = 1 << 14
-# Each Python worker remembers the tokens of this many short words.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_CHARS = 32
-
-_IDS = pa.list_(pa.int32())
 
 
 def default_tokenizer_path() -> str:
@@ -55,7 +49,7 @@ def encode_documents(
     Every row gives one row, also if it is repeated or its id is null. A null or empty text has no
     tokens, and an empty table gives no rows.
     """
-    encoder = share(docs.sparkSession, _Encoder(tokenizer))
+    encoder = share(docs.sparkSession, LeafEncoder(tokenizer))
     ids = per_text("text", lambda texts: encoder.value.encode(texts), "array<int>").alias("ids")
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     is_long = F.length("text") > piece_chars
@@ -105,55 +99,15 @@ def _halves(text: str, piece_chars: int) -> Iterator[str]:
 def _joined(pieces: str, encoder: Broadcast) -> Column:
     def join(row: pa.ListScalar) -> np.ndarray:
         in_order = [Piece(each["text"].as_py(), each["ids"].values.to_numpy()) for each in row]
-        return concatenate(in_order, encoder.value.encode_strings).ids
+        return concatenate(in_order, encoder.value.encode_few).ids
 
     def join_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
-            yield pa.array(map(join, rows), _IDS)
+            yield pa.array(map(join, rows), IDS)
 
     return F.arrow_udf(join_rows, "array<int>")(pieces).alias("ids")
 
 
-class _Encoder:
-    """Encodes pieces. If white space only separates words, it encodes each different word once."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.known = tokenizer, {}
-        probe = " One two,\n\t3  four "
-        word_by_word = [each for word in probe.split() for each in self._ids(word)]
-        self.drops_white_space = self._ids(probe) == word_by_word
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        if not self.drops_white_space:
-            return pa.array(map(self._ids, texts.to_pylist()), _IDS)
-        words = split_words(texts, AS_WRITTEN)
-        spellings, which = words.distinct()
-        packed, bounds = bytes_of(pa.array(self._packed(spellings), pa.large_binary()).take(which))
-        return as_lists(packed.view(np.int32), bounds[words.bounds] // 4)
-
-    def encode_strings(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(self._ids(text), np.int32) for text in texts]
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _packed(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as bytes. Frequent words come early, and so are remembered."""
-        packed = list(map(self.known.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        encoding = self.tokenizer.encode(
-            [words[place] for place in missing], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, np.int32).tobytes()
-        cuts = (4 * np.searchsorted(encoding.word_ids, np.arange(len(missing) + 1))).tolist()
-        for place, start, end in zip(missing, cuts, cuts[1:]):
-            packed[place] = ids[start:end]
-        short = (place for place in missing if len(words[place]) <= REMEMBERED_CHARS)
-        for place in islice(short, REMEMBERED_WORDS - len(self.known)):
-            self.known[words[place]] = packed[place]
-        return packed
-
-
 class _Decoder:
     """Decodes with the tokenizer's decoder, or by looking tokens up if it has none."""
 
