@@ -17,7 +17,7 @@ from wardline.llm.license_templates import MENTIONS
 from wardline.llm.licenses import find_licenses
 from wardline.llm.likelihood import fit_corpus_model, score_documents
 from wardline.llm.substrings import remove_repeats
-from wardline.llm.tables import BENCHMARK, DOCUMENTS, PAGES
+from wardline.llm.tables import BENCHMARK, DOCUMENTS, PAGES, read_spread
 from wardline.sources.tables import read_table
 
 
@@ -36,18 +36,18 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without what its site puts around it."""
-    extracted = extract_main_text(read_table(spark, data_dir, PAGES))
+    extracted = extract_main_text(read_spread(spark, data_dir, PAGES))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, which share 85% of their four-word sequences."""
-    return jaccard_components(read_table(spark, data_dir, DOCUMENTS), n=4, min_percent=85)
+    return jaccard_components(read_spread(spark, data_dir, DOCUMENTS), n=4, min_percent=85)
 
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the fifth marked `held_out`."""
-    docs, held_out = read_table(spark, data_dir, DOCUMENTS), _held_out(5)
+    docs, held_out = read_spread(spark, data_dir, DOCUMENTS), _held_out(5)
     guesses = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
@@ -91,7 +91,7 @@ def token_report(
 ) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of their decoding."""
     tokenizer = load_tokenizer(spark, tokenizer_path or default_tokenizer_path())
-    return encode_documents(read_table(spark, data_dir, DOCUMENTS), tokenizer).select(
+    return encode_documents(read_spread(spark, data_dir, DOCUMENTS), tokenizer).select(
         "doc_id",
         _count("ids").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),

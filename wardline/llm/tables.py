@@ -1,6 +1,11 @@
-"""The declared shape of the corpus tables."""
+"""The declared shape of the corpus tables, and reading them for work that is heavy per text."""
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardline.llm.shuffles import staged
 from wardline.sources.schemas import BIGINT, STRING, Table
+from wardline.sources.tables import read_table
 
 DOCUMENTS = Table(
     "documents",
@@ -11,3 +16,16 @@ DOCUMENTS = Table(
 PAGES = Table("pages", {"page_id": BIGINT, "url": STRING, "html": STRING}, keys=("page_id",))
 
 BENCHMARK = Table("benchmark", {"item_id": STRING, "text": STRING}, keys=("item_id",))
+
+
+def read_spread(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """All rows of a table, dealt out anew if its files would leave half the cores idle.
+
+    A Parquet row group is read by one task, however long its texts take. A table with enough
+    files or row groups for the cluster stays where it is.
+    """
+    rows, n_cores = read_table(spark, folder, table), spark.sparkContext.defaultParallelism
+    if 2 * len(rows.inputFiles()) > n_cores:
+        return rows
+    n_busy = rows.select(F.spark_partition_id()).distinct().count()
+    return rows if 2 * n_busy > n_cores else staged(rows.repartition(n_cores))
