@@ -14,7 +14,7 @@ from wardline.llm.decontamination import drop_contaminated
 from wardline.llm.jaccard import drop_near_duplicates
 from wardline.llm.language import fit_languages, keep_identified
 from wardline.llm.shuffles import staged
-from wardline.llm.tables import BENCHMARK, DOCUMENTS
+from wardline.llm.tables import BENCHMARK, DOCUMENTS, read_spread
 from wardline.sources.tables import read_table
 
 
@@ -74,7 +74,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. An empty table passes through as empty."""
-    docs = read_table(spark, sf_dir, DOCUMENTS)
+    docs = read_spread(spark, sf_dir, DOCUMENTS)
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
