@@ -4,6 +4,8 @@ import html
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, stored
 from tests.support import assert_same_rows
@@ -15,6 +17,11 @@ from wardline.llm.reports import main_text_report
 PAGE_SCHEMA = "page_id long, url string, html string"
 STORY, STORY_TEXT = "<h1>Title</h1><p>One.</p><p>Two.</p>", "Title\nOne.\nTwo."
 LONG_REMARK = f"<p>{prose(50, seed=0)}</p>"
+SCRAPS = [
+    *("<p>", "</p>", "<div class=a>", "</div>", "<h1>", "</h1>", "<section>", "<article>", "<li>"),
+    *("<main id=m>", "<nav>", "<td>", "<a href=x>", "<br>", "<script>", "</script>", "<svg/>"),
+    *("<!--", "-->", "<![", "<?", "<", ">", '"', "&#xD800;", "&#0;", "&", "\x00", " ", "word"),
+]
 
 
 def unmarked_page(number):
@@ -66,13 +73,23 @@ def test_a_varying_layout_shows_the_article_even_beside_longer_comments(spark):
         ("<div class=a><h1>Title</h1><p>One.</div><p>Hi<div class=a><p>Two.</div>", STORY_TEXT),
         ("<div class=entry-header><h1>Title</h1></div><div><p>One.<p>Two.</div>", STORY_TEXT),
         ("<nav>Home</nav><div class=ad>Buy</div><footer>Bye</footer>", ""),
+        ("<h1>Title</h1><p>One.<p>Two.<script>cut(off", STORY_TEXT),
         pytest.param("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep", id="deep"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'1' * 5000};", "A\ufffd", id="long references"),
     ],
 )
 def test_markup_alone(page, text):
     assert main_text(parse_page(page), {}) == text
 
 
+@settings(database=None, deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(SCRAPS), max_size=25))
+def test_any_tag_soup_gives_trimmed_blocks(scraps):
+    text = main_text(parse_page("".join(scraps)), {})
+    assert all(line and line == " ".join(line.split()) for line in text.splitlines())
+    assert text.encode().decode() == text
+
+
 def test_odd_rows(spark):
     long_text = prose(200_000, seed=0)
     cases = [

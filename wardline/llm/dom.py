@@ -33,6 +33,7 @@ _ENDED_BY = {
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SERIAL_NUMBER = re.compile(r"[-_][0-9]+\b|[0-9]{3,}\b")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
@@ -80,9 +81,10 @@ class Page:
 def parse_page(html: str) -> Page:
     reader = _Reader()
     # To a browser a marked section is a comment; Python's parser would reject unknown ones.
-    reader.feed(html.replace("<![", "<!_"))
+    html = html.replace("<![", "<!_")
+    # It also rejects numbers of thousands of digits. Eight are already beyond all code points.
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
-    reader.end_block()
     for node in reader.page.nodes:
         _give_keys(node)
     return reader.page
@@ -113,7 +115,7 @@ class _Reader(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in BREAKS:
             if self.open[-1][1]:
-                self.end_block()
+                self._end_block()
         elif tag in PARAGRAPHS or tag in CONTAINERS:
             self._start_block(tag, dict(attrs))
         elif tag == "a":
@@ -134,7 +136,14 @@ class _Reader(HTMLParser):
             if self.in_link and not self.n_open.get("h1"):
                 node.n_linked += len(data.strip())
 
-    def end_block(self) -> None:
+    def close(self):
+        """End all open elements too, as a page may be cut off anywhere."""
+        super().close()
+        while len(self.open) > 1:
+            self._pop()
+        self._end_block()
+
+    def _end_block(self) -> None:
         if self.pieces:
             text, self.pieces = " ".join("".join(self.pieces).split()), []
             if text:
@@ -150,7 +159,7 @@ class _Reader(HTMLParser):
         if node is None or attrs and _is_hidden(attrs):
             self._push(tag, None)
             return
-        self.end_block()
+        self._end_block()
         name, holder = _name(attrs) if attrs else "", node
         if name or tag in CONTAINERS:
             holder = Node(tag, name, node)
@@ -166,7 +175,7 @@ class _Reader(HTMLParser):
     def _pop(self) -> str:
         tag, node = self.open[-1]
         if node:
-            self.end_block()
+            self._end_block()
             self.in_link = False
         self.open.pop()
         self.n_open[tag] -= 1
