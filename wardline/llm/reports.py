@@ -11,6 +11,7 @@ from wardline.llm.bpe import decoded, default_tokenizer_path, encode_documents,
 from wardline.llm.credentials import GENERIC_RULES, find_secrets
 from wardline.llm.decontamination import find_contamination
 from wardline.llm.extraction import extract_main_text
+from wardline.llm.fingerprints import fingerprint, fit_rarity
 from wardline.llm.jaccard import jaccard_components
 from wardline.llm.language import fit_languages, identify_languages
 from wardline.llm.license_templates import MENTIONS
@@ -86,6 +87,12 @@ def likelihood_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's similarity digest, comparable with the others of the same corpus."""
+    docs = read_spread(spark, data_dir, DOCUMENTS)
+    return docs.select("doc_id", fingerprint("text", fit_rarity(docs)).alias("fingerprint"))
+
+
 def token_report(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
