@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.bpe import decoded, default_tokenizer_path, encode_documents, load_tokenizer
+from wardline.llm.cli import main
 from wardline.llm.credentials import redacted
 from wardline.llm.decontamination import drop_contaminated
 from wardline.llm.jaccard import drop_near_duplicates
@@ -83,3 +84,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _documents(docs: DataFrame) -> DataFrame:
     """The columns of `documents`; any others are left behind."""
     return docs.select(*DOCUMENTS.types)
+
+
+if __name__ == "__main__":
+    main(jobs=[run])
