@@ -82,3 +82,11 @@ def test_a_category_with_two_slots_is_refused(spark, data_dir):
 def test_dates_are_categories(spark):
     days = small_table(spark, [(date(2024, 5, 2),), (date(2024, 5, 1),), (None,)], "day date")
     assert as_tuples(Preprocessor.fit(days, ["day"]).encode(days)) == [(1,), (0,), (0,)]
+
+
+def test_one_broadcast_serves_all_text_columns(spark):
+    rows = spark.createDataFrame([("x", "x", "y"), ("y", "z", "y")], "a string, b string, c string")
+    encoded = Preprocessor.fit(rows, rows.columns).encode(rows.toDF("b", "a", "c"))
+    assert encoded.collect() == [(2, 0, 4), (None, None, 4)]
+    plan = encoded._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == 2

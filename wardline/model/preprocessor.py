@@ -143,9 +143,11 @@ class Preprocessor:
         A stream can't be probed for its frequent categories, so name stored rows that it is `like`.
         """
         require_columns(rows.columns, self.columns, "The data set")
-        encoded = rows
+        small = _within_broadcast_limit(self.text)
+        encoded = self._look_up_together(rows, small) if small else rows
         for column in self.text:
-            encoded = self._look_up(encoded, column, source=rows if like is None else like)
+            if column not in small:
+                encoded = self._look_up(encoded, column, source=rows if like is None else like)
         return encoded.withColumns({column.name: column.scaled() for column in self.numeric})
 
     def network_inputs(self) -> dict[str, Column]:
@@ -164,17 +166,24 @@ class Preprocessor:
         row = F.array(*entries).cast(f"array<{_ENTRY}>")
         return self.encode(rows).select(row_id, F.inline(row)).where(F.isnotnull("slot"))
 
+    def _look_up_together(self, rows: DataFrame, columns: Sequence[TextInput]) -> DataFrame:
+        """Replace texts by their slots. Keys name their column, so one broadcast serves all."""
+        tags = {column.name: f"{number} " for number, column in enumerate(columns)}
+        tagged = F.concat(translate("column_name", tags), "category").alias("_key")
+        slots = F.broadcast(self.vocabulary.select(tagged, F.col("slot").alias("_slot")).dropna())
+        for column in columns:
+            key = F.concat(F.lit(tags[column.name]), column.filled()).alias("_key")
+            rows = _with_slot(rows.select("*", key).join(slots, "_key", "left"), column)
+        return rows
+
     def _look_up(self, rows: DataFrame, column: TextInput, source: DataFrame) -> DataFrame:
         """Replace a column's text by its slot. Hot categories are sought in the plain `source`."""
         slots = self.vocabulary.where(F.col("column_name") == column.name)
         slots = slots.selectExpr("category AS _key", "slot AS _slot")
         key = column.filled().alias("_key")
-        if column in _within_broadcast_limit(self.text):
-            matched = rows.select("*", key).join(F.broadcast(slots), "_key", "left")
-        else:
-            hot = find_hot_keys(source.select(key), "_key")
-            matched = join_lookup(rows.select("*", key), slots, "_key", hot, "left", salt_by="*")
-        return matched.withColumn(column.name, F.col("_slot")).drop("_key", "_slot")
+        hot = find_hot_keys(source.select(key), "_key")
+        matched = join_lookup(rows.select("*", key), slots, "_key", hot, "left", salt_by="*")
+        return _with_slot(matched, column)
 
 
 def load_text(spark: SparkSession, folder: str) -> tuple[list[TextInput], DataFrame]:
@@ -250,6 +259,10 @@ def _of_column(columns: Sequence[TextInput], attribute: str) -> Column:
     return translate("column_name", {each.name: getattr(each, attribute) for each in columns})
 
 
+def _with_slot(matched: DataFrame, column: TextInput) -> DataFrame:
+    return matched.withColumn(column.name, F.col("_slot")).drop("_key", "_slot")
+
+
 def _within_broadcast_limit(columns: Sequence[TextInput]) -> list[TextInput]:
     chosen, n_bytes = [], 0
     for column in sorted(columns, key=lambda column: column.n_bytes):
