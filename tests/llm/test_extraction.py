@@ -47,6 +47,23 @@ def test_a_template_is_told_by_its_repeats_on_the_same_host(spark, max_broadcast
     assert "Tell your friends" in elsewhere
 
 
+@pytest.mark.parametrize("max_broadcast_nodes", [0, 1, 1000])
+def test_a_small_section_of_a_large_host_loses_its_template(spark, max_broadcast_nodes):
+    section = [unmarked_page(number) for number in range(60, 259)]
+    pages = [*section, *((f"<p>Note {n}", f"Note {n}") for n in range(20_000))]
+    rows = [(n, f"https://a.example/{n}", page) for n, (page, _) in enumerate(pages)]
+    found = extract_main_text(documents(spark, rows, PAGE_SCHEMA), max_broadcast_nodes)
+    assert [row.text for row in sorted(found.collect())] == [text for _, text in pages]
+
+
+def test_joined_nodes_give_the_same_rows_as_broadcast_ones(spark):
+    rows = [(n % 3 or None, "https://a.example", unmarked_page(n % 10)[0]) for n in range(12)]
+    rows += [(n, "https://b.example", unmarked_page(n)[0]) for n in range(3)]
+    rows += [(1, "https://a.example", None), (2, None, STORY), (None, None, None)]
+    pages = documents(spark, rows, PAGE_SCHEMA)
+    assert_same_rows(extract_main_text(pages, 10), extract_main_text(pages).collect())
+
+
 def test_a_varying_layout_shows_the_article_even_beside_longer_comments(spark):
     rows, expected = [], []
     for n in range(12):

@@ -5,32 +5,35 @@ way on all pages has no entropy of presentation, and one whose phrases are sprea
 pages has no importance of content. Such nodes are the site's template, and `pruning` removes them.
 
 Merging is two aggregations by node, so a host with any share of the pages is spread over all
-tasks. The pages are read twice, which is cheaper than storing or shuffling their trees.
+tasks. The pages are read twice, which is cheaper than storing or shuffling their trees. The
+most common nodes are broadcast. If there are more, a third reading lists each page's other nodes,
+and only those are joined to it, so that no task needs the whole tree of a large site.
 """
 
 import re
 import zlib
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.llm.arrays import find
 from wardline.llm.dom import Page, parse_page
 from wardline.llm.pruning import Importance, main_text
 from wardline.llm.shuffles import staged
-from wardline.llm.tasks import Batches, map_chunks, or_empty
+from wardline.llm.tasks import Batches, heaviest, map_chunks, or_empty, share
 
-# A node on fewer of a site's pages is no template. This also bounds a site's tree, to a hundred
-# times the nodes of its average page.
-MIN_PAGE_SHARE = 0.01
-# Trees with up to this many nodes in all, of 40 bytes each, are broadcast. More are joined by
-# host, where adaptive execution splits the large hosts.
+# Every task gets up to this many nodes, of 32 bytes each. Those on fewer pages are joined in.
 MAX_BROADCAST_NODES = 1_000_000
 
 _PHRASE_END = re.compile(r"[.!?|·•] ")
 _FEATURES = pa.schema(
     {"site": pa.int64(), "node": pa.int64(), "feature": pa.int32(), "size": pa.int32()}
 )
+_UNLISTED = pa.schema({"site": pa.int64(), "page": pa.int64(), "nodes": pa.list_(pa.int64())})
 _ROOT = 0
 
 
@@ -45,17 +48,21 @@ def extract_main_text(
     HTML, or with nothing but furniture, has the empty text. A page whose URL is null or has no
     host belongs to no site, and is judged by its markup alone. An empty table gives no rows.
     """
-    nodes = style_trees(pages)
-    entry = F.struct("node", "presentation", "content")
-    trees = staged(nodes.groupBy("site").agg(F.collect_list(entry).alias("tree")))
-    if (trees.agg(F.sum(F.size("tree"))).first()[0] or 0) <= max_broadcast_nodes:
-        trees = F.broadcast(trees)
+    nodes = staged(style_trees(pages))
+    listed = heaviest(nodes, F.col("n_pages"), max_broadcast_nodes)
+    common = share(pages.sparkSession, _CommonNodes(listed))
     rows = pages.select("page_id", "url", _site(), or_empty("html").alias("text"))
-    return map_chunks(rows.join(trees, "site", "left"), _prune, rows.drop("site").schema)
+    schema = rows.drop("site").schema
+    if len(listed) < nodes.count():
+        rows = _with_rare_nodes(rows, nodes, common)
+    return map_chunks(rows, partial(_prune, common), schema)
 
 
 def style_trees(pages: DataFrame) -> DataFrame:
-    """The importance of `presentation` and `content`, 0 to 1, of each common `node` of a `site`."""
+    """Each `node` on two or more pages of a `site`, with its `n_pages` and its importance.
+
+    That of `presentation` and that of `content` both go from 0 to 1.
+    """
     known = pages.select(_site(), F.col("html").alias("text")).dropna()
     features = map_chunks(known, _list_features, "site long, node long, feature int, size int")
     n, size = F.col("count"), F.col("size")
@@ -72,16 +79,47 @@ def style_trees(pages: DataFrame) -> DataFrame:
     )
     sites = nodes.where(F.col("node") == _ROOT).select("site", F.col("n_pages").alias("n_all"))
     n_pages, n_all = F.col("n_pages"), F.col("n_all")
-    return (
-        nodes.join(sites, "site")
-        .where(n_pages >= MIN_PAGE_SHARE * n_all)
-        .select(
-            "site",
-            "node",
-            (1 - F.col("style_sameness") / (n_pages * F.log(n_pages))).alias("presentation"),
-            F.coalesce(1 - F.col("phrase_entropy") / F.log(n_all), F.lit(1.0)).alias("content"),
-        )
+    return nodes.join(sites, "site").select(
+        "site",
+        "node",
+        "n_pages",
+        (1 - F.col("style_sameness") / (n_pages * F.log(n_pages))).alias("presentation"),
+        F.coalesce(1 - F.col("phrase_entropy") / F.log(n_all), F.lit(1.0)).alias("content"),
+    )
+
+
+class _CommonNodes:
+    """Some rows of the style trees, sorted for looking up a page's nodes."""
+
+    def __init__(self, nodes: pa.Table):
+        nodes = nodes.sort_by([("site", "ascending"), ("node", "ascending")])
+        self.sites, self.keys = nodes["site"].to_numpy(), nodes["node"].to_numpy()
+        self.values = np.column_stack([nodes[name].to_numpy() for name in Importance._fields])
+
+    def of(self, site: int | None, page: Page) -> dict[int, Importance]:
+        if site is None:
+            return {}
+        on_site = slice(*(np.searchsorted(self.sites, site, side) for side in ("left", "right")))
+        keys = np.array([node.key for node in page.nodes], np.int64)
+        listed, places = find(self.keys[on_site], keys)
+        values = map(Importance._make, self.values[on_site][places].tolist())
+        return dict(zip(keys[listed].tolist(), values))
+
+
+def _with_rare_nodes(rows: DataFrame, nodes: DataFrame, common: Broadcast) -> DataFrame:
+    """Give each row the list `rare` of its own nodes that the trees have beyond the common ones."""
+    # The id spreads copies over the tasks. Pages that share a hash only get nodes they don't need.
+    rows = rows.withColumn("page", F.xxhash64("page_id", "url", "text"))
+    known = rows.select("site", "page", "text").dropna()
+    schema = "site long, page long, nodes array<long>"
+    rare = (
+        map_chunks(known, partial(_list_unlisted, common), schema)
+        .select("site", "page", F.explode("nodes").alias("node"))
+        .join(nodes, ["site", "node"])
+        .groupBy("site", "page")
+        .agg(F.collect_set(F.struct("node", *Importance._fields)).alias("rare"))
     )
+    return rows.join(staged(rare), ["site", "page"], "left")
 
 
 def _site() -> Column:
@@ -116,12 +154,24 @@ def _list_features(batches: Batches) -> Batches:
         yield pa.record_batch(list(zip(*rows)), _FEATURES)
 
 
-def _prune(batches: Batches) -> Batches:
+def _list_unlisted(common: Broadcast, batches: Batches) -> Batches:
     for batch in batches:
         sites, pages = batch["site"].to_pylist(), map(parse_page, batch["text"].to_pylist())
-        any_row = {site: row for row, site in enumerate(sites)}
-        trees = {site: _by_node(batch["tree"][row].as_py() or []) for site, row in any_row.items()}
-        texts = [main_text(page, trees[site]) for site, page in zip(sites, pages)]
+        unlisted = [
+            list({node.key for node in page.nodes}.difference(common.value.of(site, page)))
+            for site, page in zip(sites, pages)
+        ]
+        yield pa.record_batch([batch["site"], batch["page"], unlisted], _UNLISTED)
+
+
+def _prune(common: Broadcast, batches: Batches) -> Batches:
+    for batch in batches:
+        sites, pages = batch["site"].to_pylist(), map(parse_page, batch["text"].to_pylist())
+        joined = batch["rare"].to_pylist() if "rare" in batch.column_names else [None] * len(batch)
+        texts = [
+            main_text(page, common.value.of(site, page) | _by_node(rare or []))
+            for site, page, rare in zip(sites, pages, joined)
+        ]
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
