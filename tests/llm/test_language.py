@@ -68,6 +68,23 @@ def test_probabilities_add_up_to_one_also_in_pruned_trees(spark, max_grams):
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_trees_stay_whole_beyond_the_size_of_a_broadcast(spark):
+    grouped, text = fit_languages(documents(spark, TRAINING, LABELLED), 3, 40), "the Weg of a cat"
+    expected = [textbook_code_length(training, text, 3) for training in (GERMAN, ENGLISH)]
+    assert grouped.code_lengths(pa.array([text]))[0] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("max_grams", [1, 400])
+def test_groups_of_languages_give_the_results_of_all_at_once(spark, max_grams):
+    twin = [(text, "en-twin") for text in ENGLISH]
+    training = documents(spark, [*TRAINING, *twin, ("de kat zat op de mat", "nl")], LABELLED)
+    whole, grouped = fit_languages(training), fit_languages(training, 3, max_grams)
+    docs = documents(spark, [*ODD_ROWS, (1, "at"), (2, "the cat"), (3, "de kat"), (4, "ein Weg")])
+    for judge in (identify_languages, keep_identified):
+        assert_same_rows(judge(docs, grouped), judge(docs, whole).collect())
+    assert len(grouped.groups) > len(whole.groups) == 1
+
+
 def test_odd_rows(spark, model):
     long_text = "the other way " * 1000 + "auch ein Weg " * 100_000
     docs = documents(spark, [*ODD_ROWS, (1, "12 + 3 = 😀"), (2, long_text)])

@@ -1,5 +1,6 @@
 """Telling a text's language by which language's PPM model would code it in the fewest bits."""
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -7,30 +8,40 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.arrays import as_structs, tallies
+from wardline.llm.arrays import as_structs, slices, tallies
 from wardline.llm.ppm import MAX_ORDER, ContextTree, grams_of
-from wardline.llm.tasks import Batches, heaviest, map_chunks, per_text, share
-from wardline.sources.tables import materialize
+from wardline.llm.tasks import Batches, map_chunks, or_empty, per_text, share
+from wardline.sources.tables import materialize, union_all
 
 UNDETERMINED = "und"
 ORDER = 3
-# The size of all context trees together, at up to 48 bytes a gram.
+# The size of the trees in one broadcast, at up to 48 bytes a gram. A larger tree goes alone.
 MAX_GRAMS = 1_000_000
 # From here on a language is at least as likely as all others together.
 MIN_SCORE = 0.5
 
 _CHUNKS_PER_TALLY = 32
+_GUESS = "bits double, lang_pred string, score double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One context tree for each language, in the order of their names."""
+    """One context tree for each language, in the order of their names.
+
+    Texts are scored against one of the `groups` of languages at a time.
+    """
 
     order: int
-    trees: dict[str, ContextTree]
+    trees: Mapping[str, ContextTree]
+    groups: list[list[str]]
+
+    def only(self, group: list[str]) -> "LanguageModel":
+        """The model of some languages, with their trees in memory."""
+        return LanguageModel(self.order, {lang: self.trees[lang] for lang in group}, [group])
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """Bits for each text (row) under each language (column)."""
@@ -46,20 +57,40 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        fewest = np.zeros(len(texts))
         if self.trees:
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             bits = self.code_lengths(texts)[has_letter]
             names[has_letter] = np.array(list(self.trees), object)[bits.argmin(axis=1)]
             scores[has_letter] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
-        return as_structs(lang_pred=pa.array(names, pa.string()), score=scores)
+            fewest[has_letter] = bits.min(axis=1)
+        return as_structs(bits=fewest, lang_pred=pa.array(names, pa.string()), score=scores)
+
+
+class _StoredTrees(Mapping):
+    """The trees of stored gram counts by language, each fetched when it is asked for."""
+
+    def __init__(self, counts: DataFrame, languages: list[str]):
+        self.counts, self.languages = counts, languages
+
+    def __getitem__(self, lang: str) -> ContextTree:
+        if lang not in self.languages:
+            raise KeyError(lang)
+        rows = self.counts.where(F.col("lang") == lang).select("order", "gram", "n").toArrow()
+        return ContextTree(*(column.to_numpy() for column in rows.columns))
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.languages)
+
+    def __len__(self) -> int:
+        return len(self.languages)
 
 
 def fit_languages(docs: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> LanguageModel:
     """Learn from the whole `text` of every row with a `lang`; repeated rows count each time.
 
-    Contexts are up to `order` bytes long. If there are more than `max_grams` different grams, the
-    trees keep those most frequent within their language, and so are shallower in rare places,
-    where an escape leads to a shorter context.
+    Contexts are up to `order` bytes long, and every gram is kept. Languages are grouped by up to
+    `max_grams` grams, which sets how often texts are read for scoring, and not their results.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}")
@@ -73,17 +104,13 @@ def fit_languages(docs: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAM
         longest.select("lang", "n", F.posexplode(forms).alias("order", "gram"))
         .groupBy("lang", "order", "gram")
         .agg(total)
-        .join(longest.groupBy("lang").agg(F.sum("n").alias("n_bytes")), "lang")
     )
-    # A gram is never more frequent than its shortened forms, so it is never kept without them.
-    kept = heaviest(counts, F.col("n") / F.col("n_bytes"), max_grams)
-
-    def tree(lang: str) -> ContextTree:
-        rows = kept.filter(pc.equal(kept["lang"], lang))
-        return ContextTree(*(rows[name].to_numpy() for name in ("order", "gram", "n")))
-
-    languages = sorted(kept["lang"].unique().to_pylist())
-    return LanguageModel(order, {lang: tree(lang) for lang in languages})
+    counts = materialize(counts.sortWithinPartitions("lang"))
+    sizes = dict(counts.groupBy("lang").count().collect())
+    languages = sorted(sizes)
+    groups = slices(np.array([sizes[lang] for lang in languages], np.int64), max_grams)
+    trees = _StoredTrees(counts, languages)
+    return LanguageModel(order, trees, [languages[group] for group in groups])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -96,22 +123,46 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Each row is judged by its text alone, also if it is repeated or its id is null. An empty table
     gives no rows.
     """
-    guess = _guess(docs, model).alias("guess")
-    return docs.select("doc_id", guess).select("doc_id", "guess.*")
+    return _with_guess(docs, model).select("doc.doc_id", "guess.lang_pred", "guess.score")
 
 
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """The rows, with all their columns, whose language is found with at least `min_score`."""
-    guess = _guess(docs, model)
-    return docs.where((guess.lang_pred != UNDETERMINED) & (guess.score >= min_score))
-
-
-def _guess(docs: DataFrame, model: LanguageModel) -> Column:
-    shared = share(docs.sparkSession, model)
-    returns = "lang_pred string, score double"
-    return per_text("text", lambda texts: shared.value.predict(texts), returns)
+    is_clear = (F.col("guess.lang_pred") != UNDETERMINED) & (F.col("guess.score") >= min_score)
+    return _with_guess(docs, model).where(is_clear).select("doc.*")
+
+
+def _with_guess(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each row as the struct `doc`, beside its `guess` among the languages of all groups."""
+    spark, digest = docs.sparkSession, F.sha2(or_empty("text"), 256).alias("digest")
+    parts = (share(spark, model.only(group)) for group in model.groups or [[]])
+
+    def scan(part: Broadcast) -> DataFrame:
+        guess = per_text("text", lambda texts: part.value.predict(texts), _GUESS)
+        return docs.select(F.struct("*").alias("doc"), digest, guess.alias("guess"))
+
+    rows, further = scan(next(parts)), []
+    for part in parts:
+        further.append(materialize(scan(part).drop("doc").dropDuplicates(["digest"])))
+        part.destroy()
+    if not further:
+        return rows
+    rivals = union_all(further).where(F.col("guess.score") > 0)
+    rivals = materialize(rivals.groupBy("digest").agg(F.collect_list("guess").alias("rivals")))
+    best = _best_of(F.sort_array(F.array_append("rivals", F.col("guess"))))
+    guess = F.when(F.col("rivals").isNotNull(), best).otherwise(F.col("guess"))
+    return rows.join(rivals, "digest", "left").withColumn("guess", guess)
+
+
+def _best_of(guesses: Column) -> Column:
+    """The first of the groups' sorted guesses, with its probability among all their languages."""
+    best = guesses[0]
+    odds = F.aggregate(
+        guesses, F.lit(0.0), lambda odds, each: odds + F.pow(2, best.bits - each.bits) / each.score
+    )
+    return best.withField("score", 1 / odds)
 
 
 def _count_grams(order: int, batches: Batches) -> Batches:
