@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.corpus import ODD_ROWS, bare_words, documents, prose, sha256, stored
 from tests.support import assert_same_rows
@@ -65,6 +66,20 @@ def test_odd_rows_in_one_part_or_several(spark, part_bytes):
     assert_same_rows(found, brute_force(DOCS, ITEMS))
 
 
+def test_the_tables_of_several_parts_are_built_in_tasks(spark, monkeypatch):
+    def only_in_a_task(*arguments):
+        if TaskContext.get() is None:
+            raise RuntimeError("A search table was built outside a task")
+        return WuManber(*arguments)
+
+    monkeypatch.setattr("wardline.llm.decontamination.WuManber", only_in_a_task)
+    items = [(n, prose(2000, seed=n)) for n in range(6)]
+    docs = [(n, prose(20, seed=n)) for n in range(8)]
+    benchmark = documents(spark, items, ITEM_SCHEMA)
+    found = find_contamination(documents(spark, docs), benchmark, part_bytes=30_000)
+    assert_same_rows(found, brute_force(docs, items))
+
+
 def test_only_contaminated_rows_are_dropped_after_a_single_search(spark, capsys):
     docs = documents(spark, DOCS)
     kept = drop_contaminated(docs, documents(spark, ITEMS, ITEM_SCHEMA))

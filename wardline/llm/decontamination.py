@@ -1,14 +1,16 @@
 """Finding passages of evaluation benchmarks in training documents, by Wu-Manber search.
 
 The benchmark is compiled into search tables that every task gets, so documents are never
-shuffled. A benchmark too large for one table is dealt into parts, with one scan for each.
+shuffled. A benchmark too large for one table is dealt into parts, with one scan for each. Tasks
+build the tables of those parts side by side, and store them in the shared folder.
 """
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from wardline.llm.arrays import as_lists, as_structs, covered, ranges
 from wardline.llm.tasks import or_empty, per_text, share
 from wardline.llm.words import LOWER_ALPHANUMERIC, split_words
 from wardline.llm.wu_manber import WuManber
-from wardline.sources.tables import materialize, union_all
+from wardline.sources.tables import materialize, set_apart, union_all
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
@@ -25,6 +27,7 @@ PART_BYTES = 8 << 20
 
 _HITS = "n_words long, hit_words array<long>, item_ids array<string>"
 _LISTS = ("hit_words", "item_ids")
+_PIECE_BYTES = 1 << 14
 
 
 def find_contamination(
@@ -104,6 +107,16 @@ class _BenchmarkIndex:
         )
 
 
+class _Pickled:
+    """Unpickles as the object in `content`, which is thus broadcast without being opened."""
+
+    def __init__(self, content: bytes):
+        self.content = content
+
+    def __reduce__(self):
+        return pickle.loads, (self.content,)
+
+
 def _is_contaminated(min_hit_percent: int) -> Column:
     n_hit = F.size("hit_words").cast("long")
     return 100 * n_hit >= F.greatest(min_hit_percent * F.col("n_words"), F.lit(1))
@@ -111,9 +124,8 @@ def _is_contaminated(min_hit_percent: int) -> Column:
 
 def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
     """Each row as the struct `doc`, beside its hits in the whole benchmark."""
-    spark, digest = docs.sparkSession, F.sha2(or_empty("text"), 256).alias("digest")
-    parts = _parts(benchmark, part_bytes)
-    indexes = (share(spark, _BenchmarkIndex(part, window)) for part in parts)
+    digest = F.sha2(or_empty("text"), 256).alias("digest")
+    indexes = _indexes(benchmark, window, part_bytes)
 
     def scan(index: Broadcast) -> DataFrame:
         found = per_text("text", lambda texts: index.value.hits(texts), _HITS)
@@ -138,15 +150,39 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: i
     )
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items in at least one part, each measured before it is fetched."""
-    item_id = F.col("item_id").cast("string")
+def _indexes(benchmark: DataFrame, window: int, part_bytes: int) -> Iterator[Broadcast]:
+    """The index of each part of the distinct items, at least one, broadcast when it is due."""
+    spark, item_id = benchmark.sparkSession, F.col("item_id").cast("string")
     items = benchmark.where(F.col("text").isNotNull()).select(item_id, "text").distinct()
+    if (n_parts := _part_count(items, part_bytes)) == 1:
+        yield share(spark, _BenchmarkIndex(items.toArrow(), window))
+        return
+
+    def build(key: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
+        content = cloudpickle.dumps(_BenchmarkIndex(part, window))
+        places = np.arange(0, len(content), _PIECE_BYTES)
+        pieces = [content[place : place + _PIECE_BYTES] for place in places]
+        numbers = pa.repeat(key[0], len(places))
+        return pa.table({"place": places, "piece": pieces, "part_no": numbers})
+
+    dealt = items.withColumn("part_no", _part_no(n_parts)).repartitionById(n_parts, "part_no")
+    built = dealt.groupBy("part_no").applyInArrow(build, "place long, piece binary, part_no int")
+    with set_apart(built, "part_no") as stored:
+        for (number,) in stored.select("part_no").distinct().collect():
+            pieces = stored.where(F.col("part_no") == number).toArrow().sort_by("place")["piece"]
+            yield spark.sparkContext.broadcast(_Pickled(b"".join(pieces.to_pylist())))
+
+
+def _part_no(n_parts: int) -> Column:
+    return F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)).cast("int")
+
+
+def _part_count(items: DataFrame, part_bytes: int) -> int:
+    """So many parts that none has more than `part_bytes`, apart from its longest item."""
     size, n_parts = F.octet_length(F.concat_ws(" ", "item_id", "text")), 1
     while True:
-        part_no = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-        sizes = items.groupBy(part_no).agg((F.sum(size) - F.max(size)).alias("size"))
+        sizes = items.groupBy(_part_no(n_parts)).agg((F.sum(size) - F.max(size)).alias("size"))
         largest = sizes.agg(F.max("size")).first()[0] or 0
         if largest <= part_bytes:
-            return (items.where(part_no == number).toArrow() for number in range(n_parts))
+            return n_parts
         n_parts = n_parts * largest // part_bytes + 1
