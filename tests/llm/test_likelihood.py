@@ -84,6 +84,17 @@ def test_odd_rows_get_exact_counts_however_many_are_broadcast(spark, broadcast_t
     assert all(-math.inf < row.score < 0 for row in scores)
 
 
+@pytest.mark.parametrize("broadcast_tokens", [3, 100_000])
+def test_words_without_a_symbol_of_their_own_are_told_apart(spark, broadcast_tokens):
+    words = [f"w{n}" for n in range(50)]
+    training = documents(spark, [(n, " ".join((words * 8)[n % 50 :])) for n in range(400)])
+    model = fit_corpus_model(training, 2, broadcast_tokens)
+    tried = documents(spark, [(1, " ".join(words * 4)), (2, " ".join(words[::-1] * 4))])
+    up, down = sorted(score_documents(tried, model).collect())
+    assert down.score < up.base_score < 4 * up.score < 0
+    assert model.lexicon.masses.sum() == pytest.approx(model.n_tokens + 0.1 * 51, abs=1e-3)
+
+
 def test_empty_tables(spark):
     model = fit_corpus_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).collect() == []

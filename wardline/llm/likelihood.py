@@ -1,8 +1,9 @@
 """Scoring how likely whole texts are under a neural language model of a corpus.
 
 Spark counts every token of the corpus. The most frequent ones are the symbols of a `LogBilinear`
-network. All others share one more symbol, whose probability they divide by their exact counts,
-so the model is normalised over the whole vocabulary and one unknown token. Tokens are known by
+network. All others are classed by their endings, and each class is one more symbol, whose
+probability its tokens divide by their exact counts. One unknown token keeps its smoothed share in
+every context, so the model is normalised over it and the whole vocabulary. Tokens are known by
 their 64-bit hashes.
 """
 
@@ -10,6 +11,7 @@ import copy
 import math
 import zlib
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,48 +19,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.numbers import fill_zero
-from wardline.llm.arrays import as_lists, as_structs, find, tallies
+from wardline.llm.arrays import as_lists, as_structs, bytes_of, find
 from wardline.llm.bilinear import LogBilinear
+from wardline.llm.hashing import hash_bytes
 from wardline.llm.shuffles import staged
 from wardline.llm.tasks import Batches, heaviest, map_chunks, or_empty, per_text, share
 from wardline.llm.words import LOWER_CASE, split_words
 
 SMOOTHING = 0.1
 N_SYMBOLS = 128 * 128
+# Tokens without a symbol of their own fall into so many classes, by a hash of their last bytes.
+N_ENDINGS = 4096
+ENDING_BYTES = 3
 # Every task gets the counts of up to this many tokens. Those of rarer ones are joined in.
 BROADCAST_TOKENS = 1 << 19
 # About this many tokens are first learned by one task. All tasks then start from vectors that
 # already mean something, without which their average would mean nothing.
 WARM_UP_TOKENS = 2_000_000
 
-# The token that ends every text, and the symbol of all tokens that have none of their own.
-END, RARE = 0, 0
+# The token that ends every text.
+END = 0
 
-_SCORES = "n_tokens long, base double, lift double, unlisted array<long>"
+_CHUNKS_PER_TALLY = 16
+_SCORES = "n_tokens long, base double, lift double, unlisted array<struct<token:long, gain:float>>"
 
 
-def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's words followed by `END`, and the bounds of the texts."""
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of each text's words followed by `END`, their endings, and the texts' bounds."""
     words = split_words(texts, LOWER_CASE)
+    data, edges = bytes_of(words.values)
+    lengths = np.minimum(np.diff(edges), ENDING_BYTES)
+    endings = (hash_bytes(data, edges[1:] - lengths, lengths) % N_ENDINGS).astype(np.int32)
     tokens = np.insert(words.hashes().view(np.int64), words.bounds[1:], END)
-    return tokens, words.bounds + np.arange(len(words.bounds))
+    endings = np.insert(endings, words.bounds[1:], END)
+    return tokens, endings, words.bounds + np.arange(len(words.bounds))
 
 
 class Lexicon:
-    """The counts and symbols of the most frequent tokens, which are given most frequent first."""
+    """The counts of the most frequent tokens, given most frequent first, and all tokens' symbols.
 
-    def __init__(self, tokens: np.ndarray, counts: np.ndarray, n_symbols: int):
-        ranks = np.argsort(tokens)
-        self.tokens, self.counts = tokens[ranks], counts[ranks]
-        self.symbols = np.where(ranks + 1 < n_symbols, ranks + 1, RARE)
+    `by_ending` is the smoothed count of all tokens with each ending, and `masses` that of each
+    symbol: first those of single tokens, then those of the endings that other tokens have.
+    """
+
+    def __init__(self, frequent: pa.Table, by_ending: np.ndarray, n_symbols: int):
+        tokens, endings, counts = (frequent[name].to_numpy() for name in ("token", "ending", "n"))
+        self.ranks, own = np.argsort(tokens), counts[:n_symbols] + SMOOTHING
+        self.tokens, self.counts, self.n_own = tokens[self.ranks], counts[self.ranks], len(own)
 
-    def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        left = by_ending - np.bincount(endings[:n_symbols], own, N_ENDINGS)
+        used = np.argsort(-left, kind="stable")[: np.count_nonzero(left >= 1)]
+        self.masses = np.append(own, left[used]) if by_ending.any() else np.array([SMOOTHING])
+        # Only unknown tokens have other endings. As a context they count as the rarest symbol.
+        self.ending_symbols = np.full(N_ENDINGS, len(self.masses) - 1)
+        self.ending_symbols[used] = len(own) + np.arange(len(used))
+
+    def look_up(self, tokens: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's symbol, and its count if it is listed, else 0."""
         distinct, which = np.unique(tokens, return_inverse=True)
         listed, places = find(self.tokens, distinct)
-        symbols, counts = np.full(len(distinct), RARE), np.zeros(len(distinct), np.int64)
-        symbols[listed], counts[listed] = self.symbols[places], self.counts[places]
-        return symbols[which], counts[which]
+        ranks, counts = np.full(len(distinct), self.n_own), np.zeros(len(distinct), np.int64)
+        ranks[listed], counts[listed] = self.ranks[places], self.counts[places]
+        ranks = ranks[which]
+        return np.where(ranks < self.n_own, ranks, self.ending_symbols[endings]), counts[which]
 
 
 @dataclass(frozen=True)
@@ -82,16 +105,17 @@ def fit_corpus_model(
     are averaged. So the network, unlike the counts, depends a little on the partitioning.
     """
     texts = docs.select(or_empty("text").alias("text"))
-    partial = map_chunks(texts, _count_tokens, "token long, n long")
-    counts = staged(partial.groupBy("token").agg(F.sum("n").alias("n")))
-    n_tokens, n_distinct = counts.agg(fill_zero(F.sum("n")), F.count("*")).first()
+    partial = map_chunks(texts, _count_tokens, "token long, ending int, n long")
+    counts = staged(partial.groupBy("token", "ending").agg(F.sum("n").alias("n")))
+    totals = np.zeros((N_ENDINGS, 2), np.int64)
+    for ending, *sums in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
+        totals[ending] = sums
+    n_tokens, n_distinct = totals.sum(axis=0).tolist()
 
     frequent = heaviest(counts, F.col("n"), broadcast_tokens)
     frequent = frequent.sort_by([("n", "descending"), ("token", "ascending")])
-    lexicon = Lexicon(frequent["token"].to_numpy(), frequent["n"].to_numpy(), n_symbols)
-    own = frequent["n"].to_numpy()[: n_symbols - 1]
-    rare = n_tokens - own.sum() + SMOOTHING * (n_distinct - len(own) + 1)
-    network = LogBilinear(np.append(rare, own + SMOOTHING))
+    lexicon = Lexicon(frequent, totals[:, 0] + SMOOTHING * totals[:, 1], n_symbols)
+    network = LogBilinear(lexicon.masses)
 
     if n_tokens:
         n_slices = math.ceil(n_tokens / WARM_UP_TOKENS)
@@ -115,14 +139,17 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
 
     def score(texts: pa.Array) -> pa.StructArray:
         lexicon, network = shared.value
-        tokens, bounds = tokens_of(texts)
-        symbols, counts = lexicon.look_up(tokens)
+        tokens, endings, bounds = tokens_of(texts)
+        symbols, counts = lexicon.look_up(tokens, endings)
+        lifts = network.log_lifts(symbols, bounds) / math.log(10)
         unlisted = np.flatnonzero(counts == 0)
+        if_known = as_structs(token=tokens[unlisted], gain=lifts[unlisted].astype(np.float32))
+        lifts[unlisted] = 0
         return as_structs(
             n_tokens=np.diff(bounds),
             base=np.add.reduceat(np.log10((counts + SMOOTHING) / total), bounds[:-1]),
-            lift=np.add.reduceat(network.log_lifts(symbols, bounds), bounds[:-1]) / math.log(10),
-            unlisted=as_lists(tokens[unlisted], np.searchsorted(unlisted, bounds)),
+            lift=np.add.reduceat(lifts, bounds[:-1]),
+            unlisted=as_lists(if_known, np.searchsorted(unlisted, bounds)),
         )
 
     scored = docs.select("doc_id", per_text("text", score, _SCORES).alias("scores"))
@@ -131,10 +158,14 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
 
     # Unlisted tokens were scored as unknown. Those that the corpus does have are corrected here.
     corrections = (
-        rows.select("row_no", F.explode("unlisted").alias("token"))
+        rows.select("row_no", F.inline("unlisted"))
         .join(model.counts, "token")
         .groupBy("row_no")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("more"))
+        .agg(
+            F.count("*").alias("n_rare"),
+            F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("more"),
+            F.sum("gain").alias("gain"),
+        )
     )
     base_score = F.col("base") + fill_zero("more")
     rows = rows.withColumn("n_listed", F.col("n_tokens") - F.size("unlisted"))
@@ -143,13 +174,17 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
         "n_tokens",
         (F.col("n_listed") + fill_zero("n_rare")).alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("lift")).alias("score"),
+        (base_score + F.col("lift") + fill_zero("gain")).alias("score"),
     )
 
 
 def _count_tokens(batches: Batches) -> Batches:
-    for counted in tallies(tokens_of(batch["text"])[0] for batch in batches):
-        yield pa.record_batch(counted, ["token", "n"])
+    keys = ["token", "ending"]
+    listed = (pa.record_batch(list(tokens_of(batch["text"])[:2]), keys) for batch in batches)
+    while some := list(islice(listed, _CHUNKS_PER_TALLY)):
+        groups = pa.Table.from_batches(some).group_by(keys, use_threads=False)
+        counted = groups.aggregate([([], "count_all")]).select([*keys, "count_all"])
+        yield from counted.rename_columns([*keys, "n"]).to_batches()
 
 
 def _train(texts: DataFrame, lexicon: Lexicon, network: LogBilinear) -> None:
@@ -160,10 +195,10 @@ def _train(texts: DataFrame, lexicon: Lexicon, network: LogBilinear) -> None:
     def learn(batches: Batches) -> Batches:
         known, learner, n_seen = shared.value[0], copy.copy(shared.value[1]), 0
         for batch in batches:
-            tokens, bounds = tokens_of(batch["text"])
+            tokens, endings, bounds = tokens_of(batch["text"])
             # Seeded by the data, so that a task that is run again learns the same.
             random = np.random.default_rng(zlib.crc32(tokens))
-            learner.train(known.look_up(tokens)[0], bounds, random)
+            learner.train(known.look_up(tokens, endings)[0], bounds, random)
             n_seen += len(tokens)
         if n_seen:
             values = as_lists(learner.weights.ravel(), np.arange(n_rows + 1) * width)
