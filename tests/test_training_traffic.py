@@ -1,11 +1,16 @@
 """How much data the training jobs gather in one place."""
 
-from tests.traffic import write_made_up
+from tests.traffic import total_of, write_made_up
 from wardline.model import backtest
+from wardline.model.settings import Settings
 from wardline.plans import training
-from wardline.sources.schemas import RAW_TABLES
+from wardline.sources.schemas import COHORT, RAW_TABLES
 from wardline.sources.tables import materialize
 
+# The state of this network outweighs all else that tasks report.
+WIDE = Settings(epochs=1, hidden_units=(600, 600), dropout=(0, 0), n_shards=4)
+STATE_BYTES = 12 * 600 * 600
+
 
 def test_a_backtest_never_broadcasts_the_known_encounters(spark, data_dir, monkeypatch, capsys):
     def explain_and_store(rows):
@@ -20,3 +25,14 @@ def test_a_backtest_never_broadcasts_the_known_encounters(spark, data_dir, monke
     assert (row.n_train, row.n_test) == (31, 19)
     (join,) = (line for line in capsys.readouterr().out.splitlines() if "LeftAnti" in line)
     assert "Broadcast" not in join
+
+
+def states_fetched(spark, data_dir: str, job, tables=(COHORT,), **options) -> float:
+    """What all tasks of a job send back, as a multiple of one network's state."""
+    write_made_up(spark, data_dir, tables, 120)
+    n_bytes = total_of(spark, "resultSize", lambda: job(spark, data_dir, settings=WIDE, **options))
+    return n_bytes / STATE_BYTES
+
+
+def test_cross_validation_fetches_one_state_per_fold_and_epoch(spark, data_dir):
+    assert 2 < states_fetched(spark, data_dir, training.cross_validate_network, n_folds=2) < 3
