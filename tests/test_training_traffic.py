@@ -36,3 +36,7 @@ def states_fetched(spark, data_dir: str, job, tables=(COHORT,), **options) -> fl
 
 def test_cross_validation_fetches_one_state_per_fold_and_epoch(spark, data_dir):
     assert 2 < states_fetched(spark, data_dir, training.cross_validate_network, n_folds=2) < 3
+
+
+def test_training_from_raw_tables_fetches_one_state_per_epoch(spark, data_dir):
+    assert 1 < states_fetched(spark, data_dir, training.raw_to_model, RAW_TABLES) < 2
