@@ -45,3 +45,7 @@ def test_training_from_raw_tables_fetches_one_state_per_epoch(spark, data_dir):
 def test_tuning_fetches_one_state_per_rate_and_epoch(spark, data_dir):
     grid = {"learning_rates": (0.001, 0.01), "epoch_counts": (1,)}
     assert 2 < states_fetched(spark, data_dir, training.tune_training_settings, **grid) < 3
+
+
+def test_training_from_csv_fetches_one_state_per_epoch(spark, data_dir):
+    assert 1 < states_fetched(spark, data_dir, training.train_and_evaluate) < 2
