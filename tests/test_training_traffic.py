@@ -49,3 +49,7 @@ def test_tuning_fetches_one_state_per_rate_and_epoch(spark, data_dir):
 
 def test_training_from_csv_fetches_one_state_per_epoch(spark, data_dir):
     assert 1 < states_fetched(spark, data_dir, training.train_and_evaluate) < 2
+
+
+def test_fitting_for_predictions_fetches_one_state_per_epoch(spark, data_dir):
+    assert 1 < states_fetched(spark, data_dir, training.fit_and_predict) < 2
