@@ -57,3 +57,7 @@ def test_fitting_for_predictions_fetches_one_state_per_epoch(spark, data_dir):
 
 def test_resumable_training_fetches_one_state_per_epoch(spark, data_dir):
     assert 1 < states_fetched(spark, data_dir, training.continue_training) < 2
+
+
+def test_fitting_weights_fetches_one_state_per_epoch(spark, data_dir):
+    assert 1 < states_fetched(spark, data_dir, training.fit_network_weights) < 2
