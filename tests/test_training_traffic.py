@@ -61,3 +61,7 @@ def test_resumable_training_fetches_one_state_per_epoch(spark, data_dir):
 
 def test_fitting_weights_fetches_one_state_per_epoch(spark, data_dir):
     assert 1 < states_fetched(spark, data_dir, training.fit_network_weights) < 2
+
+
+def test_reporting_losses_fetches_one_state_per_epoch(spark, data_dir):
+    assert 1 < states_fetched(spark, data_dir, training.train_loss_by_epoch) < 2
