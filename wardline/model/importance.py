@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from wardline.functions.numbers import sigmoid
 from wardline.model.classifier import Model
 from wardline.model.dataset import DataSet
-from wardline.model.network import BLOCK_ROWS, Inputs, Network
-from wardline.operators import ranking
+from wardline.model.network import BLOCK_ROWS, Inputs, Network, probabilities
+from wardline.operators import bands, ranking
 from wardline.session import shuffle_partitions
 from wardline.sources.tables import materialize, small_table
 
 # A task takes on a random lot of about this many rows at a time.
 ROWS_PER_LOT = 8_192
 
+# The scores of one column and shuffle are ranked in bands of about this many.
+ROWS_PER_BAND = 2**19
+
 
 def column_importance(model: Model, data: DataSet, n_shuffles: int, seed: int) -> DataFrame:
     """Each input column with `base_roc_auc` and its mean `auc_drop`; all areas are exact.
@@ -31,12 +34,12 @@ def column_importance(model: Model, data: DataSet, n_shuffles: int, seed: int) -
     kept = own | model.preprocessor.network_inputs()
     encoded = model.preprocessor.encode(data.labelled().rows)
     scored = materialize(encoded.withColumns(kept).select(*kept))
+    scored = scored.withColumn("probability", sigmoid(F.col("_logit"))).drop("_logit")
 
-    base, columns = _areas(scored, []).first(), model.preprocessor.columns
-    drops = {}
+    base = ranking.areas(scored.withColumnRenamed("_label", "actual"), []).first()
+    columns, drops = model.preprocessor.columns, {}
     if base.roc_auc is not None:
-        n_rows = base.n_positive + base.n_negative
-        areas = _areas(_shuffled(model, scored, n_rows, n_shuffles, seed), ["column_no", "shuffle"])
+        areas = _shuffled_areas(model, scored, base.n_positive + base.n_negative, n_shuffles, seed)
         drops = dict(areas.groupBy("column_no").agg(F.avg(base.roc_auc - areas.roc_auc)).collect())
     return small_table(
         data.rows.sparkSession,
@@ -45,52 +48,72 @@ def column_importance(model: Model, data: DataSet, n_shuffles: int, seed: int) -
     )
 
 
-def _areas(scored: DataFrame, groups: list[str]) -> DataFrame:
-    scores = {"actual": F.col("_label"), "probability": sigmoid(F.col("_logit"))}
-    return ranking.areas(scored.withColumns(scores), groups)
-
-
-def _shuffled(
+def _shuffled_areas(
     model: Model, scored: DataFrame, n_rows: int, n_shuffles: int, seed: int
 ) -> DataFrame:
-    """Every row's `_label` and `_logit` for each `column_no` and `shuffle`."""
+    """The `roc_auc` over all rows for each `column_no` and `shuffle`."""
     sizes, parameters = model.network.sizes, model.network.parameters
     names, number_slots = list(model.preprocessor.network_inputs()), model.preprocessor.number_slots
+    n_bands = math.ceil(n_rows / ROWS_PER_BAND)
 
-    def trade_and_score(lot: pa.Table) -> pa.Table:
+    def trade_and_score(lot: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         network = Network(sizes, parameters.astype(np.float64))
         lot = lot.sort_by("_ticket")
         inputs = Inputs.from_arrow(lot.select(names).columns, number_slots)
         circles = np.array_split(np.arange(len(lot)), math.ceil(len(lot) / BLOCK_ROWS))
-        own = lot["_logit"].to_numpy()
-        logits = np.vstack([_traded_logits(network, inputs.take(at), own[at]) for at in circles])
-        by_row = pa.FixedSizeListArray.from_arrays(logits.ravel(), len(names))
-        lists = by_row.cast(pa.list_(pa.float64()))
-        return lot.select(["shuffle", "_label"]).append_column("logits", lists)
+        own = lot["probability"].to_numpy()
+        by_column = np.hstack([_traded_scores(network, inputs.take(at), own[at]) for at in circles])
+        return by_column, lot["_label"].to_numpy()
+
+    def find_edges(lot: pa.Table) -> pa.Table:
+        by_column, _ = trade_and_score(lot)
+        return pa.table({"edges": [[bands.band_edges(scores, n_bands) for scores in by_column]]})
+
+    def score_in_bands(lot: pa.Table) -> pa.Table:
+        by_column, labels = trade_and_score(lot)
+        cuts = [bands.cut_into_bands(scores, labels, at) for scores, at in zip(by_column, edges)]
+        column_no = pa.array(np.repeat(np.arange(len(cuts)), list(map(len, cuts))))
+        pieces = pa.concat_tables(cuts).combine_chunks().append_column("column_no", column_no)
+        return pieces.append_column("shuffle", pa.repeat(lot["shuffle"][0], len(pieces)))
 
     ticket = F.xxhash64(F.lit(seed), "shuffle", "_id")
     lot_no = F.pmod(ticket, F.lit(math.ceil(n_rows / ROWS_PER_LOT)))
-    return (
+    dealt = (
         scored.withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(n_shuffles))))
         .withColumns({"_lot": lot_no, "_ticket": ticket})
-        # Few bytes but much arithmetic: a fixed number of partitions isn't coalesced away.
-        .repartition(shuffle_partitions(scored.sparkSession), "shuffle", "_lot")
-        .groupBy("shuffle", "_lot")
-        .applyInArrow(trade_and_score, "shuffle int, _label long, logits array<double>")
-        .select("shuffle", "_label", F.posexplode("logits").alias("column_no", "_logit"))
+        .drop("_id")
     )
-
-
-def _traded_logits(network: Network, circle: Inputs, own: np.ndarray) -> np.ndarray:
-    """Each row's logit with each column in turn taken from its neighbour."""
+    edges = [np.empty(0)] * len(names)
+    if n_bands > 1:
+        # Any lot is a random sample, and so shows how each column's scores will be spread.
+        probe = dealt.where("shuffle = 1 AND _lot = 0").groupBy("_lot")
+        for (found,) in probe.applyInArrow(find_edges, "edges array<array<double>>").collect():
+            edges = list(map(np.array, found))
+
+    # Few bytes but much arithmetic: a fixed number of partitions isn't coalesced away.
+    n_tasks = max(shuffle_partitions(scored.sparkSession), n_shuffles * n_bands)
+    lots = dealt.repartition(n_tasks, "shuffle", "_lot").groupBy("shuffle", "_lot")
+    pieces = lots.applyInArrow(score_in_bands, f"{bands.PIECE_SCHEMA}, column_no long, shuffle int")
+    return bands.roc_areas(pieces, ["column_no", "shuffle"], n_tasks)
+
+
+def _traded_scores(network: Network, circle: Inputs, own: np.ndarray) -> np.ndarray:
+    """For each column, every row's probability with that column taken from its neighbour."""
     number_weights = network.slot_weights[circle.number_slots]
-    by_column = [
-        *map(np.outer, circle.numbers.T, number_weights),
-        *map(network.weights_at, circle.hot_slots.T),
-    ]
-    signal, logits = sum(by_column), np.tile(own[:, None], len(by_column))
-    for column_no, part in enumerate(by_column):
-        change = np.roll(part, 1, axis=0) - part
-        changed = change.any(axis=1)
-        logits[changed, column_no] = network.outputs((signal + change)[changed])[-1].ravel()
-    return logits
+    signal = circle.numbers @ number_weights
+    for slots in circle.hot_slots.T:
+        signal += network.weights_at(slots)
+
+    columns = [*circle.numbers.T, *circle.hot_slots.T]
+    scores, neighbours = np.tile(own, (len(columns), 1)), np.arange(len(own)) - 1
+    for column_no, values in enumerate(columns):
+        rows = np.flatnonzero(values != values[neighbours])
+        if column_no < len(number_weights):
+            change = np.outer(values[rows - 1] - values[rows], number_weights[column_no])
+        else:
+            change = network.weights_at(values[rows - 1])
+            change -= network.weights_at(values[rows])
+        changed = (change != 0).any(axis=1)
+        change += signal[rows]
+        scores[column_no, rows[changed]] = probabilities(network.outputs(change)[-1][changed, 0])
+    return scores
