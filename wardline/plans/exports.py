@@ -22,12 +22,18 @@ def export_feature_csv(
 
 
 def export_stage_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compression: str = "gzip"
 ) -> DataFrame:
-    """Write the four raw and ten stage tables as CSV, with control totals of what reads back."""
+    """Write the four raw and ten stage tables as CSV, with control totals of what reads back.
+
+    As plain text they take many times the room of the raw tables, so the files are compressed
+    unless `compression` is 'none'.
+    """
     folder = output_folder(spark, output_dir)
     with scratch_folder(spark) as scratch:
         tables = write_stages(spark, read_raw_tables(spark, data_dir), scratch)
-        exports = (partial(export_csv, rows, folder, name) for name, rows in tables.items())
+        exports = (
+            partial(export_csv, rows, folder, name, compression) for name, rows in tables.items()
+        )
         read_back = run_together(spark, exports)
     return union_all(map(control_totals, tables, read_back))

@@ -21,6 +21,9 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Higher levels take several times as long and save little more.
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
+
 # A file whose values may hold line breaks is read by one task, so files are kept small.
 ROWS_PER_CSV_FILE = 1_000_000
 
@@ -34,14 +37,14 @@ _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _TYPES_BY_WIDTH = ("bigint", "double", "string")
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> str:
+def write_csv(rows: DataFrame, folder: str, name: str, compression: str = "none") -> str:
     """Replace the CSV folder `<name>.csv` inside `folder`, and return its path.
 
     No value is altered: null is an empty field, empty text is `""`, and white space stays.
     """
     path = subpath(folder, f"{name}.csv")
     writer = rows.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_CSV_FILE)
-    writer.options(**_DIALECT, lineSep="\n").csv(path)
+    writer.options(**_DIALECT, **_FAST_GZIP, lineSep="\n").csv(path, compression=compression)
     return path
 
 
@@ -89,9 +92,9 @@ def _width(field: Column) -> Column:
     return F.when(~field.rlike(_NUMBER), 2).when(is_whole, 0).otherwise(1)
 
 
-def export_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def export_csv(rows: DataFrame, folder: str, name: str, compression: str = "none") -> DataFrame:
     """Write rows as CSV and return what reads back from the files with the same schema."""
-    return read_csv(rows.sparkSession, write_csv(rows, folder, name), rows.schema)
+    return read_csv(rows.sparkSession, write_csv(rows, folder, name, compression), rows.schema)
 
 
 def export_json(rows: DataFrame, folder: str, name: str) -> DataFrame:
