@@ -15,9 +15,11 @@ from wardline.plans.stages import FEATURE_TABLE
 from wardline.session import run_together
 from wardline.sources.exports import write_csv
 from wardline.sources.schemas import BIGINT, LANDED_LINES, RAW_TABLES, STRING, Table
-from wardline.sources.storage import Versions, output_folder, subpath
+from wardline.sources.sieve import may_be_among
+from wardline.sources.storage import Versions, output_folder, scratch_folder, subpath
 from wardline.sources.tables import (
     LEDGER,
+    RawTables,
     loads_of,
     read_parts,
     read_raw_tables,
@@ -66,8 +68,9 @@ def deliveries_to_features(
     stored, delivered = (read_raw_tables(spark, each) for each in (data_dir, store.folder))
     together = {name: rows.unionByName(delivered[name]) for name, rows in stored.items()}
 
-    before, after = (feature_table(raw, with_id=True) for raw in (stored, together))
-    result = write_table(merge_actions(before, after, FEATURE_TYPES), folder, "features")
+    with scratch_folder(spark) as scratch:
+        after = write_table(feature_table(together, with_id=True), scratch, "after")
+        result = write_table(_with_actions(after, stored, delivered), folder, "features")
     features = result.select(*FEATURE_TYPES)
     write_checks(features, subpath(folder, "checks"))
     write_csv(features, folder, FEATURE_TABLE)
@@ -144,3 +147,22 @@ class RawStore:
 
     def _partitions(self, name: str) -> Versions:
         return loads_of(self.spark, self.folder, name)
+
+
+def _with_actions(after: DataFrame, stored: RawTables, delivered: RawTables) -> DataFrame:
+    """Add to the features of all rows how they differ from those of the stored rows alone.
+
+    An encounter can differ only if a row was delivered for it, or for a patient that it names. So
+    the earlier features are built and compared for those encounters and few others.
+    """
+    by_encounter = [name for name in stored if name != "patients"]
+    theirs = stored["encounters"].where(may_be_among(delivered["patients"], "patient_nbr"))
+    touched = (theirs, *(delivered[name] for name in by_encounter))
+    ids = union_all(rows.select("encounter_id") for rows in touched)
+    may_differ = may_be_among(ids, "encounter_id")
+
+    raw = {name: stored[name].where(may_differ) for name in by_encounter}
+    raw["patients"] = stored["patients"].where(may_be_among(raw["encounters"], "patient_nbr"))
+    before = feature_table(raw, with_id=True)
+    compared = merge_actions(before, after.where(may_differ), FEATURE_TYPES)
+    return compared.unionByName(after.where(~may_differ).withColumn("action", F.lit("unchanged")))
