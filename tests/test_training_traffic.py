@@ -1,11 +1,14 @@
 """How much data the training jobs gather in one place."""
 
 from tests.traffic import total_of, write_made_up
-from wardline.model import backtest
+from wardline.model import backtest, shards
+from wardline.model.classifier import Model
+from wardline.model.network import Network
+from wardline.model.preprocessor import NumericInput, Preprocessor
 from wardline.model.settings import Settings
 from wardline.plans import training
 from wardline.sources.schemas import COHORT, RAW_TABLES
-from wardline.sources.tables import materialize
+from wardline.sources.tables import materialize, small_table
 
 # The state of this network outweighs all else that tasks report.
 WIDE = Settings(epochs=1, hidden_units=(600, 600), dropout=(0, 0), n_shards=4)
@@ -65,3 +68,22 @@ def test_fitting_weights_fetches_one_state_per_epoch(spark, data_dir):
 
 def test_reporting_losses_fetches_one_state_per_epoch(spark, data_dir):
     assert 1 < states_fetched(spark, data_dir, training.train_loss_by_epoch) < 2
+
+
+def test_refining_holds_few_rows_at_a_time(spark, data_dir, monkeypatch):
+    write_made_up(spark, data_dir, [COHORT], 2_000)
+    no_text = small_table(spark, [], "column_name string, category string, slot int")
+    preprocessor = Preprocessor([NumericInput("time_in_hospital", 0, 3.0, 3.0, 2.0)], [], no_text)
+    Model(preprocessor, Network.he_normal((1, 4, 1), seed=0)).save(data_dir)
+    refine, sizes = training.refine, []
+
+    def measure_and_refine(dealt, network, *arguments):
+        (found,) = dealt.sum(lambda shard, _: ([len(shard.labels)],), network.parameters)
+        sizes.extend(found)
+        return refine(dealt, network, *arguments)
+
+    monkeypatch.setattr(training, "refine", measure_and_refine)
+    monkeypatch.setattr(shards, "CELLS_PER_SMALL_SHARD", 100)
+    before, after = training.refine_saved_model(spark, data_dir, n_steps=1).collect()
+    assert sum(sizes) == 2_000 and max(sizes) < 150
+    assert after.loss < before.loss
