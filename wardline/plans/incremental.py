@@ -138,7 +138,9 @@ class FeatureStore:
         """Store a feed's new survivors, and index any encounters that the index still lacks."""
         stored = self._survivors[table.name]
         if not rows.isEmpty():
-            rivals = stored.history().where(covering(rows, table.keys[0]))
+            rivals = stored.history()
+            if stored.versions():
+                rivals = rivals.where(covering(rows, table.keys[0]))
             stored.commit(version, merging.new_survivors(rivals, rows, table))
         if table is ENCOUNTERS and _last_version(stored) > (indexed := _last_version(self._stays)):
             stays = stored.changes_after(indexed).select(*_STAYS.keys).dropna().distinct()

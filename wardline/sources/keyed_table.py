@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardline.sources.sieve import may_be_among
 from wardline.sources.storage import Versions
 from wardline.sources.tables import read_parts, write_parquet
 
@@ -23,13 +24,14 @@ MAX_LISTED_KEYS = 256
 def covering(rows: DataFrame, key: str) -> Column:
     """A condition for Parquet to skip pages by, which every `key` among the rows meets.
 
-    It lists the keys if they are few, and is their range otherwise. So it saves reading, but
-    doesn't replace a join.
+    It lists the keys if they are few, and otherwise sieves their range. So it saves reading and
+    shuffling, but doesn't replace a join. It is never null.
     """
     column, present = F.col(key), rows.select(key).dropna()
     tests = [column == value for (value,) in present.distinct().take(MAX_LISTED_KEYS + 1)]
     if len(tests) > MAX_LISTED_KEYS:
-        tests = [column.between(*present.agg(F.min(key), F.max(key)).first())]
+        in_range = column.between(*present.agg(F.min(key), F.max(key)).first())
+        tests = [in_range & may_be_among(present, key)]
     return _any_of([column.isNull(), *tests])
 
 
@@ -119,7 +121,9 @@ class KeyedTable:
         if len(paths) <= 1:
             return base
         later = self._scan(paths[1:])
-        return self._match(base, later, "left_anti").unionByName(self._newest(later))
+        is_near = covering(later, self.keys[0])
+        spared = self._match(base.where(is_near), later, "left_anti")
+        return base.where(~is_near).unionByName(spared).unionByName(self._newest(later))
 
     def _newest(self, history: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in history.columns if name not in self.keys))
