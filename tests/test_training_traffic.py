@@ -1,13 +1,21 @@
 """How much data the training jobs gather in one place."""
 
+from dataclasses import replace
+
+import numpy as np
+
 from tests.traffic import total_of, write_made_up
 from wardline.model import backtest, shards
 from wardline.model.classifier import Model
+from wardline.model.dataset import DataSet
+from wardline.model.experiment import fit_preprocessor
 from wardline.model.network import Network
 from wardline.model.preprocessor import NumericInput, Preprocessor
 from wardline.model.settings import Settings
+from wardline.model.training import Progress, train_epoch, train_until
 from wardline.plans import training
 from wardline.sources.schemas import COHORT, RAW_TABLES
+from wardline.sources.storage import list_names, shared_folder
 from wardline.sources.tables import materialize, small_table
 
 # The state of this network outweighs all else that tasks report.
@@ -87,3 +95,36 @@ def test_refining_holds_few_rows_at_a_time(spark, data_dir, monkeypatch):
     before, after = training.refine_saved_model(spark, data_dir, n_steps=1).collect()
     assert sum(sizes) == 2_000 and max(sizes) < 150
     assert after.loss < before.loss
+
+
+def states_fetched_in_three_epochs(spark, data_dir: str, job, tables=(COHORT,), **options) -> float:
+    def longer(spark, data_dir, settings):
+        return job(spark, data_dir, settings=replace(settings, epochs=3), **options)
+
+    return states_fetched(spark, data_dir, longer, tables)
+
+
+def test_training_from_raw_tables_fetches_only_the_last_state(spark, data_dir):
+    fetched = states_fetched_in_three_epochs(spark, data_dir, training.raw_to_model, RAW_TABLES)
+    assert 1 < fetched < 2
+
+
+def test_states_handed_on_by_tasks_equal_fetched_ones(spark):
+    # Shards and states take several pieces each, and one task has two shards.
+    numbers = (f"id % {n} AS count_{n}" for n in range(3, 11))
+    columns = ("id", "id % 2 AS target", "hex(id % 7000) AS code", *numbers)
+    data = DataSet.of(spark.range(100_000).selectExpr(*columns), key="id")
+    settings = Settings(epochs=3, batch_size=512, hidden_units=(16,), dropout=(0.1,))
+    preprocessor = fit_preprocessor(data)
+    dealt = shards.Shards.of(data, preprocessor, 100_000, wanted=5)
+    start = fetched = Progress.untrained(preprocessor.width, settings)
+    assert dealt.n_partitions < dealt.count < dealt.packed.count()
+    assert start.state.nbytes > shards.PIECE_BYTES
+
+    for _ in range(settings.epochs):
+        fetched = train_epoch(dealt, fetched, settings)
+    before = set(list_names(spark, shared_folder(spark)))
+    handed_on = train_until(dealt, start, settings)
+    assert (handed_on.steps, handed_on.history) == (fetched.steps, fetched.history)
+    assert np.array_equal(handed_on.state, fetched.state)
+    assert set(list_names(spark, shared_folder(spark))) <= before
