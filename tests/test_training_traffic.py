@@ -128,3 +128,8 @@ def test_states_handed_on_by_tasks_equal_fetched_ones(spark):
     assert (handed_on.steps, handed_on.history) == (fetched.steps, fetched.history)
     assert np.array_equal(handed_on.state, fetched.state)
     assert set(list_names(spark, shared_folder(spark))) <= before
+
+
+def test_tuning_fetches_only_the_states_of_its_candidates(spark, data_dir):
+    grid = {"learning_rates": (0.001, 0.01), "epoch_counts": (2, 4)}
+    assert 4 < states_fetched(spark, data_dir, training.tune_training_settings, **grid) < 5
