@@ -133,3 +133,7 @@ def test_states_handed_on_by_tasks_equal_fetched_ones(spark):
 def test_tuning_fetches_only_the_states_of_its_candidates(spark, data_dir):
     grid = {"learning_rates": (0.001, 0.01), "epoch_counts": (2, 4)}
     assert 4 < states_fetched(spark, data_dir, training.tune_training_settings, **grid) < 5
+
+
+def test_training_from_csv_fetches_only_the_last_state(spark, data_dir):
+    assert 1 < states_fetched_in_three_epochs(spark, data_dir, training.train_and_evaluate) < 2
