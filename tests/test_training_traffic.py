@@ -137,3 +137,7 @@ def test_tuning_fetches_only_the_states_of_its_candidates(spark, data_dir):
 
 def test_training_from_csv_fetches_only_the_last_state(spark, data_dir):
     assert 1 < states_fetched_in_three_epochs(spark, data_dir, training.train_and_evaluate) < 2
+
+
+def test_fitting_for_predictions_fetches_only_the_last_state(spark, data_dir):
+    assert 1 < states_fetched_in_three_epochs(spark, data_dir, training.fit_and_predict) < 2
