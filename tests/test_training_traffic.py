@@ -141,3 +141,21 @@ def test_training_from_csv_fetches_only_the_last_state(spark, data_dir):
 
 def test_fitting_for_predictions_fetches_only_the_last_state(spark, data_dir):
     assert 1 < states_fetched_in_three_epochs(spark, data_dir, training.fit_and_predict) < 2
+
+
+def test_resumable_training_fetches_only_the_last_state_of_a_run(spark, data_dir, output_dir):
+    def stop_and_go_on(spark, data_dir, settings):
+        training.continue_training(spark, data_dir, output_dir, stop_after=1, settings=settings)
+        training.continue_training(spark, data_dir, output_dir, settings=settings)
+
+    assert 2 < states_fetched_in_three_epochs(spark, data_dir, stop_and_go_on) < 3
+
+
+def test_progress_saved_elsewhere_takes_its_state_along(spark, data_dir, output_dir):
+    write_made_up(spark, data_dir, [COHORT], 120)
+    training.continue_training(spark, data_dir, output_dir, stop_after=1)
+    stored = Progress.load(spark, f"{output_dir}/progress/epoch=1")
+    stored.save(spark, f"{output_dir}/copy")
+    copy = Progress.load(spark, f"{output_dir}/copy")
+    assert (copy.sizes, copy.steps, copy.history) == (stored.sizes, stored.steps, stored.history)
+    assert np.array_equal(copy.state, stored.state.fetch())
