@@ -159,3 +159,7 @@ def test_progress_saved_elsewhere_takes_its_state_along(spark, data_dir, output_
     copy = Progress.load(spark, f"{output_dir}/copy")
     assert (copy.sizes, copy.steps, copy.history) == (stored.sizes, stored.steps, stored.history)
     assert np.array_equal(copy.state, stored.state.fetch())
+
+
+def test_fitting_weights_fetches_only_the_last_state(spark, data_dir):
+    assert 1 < states_fetched_in_three_epochs(spark, data_dir, training.fit_network_weights) < 2
