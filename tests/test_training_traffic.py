@@ -163,3 +163,7 @@ def test_progress_saved_elsewhere_takes_its_state_along(spark, data_dir, output_
 
 def test_fitting_weights_fetches_only_the_last_state(spark, data_dir):
     assert 1 < states_fetched_in_three_epochs(spark, data_dir, training.fit_network_weights) < 2
+
+
+def test_reporting_losses_fetches_only_the_last_state(spark, data_dir):
+    assert 1 < states_fetched_in_three_epochs(spark, data_dir, training.train_loss_by_epoch) < 2
